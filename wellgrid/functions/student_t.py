@@ -1,0 +1,69 @@
+"""Student's t distribution, which Spark SQL lacks. It is evaluated on one row per fitted model."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def t_test_p(t_value: str, degrees: str) -> Column:
+    """The two-sided p-value of a t statistic."""
+
+    def evaluate(t: pd.Series, df: pd.Series) -> pd.Series:
+        known = t.notna() & (df > 0)
+        p = two_sided_tail(t[known].to_numpy(float), df[known].to_numpy(float))
+        return pd.Series(p, t.index[known]).reindex(t.index)
+
+    return F.pandas_udf(evaluate, "double")(F.expr(t_value), F.expr(degrees))
+
+
+def t_critical(degrees: str, confidence: float) -> Column:
+    """The number of standard errors from an estimate to the limits of its interval."""
+
+    def evaluate(df: pd.Series) -> pd.Series:
+        distinct = df[df > 0].unique().astype(float)
+        return df.map(dict(zip(distinct, critical_value(distinct, 1 - confidence)))).astype(float)
+
+    return F.pandas_udf(evaluate, "double")(F.expr(degrees))
+
+
+def _log_beta_half(a: np.ndarray) -> np.ndarray:
+    """ln B(a, 1/2). For large a, a series avoids subtracting two nearly equal log-gammas."""
+    direct = np.array([math.lgamma(value + 0.5) - math.lgamma(value) for value in a])
+    series = np.log(a) / 2 - 1 / (8 * a) + 1 / (192 * a**3)
+    return math.log(math.pi) / 2 - np.where(a > 500, series, direct)
+
+
+def two_sided_tail(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """P(|T| > |t|), by the continued fraction of the incomplete beta function (DLMF 8.17.22)."""
+    ratio = t * t / df
+    with np.errstate(divide="ignore"):
+        log_front = -df / 2 * np.log1p(ratio) - np.log1p(1 / ratio) / 2 - _log_beta_half(df / 2)
+    # The fraction converges quickly only in the tails; nearer to 0 it gives the complement.
+    in_tail = ratio > 3 / (df + 2)
+    a, b = np.where(in_tail, df / 2, 0.5), np.where(in_tail, 0.5, df / 2)
+    x = np.where(in_tail, 1, ratio) / (1 + ratio)
+    fraction = np.ones_like(x)
+    for m in range(120, 0, -1):
+        fraction = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / fraction
+        odd_term = (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1))
+        fraction = 1 - odd_term / fraction
+    share = np.exp(log_front) / (a * fraction)
+    return np.where(in_tail, share, 1 - share)
+
+
+def critical_value(df: np.ndarray, tail: float) -> np.ndarray:
+    """The t with this two-sided tail. The tail is convex, so Newton's method climbs up to it."""
+    t = np.zeros_like(df)
+    log_peak = -_log_beta_half(df / 2) - np.log(df) / 2
+    for _ in range(100):
+        density = np.exp(log_peak - (df + 1) / 2 * np.log1p(t * t / df))
+        step = (two_sided_tail(t, df) - tail) / (2 * density)
+        t = t + step
+        if np.all(np.abs(step) <= 1e-8 * t):
+            break
+    return t
