@@ -90,7 +90,12 @@ def fit_lines(rows: DataFrame, spec: LineSpec = STUDY) -> DataFrame:
 def slope_label(slope: str = "slope") -> Column:
     """A caption such as ``slope: -3.37 ↓``. The arrow follows the unrounded slope."""
     arrow = f"CASE signum({slope}) WHEN 1 THEN '↑' WHEN -1 THEN '↓' WHEN 0 THEN '→' END"
-    return F.expr(f"format_string('slope: %.2f ', rint({slope} * 100) / 100) || {arrow}")
+    # Scaling can turn a near tie such as 2.675 into an exact one. Its rounding error, which sums
+    # of powers of two give exactly, tells on which side the slope really lies.
+    scaled = f"({slope} * 100)"
+    error = f"{slope} * 64 - {scaled} + {slope} * 32 + {slope} * 4"
+    nudge = f"if({scaled} - floor({scaled}) = 0.5D, signum({error}) / 4, 0)"
+    return F.expr(f"format_string('slope: %.2f ', rint({scaled} + {nudge}) / 100) || {arrow}")
 
 
 def with_slope_test(models: DataFrame) -> DataFrame:

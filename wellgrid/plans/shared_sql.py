@@ -155,7 +155,8 @@ def with_geoid(points: str) -> str:
 VALID_PIXELS = """(
     SELECT *, trunc(pixel_value)::INT AS lithium_category
     FROM pixels JOIN rasters USING (raster_id)
-    WHERE pixel_value BETWEEN -2147483648 AND 2147483647 AND pixel_value IS DISTINCT FROM nodata)"""
+    WHERE isfinite(pixel_value) AND pixel_value BETWEEN -2147483648 AND 2147483647
+      AND pixel_value IS DISTINCT FROM nodata)"""
 _PIXEL_CENTRES = f"""(
     SELECT *, affine.a * (pixel_col + 0.5e0) + affine.b * (pixel_row + 0.5e0) + affine.c AS x,
               affine.d * (pixel_col + 0.5e0) + affine.e * (pixel_row + 0.5e0) + affine.f AS y

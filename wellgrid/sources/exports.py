@@ -207,7 +207,8 @@ def _with_status(headed: DataFrame) -> DataFrame:
         "*",
         """CASE WHEN octet_length(header) = 0 THEN 'the header is empty'
                 WHEN widest > size(headers) THEN 'a record has more fields than the header'
-                WHEN endswith(file_name, '.csv') AND encoding != 'UTF-8' THEN 'the text is not UTF-8'
+                WHEN endswith(file_name, '.csv') AND encoding != 'UTF-8' THEN 'it is not UTF-8'
+                WHEN forall(headers, name -> lower(name) = 'notes') THEN 'it holds only notes'
            END AS reason""",
         f"if(reason IS NULL, {delimited.table_name('file_name')}, NULL) AS table_name",
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Mapping
 from functools import cached_property
+from operator import index
 
 import numpy as np
 import pyarrow as pa
@@ -164,21 +165,22 @@ def _placement(tags: dict) -> dict:
         # The file places pixel centres instead of corners.
         c, f = c - (a + b) / 2, f - (d + e) / 2
     code = keys.get(_PROJECTED_CODE, keys.get(_GEOGRAPHIC_CODE))
-    return {"affine": (a, b, c, d, e, f), "crs": None if code is None else f"EPSG:{code}"}
+    affine = tuple(map(float, (a, b, c, d, e, f)))
+    return {"affine": affine, "crs": None if code is None else f"EPSG:{code}"}
 
 
-def _describe(file: FileBytes) -> tuple[dict, tuple, tuple]:
+def _describe(file: FileBytes) -> tuple[dict, list[int], list[int]]:
     """A file's header, and the starts and lengths of the blocks that hold its first band."""
     order, tags = read_tags(file)
 
     def first(tag: int, default: int = 1) -> int:
-        return tags.get(tag, (default,))[0]
+        return index(tags.get(tag, (default,))[0])
 
-    width, height, bands = tags[_WIDTH][0], tags[_HEIGHT][0], first(_BANDS)
+    width, height, bands = first(_WIDTH, 0), first(_HEIGHT, 0), first(_BANDS)
     block_width = first(_TILE_WIDTH, width)
     block_height = first(_TILE_HEIGHT, min(first(_STRIP_HEIGHT, height), height))
     sizes = (width, height, bands, block_width, block_height)
-    if not all(isinstance(size, int) and 0 < size < 2**31 for size in sizes):
+    if not all(0 < size < 2**31 for size in sizes):
         raise ValueError("the image has an impossible size")
     kind = {1: "u", 2: "i", 3: "f"}[first(_SAMPLE_FORMAT)]
     differenced = first(_PREDICTOR) == 2 and kind != "f"
@@ -188,8 +190,8 @@ def _describe(file: FileBytes) -> tuple[dict, tuple, tuple]:
     dtype = np.dtype(f"{order}{kind}{first(_BITS) // 8}")
 
     block_count = -(-width // block_width) * -(-height // block_height)
-    starts = tags.get(_TILE_STARTS) or tags[_STRIP_STARTS]
-    lengths = tags.get(_TILE_LENGTHS) or tags[_STRIP_LENGTHS]
+    starts = list(map(index, tags.get(_TILE_STARTS) or tags[_STRIP_STARTS]))
+    lengths = list(map(index, tags.get(_TILE_LENGTHS) or tags[_STRIP_LENGTHS]))
     if min(len(starts), len(lengths)) < block_count:
         raise ValueError("blocks of pixels are missing")
     for start, length in zip(starts, lengths):
