@@ -57,11 +57,13 @@ class AlbersEqualArea:
         self._c = m1 + self._cone * q1
         self._apex = self._axis * np.sqrt(self._c - self._cone * q0) / self._cone
 
-        # The sine of a latitude is an odd polynomial in the sine of its authalic latitude, to
-        # double precision at this degree. That replaces the usual iteration by one expression.
-        nodes = np.cos(np.linspace(0, np.pi / 2, 64, endpoint=False))
-        authalic = self._q(nodes) / self._q(1.0)
-        self._series = np.polynomial.polynomial.polyfit(authalic**2, nodes / authalic, 6)
+        # The tangents of a latitude and of its authalic latitude differ by a factor that is, to
+        # double precision, a short polynomial in the latter's squared sine. That replaces the usual
+        # iteration by one expression, and avoids the arcsine, which is slow on the JVM.
+        latitudes = np.linspace(0.02, 1.5, 64)
+        authalic = self._q(np.sin(latitudes)) / self._q(1.0)
+        factors = np.tan(latitudes) / np.tan(np.arcsin(authalic))
+        self._series = np.polynomial.polynomial.polyfit(authalic**2, factors, 4)
 
     def _q(self, sine):
         e = np.sqrt(self._e2)
@@ -80,18 +82,18 @@ class AlbersEqualArea:
         return f"{_double(self._meridian)} + {angle} * {_double(1 / self._cone)}"
 
     def auxiliary(self, x: str, y: str) -> str:
-        """The sine of the authalic latitude."""
+        """The sine of the authalic latitude. Points out of range land on the nearer pole."""
         radius_squared = f"(pow({x}, 2) + pow({_double(self._apex)} - {y}, 2))"
         scale = self._cone * self._q(1.0)
         slope = (self._cone / self._axis) ** 2 / scale
-        return f"{_double(self._c / scale)} - {_double(slope)} * {radius_squared}"
+        sine = f"{_double(self._c / scale)} - {_double(slope)} * {radius_squared}"
+        return f"greatest(-1D, least(1D, {sine}))"
 
     def latitude(self, auxiliary: str) -> str:
-        """Points beyond the projection's range land on the nearer pole."""
         series = _double(self._series[-1])
         for coefficient in self._series[-2::-1]:
             series = f"({_double(coefficient)} + {auxiliary} * {auxiliary} * {series})"
-        return f"degrees(asin(greatest(-1D, least(1D, {auxiliary} * {series}))))"
+        return f"degrees(atan2({auxiliary} * {series}, sqrt(1 - {auxiliary} * {auxiliary})))"
 
 
 # Systems whose x and y already are longitude and latitude. Their datums lie within two metres of

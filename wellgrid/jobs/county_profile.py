@@ -64,7 +64,7 @@ def assign_cells(output: OutputFolder, cells: DataFrame | str, boundaries: str)
     Reports the match rate and the ten commonest county names.
     """
     cells = read_rows(output.spark, cells, tables.CELLS)
-    counties = ZoneIndex(scan_shapefiles(read_boundary_files(output.spark, boundaries)))
+    counties = _county_index(read_boundary_files(output.spark, boundaries))
     assigned = assign_counties(cells, counties)
 
     def report() -> None:
@@ -98,35 +98,48 @@ def aggregate_profile(output: OutputFolder, assigned: DataFrame | str) -> DataFr
     return counties
 
 
-def profile_rasters(output: OutputFolder, rasters: str, boundaries: str) -> DataFrame:
+def profile_rasters(
+    output: OutputFolder, rasters: str, boundaries: str, keep_cells: bool = False
+) -> DataFrame:
     """Go from GeoTIFF files and shapefiles to the county profile, write it as CSV and return it.
 
-    Cells are located, assigned and counted in one pass, and never stored or shuffled. Reports the
-    rejected files, the cells extracted and the match rate.
+    Cells are located, assigned and counted in one pass, and are neither shuffled nor stored unless
+    ``keep_cells`` asks for their two CSV tables as well. Reports the rejected files, the cells
+    extracted and the match rate.
     """
     files = read_raster_files(output.spark, rasters)
     layers = read_boundary_files(output.spark, boundaries)
     scan, index = run_together(
-        output.spark, lambda: GeoTiffScan(files), lambda: ZoneIndex(scan_shapefiles(layers))
+        output.spark, lambda: GeoTiffScan(files), lambda: _county_index(layers)
     )
-    cells = scan.cells()
-    counts = checkpoint(profile.count_cells(assign_counties(cells, index)))
-    counties = _profile_of(counts)
-    run_together(
-        output.spark,
-        lambda: write_profile(output, counties),
-        lambda: output.report(
-            rejected_files=scan.rejected(),
-            cells_extracted=cells.selectExpr("count(*) AS cells"),
-            match_rate=match_rate(counts),
-        ),
-    )
-    return counties
+    cells = scan.cells().select(*CELL_COLUMNS)
+    assigned = assign_counties(cells, index)
+
+    def aggregate() -> DataFrame:
+        counts = checkpoint(profile.count_cells(assigned))
+        counties = _profile_of(counts)
+        run_together(
+            output.spark,
+            lambda: write_profile(output, counties),
+            lambda: output.report(match_rate=match_rate(counts)),
+        )
+        return counties
+
+    extracted = cells.selectExpr("count(*) AS cells")
+    writes = [lambda: output.report(rejected_files=scan.rejected(), cells_extracted=extracted)]
+    if keep_cells:
+        writes.append(lambda: output.write_csv(CELLS_FILE, cells, export_order()))
+        writes.append(lambda: output.write_csv(ASSIGNED_FILE, assigned))
+    return run_together(output.spark, aggregate, *writes)[0]
 
 
 def write_profile(output: OutputFolder, counties: DataFrame) -> None:
     output.write_csv(PROFILE_FILE, counties, profile.COUNTY)
 
 
+def _county_index(layers: DataFrame) -> ZoneIndex:
+    return ZoneIndex(scan_shapefiles(layers), labels=["geoid", "county_name"])
+
+
 def _profile_of(counts: DataFrame) -> DataFrame:
     return checkpoint(profile.profile_from_counts(profile.merge_spellings(counts)))

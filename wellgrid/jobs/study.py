@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellgrid import storage
 from wellgrid.functions.numbers import to_number
-from wellgrid.jobs.county_profile import aggregate_profile, assign_cells, extract_cells
+from wellgrid.jobs.county_profile import profile_rasters
 from wellgrid.jobs.ingest import rebuild_catalog
 from wellgrid.operators import distributions, outcomes, profile, regression, residuals
 from wellgrid.operators.lookup import Lookup
@@ -23,6 +23,7 @@ from wellgrid.sources.outputs import OutputFolder
 
 # The export file of each disease, as a pattern of its name.
 DISEASE_FILES = {"ad": "*-AD.xls", "non_ad": "*-non AD.xls", "parkinsons": "*_Parkinsons.xls"}
+PROFILE_TABLE = PROFILE_FILE.removesuffix(".csv")
 # The sequence of cases in which serial correlation is measured.
 CASE_ORDER = (*profile.COUNTY, "crude_rate", "population")
 
@@ -84,12 +85,14 @@ def run_study(
     folder = Exports.read(spark, exports)
     catalog = Catalog(output, database)
 
-    aggregate_profile(output, assign_cells(output, extract_cells(output, rasters), boundaries))
-    loaded = rebuild_catalog(catalog, folder.with_file(output.path, PROFILE_FILE))
-
-    counties = catalog.read(loaded[PROFILE_FILE]).selectExpr(
-        "double(county_code) AS county_code", "int(dominant_category) AS dominant_category"
+    profiled, loaded = run_together(
+        spark,
+        lambda: profile_rasters(output, rasters, boundaries, keep_cells=True),
+        lambda: rebuild_catalog(catalog, folder),
     )
+    catalog.replace(PROFILE_TABLE, profiled)
+
+    counties = catalog.read(PROFILE_TABLE).select("county_code", "dominant_category")
     rates = _stacked_rates(catalog, loaded, disease_files)
     models = regression.fit_lines(outcomes.with_counties(rates, Lookup(counties)))
     result = regression.with_slope_test(models).select(

@@ -1,97 +1,35 @@
-"""The point-in-polygon join, as an equi-join on a grid of tiles.
+"""The point-in-polygon join, as an equi-join of points and trapezoids on a grid of tiles.
 
-Each zone is cut into the tiles that it covers. A tile wholly inside the zone holds no edges, so
-most points are settled by the join alone. A tile on the border holds only the few edges that pass
-through it, and one sign that stands for the whole rest of the border.
+Most tiles lie wholly inside one zone, and their points are settled by the join alone. The others
+need two cross products at most. The test has no loop, so the join stays in generated code.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellgrid.functions import segments
+from wellgrid.functions.segments import side
 from wellgrid.operators.lookup import Lookup
-from wellgrid.operators.polygons import FINEST_TILE, edge_tiles, edges_in_degrees, label_columns
-from wellgrid.runtime import spread
-from wellgrid.storage import checkpoint
+from wellgrid.operators.polygons import label_columns
+from wellgrid.operators.trapezoids import cut_zones
 
-# Even the simplest borders get this many tiles, so that few points lie in a border tile.
-_FEWEST_TILES = 2**15
-_NO_TILE = -1
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Square tiles over the zones' extent. The side is a power of two, so division by it is exact."""
-
-    size: float
-    first_row: int
-    last_row: int
-    first_col: int
-    last_col: int
-
-    @classmethod
-    def fitted_to(cls, edges: DataFrame, labels: list[str], tile_size: float | None) -> Grid:
-        """A grid on which the zones cover about as many tiles as they have edges."""
-        boxes = edges.groupBy(*labels).agg(
-            F.expr("min(least(edge.x1, edge.x2)) AS west"),
-            F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
-            F.expr("min(edge.y1) AS south"),
-            F.expr("max(edge.y2) AS north"),
-            F.expr("sum(abs(edge.x2 - edge.x1) + edge.y2 - edge.y1) AS length"),
-            F.expr("count(*) AS edges"),
-        )
-        *extent, area, length, edge_count = boxes.selectExpr(
-            "min(south)",
-            "max(north)",
-            "min(west)",
-            "max(east)",
-            "sum((east - west) * (north - south))",
-            "sum(length)",
-            "sum(edges)",
-        ).first()
-        if not edge_count:
-            return cls(1.0, 0, 0, 0, 0)
-        tiles = max(edge_count, _FEWEST_TILES)
-        wanted = tile_size or max(math.sqrt(area / tiles), length / tiles / 4)
-        finest = max(1.0, *map(abs, extent)) * FINEST_TILE
-        size = 2.0 ** round(math.log2(max(wanted, finest)))
-        return cls(size, *(math.floor(limit / size) for limit in extent))
-
-    @property
-    def side(self) -> str:
-        """The tile's side as a SQL literal."""
-        return f"{self.size!r}D"
-
-    def tile(self, row: str = "tile_row", col: str = "tile_col") -> Column:
-        """One number per tile. All places off the grid share a number that no zone has."""
-        width = self.last_col - self.first_col + 1
-        on_grid = (
-            f"{row} >= {self.first_row}L AND {row} <= {self.last_row}L AND "
-            f"{col} >= {self.first_col}L AND {col} <= {self.last_col}L"
-        )
-        number = f"({row} - ({self.first_row}L)) * {width}L + {col} - ({self.first_col}L)"
-        return F.expr(f"coalesce(CASE WHEN {on_grid} THEN {number} END, {_NO_TILE}L) AS _tile")
-
-    def tile_at(self, x: str, y: str) -> Column:
-        return self.tile(*(f"floor(nanvl({value}, NULL) / {self.side})" for value in (y, x)))
+_GEOMETRY = ("_tile", "_low", "_high", "_left", "_right", "_floor")
 
 
 class ZoneIndex:
     """Zones prepared for joining with any number of points.
 
-    ``tiles`` has a row per zone and tile: the zone's labels, ``_tile``, ``_edges`` and ``_sign``. A
-    point of the tile is inside the zone if ``_sign`` times the ray factors of ``_edges`` is negative.
-    ``tile_size``, in degrees, overrides the fitted size; it changes the speed, never the result.
+    ``labels`` are the columns that matched points receive; by default all but the geometry.
     """
 
-    def __init__(self, zones: DataFrame, tile_size: float | None = None):
-        self.grid, tiles = tile_zones(zones, tile_size)
-        self.tiles = Lookup(tiles.drop("tile_row", "tile_col"))
+    def __init__(
+        self, zones: DataFrame, tile_size: float | None = None, labels: Sequence[str] = ()
+    ):
+        self._grid, trapezoids = cut_zones(zones, tile_size)
+        self._trapezoids = Lookup(trapezoids.select(*(labels or label_columns(zones)), *_GEOMETRY))
 
     def locate(
         self, points: DataFrame, how: str = "left", x: str = "longitude", y: str = "latitude"
@@ -101,65 +39,16 @@ class ZoneIndex:
         Points on a border, in a hole or without coordinates match nothing. A ``left`` join keeps
         them once with null labels, and ``left_anti`` returns only them.
         """
-        factor = segments.ray_factor("e", x, y)
-        inside = F.expr(f"aggregate(_edges, _sign, (sign, e) -> sign * {factor}) < 0")
-        tiled = points.select("*", self.grid.tile_at(x, y))
-        return self.tiles.join(tiled, ["_tile"], how, inside).drop("_tile", "_edges", "_sign")
-
-
-def tile_zones(zones: DataFrame, tile_size: float | None = None) -> tuple[Grid, DataFrame]:
-    """A grid for the zones, and one row for each zone and tile that holds some of it."""
-    labels = label_columns(zones)
-    edges = checkpoint(edges_in_degrees(spread(zones, *labels)))
-    grid = Grid.fitted_to(edges, labels, tile_size)
-    tiles = _fill_interior(_border_tiles(edges, labels, grid), labels)
-    return grid, tiles.select("*", grid.tile()).where(f"_tile != {_NO_TILE}")
-
-
-def _border_tiles(edges: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
-    """Per zone and tile that its border touches: the edges there, and how many leave the row's top.
-
-    A ray from a point in the tile also crosses edges further east. Those form chains, and a chain is
-    crossed an odd number of times if exactly one of its ends lies above the ray. An end above the
-    tile's row does so for every point, and is counted in ``exits``. An end within the row is a
-    vertex of one of the tile's own edges, and gets a plumb line: an extra edge straight down from it.
-    """
-    top, bottom = f"(tile_row + 1) * {grid.side}", f"tile_row * {grid.side}"
-
-    def plumb_line(x: str, y: str) -> str:
-        is_east = f"{x} >= (tile_col + 1) * {grid.side} AND {y} >= {bottom} AND {y} < {top}"
-        return f"if({is_east}, struct({x} AS x1, {bottom} AS y1, {x} AS x2, {y} AS y2), NULL)"
-
-    parts = f"array(edge, {plumb_line('edge.x1', 'edge.y1')}, {plumb_line('edge.x2', 'edge.y2')})"
-    tile = [*labels, "tile_row", "tile_col"]
-    entered = edge_tiles(edges, grid.side).selectExpr(
-        *tile,
-        f"edge.y2 >= {top} AND tile_col = first_col AS leaves_top",
-        f"posexplode({parts}) AS (part_no, part)",
-    )
-    return (
-        entered.where("part IS NOT NULL")
-        .repartition(*labels, "tile_row")
-        .groupBy(*tile)
-        .agg(
-            F.expr("collect_list(part) AS edges"),
-            F.expr("count_if(leaves_top AND part_no = 0) AS exits"),
-        )
-    )
-
 
-def _fill_interior(border: DataFrame, labels: list[str]) -> DataFrame:
-    """Give each border tile its sign, and add the tiles between it and the next if they are inside."""
-    from_east = Window.partitionBy(*labels, "tile_row").orderBy(F.desc("tile_col"))
-    exits_east = F.sum("exits").over(from_east) - F.col("exits")
-    scanned = border.withColumns(
-        {"is_inside": exits_east.bitwiseAND(1) == 1, "next_col": F.lag("tile_col").over(from_east)}
-    )
-    run = "sequence(tile_col, if(is_inside, next_col - 1, tile_col))"
-    return scanned.selectExpr("*", f"posexplode({run}) AS (step, run_col)").selectExpr(
-        *labels,
-        "tile_row",
-        "run_col AS tile_col",
-        "if(step = 0, edges, array()) AS _edges",
-        "if(is_inside, -1D, 1D) AS _sign",
-    )
+        def passed(ends: str, ascending: str) -> str:
+            """How many of the ends come before x. Sorting counts them without a lambda."""
+            return f"array_position(sort_array({ends} || array({x}), {ascending}), {x}) - 1"
+
+        is_inside = F.expr(f"""
+            {y} >= _low AND {y} < _high
+            AND (_left IS NULL OR {side("_left", x, y)} < 0)
+            AND (_right IS NULL OR {side("_right", x, y)} > 0)
+            AND ({y} > _low OR _floor IS NULL OR size(_floor)
+                 = {passed("_floor.east", "true")} + {passed("_floor.west", "false")})""")
+        tiled = points.select("*", self._grid.tile_at(x, y))
+        return self._trapezoids.join(tiled, ["_tile"], how, is_inside).drop(*_GEOMETRY)

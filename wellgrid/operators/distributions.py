@@ -151,18 +151,20 @@ def numeric_columns(rows: DataFrame, *, without: Sequence[str] = ()) -> list[str
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson's r of every two columns over the rows that have both; null if either is constant."""
-    aggregates, names = [], {}
-    for number, (a, b) in enumerate(combinations_with_replacement(measures, 2)):
-        names[a, b] = names[b, a] = f"pair_{number}"
-        # Unlike ``corr``, this does not fail on a constant column in ANSI mode.
-        r = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-        aggregates.append(f"struct(regr_count({a}, {b}) AS n, {r} AS r) AS pair_{number}")
-    entries = ", ".join(
-        f"struct('{a}' AS measure_a, '{b}' AS measure_b, {names[a, b]} AS pair)"
-        for a, b in product(measures, repeat=2)
+    pairs = ", ".join(
+        f"struct('{a}' AS measure_a, '{b}' AS measure_b, {min(i, j)} AS i, {max(i, j)} AS j)"
+        for (i, a), (j, b) in product(enumerate(measures), repeat=2)
+    )
+    values = rows.selectExpr(f"CAST(array({', '.join(measures)}) AS ARRAY<DOUBLE>) AS v")
+    # One row without values gives every pair its place, even in a matrix of no rows.
+    values = values.union(rows.sparkSession.sql("SELECT NULL"))
+    # Unlike ``corr``, this does not fail on a constant column in ANSI mode.
+    r = "try_divide(regr_sxy(v[i], v[j]), sqrt(regr_sxx(v[i], v[j]) * regr_syy(v[i], v[j])))"
+    return (
+        values.selectExpr("v", f"inline(array({pairs}))")
+        .groupBy("measure_a", "measure_b")
+        .agg(F.expr("regr_count(v[i], v[j]) AS n"), F.expr(f"{r} AS r"))
     )
-    matrix = rows.selectExpr(*aggregates).selectExpr(f"inline(array({entries}))")
-    return matrix.select("measure_a", "measure_b", "pair.*")
 
 
 def with_point_size(

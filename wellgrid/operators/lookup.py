@@ -4,30 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wellgrid.runtime import broadcast_bytes, rows_per_task, task_count
-from wellgrid.storage import checkpoint
+from wellgrid.storage import checkpoint, checkpoint_and_measure
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and joins
 # unsalted.
 _MOST_HOT_KEYS = 10_000
 # The keys of a stream cannot be counted in advance, so each of them is split this many ways.
 _STREAM_SALTS = 16
+_ROW_OVERHEAD = 32
 
 
-def _size_in_bytes(value: str, kind: DataType) -> str:
+def _size_terms(value: str, kind: DataType) -> list[int | str]:
+    """Numbers and SQL expressions that add up to a bound on the bytes that a value takes."""
     if isinstance(kind, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({value}), 0)"
+        return [16, f"coalesce(octet_length({value}), 0)"]
     if isinstance(kind, StructType):
-        fields = (_size_in_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind.fields)
-        return " + ".join(["16", *fields])
+        fields = (_size_terms(f"{value}.`{f.name}`", f.dataType) for f in kind.fields)
+        return [8, f"if({value} IS NULL, 0, {_total([8], *fields)})"]
     if isinstance(kind, ArrayType):
-        item = _size_in_bytes("item", kind.elementType)
-        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
-    return "8"
+        item = _total(_size_terms("item", kind.elementType))
+        return [8, f"coalesce(aggregate({value}, 16L, (sum, item) -> sum + {item}), 0)"]
+    return [8]
+
+
+def _total(*parts: list[int | str]) -> str:
+    terms = [term for part in parts for term in part]
+    fixed = sum(term for term in terms if isinstance(term, int))
+    return " + ".join([f"{fixed}L", *(term for term in terms if isinstance(term, str))])
 
 
 class Lookup:
@@ -38,16 +46,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        sizes = (_size_in_bytes(f"`{f.name}`", f.dataType) for f in rows.schema.fields)
-        measured = Observation()
-        self.rows = checkpoint(
-            rows.observe(
-                measured,
-                F.expr("count(*) AS row_count"),
-                F.expr(f"coalesce(sum({' + '.join(['32L', *sizes])}), 0) AS size"),
-            )
-        )
-        figures = measured.get
+        columns = (_size_terms(f"`{f.name}`", f.dataType) for f in rows.schema.fields)
+        size = f"coalesce(sum({_total([_ROW_OVERHEAD], *columns)}), 0)"
+        self.rows, figures = checkpoint_and_measure(rows, row_count="count(*)", size=size)
         self.row_count: int = figures["row_count"]
         self.is_small: bool = figures["size"] <= broadcast_bytes(rows.sparkSession)
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellgrid.runtime import rows_per_task
 from wellgrid.storage import checkpoint
 
 Order = Sequence[Column | str]
@@ -39,14 +40,24 @@ def with_running(
 ) -> DataFrame:
     """Add ``running``, the ``sum`` or ``min`` of ``value`` so far, and the group's ``overall`` one.
 
-    Each slice of a group is scanned on its own, and only one subtotal per slice is brought
-    together. Rows with a null group key are left out.
+    Groups that fit a task get a plain window. If any is larger, each slice of a group is scanned on
+    its own, and only one subtotal per slice is brought together. Group keys must not be null, and
+    ``rows`` should be cheap to read twice.
     """
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    of_rows, of_slices = F.expr(f"{aggregate}({value})"), F.expr(f"{aggregate}(_subtotal)")
+    largest = rows.groupBy(*by).count().selectExpr("coalesce(max(count), 0)").first()[0]
+    if largest <= rows_per_task(rows.sparkSession):
+        group = Window.partitionBy(*by).orderBy(*order)
+        return rows.select(
+            "*",
+            of_rows.over(group.rowsBetween(start, Window.currentRow)).alias("running"),
+            of_rows.over(group.rowsBetween(start, end)).alias("overall"),
+        )
+
     keys = [*by, "slice_no"]
     sliced = checkpoint(in_slices(rows, [*by, *order]))
-    of_rows, of_slices = F.expr(f"{aggregate}({value})"), F.expr(f"{aggregate}(_subtotal)")
     slices = Window.partitionBy(*by).orderBy("slice_no")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
     carried = (
         sliced.groupBy(*keys)
         .agg(of_rows.alias("_subtotal"))

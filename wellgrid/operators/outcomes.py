@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wellgrid.functions.numbers import to_number
 from wellgrid.operators.lookup import Lookup
+from wellgrid.runtime import computed_once
 from wellgrid.scheme import LITHIUM, Scheme
 
 RATE_BASE = 100_000
@@ -20,7 +21,7 @@ _CODES_PER_BUCKET = 64
 
 def death_rates(mortality: DataFrame) -> DataFrame:
     """Death rows with ``crude_rate`` as a number, or null where the published text is not one."""
-    return mortality.withColumn("crude_rate", to_number("crude_rate"))
+    return mortality.withColumn("crude_rate", computed_once(to_number("crude_rate")))
 
 
 def with_counties(rows: DataFrame, counties: Lookup) -> DataFrame:
@@ -60,10 +61,10 @@ def absent_counties(rows: DataFrame, outcomes: DataFrame, counties: Lookup) -> D
     return absent.select("outcome", *counties.rows.columns)
 
 
-def county_outcomes(rates: DataFrame, counties: Lookup) -> DataFrame:
+def county_outcomes(mortality: DataFrame, counties: Lookup) -> DataFrame:
     """Every county in every outcome: once per death row of its code, or once with nulls."""
-    matched = counties.join(rates, ["county_code"])
-    absent = absent_counties(rates, rates.select("outcome").distinct(), counties)
+    matched = counties.join(death_rates(mortality), ["county_code"])
+    absent = absent_counties(mortality, mortality.select("outcome").distinct(), counties)
     shown = matched.select(*absent.columns, "population", "crude_rate")
     return shown.unionByName(absent, allowMissingColumns=True)
 

@@ -1,8 +1,7 @@
 """The exact share of each pixel that lies inside each zone.
 
-Zones are cut into trapezoids with level tops and bottoms, tile by tile. That settles holes,
-self-crossing rings and ring direction once, on the small side. The overlap of a pixel and a
-trapezoid then has a closed form, and the join between them is an equi-join on the tile.
+Pixels meet the zones' trapezoids in an equi-join on the tile, and the overlap of a pixel and a
+trapezoid has a closed form.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 from wellgrid.functions import segments
 from wellgrid.functions.affine import CORNERS, grid_to_map
 from wellgrid.functions.segments import clamp
-from wellgrid.operators.containment import Grid, tile_zones
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.polygons import label_columns
 from wellgrid.operators.reproject import to_degrees
+from wellgrid.operators.trapezoids import Grid, cut_zones
 
 _POINTS = [(f"x{i}", f"y{i}") for i in range(len(CORNERS))]
 # Sums below this are rounding noise from pixels that only come near a zone.
@@ -34,69 +33,26 @@ def pixel_weights(
     quadrilateral of its corners in degrees.
     """
     labels = label_columns(zones)
-    grid, tiles = tile_zones(zones, tile_size)
+    grid, trapezoids = cut_zones(zones, tile_size)
     boxes_meet = F.expr("""
         north > low AND south < high
         AND east > least(left_low, left_high) AND west < greatest(right_low, right_high)
     """)
-    pieces = Lookup(_trapezoids(tiles, labels, grid))
+    pieces = Lookup(_within_tiles(trapezoids, labels, grid))
     pairs = pieces.join(_footprints(pixels, by, grid), ["_tile"], where=boxes_meet)
     weights = _fractions(pairs).groupBy(*labels, *by).agg(F.expr("sum(fraction) AS pixel_weight"))
     return weights.where(f"pixel_weight > {_NOISE}")
 
 
-def _trapezoids(tiles: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
-    """Each zone's part of each tile, as trapezoids between the heights ``low`` and ``high``.
-
-    The tile is cut at every height where an edge ends, leaves the tile or crosses another. Between
-    two cuts the edges keep their order from west to east, and every other gap is inside the zone.
-    """
-    boxed = tiles.selectExpr(
-        "*",
-        f"tile_col * {grid.side} AS west",
-        f"(tile_col + 1) * {grid.side} AS east",
-        f"tile_row * {grid.side} AS south",
-        f"(tile_row + 1) * {grid.side} AS north",
-    )
-    heights = f"""
-        flatten(transform(_edges, (a, i) -> concat(
-            array(a.y1, a.y2),
-            transform(filter(array(west, east), x -> (a.x1 < x) != (a.x2 < x)),
-                      x -> {segments.y_at("a", "x")}),
-            transform(filter(_edges, (b, j) -> j < i AND b.y1 < a.y2 AND a.y1 < b.y2
-                                               AND {segments.edges_cross("a", "b")}),
-                      b -> {segments.crossing_height("a", "b")}))))"""
-    cuts = f"sort_array(array_distinct(filter({heights}, y -> y > south AND y < north)))"
-    slabs = boxed.withColumn("cuts", F.expr(cuts)).selectExpr(
-        "*", "inline(arrays_zip(array(south) || cuts, cuts || array(north))) AS (low, high)"
-    )
-
-    def wall(at_low: str, at_high: str) -> str:
-        return f"struct({at_low} + {at_high} AS middle, {at_low} AS at_low, {at_high} AS at_high)"
-
-    along_edge = wall(*(clamp(segments.x_at("e", y), "west", "east") for y in ("low", "high")))
-    walled = slabs.selectExpr(
-        "*",
-        f"""transform(filter(_edges, e -> e.y1 <= low AND e.y2 >= high), e -> {along_edge})
-            || array_repeat({wall("east", "east")}, int(_sign < 0)) AS crossed""",
-        f"sort_array(crossed || array_repeat({wall('west', 'west')}, size(crossed) & 1)) AS walls",
-    )
-    return (
-        walled.selectExpr(
-            "*", "explode(sequence(0, greatest(size(walls) - 2, 0), 2)) AS wall_no"
-        )
-        .where("get(walls, wall_no + 1).middle > get(walls, wall_no).middle")
-        .selectExpr(
-            *labels,
-            "_tile",
-            "low",
-            "high",
-            "walls[wall_no].at_low AS left_low",
-            "walls[wall_no].at_high AS left_high",
-            "walls[wall_no + 1].at_low AS right_low",
-            "walls[wall_no + 1].at_high AS right_high",
-        )
-    )
+def _within_tiles(trapezoids: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
+    """Each trapezoid by the x of its four corners."""
+    west, east = f"tile_col * {grid.side}", f"(tile_col + 1) * {grid.side}"
+    corners = []
+    for wall, open_side in (("left", west), ("right", east)):
+        for height in ("low", "high"):
+            x = f"coalesce({segments.x_at(f'_{wall}', f'_{height}')}, {open_side})"
+            corners.append(f"{clamp(x, west, east)} AS {wall}_{height}")
+    return trapezoids.selectExpr(*labels, "_tile", "_low AS low", "_high AS high", *corners)
 
 
 def _footprints(pixels: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
@@ -105,13 +61,15 @@ def _footprints(pixels: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     for point, (down, right) in zip(_POINTS, CORNERS):
         corners.update(zip(point, grid_to_map(f"pixel_row + {down}D", f"pixel_col + {right}D")))
     xs, ys = (", ".join(names) for names in zip(*_POINTS))
+    # The box is never null. Otherwise Spark would derive null checks from the join, and push them
+    # down as many copies of the projection formulas.
     boxed = to_degrees(pixels.withColumns(corners), *_POINTS).selectExpr(
         *by,
         *corners,
-        f"least({xs}) AS west",
-        f"greatest({xs}) AS east",
-        f"least({ys}) AS south",
-        f"greatest({ys}) AS north",
+        f"least({xs}, double('inf')) AS west",
+        f"greatest({xs}, double('-inf')) AS east",
+        f"least({ys}, double('inf')) AS south",
+        f"greatest({ys}, double('-inf')) AS north",
         "((x2 - x0) * (y3 - y1) - (x3 - x1) * (y2 - y0)) / 2 AS area",
     )
 

@@ -17,11 +17,11 @@ from wellgrid.storage import checkpoint
 
 ENDS = (("x1", "y1"), ("x2", "y2"))
 # Tiles are never smaller than this share of the largest coordinate, which keeps tile numbers small
-# and rounding errors far below ``_TILE_SLACK``.
+# and rounding errors far below ``TILE_SLACK``.
 FINEST_TILE = 2.0**-30
 
 # An edge is also entered in a tile that it misses by no more than this share of the tile's side.
-_TILE_SLACK = 1e-5
+TILE_SLACK = 1e-5
 _NEXT_VERTICES = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
 _BANDS_PER_DEGREE = 16
 
@@ -75,8 +75,8 @@ def edge_tiles(edges: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
         "*",
         f"coalesce({enters}, edge.x1) AS enters",
         f"coalesce({leaves}, edge.x2) AS leaves",
-        f"floor((least(enters, leaves) - {reach}) / {size} - {_TILE_SLACK}) AS first_col",
-        f"floor((greatest(enters, leaves) + {reach}) / {size} + {_TILE_SLACK}) AS last_col",
+        f"floor((least(enters, leaves) - {reach}) / {size} - {TILE_SLACK}) AS first_col",
+        f"floor((greatest(enters, leaves) + {reach}) / {size} + {TILE_SLACK}) AS last_col",
     )
     return spans.selectExpr(
         *edges.columns, "tile_row", "first_col", "explode(sequence(first_col, last_col)) tile_col"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wellgrid.functions.classes import dominant_class, mean_class
 from wellgrid.functions.numbers import percent, state_of, to_number
 from wellgrid.operators.ordering import first_rows
+from wellgrid.runtime import computed_once
 from wellgrid.scheme import LITHIUM, Scheme
 
 COUNTY = ("county_code", "county_name")
@@ -53,11 +54,12 @@ def count_cells(
     return cells.groupBy(*keys).agg(*counts)
 
 
-def with_numeric_code(counts: DataFrame, count: str = "total_grid_cells") -> DataFrame:
-    """Read ``county_code`` of counted rows as a number, so that ``01001`` equals ``1001.0``."""
-    # Mentioning the count keeps Spark from pushing a later filter on the code below the
-    # aggregation, where the text would be parsed once per cell instead of once per spelling.
-    return counts.withColumn("county_code", to_number(f"if({count} > 0, county_code, NULL)"))
+def with_numeric_code(counts: DataFrame) -> DataFrame:
+    """Read ``county_code`` of counted rows as a number, so that ``01001`` equals ``1001.0``.
+
+    The text is parsed once per spelling, not once per cell.
+    """
+    return counts.withColumn("county_code", computed_once(to_number("county_code")))
 
 
 def merge_spellings(

@@ -11,6 +11,7 @@ from wellgrid.functions.numbers import to_number
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.ordering import in_slices
 from wellgrid.operators.regression import STUDY, LineSpec, fit_lines, predict
+from wellgrid.runtime import rows_per_task, run_together
 from wellgrid.storage import checkpoint
 
 # A case whose leverage is this close to 1 fixes the line by itself and has no Cook's distance.
@@ -44,13 +45,20 @@ def diagnostics(cases: DataFrame, order: Sequence[str], spec: LineSpec = STUDY)
     """
     by = list(spec.by)
     models, residuals = _residuals(cases, spec)
-    errors = checkpoint(residuals.selectExpr(*by, *order, f"sqrt({spec.w}) * residual AS error"))
-    shapes = errors.groupBy(*by).agg(
-        F.expr("skewness(error) AS skew"),
-        F.expr("kurtosis(error) + 3 AS kurtosis"),
-        F.expr("sum(error * error) AS squares"),
+    errors = residuals.selectExpr(*by, *order, f"sqrt({spec.w}) * residual AS error")
+    if models.where(f"n > {rows_per_task(cases.sparkSession)}").isEmpty():
+        sliced = errors.withColumn("slice_no", F.lit(0))
+    else:
+        sliced = in_slices(checkpoint(errors), [*by, *order])
+    # The errors' mean is small beside their spread, so plain power sums lose no precision.
+    joined = models.join(_error_sums(sliced, by, order), by).selectExpr(
+        "*",
+        "sum_1 / n AS mean",
+        "sum_2 / n - mean * mean AS variance",
+        "((sum_3 - 3 * mean * sum_2) / n + 2 * pow(mean, 3)) / pow(variance, 1.5D) AS skew",
+        """((sum_4 - 4 * mean * sum_3 + 6 * mean * mean * sum_2) / n - 3 * pow(mean, 4))
+           / pow(variance, 2) AS kurtosis""",
     )
-    joined = models.join(shapes, by).join(_squared_steps(errors, by, order), by)
     return _with_omnibus(joined).selectExpr(
         *by,
         "skew",
@@ -59,20 +67,25 @@ def diagnostics(cases: DataFrame, order: Sequence[str], spec: LineSpec = STUDY)
         "exp(-jarque_bera / 2) AS jarque_bera_p",
         "omnibus",
         "exp(-omnibus / 2) AS omnibus_p",
-        "squared_steps / squares AS durbin_watson",
+        "squared_steps / sum_2 AS durbin_watson",
         # The condition number and its inverse add up to the trace over the determinant's root.
         """exp(acosh(greatest(1D, (sum_w * (1 + pow(x_mean, 2)) + sxx) / sqrt(sum_w * sxx) / 2)))
            AS condition_number""",
     )
 
 
-def _squared_steps(errors: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
-    """The sum of squared differences of consecutive errors, by slices that are then stitched."""
+def _error_sums(sliced: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
+    """The sums of the errors' first four powers, and of the squared steps between them.
+
+    Steps are taken within each slice, and then from each slice's last error to the next one's first.
+    """
+    powers = {f"sum_{k}": " * ".join(["error"] * k) for k in range(1, 5)}
     within = Window.partitionBy(*by, "slice_no").orderBy(*order)
-    stepped = in_slices(errors, [*by, *order]).withColumns(
+    stepped = sliced.withColumns(
         {"before": F.lag("error").over(within), "after": F.lead("error").over(within)}
     )
     slices = stepped.groupBy(*by, "slice_no").agg(
+        *(F.expr(f"sum({power}) AS {name}") for name, power in powers.items()),
         F.expr("coalesce(sum(pow(error - before, 2)), 0) AS inner_steps"),
         F.expr("max(error) FILTER (WHERE before IS NULL) AS first_error"),
         F.expr("max(error) FILTER (WHERE after IS NULL) AS last_error"),
@@ -80,7 +93,8 @@ def _squared_steps(errors: DataFrame, by: list[str], order: Sequence[str]) -> Da
     between = Window.partitionBy(*by).orderBy("slice_no")
     stitched = slices.withColumn("before", F.lag("last_error").over(between))
     return stitched.groupBy(*by).agg(
-        F.expr("sum(inner_steps + coalesce(pow(first_error - before, 2), 0)) AS squared_steps")
+        *(F.expr(f"sum({name}) AS {name}") for name in powers),
+        F.expr("sum(inner_steps + coalesce(pow(first_error - before, 2), 0)) AS squared_steps"),
     )
 
 
@@ -112,8 +126,12 @@ def spatial_autocorrelation(
 ) -> DataFrame:
     """Moran's I of the counties' mean residuals, over the pairs ``geoid_a``, ``geoid_b``."""
     by = list(spec.by)
-    models, residuals = _residuals(cases, spec)
-    codes = Lookup(zones.select("geoid", to_number("geoid").alias("county_code")))
+    (models, residuals), codes, adjacent = run_together(
+        cases.sparkSession,
+        lambda: _residuals(cases, spec),
+        lambda: Lookup(zones.select("geoid", to_number("geoid").alias("county_code"))),
+        lambda: Lookup(neighbours),
+    )
     placed = codes.join(residuals, ["county_code"])
     means = checkpoint(placed.groupBy(*by, "geoid").agg(F.expr("avg(residual) AS z")))
     spreads = means.groupBy(*by).agg(
@@ -123,7 +141,7 @@ def spatial_autocorrelation(
     )
 
     one, other = (means.selectExpr(*by, f"geoid AS geoid_{end}", f"z AS z_{end}") for end in "ab")
-    pairs = Lookup(neighbours).join(one, ["geoid_a"]).join(other.hint("merge"), [*by, "geoid_b"])
+    pairs = adjacent.join(one, ["geoid_a"]).join(other.hint("merge"), [*by, "geoid_b"])
     products = pairs.groupBy(*by).agg(
         F.expr("count(*) AS pair_count"),
         F.expr("avg(z_a * z_b) AS mean_product"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellgrid.operators.distributions import exact_quantiles, value_counts
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.regression import STUDY, LineSpec, fit_lines
+from wellgrid.runtime import rows_per_task, spread
 from wellgrid.storage import checkpoint
 
 # The median absolute value of a standard normal variable.
@@ -18,6 +21,7 @@ _NORMAL_MEDIAN = 0.6745
 _DAMPINGS = (1.0, 0.1, 0.003, 1e-9)
 _TOLERANCE = 1e-7
 _MOST_PASSES = 200
+_LINE = "n bigint, error_scale double, intercept double, slope double"
 
 
 def huber_lines(
@@ -27,11 +31,54 @@ def huber_lines(
 
     A case's error is its residual times the root of its weight. The scale comes from the median
     error of the least-squares line and then stays fixed; errors beyond ``tuning`` scales count
-    linearly instead of squared. Each pass is one aggregation over the cases of unfinished groups.
+    linearly instead of squared.
+
+    A group that is counted to fit one task is solved there, after one shuffle. Larger groups take
+    the same steps as aggregations over all their cases, one pass per step.
     """
-    by = list(spec.by)
-    cases = checkpoint(cases.select(*by, spec.x, spec.y, spec.w))
+    spark, by = cases.sparkSession, list(spec.by)
     plain = Lookup(fit_lines(cases, spec).where(f"n >= {fewest_cases} AND slope IS NOT NULL"))
+    fitted, columns = plain.join(cases, by), [*by, spec.x, spec.y, spec.w]
+    is_large = F.col("n") > rows_per_task(spark)
+
+    small = spread(fitted.where(~is_large).select(*columns), *by).groupBy(*by)
+    schema = f"{cases.select(*by).schema.toDDL()}, {_LINE}"
+    lines = small.applyInArrow(lambda group: _solve_in_task(group, spec, tuning), schema)
+    if plain.rows.where(is_large).isEmpty():
+        return lines
+    large = checkpoint(spread(fitted.where(is_large).select(*columns)))
+    return lines.unionByName(_solve_in_passes(large, plain, spec, tuning))
+
+
+def _solve_in_task(group: pa.Table, spec: LineSpec, tuning: float) -> pa.Table:
+    x, y, w = (group[name].to_numpy().astype(float) for name in (spec.x, spec.y, spec.w))
+    x_mean = np.average(x, weights=w)
+    design, target = np.sqrt(w) * [np.ones_like(x), x - x_mean], np.sqrt(w) * (y - y[0])
+    line = design @ target / (design * design).sum(axis=1)
+    scale = np.median(abs(target - line @ design)) / _NORMAL_MEDIAN
+    limit, trials, loss = tuning * scale, line[None], np.inf
+    while limit > 0:
+        errors = target - trials @ design
+        capped = errors.clip(-limit, limit)
+        losses = (capped * (errors - capped / 2)).sum(axis=1)
+        best = losses.argmin()
+        if not losses[best] < loss:
+            break
+        line, loss = trials[best], losses[best]
+        weights = limit / np.maximum(abs(errors[best]), limit)
+        damped = np.where(weights < 1, np.outer(_DAMPINGS, weights), 1)
+        steps = np.linalg.pinv(damped[:, None] * design @ design.T) @ (design @ capped[best])
+        trials = line + steps
+        if abs(steps[-1]).sum() <= _TOLERANCE * abs(line).sum():
+            line = trials[-1]
+            break
+    solved = [len(x), scale, y[0] + line[0] - line[1] * x_mean, line[1]]
+    names = [*spec.by, "n", "error_scale", "intercept", "slope"]
+    return pa.table([*group.select(spec.by).slice(0, 1).columns, *([v] for v in solved)], names)
+
+
+def _solve_in_passes(cases: DataFrame, plain: Lookup, spec: LineSpec, tuning: float) -> DataFrame:
+    by = list(spec.by)
     error = f"sqrt({spec.w}) * abs({spec.y} - intercept - slope * {spec.x})"
     medians = exact_quantiles(value_counts(plain.join(cases, by), by, error), by, {"median": 0.5})
     # Lines are kept as their level at the mean x and their slope, which keeps the steps well posed.

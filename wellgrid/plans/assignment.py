@@ -12,8 +12,10 @@ from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.nearest import nearest_zones
 from wellgrid.operators.overlap import pixel_weights
 from wellgrid.operators.profile import count_cells
+from wellgrid.runtime import fill_cluster, run_together
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load, table_path
+from wellgrid.storage import checkpoint
 
 SNAP_RADIUS_DEGREES = 0.25
 PREVIEW_FRACTION = 0.1
@@ -43,9 +45,12 @@ def county_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each county's area with its cells, to find where the grid is thin or absent."""
     shapes = county_shapes(spark, data_dir)
-    located = ZoneIndex(shapes).locate(load(spark, data_dir, "grid_cells"), "inner")
+    counties, areas = run_together(
+        spark, lambda: ZoneIndex(shapes), lambda: checkpoint(polygons.areas(shapes))
+    )
+    located = counties.locate(load(spark, data_dir, "grid_cells"), "inner")
     counted = shapes.select("geoid").join(located.groupBy("geoid").count(), "geoid", "left")
-    return counted.join(polygons.areas(shapes), "geoid", "left").selectExpr(
+    return counted.join(areas, "geoid", "left").selectExpr(
         "geoid",
         "coalesce(count, 0) AS cells",
         "area_km2",
@@ -77,6 +82,7 @@ def sampled_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_weighted_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each county's classes by the exact fraction of every pixel that lies inside it."""
-    pixels = cells.with_headers(load(spark, data_dir, "pixels"), load(spark, data_dir, "rasters"))
+    pixels = fill_cluster(load(spark, data_dir, "pixels"))
+    pixels = cells.with_headers(pixels, load(spark, data_dir, "rasters"))
     shapes = county_shapes(spark, data_dir)
     return pixel_weights(cells.classified(pixels), shapes, ["well_type", "lithium_category"])

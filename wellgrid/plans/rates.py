@@ -56,7 +56,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach every outcome's population and rate to the counties, keeping those that have none."""
     counties = classed_counties(spark, data_dir)
-    return outcomes.county_outcomes(numeric_rates(spark, data_dir), counties)
+    return outcomes.county_outcomes(load(spark, data_dir, "mortality"), counties)
 
 
 def population_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:

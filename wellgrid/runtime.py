@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.wellgrid.broadcastBytes"
 ROWS_PER_TASK = "spark.wellgrid.rowsPerTask"
@@ -22,12 +23,15 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key, or links of one graph, that a single task is given."""
-    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,6 +43,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def fill_cluster(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
+
+    A large table has splits enough, and is left as it is.
+    """
+    wanted = cores(scanned.sparkSession)
+    return scanned if scanned.rdd.getNumPartitions() >= wanted else scanned.repartition(wanted)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, but computed only at this point of the plan.
+
+    Spark pushes a filter on an ordinary column down to the scan by copying the column's formula into
+    it, which repeats costly parsing. It does not look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

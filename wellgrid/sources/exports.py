@@ -18,6 +18,7 @@ from wellgrid import storage
 from wellgrid.functions import delimited
 from wellgrid.functions.numbers import to_integer, to_number
 from wellgrid.operators.lookup import Lookup
+from wellgrid.runtime import computed_once, fill_cluster
 from wellgrid.sources import tables
 from wellgrid.sources.binary_files import last_segment
 
@@ -55,7 +56,8 @@ class Exports:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Exports:
-        return cls(*(tables.load(spark, data_dir, n) for n in ("export_files", "export_lines")))
+        lines = fill_cluster(tables.load(spark, data_dir, "export_lines"))
+        return cls(tables.load(spark, data_dir, "export_files"), lines)
 
     def only(self, is_wanted: Column) -> Exports:
         """The files that meet a condition on ``file_name``."""
@@ -99,11 +101,10 @@ def readable(described: DataFrame) -> DataFrame:
 
 def kept_records(records: DataFrame) -> DataFrame:
     """The records with a numeric ``county_code`` above 0, and all records of files without codes."""
-    # Filtering through a generator keeps Spark from splitting each line again for the filter.
     code = F.expr(delimited.field_value("get(fields, code_position)"))
-    coded = records.withColumn("code_text", code).withColumn("county_code", to_number("code_text"))
-    copies = "int(code_position IS NULL OR coalesce(county_code > 0, false))"
-    return coded.selectExpr("*", f"explode(array_repeat(0, {copies})) AS _copy").drop("_copy")
+    coded = records.withColumn("code_text", code)
+    coded = coded.withColumn("county_code", computed_once(to_number("code_text")))
+    return coded.where("code_position IS NULL OR county_code > 0")
 
 
 def death_files(exports: Exports) -> Lookup:

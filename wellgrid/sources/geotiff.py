@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator, Mapping
-from functools import cached_property
 from operator import index
 
 import numpy as np
@@ -93,16 +92,10 @@ class GeoTiffScan:
         runs = spread(batches, "file_id", "first_block").mapInArrow(
             lambda rows: _decode_batches(rows, run_schema), _RUNS
         )
-        self._runs = storage.materialize(runs, "pixel-runs")
-
-    @cached_property
-    def _damaged(self) -> Lookup:
-        failures = self._runs.where("problem IS NOT NULL").groupBy("file_id", "file_name")
-        return Lookup(failures.agg(F.expr("min(problem) AS reason")))
-
-    @cached_property
-    def _sound_runs(self) -> DataFrame:
-        return self._damaged.join(self._runs, ["file_id"], "left_anti")
+        runs = storage.materialize(runs, "pixel-runs")
+        failures = runs.where("problem IS NOT NULL").groupBy("file_id", "file_name")
+        self._damaged = Lookup(failures.agg(F.expr("min(problem) AS reason")))
+        self._sound_runs = self._damaged.join(runs, ["file_id"], "left_anti")
 
     def files(self) -> DataFrame:
         """One row per file: its ``status``, the ``reason`` if it is not ``ok``, and its header."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -88,6 +89,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """:func:`checkpoint`, and the values of SQL aggregates over the rows, from the same pass."""
+    observed = Observation()
+    columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(observed, *columns)), observed.get
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into Parquet. Best for bulky rows whose readers need only some columns."""
     path = scratch_folder(rows.sparkSession, label)
