@@ -203,6 +203,16 @@ def test_ingest_export_folder(spark, data_dir, parsed):
     assert_same_rows(status, [(name, *row) for name, row in expected.items()])
 
 
+def test_export_file_audit(spark, data_dir, parsed):
+    audit = queries.export_file_audit(spark, data_dir)
+    failed = [(name,) for name, file in parsed.items() if file is None]
+    assert_same_rows(audit.where("reason IS NOT NULL").select("file_name"), failed)
+    assert_same_rows(
+        audit.where("rows_read IS NOT NULL").select("file_name", "rows_removed"),
+        [(name, len(rows) - len(kept(name, headers, rows))) for name, headers, rows in readable(parsed)],
+    )
+
+
 def test_rebuild_study_catalog(spark, data_dir, parsed):
     tables = {
         table_of(name): (clean_names(headers), kept(name, headers, records))

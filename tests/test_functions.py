@@ -7,7 +7,7 @@ from tests.compare import assert_same_rows, rows_of
 from wellgrid.functions import delimited, numbers
 from wellgrid.functions.classes import classify, is_valid_pixel
 from wellgrid.functions.projections import AlbersEqualArea
-from wellgrid.functions.student_t import critical_value, two_sided_tail
+from wellgrid.functions.significance import critical_value, f_tail
 from wellgrid.operators.regression import slope_label
 from wellgrid.operators.reproject import from_degrees, to_degrees
 
@@ -105,7 +105,8 @@ def test_t_distribution_agrees_with_commons_math(spark, degrees):
     t = np.array([0.0, 0.01, 0.5, 1.0, 1.7, 1.74, 1.8, 2.5, 6.0, 30.0])
     law = spark._jvm.org.apache.commons.math3.distribution.TDistribution(degrees, 1e-13)
     expected = [2 * law.cumulativeProbability(-float(value)) for value in t]
-    assert two_sided_tail(t, np.full_like(t, degrees)) == pytest.approx(expected, rel=1e-8, abs=0)
+    tails = f_tail(t * t, np.ones_like(t), np.full_like(t, degrees))
+    assert tails == pytest.approx(expected, rel=1e-8, abs=0)
     limit = critical_value(np.array([degrees]), 0.05)
     assert limit == pytest.approx(law.inverseCumulativeProbability(0.975), rel=1e-9)
 

@@ -20,6 +20,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import LARGE_INPUT_PATHS, configured
+from wellgrid import cli
 from wellgrid.jobs import county_profile, study
 from wellgrid.jobs.staged_build import StagedProfileBuild
 from wellgrid.operators import profile
@@ -122,6 +123,19 @@ def test_missing_inputs_are_named_before_any_work(output, inputs):
     assert not Path(output.path_of(CELLS_FILE)).exists()
 
 
+def test_the_command_line_runs_jobs_and_queries(spark, inputs, data_dir, tmp_path, capsys):
+    results = f"--output={tmp_path / 'results'}"
+    cli.main(["study", *(f"--{k}={v}" for k, v in vars(inputs).items()), "--database=cli", results])
+    cli.main(["query", "class_frequency", f"--data={data_dir}", results])
+    cli.main(["list"])
+    printed = capsys.readouterr().out
+    for part in ("rejected_files", "coefficients", "slope_p_value", "class_frequency: Count"):
+        assert part in printed
+    assert spark.read.parquet(str(tmp_path / "results" / "class_frequency")).count() >= 4
+    with pytest.raises(SystemExit, match="Input not found: rasters"):
+        cli.main(["extract", f"--rasters={tmp_path / 'absent'}", results])
+
+
 def test_a_folder_with_other_files_is_not_used_for_output(spark, inputs):
     with pytest.raises(FileExistsError):
         OutputFolder(spark, inputs.exports)

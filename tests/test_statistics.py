@@ -11,8 +11,9 @@ from tests import brute_force
 from tests.builders import NAN, frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.conftest import LARGE_INPUT_PATHS, configured
+from wellgrid.functions.numbers import state_of
 from wellgrid.jobs.study import CASE_ORDER
-from wellgrid.operators import regression, residuals
+from wellgrid.operators import regression, residuals, strata
 from wellgrid.operators.bootstrap import slope_intervals
 from wellgrid.operators.distributions import Distribution
 from wellgrid.operators.poisson import poisson_models
@@ -29,7 +30,8 @@ WORKED_W = [1000, 4000, 2500, 500, 8000, 3000, 1500, 6000, 2000, 250]
 
 
 def outcome(name, x, y, w):
-    return [(name, float(i), "A", int(a), float(b), int(c)) for i, (a, b, c) in enumerate(zip(x, y, w))]
+    cases = enumerate(zip(x, y, w))
+    return [(name, 300.0 * i, "A", int(a), float(b), int(c)) for i, (a, b, c) in cases]
 
 
 def awkward_cases():
@@ -58,12 +60,17 @@ def study(request, spark, data_dir):
     rows = run_sql(data_dir, f"FROM {shared_sql.CASES}")[1] if stored else awkward_cases()
     ordered = sorted(rows, key=lambda row: (row[1], row[2].encode(), row[4], row[5]))
     groups = brute_force.grouped((row[0], *row[3:]) for row in ordered)
+    states = brute_force.grouped((row[0], int(row[1] // 1000)) for row in ordered)
 
     def result(query, operator):
-        return query(spark, data_dir) if stored else operator(frame(spark, CASE_COLUMNS, rows))
+        if stored:
+            return query(spark, data_dir)
+        return operator(frame(spark, CASE_COLUMNS, rows).withColumn("state", state_of("county_code")))
 
     with configured(spark, LARGE_INPUT_PATHS if "large" in request.param else {}):
         fits = {name: brute_force.weighted_line(cases) for name, cases in groups.items()}
+        for name, fit in fits.items():
+            fit.state = np.ravel(states[name])
         testable = {name: fit for name, fit in fits.items() if fit.is_testable}
         yield SimpleNamespace(fits=fits, testable=testable, result=result)
 
@@ -152,6 +159,56 @@ def test_false_discovery_rates(spark, study):
     assert_same_rows(result, expected, rel=1e-7, margin=0)
 
 
+def test_errors_clustered_by_state(spark, study):
+    expected = []
+    for name, fit in study.testable.items():
+        states = set(fit.state)
+        scores = np.array([fit.errors[fit.state == s] @ fit.design[fit.state == s] for s in states])
+        clustered = p = None
+        if len(states) > 1:
+            bread = np.linalg.inv(fit.design.T @ fit.design)
+            factor = len(states) / (len(states) - 1) * (fit.n - 1) / (fit.n - 2)
+            clustered = math.sqrt(factor * (bread @ scores.T @ scores @ bread)[1, 1])
+            law = spark._jvm.org.apache.commons.math3.distribution.TDistribution(len(states) - 1.0)
+            p = 2 * law.cumulativeProbability(-abs(float(fit.estimates[1])) / clustered)
+        usual = t_tests(spark, fit)[1][0]
+        expected.append((name, fit.n, len(states), fit.estimates[1], usual, clustered, p))
+    result = study.result(
+        models.state_clustered_errors, lambda cases: strata.clustered_errors(cases, "state")
+    )
+    assert_same_rows(result, expected, rel=1e-7)
+
+
+def test_slopes_without_each_state(study):
+    def slope(fit, kept):
+        if len(set(fit.x[kept])) > 1:
+            return np.polyfit(fit.x[kept], fit.y[kept], 1, w=np.sqrt(fit.w[kept]))[0]
+
+    expected = [
+        (name, state, int(sum(fit.state == state)), slope(fit, ...), slope(fit, fit.state != state))
+        for name, fit in study.fits.items()
+        for state in set(fit.state.tolist())
+    ]
+    result = study.result(
+        models.leave_one_state_out_slopes, lambda cases: strata.slopes_without_each(cases, "state")
+    )
+    assert_same_rows(result, expected, rel=1e-7)
+
+
+def test_lack_of_fit(spark, study):
+    expected = []
+    for name, fit in study.testable.items():
+        means = {x: np.average(fit.y[fit.x == x], weights=fit.w[fit.x == x]) for x in set(fit.x)}
+        pure_error, classes = fit.w @ (fit.y - [means[x] for x in fit.x]) ** 2, len(means)
+        if classes > 2 and len(set(zip(fit.x, fit.y))) > classes:
+            degrees = classes - 2.0, float(fit.n - classes)
+            f = float((fit.ssr - pure_error) / degrees[0] / (pure_error / degrees[1]))
+            law = spark._jvm.org.apache.commons.math3.distribution.FDistribution(*degrees)
+            expected.append((name, fit.n, classes, f, 1 - law.cumulativeProbability(f)))
+    result = study.result(models.class_linearity_test, strata.lack_of_fit)
+    assert_same_rows(result, expected, rel=1e-7)
+
+
 def test_huber_lines(study):
     expected = []
     for name, fit in study.fits.items():

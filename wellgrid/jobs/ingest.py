@@ -14,12 +14,21 @@ from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import run_together
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.exports import Exports, kept_records
+from wellgrid.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
 STATUS_COLUMNS = ["file_name", "status", "table_name", "rows_read", "rows_kept", "column_count"]
 
 
+def ingest_folder(output: OutputFolder, exports: str, database: str) -> DataFrame:
+    """Load a folder of exports into a catalog database, and summarise the tables that it holds."""
+    folder = Exports.read(output.spark, exports)
+    catalog = Catalog(output, database)
+    ingest_exports(catalog, folder)
+    return catalog.summary()
+
+
 def ingest_exports(catalog: Catalog, exports: Exports) -> DataFrame:
     """Store each loadable file as a table, and return and report what became of every file.
 

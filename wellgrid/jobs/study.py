@@ -24,6 +24,7 @@ from wellgrid.sources.outputs import OutputFolder
 # The export file of each disease, as a pattern of its name.
 DISEASE_FILES = {"ad": "*-AD.xls", "non_ad": "*-non AD.xls", "parkinsons": "*_Parkinsons.xls"}
 PROFILE_TABLE = PROFILE_FILE.removesuffix(".csv")
+RATES_TABLE = "stacked_death_rates"
 # The sequence of cases in which serial correlation is measured.
 CASE_ORDER = (*profile.COUNTY, "crude_rate", "population")
 
@@ -85,15 +86,17 @@ def run_study(
     folder = Exports.read(spark, exports)
     catalog = Catalog(output, database)
 
-    profiled, loaded = run_together(
-        spark,
-        lambda: profile_rasters(output, rasters, boundaries, keep_cells=True),
-        lambda: rebuild_catalog(catalog, folder),
+    def load_deaths() -> None:
+        loaded = rebuild_catalog(catalog, folder)
+        catalog.replace(RATES_TABLE, _stacked_rates(catalog, loaded, disease_files))
+
+    profiled, _ = run_together(
+        spark, lambda: profile_rasters(output, rasters, boundaries, keep_cells=True), load_deaths
     )
     catalog.replace(PROFILE_TABLE, profiled)
 
     counties = catalog.read(PROFILE_TABLE).select("county_code", "dominant_category")
-    rates = _stacked_rates(catalog, loaded, disease_files)
+    rates = catalog.read(RATES_TABLE)
     models = regression.fit_lines(outcomes.with_counties(rates, Lookup(counties)))
     result = regression.with_slope_test(models).select(
         "outcome", "n", "intercept", "slope", "r_squared", "slope_std_error", "slope_p_value"
@@ -101,6 +104,15 @@ def run_study(
     return output.write_parquet("result", result)
 
 
+def run_and_analyse(
+    output: OutputFolder, rasters: str, boundaries: str, exports: str, database: str
+) -> DataFrame:
+    """Run the whole study from files, and then write every analysis of its tables as a report."""
+    result = run_study(output, rasters, boundaries, exports, database)
+    analyse(Catalog(output, database), PROFILE_TABLE, RATES_TABLE)
+    return result
+
+
 def _stacked_rates(
     catalog: Catalog, loaded: Mapping[str, str], disease_files: Mapping[str, str]
 ) -> DataFrame:

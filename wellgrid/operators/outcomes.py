@@ -132,3 +132,27 @@ def exposed_population(
     return exposed.where("exposed_population > 0").withColumn(
         "population_share", F.col("exposed_population") / all_classes
     )
+
+
+def smoothed_rates(mortality: DataFrame) -> DataFrame:
+    """Each counted death row's rate, and that rate drawn towards its outcome's overall one.
+
+    This is Marshall's (1991) empirical Bayes estimator. ``reliability`` is the share of a rate's
+    variance that is not Poisson noise, so small counties move most and large ones hardly at all.
+    """
+    counted = mortality.where("deaths >= 0 AND population > 0")
+    priors = counted.groupBy("outcome").agg(
+        F.expr("sum(deaths) / sum(population) AS overall"),
+        F.expr("""greatest(0D, (sum(deaths / population * deaths) - count(*) * overall)
+                               / sum(population) - overall * overall) AS true_variance"""),
+    )
+    joined = Lookup(priors).join(counted, ["outcome"])
+    return joined.selectExpr(
+        "outcome",
+        "county_code",
+        "deaths",
+        "population",
+        f"deaths / population * {RATE_BASE} AS observed_rate",
+        "coalesce(try_divide(true_variance, true_variance + overall / population), 0) reliability",
+        f"reliability * observed_rate + (1 - reliability) * overall * {RATE_BASE} AS smoothed_rate",
+    )

@@ -7,6 +7,7 @@ trapezoid has a closed form.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.polygons import label_columns
 from wellgrid.operators.reproject import to_degrees
 from wellgrid.operators.trapezoids import Grid, cut_zones
+from wellgrid.runtime import settled
 
 _POINTS = [(f"x{i}", f"y{i}") for i in range(len(CORNERS))]
 # Sums below this are rounding noise from pixels that only come near a zone.
@@ -34,42 +36,42 @@ def pixel_weights(
     """
     labels = label_columns(zones)
     grid, trapezoids = cut_zones(zones, tile_size)
-    boxes_meet = F.expr("""
-        north > low AND south < high
+    # A pixel meets a run of inner tiles only once, in the westernmost tile that they share.
+    boxes_meet = F.expr(f"""
+        north > low AND south < high AND tile_col = greatest(from_col, floor(west / {grid.side}))
         AND east > least(left_low, left_high) AND west < greatest(right_low, right_high)
     """)
-    pieces = Lookup(_within_tiles(trapezoids, labels, grid))
+    pieces = Lookup(_by_corners(trapezoids, labels, grid))
     pairs = pieces.join(_footprints(pixels, by, grid), ["_tile"], where=boxes_meet)
     weights = _fractions(pairs).groupBy(*labels, *by).agg(F.expr("sum(fraction) AS pixel_weight"))
     return weights.where(f"pixel_weight > {_NOISE}")
 
 
-def _within_tiles(trapezoids: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
-    """Each trapezoid by the x of its four corners."""
-    west, east = f"tile_col * {grid.side}", f"(tile_col + 1) * {grid.side}"
+def _by_corners(trapezoids: DataFrame, labels: list[str], grid: Grid) -> DataFrame:
+    """Each trapezoid by the x of its four corners. A run of inner tiles is one long rectangle."""
+    west, east = f"from_col * {grid.side}", f"(to_col + 1) * {grid.side}"
     corners = []
     for wall, open_side in (("left", west), ("right", east)):
         for height in ("low", "high"):
             x = f"coalesce({segments.x_at(f'_{wall}', f'_{height}')}, {open_side})"
             corners.append(f"{clamp(x, west, east)} AS {wall}_{height}")
-    return trapezoids.selectExpr(*labels, "_tile", "_low AS low", "_high AS high", *corners)
+    return trapezoids.selectExpr(*labels, "_tile", "from_col", "_low low", "_high high", *corners)
 
 
 def _footprints(pixels: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """Each pixel's corners, bounding box and signed area, once for every tile that the box meets."""
-    corners = {}
+    pixels = pixels.select(*by, "pixel_row", "pixel_col", "affine", "crs")
     for point, (down, right) in zip(_POINTS, CORNERS):
-        corners.update(zip(point, grid_to_map(f"pixel_row + {down}D", f"pixel_col + {right}D")))
+        corner = dict(zip(point, grid_to_map(f"pixel_row + {down}D", f"pixel_col + {right}D")))
+        pixels = settled(to_degrees(pixels.withColumns(corner), point))
     xs, ys = (", ".join(names) for names in zip(*_POINTS))
-    # The box is never null. Otherwise Spark would derive null checks from the join, and push them
-    # down as many copies of the projection formulas.
-    boxed = to_degrees(pixels.withColumns(corners), *_POINTS).selectExpr(
+    boxed = pixels.selectExpr(
         *by,
-        *corners,
-        f"least({xs}, double('inf')) AS west",
-        f"greatest({xs}, double('-inf')) AS east",
-        f"least({ys}, double('inf')) AS south",
-        f"greatest({ys}, double('-inf')) AS north",
+        *chain(*_POINTS),
+        f"least({xs}) AS west",
+        f"greatest({xs}) AS east",
+        f"least({ys}) AS south",
+        f"greatest({ys}) AS north",
         "((x2 - x0) * (y3 - y1) - (x3 - x1) * (y2 - y0)) / 2 AS area",
     )
 
@@ -80,7 +82,7 @@ def _footprints(pixels: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     return (
         boxed.selectExpr("*", f"{span('south', 'north', grid.first_row, grid.last_row)} tile_row")
         .selectExpr("*", f"{span('west', 'east', grid.first_col, grid.last_col)} tile_col")
-        .select(*boxed.columns, grid.tile())
+        .select(*boxed.columns, "tile_col", grid.tile())
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellgrid.functions import segments
 from wellgrid.functions.projections import EQUAL_AREA
 from wellgrid.operators.reproject import from_degrees, to_degrees
-from wellgrid.runtime import spread
+from wellgrid.runtime import settled, spread
 from wellgrid.storage import checkpoint
 
 ENDS = (("x1", "y1"), ("x2", "y2"))
@@ -130,7 +130,7 @@ def _holes(zones: DataFrame, edges: DataFrame, key: str) -> DataFrame:
         .selectExpr(key, "crs", "posexplode(rings) AS (ring_no, ring)")
         .selectExpr(key, "crs", "ring_no", "get(ring, 0).x AS x", "get(ring, 0).y AS y")
     )
-    starts = to_degrees(starts, ("x", "y")).selectExpr(
+    starts = settled(to_degrees(starts, ("x", "y"))).selectExpr(
         key, "ring_no", "x", "y", f"floor(y * {_BANDS_PER_DEGREE}) AS band"
     )
     lowest, highest = (

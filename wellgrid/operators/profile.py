@@ -201,6 +201,20 @@ def dominant_shares(profile: DataFrame) -> DataFrame:
     return counted.withColumn("pct", percent("county_count", "counties", 1)).drop("counties")
 
 
+def dominance_margins(counts: DataFrame, scheme: Scheme = LITHIUM) -> DataFrame:
+    """Each county's dominant class, its runner-up, and the lead in cells and percentage points."""
+    entries = (f"struct(-{name} AS minus, {k} AS k)" for k, name in scheme.class_columns().items())
+    ranked = counts.selectExpr("*", f"sort_array(array({', '.join(entries)})) AS ranked")
+    lead = "ranked[1].minus - ranked[0].minus"
+    return ranked.select(
+        *COUNTY,
+        F.expr("ranked[0].k AS dominant_category"),
+        F.expr("if(ranked[1].minus < 0, ranked[1].k, NULL) AS runner_up_category"),
+        F.expr(f"{lead} AS lead_cells"),
+        percent(lead, "total_grid_cells", 2).alias("lead_pct"),
+    )
+
+
 def broken_rules(profile: DataFrame, scheme: Scheme = LITHIUM) -> DataFrame:
     """One row per county and rule that its profile breaks.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellgrid.functions.student_t import t_critical, t_test_p
+from wellgrid.functions.significance import t_critical, t_test_p
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.ordering import with_running
 from wellgrid.storage import checkpoint
@@ -56,7 +56,8 @@ def fit_lines(rows: DataFrame, spec: LineSpec = STUDY) -> DataFrame:
         "sum(ln(_w)) AS sum_log_w",
         "min(_x) AS x_min",
         "max(_x) AS x_max",
-        "min(_y) < max(_y) AS y_varies",
+        "min(_y) AS y_min",
+        "max(_y) AS y_max",
         "avg(_x) AS x_plain",
         "avg(_y) AS y_plain",
         "count(_w) * covar_pop(_w, _x) AS wx",
@@ -73,13 +74,20 @@ def fit_lines(rows: DataFrame, spec: LineSpec = STUDY) -> DataFrame:
         "sum_log_w",
         "x_min",
         "x_max",
+        "y_min",
+        "y_max",
         "x_plain + wx / sum_w AS x_mean",
         "y_plain + wy / sum_w AS y_mean",
         "if(x_min < x_max, wxx - x_mean * wx, 0D) AS sxx",
-        "if(x_min < x_max AND y_varies, wxy - x_mean * wy, 0D) AS sxy",
-        "if(y_varies, wyy - y_mean * wy, 0D) AS syy",
+        "if(x_min < x_max AND y_min < y_max, wxy - x_mean * wy, 0D) AS sxy",
+        "if(y_min < y_max, wyy - y_mean * wy, 0D) AS syy",
     )
-    return centred.selectExpr(
+    return with_line(centred)
+
+
+def with_line(moments: DataFrame) -> DataFrame:
+    """Add ``slope``, ``intercept`` and ``ssr`` to the weighted means and centred sums."""
+    return moments.selectExpr(
         "*",
         "try_divide(sxy, sxx) AS slope",
         "y_mean - slope * x_mean AS intercept",
@@ -169,16 +177,6 @@ def fit_each_measure(rows: DataFrame, measures: Sequence[str], spec: LineSpec =
     return fit_lines(stacked, replace(spec, by=(*spec.by, "measure"), x="measured"))
 
 
-def within_slopes(cases: DataFrame, stratum: str, spec: LineSpec = STUDY) -> DataFrame:
-    """The common slope of each group when every ``stratum`` has an intercept of its own."""
-    strata = fit_lines(cases, replace(spec, by=(*spec.by, stratum)))
-    return strata.groupBy(*spec.by).agg(
-        F.expr("sum(n) AS n"),
-        F.expr(f"count(*) AS {stratum}_count"),
-        F.expr("try_divide(sum(sxy), sum(sxx)) AS slope"),
-    )
-
-
 def screen_slopes(
     models: DataFrame, spec: LineSpec = STUDY, false_discovery_rate: float = 0.05
 ) -> DataFrame:

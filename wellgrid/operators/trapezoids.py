@@ -79,10 +79,10 @@ class Grid:
 def cut_zones(zones: DataFrame, tile_size: float | None = None) -> tuple[Grid, DataFrame]:
     """A grid for the zones, and their trapezoids. ``tile_size`` changes the speed, not the shapes.
 
-    Each row has its zone's labels, ``_tile`` and ``tile_col``, and covers the part of that tile
-    from the height ``_low`` up to ``_high``, between the upward edges ``_left`` and ``_right``. A
-    null edge means the tile's own side. ``_floor`` lists the stretches of border, if any, that lie
-    exactly at ``_low``.
+    Each row has its zone's labels and a ``_tile``, and covers the part of that tile from the height
+    ``_low`` up to ``_high``, between the upward edges ``_left`` and ``_right``. A null edge means
+    the tile's own side. ``_floor`` lists the stretches of border, if any, that lie exactly at
+    ``_low``. Tiles wholly inside come in runs, from the column ``from_col`` to ``to_col``.
     """
     labels = label_columns(zones)
     edges, figures = checkpoint_and_measure(
@@ -111,7 +111,7 @@ def cut_zones(zones: DataFrame, tile_size: float | None = None) -> tuple[Grid, D
         )
     )
     each_tile = pieces.selectExpr("*", "explode(sequence(from_col, to_col)) AS tile_col")
-    return grid, each_tile.select("*", grid.tile()).drop("tile_row", "from_col", "to_col")
+    return grid, each_tile.select("*", grid.tile()).drop("tile_row", "tile_col")
 
 
 def _fitted_grid(figures: dict, tile_size: float | None) -> Grid:

@@ -12,6 +12,7 @@ from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.nearest import nearest_zones
 from wellgrid.operators.overlap import pixel_weights
 from wellgrid.operators.profile import count_cells
+from wellgrid.plans.inputs import county_shapes
 from wellgrid.runtime import fill_cluster, run_together
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load, table_path
@@ -21,11 +22,6 @@ SNAP_RADIUS_DEGREES = 0.25
 PREVIEW_FRACTION = 0.1
 
 
-def county_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current borders, labelled by ``geoid`` alone."""
-    return load(spark, data_dir, "counties").select("geoid", "rings", "crs")
-
-
 def assign_cells_to_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every located cell the county that contains it in the shapefiles, and write CSV."""
     return county_profile.assign_cells(

@@ -14,6 +14,8 @@ from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load
 from wellgrid.storage import checkpoint
 
+_RECORD_COUNTS = ("rows_read", "rows_kept", "rows_read - rows_kept AS rows_removed")
+
 
 def ingest_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into cleaned catalog tables, and tell what became of each file."""
@@ -36,9 +38,8 @@ def mortality_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tab-separated death exports into typed rows, and report on each file."""
     folder = Exports.from_tables(spark, data_dir)
     files = exports.death_files(folder)
-    counts = ("rows_read", "rows_kept", "rows_read - rows_kept AS rows_removed")
     output = OutputFolder.scratch(spark, "death-exports")
-    output.report(scanned_files=files.rows.selectExpr("file_name", "encoding", *counts))
+    output.report(scanned_files=files.rows.selectExpr("file_name", "encoding", *_RECORD_COUNTS))
     return exports.death_rows(folder, files)
 
 
@@ -51,3 +52,9 @@ def export_column_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the cleaned name and inferred type of every column of every readable export."""
     files = exports.readable(Exports.from_tables(spark, data_dir).describe())
     return files.selectExpr("file_name", "inline(columns)").drop("position")
+
+
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without loading anything, why files would fail and how many records each would lose."""
+    described = Exports.from_tables(spark, data_dir).describe()
+    return described.selectExpr("file_name", "status", "reason", "encoding", *_RECORD_COUNTS)

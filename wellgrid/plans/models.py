@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellgrid.functions.numbers import state_of
 from wellgrid.jobs import study
-from wellgrid.operators import outcomes, polygons, profile, regression, residuals
+from wellgrid.operators import outcomes, polygons, profile, regression, residuals, strata
 from wellgrid.operators.bootstrap import slope_intervals
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.poisson import poisson_models
 from wellgrid.operators.robust import huber_lines
-from wellgrid.plans.rates import classed_counties, numeric_rates, study_cases
+from wellgrid.plans.inputs import classed_counties, numeric_rates, study_cases
 from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources.catalog import Catalog
@@ -35,6 +35,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_lines(rows)
 
 
+def _cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study_cases(spark, data_dir).withColumn("state", state_of("county_code"))
+
+
 def mortality_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the county profile and the death rates into a catalog, and run every analysis on them."""
     catalog = Catalog(OutputFolder.scratch(spark, "mortality-study"), "wellgrid_mortality")
@@ -90,8 +94,22 @@ def exposure_measure_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
 
 def within_state_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each slope with an intercept per state, so that states do not confound it."""
-    cases = study_cases(spark, data_dir).withColumn("state", state_of("county_code"))
-    return regression.within_slopes(cases, "state")
+    return strata.within_slopes(_cases_by_state(spark, data_dir), "state")
+
+
+def state_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each slope again with errors that may be correlated within a state."""
+    return strata.clustered_errors(_cases_by_state(spark, data_dir), "state")
+
+
+def leave_one_state_out_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each slope without each state, to see whether one state carries the finding."""
+    return strata.slopes_without_each(_cases_by_state(spark, data_dir), "state")
+
+
+def class_linearity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the class may enter as a number, that is, whether its steps are equal."""
+    return strata.lack_of_fit(study_cases(spark, data_dir))
 
 
 def influential_counties(spark: SparkSession, data_dir: str) -> DataFrame:

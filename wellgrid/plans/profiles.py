@@ -9,6 +9,7 @@ from wellgrid.operators import profile
 from wellgrid.operators.cells import approximate_locations
 from wellgrid.operators.clusters import cluster_shares
 from wellgrid.operators.distributions import correlation_matrix
+from wellgrid.operators.ordering import browse_page
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load, table_path
@@ -64,6 +65,20 @@ def dominant_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dominant_shares(profile.county_classes(load(spark, data_dir, "county_cells")))
 
 
+def dominant_class_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each county's dominant class leads, to find those where it barely does."""
+    return profile.dominance_margins(_county_counts(spark, data_dir))
+
+
+def browse_profile_page(
+    spark: SparkSession, data_dir: str, county: str = "", page: int = 1, page_size: int = 50
+) -> DataFrame:
+    """Return one page of the counties' six class measures, optionally filtered on the name."""
+    counties = profile.county_profile(load(spark, data_dir, "county_cells"))
+    shown = counties.select(*profile.COUNTY, *LITHIUM.measures)
+    return browse_page(shown, page, page_size, contains={"county_name": county} if county else None)
+
+
 def exposure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the counties' mean and dominant classes, overall and per well type."""
     counties = profile.county_profile(load(spark, data_dir, "county_cells"))

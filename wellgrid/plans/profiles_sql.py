@@ -1,6 +1,7 @@
 """The county profile queries in DuckDB SQL."""
 
 from wellgrid.plans.shared_sql import (
+    CLASS_COUNTS,
     CLASSES,
     HEADLINE_COUNTS,
     MEASURES,
@@ -54,6 +55,20 @@ DOMINANT_CLASS_SHARE = f"""
     FROM (SELECT dominant_category, count(*) AS county_count,
                  count(*) / sum(count(*)) OVER () AS share FROM {PROFILE} GROUP BY 1)"""
 
+DOMINANT_CLASS_MARGIN = f"""
+    SELECT county_code, county_name, dominant_category,
+           if(max(cells) > 0, first(k ORDER BY cells DESC, k), NULL) AS runner_up_category,
+           most - max(cells) AS lead_cells,
+           {rounded("(most - max(cells)) / total_grid_cells * 100", 100)} AS lead_pct
+    FROM (SELECT *, greatest({CLASS_COUNTS}) AS most, unnest([{CLASS_COUNTS}]) AS cells,
+                 unnest({list(CLASSES)}) AS k FROM {PROFILE})
+    WHERE k != dominant_category GROUP BY 1, 2, 3, most, total_grid_cells"""
+
+BROWSE_PROFILE_PAGE = f"""
+    SELECT row_number() OVER (ORDER BY county_code, county_name) AS row_no, county_code,
+           county_name, COLUMNS('_category$')
+    FROM {PROFILE} QUALIFY row_no <= 50"""
+
 EXPOSURE_CORRELATION_MATRIX = f"""
     WITH measured AS {MEASURES}
     SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.x + b.x) AS n,

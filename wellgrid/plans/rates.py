@@ -5,26 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellgrid.operators import distributions, outcomes, profile
-from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.ordering import browse_page
+from wellgrid.plans.inputs import classed_counties, numeric_rates, study_cases
 from wellgrid.sources.tables import load
 
 REPORTED_PERCENTILES = (5, 25, 50, 75, 95)
 
 
-def numeric_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.death_rates(load(spark, data_dir, "mortality"))
-
-
-def classed_counties(spark: SparkSession, data_dir: str) -> Lookup:
-    return Lookup(profile.county_classes(load(spark, data_dir, "county_cells")))
-
-
-def study_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    counties = classed_counties(spark, data_dir)
-    return outcomes.complete_cases(numeric_rates(spark, data_dir), counties)
-
-
 def browse_mortality_page(
     spark: SparkSession, data_dir: str, county: str = "holt", page: int = 2, page_size: int = 50
 ) -> DataFrame:
@@ -80,3 +67,8 @@ def population_exposure_by_class(spark: SparkSession, data_dir: str) -> DataFram
     """Estimate the population that lives with each class, by spreading it over the cells."""
     counts = profile.code_counts(load(spark, data_dir, "county_cells"))
     return outcomes.exposed_population(load(spark, data_dir, "mortality"), counts)
+
+
+def smoothed_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give small counties a usable rate, by drawing noisy ones towards their outcome's mean."""
+    return outcomes.smoothed_rates(load(spark, data_dir, "mortality"))

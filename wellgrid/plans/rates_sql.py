@@ -83,3 +83,18 @@ POPULATION_EXPOSURE_BY_CLASS = f"""
     FROM (SELECT outcome, county_code, max(population) AS people FROM mortality
           WHERE population > 0 GROUP BY ALL)
     JOIN shares USING (county_code) GROUP BY 1, 2, 3"""
+
+SMOOTHED_COUNTY_RATES = """
+    WITH counted AS (
+        SELECT *, deaths / population AS rate,
+               sum(deaths) OVER whole / sum(population) OVER whole AS overall
+        FROM mortality WHERE deaths >= 0 AND population > 0 WINDOW whole AS (PARTITION BY outcome)),
+    spread AS (
+        SELECT *, greatest(0, sum(population * pow(rate - overall, 2)) OVER whole
+                              / sum(population) OVER whole
+                              - overall / avg(population) OVER whole) AS prior
+        FROM counted WINDOW whole AS (PARTITION BY outcome))
+    SELECT outcome, county_code, deaths, population, rate * 100000 AS observed_rate,
+           if(prior > 0, prior / (prior + overall / population), 0) AS reliability,
+           (overall + reliability * (rate - overall)) * 100000 AS smoothed_rate
+    FROM spread"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellgrid.jobs import maintenance
 from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.revisions import CELL_CORRECTIONS, MORTALITY_REVISIONS
-from wellgrid.plans.rates import classed_counties
+from wellgrid.plans.inputs import classed_counties
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.snapshots import Snapshot
 from wellgrid.sources.tables import load

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellgrid.jobs.class_model import train_and_predict
 from wellgrid.operators import samples
 from wellgrid.operators.containment import ZoneIndex
-from wellgrid.plans.assignment import county_shapes
+from wellgrid.plans.inputs import county_shapes
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load
 

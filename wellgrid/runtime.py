@@ -61,6 +61,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """The same rows, with all columns computed at this point of the plan.
+
+    Besides stopping pushdown, this starts a new method in the generated code. The JVM never
+    compiles a method over 8,000 bytes, which a long chain of formulas would otherwise become.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -45,15 +45,17 @@ def read_rows(spark: SparkSession, source: DataFrame | str, schema: str) -> Data
 def with_file_order(parts: DataFrame) -> DataFrame:
     """Add ``row_no``, the place from 1 of each row when part files are read in name order.
 
-    ``parts`` must come straight from a file reader. Rows are not shuffled: only the row count of
-    each file split is brought together.
+    ``parts`` must come straight from a reader of files that Spark wrote. Rows are not shuffled:
+    only the row count of each file split is brought together.
     """
-    split = ["_part_no", "_file", "_offset"]
+    split = ["_part_no", "_offset"]
     numbered = storage.checkpoint(
         parts.selectExpr(
             "*",
-            "coalesce(try_cast(split_part(_metadata.file_name, '-', 2) AS BIGINT), 0) AS _part_no",
-            "_metadata.file_name AS _file",
+            # Spark names its files part-<task>-<job>-c<file of the task>.csv.
+            """bigint(substring_index(substring(_metadata.file_name, 6), '-', 1)) * 1000000
+               + bigint(substring_index(substring_index(_metadata.file_name, '-c', -1), '.', 1))
+               AS _part_no""",
             "_metadata.file_block_start AS _offset",
             "monotonically_increasing_id() AS _read_no",
         )

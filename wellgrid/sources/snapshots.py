@@ -49,13 +49,15 @@ class Snapshot:
     def replace(self, table: str, rows: DataFrame) -> None:
         self._store(table, rows, [])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._store(table, rows, self.tables[table]["folders"] if self.has(table) else [])
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return just these rows as stored."""
+        return self._store(table, rows, self.tables[table]["folders"] if self.has(table) else [])
 
-    def _store(self, table: str, rows: DataFrame, earlier: list[str]) -> None:
+    def _store(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         folder = f"{table}/{self.number + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(self.output.path_of(folder))
+        stored = self.output.write_parquet(folder, rows)
         self.tables[table] = {"folders": [*earlier, folder], "schema": rows.schema.jsonValue()}
+        return stored
 
     def commit(self, applied: Sequence[str] = ()) -> None:
         """Publish the changed tables, and record the inputs that are now part of them."""

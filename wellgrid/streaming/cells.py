@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +19,9 @@ from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.snapshots import Snapshot
 from wellgrid.streaming.runner import CATCH_UP, Trigger, resumable, start_updates
 
-CELLS, FILE_LOG, ASSIGNED, PROFILE, DAYS = "cells", "file_log", "assigned", "profile", "days"
+CELLS, FILE_LOG, ASSIGNED = "cells", "file_log", "assigned"
+SEEN, PROFILE, DAYS = "seen", "profile", "days"
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DISK_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -77,23 +68,35 @@ def profile_arriving_cells(
 ) -> StreamingQuery:
     """Keep the table ``profile`` current, counting a resent cell once however late it comes.
 
-    No watermark can bound that, so every cell seen stays in the state, which is kept on disk.
+    No watermark can bound that, and a state store would hold every cell on the executors for ever.
+    So the cells seen are appended to the stored table ``seen`` instead. A resent cell keeps its
+    ``mapped_at``, and a batch is compared only with the part of that table from the same period.
     """
-    # The state compares bytes, so equal coordinates need one spelling of zero and one of NaN.
-    tidied = {c: F.expr(f"nanvl({c} + 0D, double('nan'))") for c in ("longitude", "latitude")}
-    named = cells.where("county_name != ''")
-    first_seen = named.drop("delivered_on").withColumns(tidied).distinct()
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
+        fresh = batch.distinct()
+        if snapshot.has(SEEN):
+            earlier = snapshot.read(SEEN).where(_in_period_of(batch)).hint("merge")
+            same = " AND ".join(f"fresh.{name} <=> earlier.{name}" for name in batch.columns)
+            fresh = fresh.alias("fresh").join(earlier.alias("earlier"), F.expr(same), "left_anti")
+        fresh = snapshot.append(SEEN, fresh.sortWithinPartitions("mapped_at"))
+
         headline = profile.headline_columns()
-        counts = profile.county_counts(batch).select(*profile.COUNTY, *headline)
+        counts = profile.county_counts(fresh).select(*profile.COUNTY, *headline)
         if snapshot.has(PROFILE):
             both = counts.unionByName(snapshot.read(PROFILE).select(*counts.columns))
             counts = both.groupBy(*profile.COUNTY).agg(*profile.sums(headline))
         snapshot.replace(PROFILE, profile.short_profile(counts))
 
-    with _state_on_disk(cells.sparkSession):
-        return start_updates(first_seen, output, update, trigger)
+    named = cells.where("county_name != ''").drop("delivered_on")
+    return start_updates(named, output, update, trigger)
+
+
+def _in_period_of(batch: DataFrame) -> Column:
+    """A filter on ``mapped_at`` that Parquet can use to skip other periods."""
+    limits = batch.selectExpr("min(unix_micros(mapped_at))", "max(unix_micros(mapped_at))").first()
+    first, last = (F.timestamp_micros(F.lit(limit).cast("long")) for limit in limits)
+    return F.col("mapped_at").between(first, last) | F.col("mapped_at").isNull()
 
 
 def watch_match_rate(
@@ -119,16 +122,3 @@ def watch_match_rate(
         snapshot.replace(DAYS, all_days.selectExpr("*", "unmatched / cells AS unmatched_share"))
 
     return start_updates(days, output, update, trigger, mode="complete")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a stream started inside, unless the session has made its own choice."""
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
