@@ -14,6 +14,7 @@ BROADCAST_BYTES = "spark.wellgrid.broadcastBytes"
 ROWS_PER_TASK = "spark.wellgrid.rowsPerTask"
 
 _CONCURRENT_ACTIONS = 8
+_SPREAD_BYTES = 2**20
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -35,12 +36,17 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks ahead of a step that multiplies them.
+    """Deal rows out to many tasks ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by the bytes they read, which leaves too few tasks for a step
-    whose work is far larger than its input.
+    whose work is far larger than its input. This uses every core, and up to the session's shuffle
+    partitions if the input is large.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    fewest, most = cores(rows.sparkSession), task_count(rows.sparkSession)
+    if fewest < most:
+        estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        most = min(most, estimate // _SPREAD_BYTES)
+    return rows.repartition(max(fewest, most), *keys)
 
 
 def fill_cluster(scanned: DataFrame) -> DataFrame:
