@@ -25,7 +25,8 @@ def table(spark, name, rows):
 
 def frame(spark, ddl, rows):
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame([(*row, *[None] * (len(schema) - len(row))) for row in rows], schema)
+    padded = [(*row, *[None] * (len(schema) - len(row))) for row in rows]
+    return spark.createDataFrame(padded, schema)
 
 
 def write_tables(spark, folder, **tables):

@@ -66,7 +66,10 @@ def test_a_messy_folder_becomes_clean_tables(spark, tmp_path, catalog):
     ]
     assert_same_rows(
         deaths,
-        [("Doña\tAna", 1001.0, 1.5, 3.0, "x", 1.0), ('The "Old" Parish', 1003.0, None, 4.0, None, None)],
+        [
+            ("Doña\tAna", 1001.0, 1.5, 3.0, "x", 1.0),
+            ('The "Old" Parish', 1003.0, None, 4.0, None, None),
+        ],
     )
     assert sites.dtypes == [("County_Code", "string"), ("Name", "string"), ("Wells", "bigint")]
     assert_same_rows(sites, [("Total", "a, b", 7), ("0", None, 8)])
@@ -100,7 +103,7 @@ def test_a_foreign_database_is_refused(spark, output):
 
 
 def test_quotes_short_lines_and_missing_markers(spark, tmp_path):
-    lines = b'a,b,c\n"x,""y""", 007 ,"NA"\n,\n \n"""",5\'11",N/A \n' + b'"' + b'ab""' * 9000 + b'"\n'
+    lines = b'a,b,c\n"x,""y""", 007 ,"NA"\n,\n \n"""",5\'11",N/A \n"' + b'ab""' * 9000 + b'"\n'
     records = csv_records(Exports.read(spark, write_files(tmp_path / "in", {"q.csv": lines})))
     assert [row.field_values for row in records.orderBy("line_id").collect()] == [
         ['x,"y"', " 007 ", None],
@@ -209,7 +212,7 @@ def test_export_file_audit(spark, data_dir, parsed):
     assert_same_rows(audit.where("reason IS NOT NULL").select("file_name"), failed)
     assert_same_rows(
         audit.where("rows_read IS NOT NULL").select("file_name", "rows_removed"),
-        [(name, len(rows) - len(kept(name, headers, rows))) for name, headers, rows in readable(parsed)],
+        [(n, len(rows) - len(kept(n, headers, rows))) for n, headers, rows in readable(parsed)],
     )
 
 

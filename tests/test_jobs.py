@@ -42,7 +42,11 @@ DEATHS = b"Notes\tCounty Code\tPopulation\tCrude Rate\n"
 
 @pytest.fixture
 def inputs(tmp_path):
-    sheets = {"a_dom.tif": geotiff(BAND, nodata=255), "a_pub.tif": geotiff(BAND[:1]), "b_pub.tif": b"?"}
+    sheets = {
+        "a_dom.tif": geotiff(BAND, nodata=255),
+        "a_pub.tif": geotiff(BAND[:1]),
+        "b_pub.tif": b"?",
+    }
     exports = {
         "Deaths-AD.xls": DEATHS
         + b"\t01001\t100\t40\n\t1001\t50.5\t 44 \n\t1003\t300\t35\n\t2001\t200\t31\n"
@@ -93,6 +97,16 @@ def test_each_stage_reads_the_csv_of_the_one_before(output, inputs):
     assert reports["broken_rules"] == []
 
 
+def test_csv_columns_are_found_by_name(output, tmp_path):
+    header = b"lithium_category,county_name,source,county_code,well_type,latitude,longitude\n"
+    files = {"a.csv": header + b"3,Beta,x,1003.0,public,1.5,\n", "b.csv": b"county_code\n1\n"}
+    folder = write_files(tmp_path / "in", files)
+    counties = county_profile.aggregate_profile(output, f"{folder}/a.csv")
+    assert_same_rows(counties.select(*HEADLINE), [(1003.0, "Beta", 1, 3)])
+    with pytest.raises(ValueError, match="has no column longitude"):
+        county_profile.aggregate_profile(output, f"{folder}/b.csv")
+
+
 def test_one_pass_gives_the_same_profile(output, inputs):
     counties = county_profile.profile_rasters(output, inputs.rasters, inputs.boundaries)
     assert_same_rows(counties.select(*HEADLINE), PROFILES)
@@ -188,4 +202,5 @@ def test_a_staged_build_goes_on_from_its_last_finished_stage(spark, output):
 
     # Without pixels, the second start can only succeed if it does not locate the cells again.
     resumed = StagedProfileBuild(output, rasters, pixels.limit(0), counties).run()
-    assert_same_rows(resumed.select("county_code", "public_cells"), [(1001.0, 2), (1003.0, 1), (2001.0, 2)])
+    expected = [(1001.0, 2), (1003.0, 1), (2001.0, 2)]
+    assert_same_rows(resumed.select("county_code", "public_cells"), expected)

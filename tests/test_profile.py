@@ -123,7 +123,7 @@ def test_repeats_do_not_change_location_estimates(spark):
 
 
 def spread_within(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    return sum(points[labels == k].var(axis=0).sum() * sum(labels == k) for k in set(labels))
 
 
 def test_clusters_are_stable_and_finer_than_the_dominant_class(spark, data_dir):

@@ -82,6 +82,17 @@ def test_cells_lie_at_pixel_centres(spark):
     )
 
 
+def test_a_spelled_out_projection_is_known_by_its_numbers(spark):
+    keys = [1, 1, 0, 10, 2048, 0, 1, 4269, 3072, 0, 1, 32767, 3075, 0, 1, 11, 3076, 0, 1, 9001]
+    keys += [part for i in range(6) for part in (3078 + i, 34736, 1, i)]
+    files = [
+        geotiff(SMALL, extra_tags={34735: ("H", keys), 34736: ("d", [29.5, 45.5, west, 23, 0, 0])})
+        for west in (-96, -120)
+    ]
+    systems = scan(spark, files).files().select("file_id", "crs")
+    assert_same_rows(systems, [(0, "EPSG:5070"), (1, "EPSG:32767")])
+
+
 @pytest.mark.usefixtures("at_both_scales")
 def test_a_file_damaged_anywhere_gives_no_pixels(spark):
     # These files are corrupted on purpose, for this test.
@@ -122,7 +133,7 @@ def test_a_folder_of_sheets_is_read_whole_or_by_ranges(spark, tmp_path, inline_b
 def test_stored_sheets_decode_as_they_do_in_java(spark, data_dir):
     java = spark._jvm.java
     decoded = brute_force.grouped(sorted(rows_of(rasters.raster_scan(spark, data_dir))))
-    inventory = {row.file_id: row for row in rasters.raster_file_inventory(spark, data_dir).collect()}
+    inventory = {f.file_id: f for f in rasters.raster_file_inventory(spark, data_dir).collect()}
     assert decoded.keys() == {i for i, row in inventory.items() if row.status != "damaged"}
     for file in stored_rows(data_dir, "raster_files"):
         header = inventory[file["file_id"]]
@@ -130,7 +141,8 @@ def test_stored_sheets_decode_as_they_do_in_java(spark, data_dir):
             continue
         image = spark._jvm.javax.imageio.ImageIO.read(java.io.ByteArrayInputStream(file["tiff"]))
         assert (image.getWidth(), image.getHeight()) == (header.width, header.height)
-        samples = spark.sparkContext._gateway.new_array(spark._jvm.double, header.width * header.height)
+        size = header.width * header.height
+        samples = spark.sparkContext._gateway.new_array(spark._jvm.double, size)
         image.getRaster().getSamples(0, 0, header.width, header.height, 0, samples)
         expected = np.array(java.util.Arrays.toString(samples)[1:-1].split(","), float)
         np.testing.assert_array_equal([value for *_, value in decoded[header.file_id]], expected)

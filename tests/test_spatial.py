@@ -66,6 +66,22 @@ def test_containment_of_arbitrary_rings(spark, drawn, tile_size):
     assert_same_rows(located, expected_matches(shapes, points))
 
 
+@pytest.mark.parametrize("tile_size", [0.25, 1, 8])
+def test_containment_of_many_tangled_zones(spark, tile_size):
+    draw, shapes, expected = random.Random(tile_size), {}, []
+    for number in range(150):
+        dx, dy = (5 * step - 30 for step in divmod(number, 12))
+        rings = [
+            [(dx + draw.randint(0, 6) / 2, dy + draw.randint(0, 6) / 2) for _ in range(size)]
+            for size in draw.choices(range(1, 14), k=draw.randint(1, 3))
+        ]
+        shapes[str(number)] = rings
+        nearby = [(dx + x, dy + y) for x, y in lattice(0.25, 0, 3)]
+        expected += expected_matches({str(number): rings}, nearby)
+    points = frame(spark, POINTS, [row[:2] for row in expected])
+    assert_same_rows(ZoneIndex(zones(spark, shapes), tile_size).locate(points), expected)
+
+
 def test_points_are_not_shuffled_or_compared_with_every_zone(spark):
     plan = physical_plan(ZoneIndex(zones(spark, SHAPES)).locate(frame(spark, POINTS, lattice(1.0))))
     assert "BroadcastHashJoin" in plan
@@ -79,7 +95,8 @@ def test_zones_that_cannot_be_placed_match_nothing(spark):
     ]
     cells = table(spark, "grid_cells", [(1.0, 1.0, "public", 2), (NAN, 1.0, None, None)])
     assigned = assign_counties(cells, ZoneIndex(table(spark, "counties", counties)))
-    assert_same_rows(assigned, [(1.0, 1.0, "public", "", None, 2), (None, 1.0, None, "", None, None)])
+    expected = [(1.0, 1.0, "public", "", None, 2), (None, 1.0, None, "", None, None)]
+    assert_same_rows(assigned, expected)
 
 
 @pytest.mark.usefixtures("at_both_scales")
@@ -119,7 +136,8 @@ def test_pixel_fractions_equal_clipped_areas(spark, tile_size):
             expected[name, int(value)] += area / abs(a * e - b * d)
 
     headed = with_headers(table(spark, "pixels", pixels), table(spark, "rasters", rasters))
-    weights = pixel_weights(classified(headed), zones(spark, shapes), ["lithium_category"], tile_size)
+    by = ["lithium_category"]
+    weights = pixel_weights(classified(headed), zones(spark, shapes), by, tile_size)
     assert_same_rows(weights, [(*key, w) for key, w in expected.items() if w > 1e-9])
 
 

@@ -65,7 +65,8 @@ def study(request, spark, data_dir):
     def result(query, operator):
         if stored:
             return query(spark, data_dir)
-        return operator(frame(spark, CASE_COLUMNS, rows).withColumn("state", state_of("county_code")))
+        cases = frame(spark, CASE_COLUMNS, rows)
+        return operator(cases.withColumn("state", state_of("county_code")))
 
     with configured(spark, LARGE_INPUT_PATHS if "large" in request.param else {}):
         fits = {name: brute_force.weighted_line(cases) for name, cases in groups.items()}
@@ -249,8 +250,10 @@ def test_bootstrap_does_not_depend_on_row_order(spark):
 def test_a_worked_example(spark):
     incomplete = [("a", 0.0, "A", *c) for c in [(None, 1.0, 5), (1, NAN, 5), (1, 1.0, 0), (1, 1.0)]]
     rows = outcome("a", WORKED_X, WORKED_Y, WORKED_W)
-    model = regression.with_slope_test(regression.fit_lines(frame(spark, CASE_COLUMNS, rows + incomplete)))
-    figures = model.select("n", "intercept", "slope", "slope_std_error", "slope_p_value", "r_squared")
+    line = regression.fit_lines(frame(spark, CASE_COLUMNS, rows + incomplete))
+    figures = regression.with_slope_test(line).select(
+        "n", "intercept", "slope", "slope_std_error", "slope_p_value", "r_squared"
+    )
     expected = (10, 41.637505, -3.371813, 0.651743, 8.494555e-04, 0.769886)
     assert figures.first() == pytest.approx(expected, rel=1e-6)
     checks = residuals.diagnostics(frame(spark, CASE_COLUMNS, rows), CASE_ORDER).first()
@@ -299,7 +302,8 @@ def test_withheld_rates_are_predicted_from_the_line(spark, data_dir):
         data_dir, f"SELECT county_code, county_name, dominant_category FROM {shared_sql.PROFILE}"
     )
     expected = []
-    for name, cases in brute_force.grouped(run_sql(data_dir, f"FROM {shared_sql.CASES}")[1]).items():
+    _, all_cases = run_sql(data_dir, f"FROM {shared_sql.CASES}")
+    for name, cases in brute_force.grouped(all_cases).items():
         fit, known = brute_force.weighted_line([c[2:] for c in cases]), {c[0] for c in cases}
         missing = [county for county in counties if fit.has_line and county[0] not in known]
         expected += [(name, *county, fit.estimates @ (1, county[2])) for county in missing]

@@ -42,7 +42,8 @@ def decoded(spark, data_dir, tmp_path_factory):
 
 
 def test_assign_cells_to_counties(spark, data_dir, tmp_path):
-    tables = with_tables(data_dir, tmp_path, counties=boundaries.boundary_file_scan(spark, data_dir))
+    counties = boundaries.boundary_file_scan(spark, data_dir)
+    tables = with_tables(data_dir, tmp_path, counties=counties)
     assert_matches_sql(assignment.assign_cells_to_counties(spark, data_dir), tables, ASSIGNED)
 
 

@@ -33,7 +33,8 @@ def stop(*_):
 def test_a_delivery_counts_once_and_a_stop_loses_nothing(spark, output, monkeypatch):
     def merged(rows):
         stored = maintenance.merge_deliveries(output, table(spark, "county_cells", rows))
-        return sorted(rows_of(stored.selectExpr("county_code", "avg_category", "day(last_delivery)")))
+        shown = stored.selectExpr("county_code", "avg_category", "day(last_delivery)")
+        return sorted(rows_of(shown))
 
     first = [cell(), cell(code="1001.0", category=2)]
     second = [cell(category=3, delivered=11), cell(code="01003", delivered=11)]
@@ -57,14 +58,29 @@ def test_a_late_row_never_overwrites_a_newer_one(spark, output, order):
     ]
     for number in order:
         rows = table(spark, "county_cells", deliveries[number])
-        current = maintenance.upsert(output, rows, CELL_CORRECTIONS)
+        current = maintenance.upsert(output, rows, CELL_CORRECTIONS).read()
     assert_same_rows(current, [newest, other_place, cell(well_type="public ")])
     assert Snapshot.latest(output).read(maintenance.QUARANTINE).count() == 2
 
 
+@pytest.mark.usefixtures("at_both_scales")
+def test_a_small_upsert_leaves_the_settled_rows_in_place(spark, output):
+    def upserted(rows):
+        incoming = table(spark, "county_cells", rows)
+        return maintenance.upsert(output, incoming, CELL_CORRECTIONS).read()
+
+    settled = [cell(x=float(x), mapped=march(5)) for x in range(50)]
+    files = upserted(settled).inputFiles()
+    corrected, inserted = cell(x=0.0, category=3, mapped=march(9)), cell(x=99.0)
+    upserted([cell(x=0.0, category=2, mapped=march(7)), cell(x=1.0, mapped=march(2))])
+    current = upserted([corrected, inserted])
+    assert_same_rows(current, [corrected, inserted, *settled[1:]])
+    assert set(files) < set(current.inputFiles())
+
+
 def test_revisions_are_taken_whole_and_bad_codes_are_quarantined(spark, output):
     revised = ("ad", "A", 1001.0, None, None, "Suppressed", march(2))
-    rows = [revised, ("ad", "A", 1001.0, 9, 90, "9", march(1)), ("ad", "A", 1001.0, 99, 9, "9", None)]
+    rows = [revised, ("ad", "A", 1001.0, 9, 90, "9", march(1)), ("ad", "A", 1001.0, 99, 9, "9")]
     rows += [("ad", "A", code) for code in (None, NAN, 0.0, -1.0)]
     history = table(spark, "mortality", rows)
     current = maintenance.backfill(output, history, MORTALITY_REVISIONS, "released_at")
@@ -105,9 +121,10 @@ def test_the_streamed_profile_survives_a_crash(output, deliver, monkeypatch, com
 
 @pytest.mark.usefixtures("at_both_scales")
 def test_streamed_cells_are_assigned_once(spark, output, deliver):
-    counties = ZoneIndex(table(spark, "counties", [("01001", "A", [box(0, 0, 2, 2)], "EPSG:4326")]), 1)
+    square = ("01001", "A", [box(0, 0, 2, 2)], "EPSG:4326")
+    index = ZoneIndex(table(spark, "counties", [square]), tile_size=1)
     for rows in ([(1.0, 1.0, "public", 1)] * 2, [(NAN, 1.0, None, 2)], []):
-        cells.assign_arriving_cells(deliver("grid_cells", rows), counties, output).awaitTermination()
+        cells.assign_arriving_cells(deliver("grid_cells", rows), index, output).awaitTermination()
     expected = [(1.0, 1.0, "public", "01001", "A", 1)] * 2 + [(None, 1.0, None, "", None, 2)]
     assert_same_rows(cells.read_assigned(output), expected)
 

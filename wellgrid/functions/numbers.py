@@ -28,7 +28,8 @@ def to_number(text: str) -> Column:
     """The finite decimal that the text spells, spaces aside; null for any other text."""
     value = f"try_cast({text} AS DOUBLE)"
     return F.expr(
-        f"CASE WHEN {text} RLIKE r'{DECIMAL_TEXT}' AND abs({value}) < double('inf') THEN {value} END"
+        f"CASE WHEN {text} RLIKE r'{DECIMAL_TEXT}' AND abs({value}) < double('inf') "
+        f"THEN {value} END"
     )
 
 

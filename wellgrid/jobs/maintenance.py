@@ -14,12 +14,12 @@ from wellgrid.operators.revisions import RevisionRule
 from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources.outputs import OutputFolder
-from wellgrid.sources.snapshots import Snapshot
+from wellgrid.sources.snapshots import CurrentRows, Snapshot
 from wellgrid.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-PROFILE, CURRENT, QUARANTINE = "profile", "current", "quarantine"
+PROFILE, QUARANTINE = "profile", "quarantine"
 
 
 def merge_deliveries(output: OutputFolder, cells: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def merge_deliveries(output: OutputFolder, cells: DataFrame) -> DataFrame:
     snapshot = Snapshot.latest(output)
     headline = profile.headline_columns()
     is_merged = F.col("delivered_on").isin([date.fromisoformat(day) for day in snapshot.applied])
-    counts = checkpoint(profile.count_cells(cells.where(~is_merged), ["delivered_on", *profile.COUNTY]))
+    fresh = cells.where(~is_merged)
+    counts = checkpoint(profile.count_cells(fresh, ["delivered_on", *profile.COUNTY]))
     days = sorted(row.delivered_on for row in counts.select("delivered_on").distinct().collect())
     deliveries = profile.merge_spellings(counts, ["delivered_on"]).selectExpr(
         *profile.COUNTY, *headline, "delivered_on AS last_delivery"
@@ -61,20 +62,20 @@ def _running_profile(counts: DataFrame) -> DataFrame:
     )
 
 
-def upsert(output: OutputFolder, incoming: DataFrame, rule: RevisionRule) -> DataFrame:
-    """Insert new keys and update known ones in the stored table, and return its current rows.
+def upsert(output: OutputFolder, incoming: DataFrame, rule: RevisionRule) -> CurrentRows:
+    """Insert new keys and update known ones in the stored table, and return that table.
 
     Rows that the rule rejects are added to the quarantine table in the same commit.
     """
     snapshot = Snapshot.latest(output)
-    current = snapshot.read(CURRENT) if snapshot.has(CURRENT) else None
+    current = CurrentRows(snapshot, rule)
     run_together(
         output.spark,
-        lambda: snapshot.replace(CURRENT, rule.upsert(current, incoming)),
+        lambda: current.apply(incoming),
         lambda: snapshot.append(QUARANTINE, rule.rejected(incoming)),
     )
     snapshot.commit()
-    return snapshot.read(CURRENT)
+    return current
 
 
 def backfill(
@@ -87,4 +88,4 @@ def backfill(
     moment = F.col(arrival).cast("timestamp").cast("long")
     is_latest = moment.eqNullSafe(history.select(F.max(moment)).first()[0])
     upsert(output, history.where(~is_latest), rule)
-    return upsert(output, history.where(is_latest), rule)
+    return upsert(output, history.where(is_latest), rule).read()

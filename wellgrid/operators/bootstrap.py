@@ -37,15 +37,15 @@ def slope_intervals(
     by = list(spec.by)
     case = [*by, spec.x, spec.y, spec.w]
     models = Lookup(fit_lines(cases, spec).where(f"n >= {fewest_cases} AND slope IS NOT NULL"))
-    centred = models.join(cases, by).selectExpr(
+    shifted = models.join(cases, by).selectExpr(
         *by,
-        f"{spec.x} - rint(x_mean) AS _x",
-        f"{spec.y} - rint(y_mean) AS _y",
+        f"{spec.x} - x_min AS _x",
+        f"{spec.y} - y_min AS _y",
         f"double({spec.w}) AS _w",
         f"xxhash64({seed}, {', '.join(case)}) AS _draw",
         f"pmod(_draw, ceil(n / {_CASES_PER_SHARD})) AS _shard",
     )
-    distinct = spread(centred, *by, "_shard").groupBy(*centred.columns).count()
+    distinct = spread(shifted.groupBy(*shifted.columns).count(), *by, "_shard")
     schema = ", ".join([cases.select(*by).schema.toDDL(), *(f"{s} array<double>" for s in _SUMS)])
     partial_sums = distinct.sortWithinPartitions(*by).mapInArrow(
         lambda batches: _resample(batches, by, resamples), schema

@@ -89,7 +89,7 @@ def well_type_agreement(cells: DataFrame, scheme: Scheme = LITHIUM) -> DataFrame
 def approximate_locations(assigned: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Cells and estimated distinct locations per numeric county code and, under null, overall.
 
-    A theta sketch keeps the ``2 ** sketch_bits`` lowest hashes, so its estimate depends on the set of
+    A theta sketch keeps the ``2 ** sketch_bits`` lowest hashes, so its estimate depends on the
     locations alone, not on repeats or order. The default has a standard error of 0.8%.
     """
     # Adding zero turns -0.0 into 0.0.
@@ -105,7 +105,10 @@ def approximate_locations(assigned: DataFrame, sketch_bits: int = 14) -> DataFra
     doubled = spelled.withColumn("code", to_number("county_code")).selectExpr(
         "explode(if(code IS NULL, NULL, array(code, NULL))) AS county_code", "cells", "sketch"
     )
-    return doubled.groupBy("county_code").agg(
-        F.expr("sum(cells) AS cells"),
-        F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {sketch_bits})) AS approx_locations"),
+    overall = assigned.sparkSession.sql("SELECT 0L AS cells")
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {sketch_bits}))"
+    return (
+        doubled.unionByName(overall, allowMissingColumns=True)
+        .groupBy("county_code")
+        .agg(F.expr("sum(cells) AS cells"), F.expr(f"{estimate} AS approx_locations"))
     )

@@ -60,7 +60,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         "explode(array(a, b)) AS node",
         f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice",
     )
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader"))
+    leader = F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader")
+    return choices.groupBy("node").agg(leader)
 
 
 def _label_remainder(links: DataFrame) -> DataFrame:

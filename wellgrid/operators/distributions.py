@@ -158,12 +158,14 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     values = rows.selectExpr(f"CAST(array({', '.join(measures)}) AS ARRAY<DOUBLE>) AS v")
     # One row without values gives every pair its place, even in a matrix of no rows.
     values = values.union(rows.sparkSession.sql("SELECT NULL"))
+    paired = values.selectExpr("v", f"inline(array({pairs}))").selectExpr(
+        "*", "if(v[j] IS NULL, NULL, v[i]) AS a", "if(v[i] IS NULL, NULL, v[j]) AS b"
+    )
     # Unlike ``corr``, this does not fail on a constant column in ANSI mode.
-    r = "try_divide(regr_sxy(v[i], v[j]), sqrt(regr_sxx(v[i], v[j]) * regr_syy(v[i], v[j])))"
-    return (
-        values.selectExpr("v", f"inline(array({pairs}))")
-        .groupBy("measure_a", "measure_b")
-        .agg(F.expr("regr_count(v[i], v[j]) AS n"), F.expr(f"{r} AS r"))
+    r = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
+    return paired.groupBy("measure_a", "measure_b").agg(
+        F.expr("count(a) AS n"),
+        F.expr(f"if(min(a) < max(a) AND min(b) < max(b), greatest(-1, least(1, {r})), NULL) AS r"),
     )
 
 

@@ -59,7 +59,7 @@ def _by_corners(trapezoids: DataFrame, labels: list[str], grid: Grid) -> DataFra
 
 
 def _footprints(pixels: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
-    """Each pixel's corners, bounding box and signed area, once for every tile that the box meets."""
+    """Each pixel's corners, bounding box and signed area, once per tile that the box meets."""
     pixels = pixels.select(*by, "pixel_row", "pixel_col", "affine", "crs")
     for point, (down, right) in zip(_POINTS, CORNERS):
         corner = dict(zip(point, grid_to_map(f"pixel_row + {down}D", f"pixel_col + {right}D")))
@@ -124,4 +124,4 @@ def _fractions(pairs: DataFrame) -> DataFrame:
         return f"coalesce(try_divide({excess}, 2 * (abs({a}) + abs({b}))), 0D)"
 
     term = f"(y_to - y_from) * ({mean_excess('left')} - {mean_excess('right')})"
-    return measured.withColumn("fraction", F.expr(f"if(side IS NULL, 1D, try_divide({term}, area))"))
+    return measured.selectExpr("*", f"if(side IS NULL, 1D, try_divide({term}, area)) AS fraction")

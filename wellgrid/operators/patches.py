@@ -25,7 +25,7 @@ _PIECES = (
 
 
 def class_patches(pixels: DataFrame, block_size: int = 512) -> DataFrame:
-    """One row per patch: its raster, first pixel, class and size. Pixels join by sides, not corners.
+    """The raster, first pixel, class and size of each patch. Pixels join by sides, not corners.
 
     ``pixels`` has ``raster_id``, ``pixel_row``, ``pixel_col`` and ``lithium_category``.
     """

@@ -23,7 +23,7 @@ _TILE_SLACK = 1e-6
 
 
 def with_mapped_class(points: DataFrame, rasters: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Each point once per valid pixel under it in a raster of its well type, as ``mapped_category``.
+    """Each point with the ``mapped_category`` of every valid pixel of its well type under it.
 
     A point over no valid pixel appears once, with null.
     """

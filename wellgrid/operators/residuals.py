@@ -77,7 +77,7 @@ def diagnostics(cases: DataFrame, order: Sequence[str], spec: LineSpec = STUDY)
 def _error_sums(sliced: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
     """The sums of the errors' first four powers, and of the squared steps between them.
 
-    Steps are taken within each slice, and then from each slice's last error to the next one's first.
+    Steps are taken within each slice, and then from each slice's last error to the next's first.
     """
     powers = {f"sum_{k}": " * ".join(["error"] * k) for k in range(1, 5)}
     within = Window.partitionBy(*by, "slice_no").orderBy(*order)

@@ -31,14 +31,12 @@ class RevisionRule:
         grouped = rows.where(self.accepts).groupBy(*self.keys).agg(best)
         return grouped.select(*self.keys, "_best.*").select(*rows.columns)
 
-    def upsert(self, current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    def upsert(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
         """The winners of current and incoming rows together.
 
         If the incoming keys are few enough to broadcast, only the current rows that they touch are
         shuffled.
         """
-        if current is None:
-            return self.winners(incoming)
         touched = Lookup(incoming.where(self.accepts).select(*self.keys))
         if not touched.is_small:
             return self.winners(current.unionByName(incoming))

@@ -87,7 +87,8 @@ def slopes_without_each(cases: DataFrame, stratum: str, spec: LineSpec = STUDY)
     order = f"PARTITION BY {', '.join(spec.by)} ORDER BY {stratum}"
 
     def of_others(pick: str, aggregate: str) -> str:
-        sides = (f"{order} {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" for way in ("ASC", "DESC"))
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        sides = (f"{order} {way} {earlier}" for way in ("ASC", "DESC"))
         return f"{pick}({', '.join(f'{aggregate} OVER ({side})' for side in sides)})"
 
     strata = _beside_the_whole(cases, stratum, spec).selectExpr(

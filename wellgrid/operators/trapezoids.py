@@ -11,7 +11,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +22,20 @@ from wellgrid.operators.polygons import (
     edges_in_degrees,
     label_columns,
 )
+from wellgrid.operators.slabs import EDGE_FIELDS, Tiles, trapezoids_of
 from wellgrid.runtime import cores, spread
 from wellgrid.storage import checkpoint_and_measure
 
 _EDGES_PER_TILE_SIDE = 4
 # Limits on the tiles over the zones' extent: enough that few points lie near a border even if the
-# shapes are simple, and not many more than there are edges if they are detailed.
-_FEWEST_TILES, _MOST_TILES = 2**16, 2**21
+# shapes are simple, and no more than there are edges if they are detailed.
+_FEWEST_TILES, _MOST_TILES = 2**16, 2**18
 _EDGES_PER_BATCH = 50_000
-_ENDS = ["x1", "y1", "x2", "y2"]
 _EDGE = "struct<x1: double, y1: double, x2: double, y2: double>"
 _PIECES = (
     "tile_row bigint, from_col bigint, to_col bigint, _low double, _high double, "
     f"_left {_EDGE}, _right {_EDGE}, _floor array<struct<west: double, east: double>>"
 )
-_WEST_SIDE, _EAST_SIDE = -1, -2
 
 
 @dataclass(frozen=True)
@@ -119,7 +117,7 @@ def _fitted_grid(figures: dict, tile_size: float | None) -> Grid:
         return Grid(1.0, 0, 0, 0, 0)
     south, north, west, east = extent = [figures[k] for k in ("south", "north", "west", "east")]
     area = max(north - south, east - west) ** 2
-    finest = math.sqrt(area / max(_MOST_TILES, 4 * figures["edge_count"]))
+    finest = math.sqrt(area / max(_MOST_TILES, figures["edge_count"]))
     coarsest = math.sqrt(area / _FEWEST_TILES)
     wanted = tile_size or min(coarsest, max(finest, _EDGES_PER_TILE_SIDE * figures["mean_length"]))
     size = 2.0 ** round(math.log2(max(wanted, max(1.0, *map(abs, extent)) * FINEST_TILE)))
@@ -141,7 +139,7 @@ def _cut_rows(batch: pa.Table, labels: list[str], size: float) -> pa.Table:
     tile = batch.select(keys).to_pandas().groupby(keys, dropna=False).ngroup().to_numpy()
     entry_of_tile = np.unique(tile, return_index=True)[1]
     row, col, first_col = (batch[c].to_numpy() for c in ("tile_row", "tile_col", "first_col"))
-    x1, y1, x2, y2 = edges = np.array([batch[name].to_numpy() for name in _ENDS])
+    x1, y1, x2, y2 = edges = np.array([batch[name].to_numpy() for name in EDGE_FIELDS])
     south, north, east = row * size, (row + 1) * size, (col + 1) * size
 
     # A closed border passes a row's top an even number of times, so counting from the west will do.
@@ -151,110 +149,25 @@ def _cut_rows(batch: pa.Table, labels: list[str], size: float) -> pa.Table:
         hangs = (x >= east) & (y > south) & (y < north)
         owners.append(tile[hangs])
         lines.append(np.array([east + size, south, east + size, y])[:, hangs])
-    edges = np.hstack(lines)
     row, col = row[entry_of_tile], col[entry_of_tile]
-    pieces = _border_pieces(np.hstack(owners), edges, row * size, col * size, size, is_inside)
-
-    runs = np.flatnonzero(is_inside[:-1] & (np.diff(col) > 1))
-    tiles = np.append(pieces["tile"].to_numpy(), runs)
-    inner = pa.table({"_low": row[runs] * size, "_high": (row[runs] + 1) * size})
-    shapes = pa.concat_tables([pieces.drop_columns("tile"), inner], promote_options="default")
-    places = batch.select([*labels, "tile_row"]).take(entry_of_tile[tiles])
-    spans = [np.append(col[tiles[: len(pieces)]], end) for end in (col[runs] + 1, col[runs + 1] - 1)]
-    names = [*places.column_names, "from_col", "to_col", *shapes.column_names]
-    return pa.table([*places.columns, *spans, *shapes.columns], names)
-
-
-def _x_at(edges: np.ndarray, y: np.ndarray) -> np.ndarray:
-    x1, y1, x2, y2 = edges
-    return x1 + (x2 - x1) * ((y - y1) / (y2 - y1))
-
-
-def _slabs(tile: np.ndarray, edges: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> tuple:
-    """Cut the tiles into level slabs in which no edges end or cross.
-
-    A place is written ``tile + 1j * height``, because numpy sorts complex numbers by both parts.
-    Returns the sorted cuts and, from west to east in each slab: the slab, named by the cut below
-    it, an edge that passes through it, and that edge's x at the slab's bottom and top.
-    """
-    rounding = 16 * np.spacing(np.abs(edges).max())
-    while True:
-        cuts = np.unique(cuts)
-        first, last = np.searchsorted(cuts, tile + 1j * ends)
-        edge = np.repeat(np.arange(len(tile)), last - first)
-        slab = np.arange(len(edge)) + (last - np.cumsum(last - first))[edge]
-        x = _x_at(edges[:, edge], cuts.imag[np.array([slab, slab + 1])])
-        order = np.lexsort((x.sum(axis=0), slab))
-        slab, edge, x = slab[order], edge[order], x[:, order]
-
-        # Neighbours that swap places between bottom and top cross each other in between.
-        apart = np.diff(x)
-        swap = (np.diff(slab) == 0) & (apart.min(axis=0) < -rounding)
-        (below, above), low, high = apart[:, swap], cuts[slab[1:][swap]], cuts[slab[1:][swap] + 1]
-        crossings = np.setdiff1d(low + (high - low) * (below / (below - above)), cuts)
-        if not len(crossings):
-            return cuts, slab, edge, x
-        cuts = np.append(cuts, crossings)
-
-
-def _border_pieces(
-    tile: np.ndarray,
-    edges: np.ndarray,
-    south: np.ndarray,
-    west: np.ndarray,
-    size: float,
-    is_inside: np.ndarray,
-) -> pa.Table:
-    """The trapezoids of the border tiles. In a slab, every other gap between edges is inside."""
-    x1, y1, x2, y2 = edges
-    ends = np.clip([y1, y2], south[tile], south[tile] + size)
-    exits = []
-    for side in (west[tile], west[tile] + size):
-        leaves = (x1 < side) != (x2 < side)
-        height = _x_at(edges[[1, 0, 3, 2]][:, leaves], side[leaves]).clip(*ends[:, leaves])
-        exits.append(tile[leaves] + 1j * height)
-    limits = np.arange(len(south)) + 1j * np.array([south, south + size])
-    cuts, slab, edge, x = _slabs(tile, edges, ends, np.hstack([*limits, *(tile + 1j * ends), *exits]))
-    tile_of = cuts.real.astype(int)
-
-    # An edge that passes beside the tile acts as that side of the tile.
-    offset = (x - west[tile_of[slab]]) / size
-    beside = [offset.max(axis=0) < -TILE_SLACK, offset.min(axis=0) > 1 + TILE_SLACK]
-    wall = np.select(beside, [_WEST_SIDE, _EAST_SIDE], edge)
-    open_east = np.flatnonzero(is_inside[tile_of[:-1]] & (np.diff(tile_of) == 0))
-    open_west = np.flatnonzero(np.bincount(np.append(slab, open_east)) % 2)
-    slab = np.hstack([open_west, slab, open_east])
-    wall = np.hstack([np.full_like(open_west, _WEST_SIDE), wall, np.full_like(open_east, _EAST_SIDE)])
-    order = np.argsort(slab, kind="stable")
-    gaps = pd.DataFrame({"slab": slab[order[::2]], "left": wall[order[::2]], "right": wall[order[1::2]]})
-    gaps = gaps[gaps.left != gaps.right].sort_values(["left", "right", "slab"])
-
-    # Level edges, and tips that no edge continues upwards, lie on the floor of the slab above them.
-    is_level = y1 == y2
-    floor, base = (np.searchsorted(cuts, tile + 1j * end) for end in ends[::-1])
-    is_continued = np.isin(floor + 1j * x2, (base + 1j * x1)[y1 == ends[0]])
-    lying = np.flatnonzero((y2 < south[tile] + size) & (is_level | ~is_continued))
-    lying = lying[np.argsort(floor[lying])]
-    stretches = np.sort([x2, np.where(is_level, x1, x2)], axis=0)[:, lying]
-    offsets = np.searchsorted(floor[lying], np.arange(len(cuts) + 1)).astype(np.int32)
-    is_bare = np.diff(offsets) == 0
-    floors = pa.ListArray.from_arrays(
-        offsets, pa.StructArray.from_arrays(stretches, ["west", "east"]), mask=pa.array(is_bare)
-    )
-
-    # A gap goes on through the next slab if its walls are the same and nothing lies between.
-    is_seamless = is_bare & ~np.isin(cuts, np.hstack(exits))
-    starts = ~((gaps.diff() == [1, 0, 0]).all(axis=1) & is_seamless[gaps.slab]).to_numpy()
-    lowest, highest = gaps.slab.to_numpy()[starts], gaps.slab.to_numpy()[np.roll(starts, -1)]
-    walls = pa.StructArray.from_arrays(edges, _ENDS)
-    left, right = (np.ma.masked_less(gaps[side].to_numpy()[starts], 0) for side in ("left", "right"))
-    return pa.table(
+    tiles = Tiles(row * size, col * size, is_inside, size)
+    border = trapezoids_of(tiles, np.hstack(lines), np.hstack(owners))
+    for name in ("from_col", "to_col"):
+        border = border.append_column(name, pa.array(col).take(border["tile"]))
+
+    # From a border tile that ends inside the zone, all tiles up to the next one are inside.
+    before = np.flatnonzero(is_inside[:-1] & (np.diff(col) > 1))
+    inner = pa.table(
         {
-            "tile": tile_of[lowest],
-            "_low": cuts.imag[lowest],
-            "_high": cuts.imag[highest + 1],
-            "_left": walls.take(left),
-            "_right": walls.take(right),
-            "_floor": floors.take(lowest),
+            "tile": before,
+            "_low": tiles.south[before],
+            "_high": tiles.south[before] + size,
+            "from_col": col[before] + 1,
+            "to_col": col[before + 1] - 1,
         }
     )
+    pieces = pa.concat_tables([border, inner], promote_options="default")
+    entries = entry_of_tile[pieces["tile"].to_numpy()]
+    for name in (*labels, "tile_row"):
+        pieces = pieces.append_column(name, batch[name].take(entries))
+    return pieces.drop_columns("tile")

@@ -18,7 +18,7 @@ HEADLINE_COUNTS = f"total_grid_cells, domestic_cells, public_cells, {CLASS_COUNT
 def number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def rounded(value: str, scale: int) -> str:
@@ -176,7 +176,7 @@ NEIGHBOURS = f"""(
     FROM sides a JOIN sides b USING (low, high) WHERE a.geoid < b.geoid GROUP BY ALL)"""
 
 PROFILE = profile_of("county_cells")
-_MEASURE_NAMES = [prefix + kind for prefix in SCOPES for kind in ("avg_category", "dominant_category")]
+_MEASURE_NAMES = [f"{prefix}{kind}_category" for prefix in SCOPES for kind in ("avg", "dominant")]
 MEASURES = f"""(
     SELECT county_code, county_name, unnest({_MEASURE_NAMES}) AS measure,
            unnest([{", ".join(_MEASURE_NAMES)}]) AS x

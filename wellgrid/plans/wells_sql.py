@@ -8,7 +8,9 @@ _SAMPLES = """(
                 WHEN lithium_ug_l <= 10 THEN 2 WHEN lithium_ug_l <= 30 THEN 3
                 WHEN lithium_ug_l > 30 THEN 4 END AS measured_category
     FROM well_samples)"""
-_PER_CLASS = ", ".join(f"count(*) FILTER (measured_category = {k}) samples_cat_{k}" for k in CLASSES)
+_PER_CLASS = ", ".join(
+    f"count(*) FILTER (measured_category = {k}) AS samples_cat_{k}" for k in CLASSES
+)
 _ON_SHEETS = projected("""(
     SELECT sample_id, raster_id, affine, crs, longitude AS x, latitude AS y
     FROM measured JOIN rasters USING (well_type))""")

@@ -19,7 +19,10 @@ _SPREAD_BYTES = 2**20
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+    chosen = spark.conf.get(BROADCAST_BYTES, None)
+    if chosen is not None:
+        return int(chosen)
+    return min(256 * 2**20, spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 16)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -61,7 +64,7 @@ def fill_cluster(scanned: DataFrame) -> DataFrame:
 def computed_once(value: Column) -> Column:
     """The same value, but computed only at this point of the plan.
 
-    Spark pushes a filter on an ordinary column down to the scan by copying the column's formula into
+    Spark pushes a filter on an ordinary column down to the scan by copying its formula into
     it, which repeats costly parsing. It does not look through a generator.
     """
     return F.explode(F.array(value))

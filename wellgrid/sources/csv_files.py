@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellgrid import storage
 from wellgrid.operators.lookup import Lookup
@@ -18,7 +19,9 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False
+) -> DataFrame:
     """Read a CSV file or a folder of parts. A wrong header or a malformed record is an error.
 
     ``line_breaks`` allows them inside quotes, at the price of reading each file in one task.
@@ -30,16 +33,21 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Fa
 def read_rows(spark: SparkSession, source: DataFrame | str, schema: str) -> DataFrame:
     """The columns of ``schema`` from a DataFrame, a catalog table, a ``.parquet`` path or CSV.
 
-    A catalog table is written ``table:<name>``.
+    A catalog table is written ``table:<name>``. Columns are found by name, and others are ignored.
     """
+    wanted = StructType.fromDDL(schema)
     if isinstance(source, str) and source.startswith("table:"):
         source = spark.table(source.removeprefix("table:"))
     if isinstance(source, DataFrame):
-        return source.select(*spark.createDataFrame([], schema).columns)
+        return source.select(*wanted.names)
     storage.require(spark, rows=source)
     if is_parquet(source):
         return spark.read.schema(schema).parquet(str(source))
-    return read_csv(spark, source, schema)
+    header = spark.read.options(**CSV_DIALECT).csv(source).schema
+    if missing := [name for name in wanted.names if name not in header.names]:
+        raise ValueError(f"{source} has no column {', '.join(missing)}")
+    typed = StructType([wanted[f.name] if f.name in wanted.names else f for f in header])
+    return read_csv(spark, source, typed).select(*wanted.names)
 
 
 def with_file_order(parts: DataFrame) -> DataFrame:

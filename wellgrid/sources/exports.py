@@ -64,7 +64,7 @@ class Exports:
         return Exports(self.files.where(is_wanted), self.lines.where(is_wanted), self.excluded)
 
     def with_file(self, folder: str, name: str) -> Exports:
-        """These exports and one file of another folder, which takes the place of any of its name."""
+        """These exports and one file of another folder, in place of any file of its name."""
         own = self.only(F.col("file_name") != name)
         added = _read_text_folder(self.files.sparkSession, folder, only=name)
         files, lines = own.files.unionByName(added.files), own.lines.unionByName(added.lines)
@@ -77,7 +77,7 @@ class Exports:
     def describe(self) -> DataFrame:
         """One row per file: what becomes of it and why, its counts, and its columns.
 
-        ``status`` is ``skipped`` for other suffixes and excluded names, ``failed`` for an unreadable
+        ``status`` is ``skipped`` for other suffixes and excluded names, ``failed`` for a broken
         file, ``replaced`` if a later file gets the same table, and otherwise ``loaded``. Facts that
         the caller does not select, such as the column types, are never computed.
         """
@@ -100,7 +100,7 @@ def readable(described: DataFrame) -> DataFrame:
 
 
 def kept_records(records: DataFrame) -> DataFrame:
-    """The records with a numeric ``county_code`` above 0, and all records of files without codes."""
+    """The records with a numeric ``county_code`` above 0, and all of files without codes."""
     code = F.expr(delimited.field_value("get(fields, code_position)"))
     coded = records.withColumn("code_text", code)
     coded = coded.withColumn("county_code", computed_once(to_number("code_text")))

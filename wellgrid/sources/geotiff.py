@@ -36,12 +36,19 @@ _WIDTH, _HEIGHT, _BITS, _COMPRESSION = 256, 257, 258, 259
 _STRIP_STARTS, _BANDS, _STRIP_HEIGHT, _STRIP_LENGTHS = 273, 277, 278, 279
 _PLANAR, _PREDICTOR = 284, 317
 _TILE_WIDTH, _TILE_HEIGHT, _TILE_STARTS, _TILE_LENGTHS, _SAMPLE_FORMAT = 322, 323, 324, 325, 339
-_SCALE, _TIE_POINT, _MATRIX, _GEO_KEYS, _NODATA = 33550, 33922, 34264, 34735, 42113
+_SCALE, _TIE_POINT, _MATRIX = 33550, 33922, 34264
+_GEO_KEYS, _GEO_NUMBERS, _NODATA = 34735, 34736, 42113
 # GeoTIFF keys.
 _RASTER_TYPE, _GEOGRAPHIC_CODE, _PROJECTED_CODE = 1025, 2048, 3072
+_METHOD, _ALBERS, _LINEAR_UNIT, _METRE = 3075, 11, 3076, 9001
+# EPSG:5070 as some programs spell it out instead of naming it: the standard parallels, the origin's
+# longitude and latitude, and the false easting and northing.
+_EQUAL_AREA_NUMBERS = {3078: 29.5, 3079: 45.5, 3080: -96.0, 3081: 23.0, 3082: 0.0, 3083: 0.0}
 
 _PIXELS_PER_BATCH = 2**20
 _PIXELS_PER_RUN = 1024
+# Classes compress to a bit or two, so a split of the usual size would hold far too many pixels.
+_RUNS_PER_FILE = 8192
 _HEADER = (
     "file_id bigint, file_name string, well_type string, width int, height int, band_count int, "
     f"crs string, declared_nodata double, nodata double, affine {tables.AFFINE}"
@@ -84,7 +91,7 @@ class GeoTiffScan:
     """
 
     def __init__(self, files: DataFrame, pixels_per_batch: int = _PIXELS_PER_BATCH):
-        batch_schema, run_schema = (to_arrow_schema(StructType.fromDDL(s)) for s in (_BATCHES, _RUNS))
+        batch_schema, run_schema = map(to_arrow_schema, map(StructType.fromDDL, (_BATCHES, _RUNS)))
         wanted = ("file_id", "file_name", "well_type", "tiff", "uri")
         batches = files.select(*(name for name in wanted if name in files.columns)).mapInArrow(
             lambda rows: _cut_files(rows, batch_schema, pixels_per_batch), _BATCHES
@@ -92,7 +99,7 @@ class GeoTiffScan:
         runs = spread(batches, "file_id", "first_block").mapInArrow(
             lambda rows: _decode_batches(rows, run_schema), _RUNS
         )
-        runs = storage.materialize(runs, "pixel-runs")
+        runs = storage.materialize(runs, "pixel-runs", maxRecordsPerFile=_RUNS_PER_FILE)
         failures = runs.where("problem IS NOT NULL").groupBy("file_id", "file_name")
         self._damaged = Lookup(failures.agg(F.expr("min(problem) AS reason")))
         self._sound_runs = self._damaged.join(runs, ["file_id"], "left_anti")
@@ -127,7 +134,8 @@ class GeoTiffScan:
 
     def pixels(self) -> DataFrame:
         """Every pixel of every undamaged file, NoData included, with its file's placement."""
-        return self._sound_runs.selectExpr("*", "posexplode(run) AS (step, pixel_value)").selectExpr(
+        values = self._sound_runs.selectExpr("*", "posexplode(run) AS (step, pixel_value)")
+        return values.selectExpr(
             "file_id",
             "int(top + (start + step) DIV span) AS pixel_row",
             "int(left + (start + step) % span) AS pixel_col",
@@ -139,7 +147,7 @@ class GeoTiffScan:
         )
 
     def cells(self) -> DataFrame:
-        """The located cell of every valid pixel, with the file, row and column that it comes from."""
+        """The located cell of every valid pixel, with its file, row and column."""
         return locate_cells(self.pixels(), "file_id", "pixel_row", "pixel_col")
 
 
@@ -158,6 +166,10 @@ def _placement(tags: dict) -> dict:
         # The file places pixel centres instead of corners.
         c, f = c - (a + b) / 2, f - (d + e) / 2
     code = keys.get(_PROJECTED_CODE, keys.get(_GEOGRAPHIC_CODE))
+    if keys.get(_METHOD) == _ALBERS and keys.get(_LINEAR_UNIT) == _METRE:
+        numbers = {k: tags[_GEO_NUMBERS][i] for k, i in keys.items() if k in _EQUAL_AREA_NUMBERS}
+        if numbers == _EQUAL_AREA_NUMBERS and keys.get(_GEOGRAPHIC_CODE) in (4269, 4326):
+            code = 5070
     affine = tuple(map(float, (a, b, c, d, e, f)))
     return {"affine": affine, "crs": None if code is None else f"EPSG:{code}"}
 
@@ -240,7 +252,7 @@ def _cut_files(
 
 
 def _decode_batch(batch: dict) -> list[dict]:
-    """The runs of one batch. A run continues at pixel ``start`` of a window ``span`` pixels wide."""
+    """The runs of one batch. Each begins at pixel ``start`` of a window ``span`` pixels wide."""
     if batch["problem"]:
         return [{"problem": batch["problem"]}]
     layout = batch["layout"]

@@ -164,7 +164,8 @@ def _rings(shapes: list[bytes]) -> pa.ListArray:
     vertices = pa.StructArray.from_arrays([xy[0::2], xy[1::2]], ["x", "y"])
     rings = pa.ListArray.from_arrays(np.concatenate(ring_sizes).cumsum(dtype=np.int32), vertices)
     is_null = pa.array([kind == _NULL_SHAPE for kind in kinds])
-    return pa.ListArray.from_arrays(np.cumsum([0, *ring_counts], dtype=np.int32), rings, mask=is_null)
+    first_rings = np.cumsum([0, *ring_counts], dtype=np.int32)
+    return pa.ListArray.from_arrays(first_rings, rings, mask=is_null)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

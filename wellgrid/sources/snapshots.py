@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wellgrid import storage
+from wellgrid.operators.revisions import RevisionRule
 from wellgrid.sources.outputs import OutputFolder
 
 _COMMITS = "commits"
+_SETTLED, _CHANGES = "current", "changes"
+# Changes are folded into the settled rows once they exceed this share of them.
+_MOST_CHANGES = 0.2
 
 
 @dataclass
@@ -53,6 +57,10 @@ class Snapshot:
         """Add rows to a table, and return just these rows as stored."""
         return self._store(table, rows, self.tables[table]["folders"] if self.has(table) else [])
 
+    def forget(self, table: str) -> None:
+        """Leave a table out of the next commit. Its files stay for readers of earlier ones."""
+        del self.tables[table]
+
     def _store(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         folder = f"{table}/{self.number + 1}-{uuid.uuid4().hex}"
         stored = self.output.write_parquet(folder, rows)
@@ -66,3 +74,32 @@ class Snapshot:
         marker = json.dumps({"applied": self.applied, "tables": self.tables})
         path = self.output.path_of(_COMMITS, str(self.number))
         storage.write_marker(self.output.spark, path, marker)
+
+
+@dataclass(frozen=True)
+class CurrentRows:
+    """The winning row of each key, kept in a snapshot as settled rows and the changes since.
+
+    A small upsert therefore writes only its own rows, however large the table is.
+    """
+
+    snapshot: Snapshot
+    rule: RevisionRule
+
+    def apply(self, incoming: DataFrame) -> None:
+        snapshot = self.snapshot
+        if not snapshot.has(_SETTLED):
+            snapshot.replace(_SETTLED, self.rule.winners(incoming))
+            return
+        snapshot.append(_CHANGES, incoming.where(self.rule.accepts))
+        if snapshot.read(_CHANGES).count() > _MOST_CHANGES * snapshot.read(_SETTLED).count():
+            every = snapshot.read(_SETTLED).unionByName(snapshot.read(_CHANGES))
+            snapshot.replace(_SETTLED, self.rule.winners(every))
+            snapshot.forget(_CHANGES)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` picks some keys before the changes are applied."""
+        settled = narrow(self.snapshot.read(_SETTLED))
+        if not self.snapshot.has(_CHANGES):
+            return settled
+        return self.rule.upsert(settled, narrow(self.snapshot.read(_CHANGES)))

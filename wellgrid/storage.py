@@ -96,8 +96,8 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFram
     return checkpoint(rows.observe(observed, *columns)), observed.get
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
     """Compute rows once into Parquet. Best for bulky rows whose readers need only some columns."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

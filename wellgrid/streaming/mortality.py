@@ -10,27 +10,27 @@ from wellgrid.operators.outcomes import death_rates, with_counties
 from wellgrid.operators.regression import fit_lines
 from wellgrid.operators.revisions import MORTALITY_REVISIONS
 from wellgrid.sources.outputs import OutputFolder
-from wellgrid.sources.snapshots import Snapshot
+from wellgrid.sources.snapshots import CurrentRows, Snapshot
 from wellgrid.streaming.runner import CATCH_UP, Trigger, start_updates
 
-CURRENT, MODELS = "current", "models"
+MODELS = "models"
 
 
 def refresh_slopes(
     mortality: DataFrame, counties: Lookup, output: OutputFolder, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the tables ``current`` and ``models`` up to date: the winning rows, and their lines.
+    """Keep the winning death rows, and the table ``models`` of their lines, up to date.
 
     A revision takes an earlier row's place, so running sums would not do. Instead each batch refits
     the outcomes that it mentions from their current rows, and leaves the other models alone.
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
-        earlier = snapshot.read(CURRENT) if snapshot.has(CURRENT) else None
-        snapshot.replace(CURRENT, MORTALITY_REVISIONS.upsert(earlier, batch))
+        current = CurrentRows(snapshot, MORTALITY_REVISIONS)
+        current.apply(batch)
 
         touched = Lookup(batch.select("outcome").distinct())
-        rows = touched.join(snapshot.read(CURRENT), ["outcome"], "left_semi")
+        rows = current.read(lambda stored: touched.join(stored, ["outcome"], "left_semi"))
         # One empty row gives each outcome a model, even if all its rows were rejected.
         rows = rows.unionByName(touched.rows, allowMissingColumns=True)
         models = fit_lines(with_counties(death_rates(rows), counties))
