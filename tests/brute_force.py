@@ -52,14 +52,13 @@ def signed_area(polygon):
 def overlap_area(polygon, convex):
     """The area that a simple polygon shares with a convex one, by clipping side after side."""
     for (ax, ay), (bx, by) in edges_of([convex if signed_area(convex) > 0 else convex[::-1]]):
-        kept = []
-        for p, q in edges_of([polygon]):
-            sp, sq = ((bx - ax) * (v[1] - ay) - (by - ay) * (v[0] - ax) for v in (p, q))
+        sides = [((bx - ax) * (y - ay) - (by - ay) * (x - ax), (x, y)) for x, y in polygon]
+        polygon = []
+        for (sp, p), (sq, q) in zip(sides, sides[1:] + sides[:1]):
             if sp >= 0:
-                kept.append(p)
+                polygon.append(p)
             if sp * sq < 0:
-                kept.append(tuple(u + (v - u) * sp / (sp - sq) for u, v in zip(p, q)))
-        polygon = kept
+                polygon.append(tuple(u + (v - u) * sp / (sp - sq) for u, v in zip(p, q)))
     return abs(signed_area(polygon))
 
 

@@ -2,9 +2,9 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
 
 from wellgrid.runtime import BROADCAST_BYTES, ROWS_PER_TASK
+from wellgrid.session import create_session
 from wellgrid.sources.outputs import OutputFolder
 
 # Settings under which a few rows take the paths that a very large input would.
@@ -18,16 +18,19 @@ LARGE_INPUT_PATHS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
+    session = create_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Many short jobs finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

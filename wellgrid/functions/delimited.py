@@ -33,6 +33,10 @@ def field_value(field: str) -> str:
     return f"CASE WHEN {field} NOT IN ({markers}) THEN {unquote(field)} END"
 
 
+def field_values(fields: str) -> str:
+    return f"transform({fields}, field -> {field_value('field')})"
+
+
 def table_name(file_name: str) -> str:
     """The file name as a lower-case identifier, without its suffix and commas."""
     stem = rf"regexp_replace({file_name}, r'\.[^.]*\z|,', '')"

@@ -68,12 +68,12 @@ def _records_by_table(exports: Exports, loaded: DataFrame) -> DataFrame:
     """The split records, stored by table, so that writing one table reads no other's lines."""
     spark = loaded.sparkSession
     files = Lookup(loaded.select("file_name", "table_name", "encoding", "code_position"))
-    records = kept_records(exports.records(files)).select("fields", "table_name")
+    values = f"{delimited.field_values('fields')} AS fields"
+    records = kept_records(exports.records(files)).selectExpr(values, "table_name")
     path = storage.scratch_folder(spark, "export-records")
     records.write.partitionBy("table_name").parquet(path)
     return spark.read.schema(records.schema).parquet(path)
 
 
 def _typed(column: Row) -> str:
-    value = delimited.field_value(f"get(fields, {column.position})")
-    return f"CAST({value} AS {column.column_type}) AS `{column.stored_name}`"
+    return f"CAST(get(fields, {column.position}) AS {column.column_type}) AS `{column.stored_name}`"

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellgrid.storage import checkpoint
+from wellgrid.runtime import rows_per_task
+from wellgrid.storage import checkpoint_and_measure
 
 Centres = list[list[float]]
 
@@ -29,7 +30,8 @@ def cluster_shares(
     The search stops when no cluster's mean lies more than ``tolerance`` from the centre that its
     members were assigned to. Only the centres ever leave the executors.
     """
-    points = checkpoint(rows.withColumn("_point", F.array(*shares)))
+    points, size = checkpoint_and_measure(rows.withColumn("_point", F.array(*shares)), n="count(*)")
+    points = points.coalesce(size["n"] // rows_per_task(rows.sparkSession) + 1)
     largest = f"least(array_position(_point, array_max(_point)), {clusters})"
     centres = _means(points.selectExpr("*", f"{largest} AS cluster_id"), shares)
     if not centres:

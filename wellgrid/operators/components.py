@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import rows_per_task
-from wellgrid.storage import checkpoint
+from wellgrid.storage import checkpoint, materialize
 
 
 def lowest_members(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -52,7 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(ordered.distinct())
+    # A checkpoint would keep the joins' size estimate, whose digits would triple with every pass.
+    return materialize(ordered.distinct(), "links")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellgrid.functions import segments
+from wellgrid.functions.numbers import is_finite
 from wellgrid.functions.projections import EQUAL_AREA
 from wellgrid.operators.reproject import from_degrees, to_degrees
 from wellgrid.runtime import settled, spread
@@ -46,7 +47,8 @@ def stored_edges(zones: DataFrame) -> DataFrame:
     A zone with a vertex that is not finite has no shape, and so no edges.
     """
     kept = [*label_columns(zones), "crs"]
-    shaped = zones.where("forall(flatten(rings), v -> abs(v.x) + abs(v.y) < double('inf'))")
+    numbers = "flatten(rings).x || flatten(rings).y"
+    shaped = zones.where(is_finite(f"array_max({numbers})", f"array_min({numbers})"))
     rings = shaped.selectExpr(*kept, "posexplode(rings) AS (ring_no, ring)")
     pairs = rings.selectExpr("*", f"inline(arrays_zip(ring, {_NEXT_VERTICES})) AS (tail, head)")
     return pairs.selectExpr(

@@ -145,7 +145,7 @@ def csv_records(exports: Exports) -> DataFrame:
     exports = exports.only(F.col("file_name").endswith(".csv"))
     files = readable(exports.describe()).selectExpr("file_name", "encoding", "size(headers) width")
     padded = "fields || array_repeat('', width - size(fields))"
-    values = f"transform({padded}, field -> {delimited.field_value('field')}) AS field_values"
+    values = f"{delimited.field_values(padded)} AS field_values"
     return exports.records(Lookup(files)).selectExpr("line_id", "file_name", values)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from wellgrid.streaming.runner import CATCH_UP, Trigger, resumable, start_update
 CELLS, FILE_LOG, ASSIGNED = "cells", "file_log", "assigned"
 SEEN, PROFILE, DAYS = "seen", "profile", "days"
 
+_DAY_COUNTS = ("cells", "unmatched", "late_cells")
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -81,11 +84,8 @@ def profile_arriving_cells(
             fresh = fresh.alias("fresh").join(earlier.alias("earlier"), F.expr(same), "left_anti")
         fresh = snapshot.append(SEEN, fresh.sortWithinPartitions("mapped_at"))
 
-        headline = profile.headline_columns()
-        counts = profile.county_counts(fresh).select(*profile.COUNTY, *headline)
-        if snapshot.has(PROFILE):
-            both = counts.unionByName(snapshot.read(PROFILE).select(*counts.columns))
-            counts = both.groupBy(*profile.COUNTY).agg(*profile.sums(headline))
+        counts = profile.county_counts(fresh)
+        counts = _added_up(snapshot, PROFILE, counts, profile.COUNTY, profile.headline_columns())
         snapshot.replace(PROFILE, profile.short_profile(counts))
 
     named = cells.where("county_name != ''").drop("delivered_on")
@@ -104,7 +104,7 @@ def watch_match_rate(
 ) -> StreamingQuery:
     """Keep the table ``days`` current: per UTC day of mapping, the unmatched and the late cells.
 
-    The state is one row per day, so no watermark is needed and no row is too late.
+    Each batch adds its counts to the stored days, so no watermark is needed and no row is too late.
     """
     # Counting days from the epoch makes the result independent of the session's time zone.
     micros = "unix_micros(mapped_at)"
@@ -112,13 +112,25 @@ def watch_match_rate(
     dated = cells.where("mapped_at IS NOT NULL").selectExpr(
         "*", f"date_from_unix_date(int({day})) AS mapped_on"
     )
-    days = dated.groupBy("mapped_on").agg(
-        F.expr("count(*) AS cells"),
-        F.count_if(to_number("county_code").isNull()).alias("unmatched"),
-        F.expr(f"count_if(datediff(delivered_on, mapped_on) > {late_after_days}) AS late_cells"),
-    )
-
-    def update(snapshot: Snapshot, all_days: DataFrame) -> None:
-        snapshot.replace(DAYS, all_days.selectExpr("*", "unmatched / cells AS unmatched_share"))
 
-    return start_updates(days, output, update, trigger, mode="complete")
+    def update(snapshot: Snapshot, batch: DataFrame) -> None:
+        spelled = batch.groupBy("mapped_on", "county_code").agg(
+            F.expr("count(*) AS cells"),
+            F.expr(f"count_if(datediff(delivered_on, mapped_on) > {late_after_days}) late_cells"),
+        )
+        unmatched = F.when(to_number("county_code").isNull(), F.col("cells")).otherwise(0)
+        counts = spelled.withColumn("unmatched", unmatched)
+        days = _added_up(snapshot, DAYS, counts, ["mapped_on"], _DAY_COUNTS)
+        snapshot.replace(DAYS, days.selectExpr("*", "unmatched / cells AS unmatched_share"))
+
+    return start_updates(dated, output, update, trigger)
+
+
+def _added_up(
+    snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """The counts of the rows and of the stored table together."""
+    rows = rows.select(*keys, *counts)
+    if snapshot.has(table):
+        rows = rows.union(snapshot.read(table).select(*keys, *counts))
+    return rows.groupBy(*keys).agg(*profile.sums(counts))

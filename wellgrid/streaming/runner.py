@@ -38,20 +38,19 @@ def start_updates(
     output: OutputFolder,
     update: Callable[[Snapshot, DataFrame], None],
     trigger: Trigger = CATCH_UP,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Let ``update`` change the stored tables for each batch, and commit each batch just once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         snapshot, name = Snapshot.latest(output), f"batch {batch_id}"
         if name in snapshot.applied:
-            # A stop fell between our commit and Spark's. Its state still has to see the rows.
+            # A stop fell between our commit and Spark's. Stateful steps must still see the rows.
             batch.write.format("noop").mode("append").save()
             return
         update(snapshot, batch)
         snapshot.commit([name])
 
-    return resumable(rows, output, trigger).outputMode(mode).foreachBatch(apply).start()
+    return resumable(rows, output, trigger).foreachBatch(apply).start()
 
 
 def replay(
