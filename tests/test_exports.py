@@ -6,6 +6,7 @@ from tests import brute_force
 from tests.builders import write_files
 from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
 from wellgrid.jobs.ingest import STATUS_COLUMNS, ingest_exports, rebuild_catalog
+from wellgrid.jobs.study import DISEASE_FILES
 from wellgrid.plans import exports as queries
 from wellgrid.plans.profiles_sql import AGGREGATE_COUNTY_PROFILE
 from wellgrid.sources.catalog import Catalog
@@ -178,6 +179,18 @@ def test_mortality_export_scan(spark, data_dir, parsed):
     assert_same_rows(queries.mortality_export_scan(spark, data_dir), expected)
 
 
+def test_stacked_death_rates(spark, data_dir, parsed):
+    expected = []
+    for disease, pattern in DISEASE_FILES.items():
+        for name, headers, records in readable(parsed, pattern.removeprefix("*")):
+            for values in kept(name, headers, records).values():
+                named = dict(zip(headers, values))
+                texts = (named[header] for header in ("County Code", "Population", "Crude Rate"))
+                expected.append((disease, *map(brute_force.number, texts)))
+    assert expected
+    assert_same_rows(queries.stacked_death_rates(spark, data_dir), expected)
+
+
 def test_export_column_schema(spark, data_dir, parsed):
     expected = []
     for name, headers, records in readable(parsed):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.builders import INF, NAN, box, frame, ring, table, zones
 from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.conftest import configured
 from wellgrid.functions.affine import CORNERS
 from wellgrid.operators import polygons
 from wellgrid.operators.assignment import assign_counties
@@ -16,6 +17,7 @@ from wellgrid.operators.cells import classified, with_headers
 from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.nearest import nearest_zones
 from wellgrid.operators.overlap import pixel_weights
+from wellgrid.runtime import BROADCAST_BYTES
 
 POINTS = "longitude double, latitude double"
 SHAPES = {
@@ -88,6 +90,19 @@ def test_points_are_not_shuffled_or_compared_with_every_zone(spark):
     assert "NestedLoop" not in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_detailed_borders_shuffle_only_the_points_near_them(spark, how):
+    angles = [math.tau * i / 3000 for i in range(3000)]
+    shapes = SHAPES | {"disc": [[(4 * math.cos(a), 4 * math.sin(a)) for a in angles]]}
+    points = frame(spark, POINTS, [*lattice(0.25), (None, 1.0)])
+    expected = ZoneIndex(zones(spark, shapes), 0.5).locate(points, how)
+    with configured(spark, {BROADCAST_BYTES: "100000"}):
+        located = ZoneIndex(zones(spark, shapes), 0.5).locate(points, how)
+        plan = physical_plan(located)
+        assert "BroadcastHashJoin" in plan[: plan.index("SortMergeJoin")]
+        assert_same_rows(located, expected)
+
+
 def test_zones_that_cannot_be_placed_match_nothing(spark):
     counties = [
         ("01001", "Local", [box(0, 0, 4, 4)], "LOCAL"),

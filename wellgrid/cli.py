@@ -39,6 +39,7 @@ _JOBS = {
     "aggregate": (county_profile.aggregate_profile, ["assigned"]),
     "profile": (county_profile.profile_rasters, ["rasters", "boundaries"]),
     "ingest": (ingest.ingest_folder, ["exports", "database"]),
+    "catalog": (ingest.rebuild_with_profile, ["exports", "assigned", "database"]),
     "study": (study.run_and_analyse, ["rasters", "boundaries", "exports", "database"]),
 }
 

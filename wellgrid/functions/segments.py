@@ -41,12 +41,6 @@ def x_at(edge: str, y: str) -> str:
     return f"({edge}.x1 + ({edge}.x2 - {edge}.x1) * {share})"
 
 
-def y_at(edge: str, x: str) -> str:
-    """The height of the edge's line at ``x``; null for an upright edge."""
-    share = f"try_divide({x} - {edge}.x1, {edge}.x2 - {edge}.x1)"
-    return f"({edge}.y1 + ({edge}.y2 - {edge}.y1) * {share})"
-
-
 def _sides_of_ends(line: str, edge: str) -> tuple[str, str]:
     return side(line, f"{edge}.x1", f"{edge}.y1"), side(line, f"{edge}.x2", f"{edge}.y2")
 
@@ -59,12 +53,6 @@ def edges_cross(a: str, b: str) -> str:
     )
 
 
-def crossing_height(a: str, b: str) -> str:
-    """The height at which two crossing edges meet."""
-    start, end = _sides_of_ends(a, b)
-    return f"({b}.y1 + ({b}.y2 - {b}.y1) * try_divide({start}, {start} - {end}))"
-
-
 def clamp(value: str, lowest: str, highest: str) -> str:
     """The value held within its limits. Null becomes ``highest``."""
     return f"greatest({lowest}, least({highest}, {value}))"

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from wellgrid import storage
 from wellgrid.functions import delimited
+from wellgrid.jobs.county_profile import write_profile
 from wellgrid.operators.lookup import Lookup
+from wellgrid.operators.profile import county_profile
 from wellgrid.runtime import run_together
 from wellgrid.sources.catalog import Catalog
-from wellgrid.sources.exports import Exports, kept_records
+from wellgrid.sources.csv_files import read_rows
+from wellgrid.sources.exports import PROFILE_FILE, Exports, kept_records
 from wellgrid.sources.outputs import OutputFolder
+from wellgrid.sources.tables import ASSIGNED_CELLS
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +68,22 @@ def rebuild_catalog(catalog: Catalog, exports: Exports) -> dict[str, str]:
     return loaded
 
 
+def rebuild_with_profile(
+    output: OutputFolder, exports: str, assigned: DataFrame | str, database: str
+) -> DataFrame:
+    """Rebuild a catalog database from the exports and the county profile, and summarise it.
+
+    The profile is written as CSV and then loaded like one more export. It goes to the output
+    folder, so the folder of exports is never written to.
+    """
+    folder = Exports.read(output.spark, exports)
+    cells = read_rows(output.spark, assigned, ASSIGNED_CELLS)
+    catalog = Catalog(output, database)
+    write_profile(output, storage.checkpoint(county_profile(cells)))
+    rebuild_catalog(catalog, folder.with_file(output.path, PROFILE_FILE))
+    return catalog.summary()
+
+
 def _records_by_table(exports: Exports, loaded: DataFrame) -> DataFrame:
     """The split records, stored by table, so that writing one table reads no other's lines."""
     spark = loaded.sparkSession

@@ -59,7 +59,7 @@ def analyse(catalog: Catalog, profile_table: str, mortality_table: str) -> DataF
             trend_lines=regression.trend_lines(models),
             coefficients=regression.coefficients(models),
             fit_quality=regression.fit_quality(models),
-            residual_diagnostics=residuals.diagnostics(cases, CASE_ORDER),
+            residual_diagnostics=residuals.diagnostics(cases, CASE_ORDER, lines=models),
         )
         return models
 
@@ -88,7 +88,7 @@ def run_study(
 
     def load_deaths() -> None:
         loaded = rebuild_catalog(catalog, folder)
-        catalog.replace(RATES_TABLE, _stacked_rates(catalog, loaded, disease_files))
+        catalog.replace(RATES_TABLE, stacked_rates(catalog, loaded, disease_files))
 
     profiled, _ = run_together(
         spark, lambda: profile_rasters(output, rasters, boundaries, keep_cells=True), load_deaths
@@ -96,7 +96,9 @@ def run_study(
     catalog.replace(PROFILE_TABLE, profiled)
 
     counties = catalog.read(PROFILE_TABLE).select("county_code", "dominant_category")
-    rates = catalog.read(RATES_TABLE)
+    # One empty row gives each disease its place in the result, even without a readable file.
+    diseases = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*disease_files])).alias("outcome"))
+    rates = catalog.read(RATES_TABLE).unionByName(diseases, allowMissingColumns=True)
     models = regression.fit_lines(outcomes.with_counties(rates, Lookup(counties)))
     result = regression.with_slope_test(models).select(
         "outcome", "n", "intercept", "slope", "r_squared", "slope_std_error", "slope_p_value"
@@ -113,16 +115,15 @@ def run_and_analyse(
     return result
 
 
-def _stacked_rates(
-    catalog: Catalog, loaded: Mapping[str, str], disease_files: Mapping[str, str]
+def stacked_rates(
+    catalog: Catalog, loaded: Mapping[str, str], disease_files: Mapping[str, str] = DISEASE_FILES
 ) -> DataFrame:
-    """The code, population and rate of each disease's records, all in one table.
+    """The outcome and the numeric code, population and rate of all diseases' stored records.
 
-    Each disease also gets one empty row, so that it appears in the result even without a file.
+    ``loaded`` gives the table of each file. A file without these columns contributes nothing.
     """
-    blank = ("double(NULL) AS " + name for name in ("county_code", "population", "crude_rate"))
-    diseases = F.explode(F.lit(list(disease_files))).alias("outcome")
-    parts = [catalog.spark.range(0, 1, 1, 1).select(diseases).selectExpr("outcome", *blank)]
+    numbers = (f"0D AS {name}" for name in ("county_code", "population", "crude_rate"))
+    parts = [catalog.spark.range(0).selectExpr("'' AS outcome", *numbers)]
     for disease, pattern in disease_files.items():
         for table in (loaded[name] for name in loaded if fnmatchcase(name, pattern)):
             records = catalog.read(table)

@@ -2,21 +2,31 @@
 
 Most tiles lie wholly inside one zone, and their points are settled by the join alone. The others
 need two cross products at most. The test has no loop, so the join stays in generated code.
+
+If the borders are too detailed to broadcast, a plain map of the tiles is broadcast instead. It
+settles all points away from a border, and only the rest are shuffled to meet the trapezoids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellgrid.functions.segments import side
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.polygons import label_columns
 from wellgrid.operators.trapezoids import cut_zones
+from wellgrid.storage import materialize
 
 _GEOMETRY = ("_tile", "_low", "_high", "_left", "_right", "_floor")
+# For each kind of join, the points away from all borders that it keeps.
+_KEPT = {
+    "left": "_on_border IS NOT TRUE",
+    "inner": "NOT _on_border",
+    "left_anti": "_on_border IS NULL",
+}
 
 
 class ZoneIndex:
@@ -28,27 +38,51 @@ class ZoneIndex:
     def __init__(
         self, zones: DataFrame, tile_size: float | None = None, labels: Sequence[str] = ()
     ):
+        labels = labels or label_columns(zones)
         self._grid, trapezoids = cut_zones(zones, tile_size)
-        self._trapezoids = Lookup(trapezoids.select(*(labels or label_columns(zones)), *_GEOMETRY))
+        self._trapezoids = Lookup(trapezoids.select(*labels, *_GEOMETRY))
+        self._tile_map = None if self._trapezoids.is_small else self._map_tiles(labels)
 
     def locate(
         self, points: DataFrame, how: str = "left", x: str = "longitude", y: str = "latitude"
     ) -> DataFrame:
         """Each point with the labels of every zone that strictly contains it.
 
-        Points on a border, in a hole or without coordinates match nothing. A ``left`` join keeps
-        them once with null labels, and ``left_anti`` returns only them.
+        Points on a border, in a hole or without coordinates match nothing. An ``inner`` join drops
+        them, a ``left`` join keeps them once with null labels, and ``left_anti`` returns only them.
         """
+        tiled = points.select("*", self._grid.tile_at(x, y))
 
-        def passed(ends: str, ascending: str) -> str:
-            """How many of the ends come before x. Sorting counts them without a lambda."""
-            return f"array_position(sort_array({ends} || array({x}), {ascending}), {x}) - 1"
+        def tested(rows: DataFrame) -> DataFrame:
+            return self._trapezoids.join(rows, ["_tile"], how, _is_inside(x, y)).drop(*_GEOMETRY)
 
-        is_inside = F.expr(f"""
-            {y} >= _low AND {y} < _high
-            AND (_left IS NULL OR {side("_left", x, y)} < 0)
-            AND (_right IS NULL OR {side("_right", x, y)} > 0)
-            AND ({y} > _low OR _floor IS NULL OR size(_floor)
-                 = {passed("_floor.east", "true")} + {passed("_floor.west", "false")})""")
-        tiled = points.select("*", self._grid.tile_at(x, y))
-        return self._trapezoids.join(tiled, ["_tile"], how, is_inside).drop(*_GEOMETRY)
+        if self._tile_map is None:
+            return tested(tiled)
+        mapped = self._tile_map.join(tiled, ["_tile"], "left")
+        near = mapped.where("_on_border").select(*tiled.columns)
+        near = tested(near if near.isStreaming else materialize(near, "border-points"))
+        return mapped.where(_KEPT[how]).select(*near.columns).union(near)
+
+    def _map_tiles(self, labels: Sequence[str]) -> Lookup:
+        """One row for each tile with a border in it, and one per zone for each tile without."""
+        rows = self._trapezoids.rows
+        is_whole = f"""_left IS NULL AND _right IS NULL AND _floor IS NULL
+                       AND _high - _low = {self._grid.side}"""
+        border = rows.where(f"NOT ({is_whole})").selectExpr("_tile", "true _on_border").distinct()
+        inner = rows.join(border.hint("merge"), "_tile", "left_anti")
+        inner = inner.selectExpr(*labels, "_tile", "false AS _on_border")
+        return Lookup(inner.unionByName(border, allowMissingColumns=True))
+
+
+def _is_inside(x: str, y: str) -> Column:
+    def passed(ends: str, ascending: str) -> str:
+        """How many of the ends come before x. Sorting counts them without a lambda."""
+        return f"array_position(sort_array({ends} || array({x}), {ascending}), {x}) - 1"
+
+    return F.expr(f"""
+        {y} >= _low AND {y} < _high
+        AND (_left IS NULL OR {side("_left", x, y)} < 0)
+        AND (_right IS NULL OR {side("_right", x, y)} > 0)
+        AND ({y} > _low OR _floor IS NULL
+             OR size(_floor) = {passed("_floor.east", "true")} + {passed("_floor.west", "false")})
+    """)

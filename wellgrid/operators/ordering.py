@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,12 +91,8 @@ def browse_page(
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size count from 1")
-
-    def folded(text: Column) -> Column:
-        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
     for column, text in (contains or {}).items():
-        rows = rows.where(folded(F.col(column).cast("string")).contains(folded(F.lit(text))))
+        rows = rows.where(F.col(column).cast("string").rlike(f"(?i){re.escape(text)}"))
     order = [F.asc_nulls_last(column) for column in rows.columns]
     return (
         first_rows(rows, order, page * page_size, "row_no")

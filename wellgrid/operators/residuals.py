@@ -18,9 +18,12 @@ from wellgrid.storage import checkpoint
 _FULL_LEVERAGE = 1e-9
 
 
-def _residuals(cases: DataFrame, spec: LineSpec) -> tuple[DataFrame, DataFrame]:
+def _residuals(
+    cases: DataFrame, spec: LineSpec, lines: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The models that are not exact fits, and their cases with the model and a ``residual``."""
-    models = Lookup(fit_lines(cases, spec).where("ssr IS NOT NULL"))
+    lines = fit_lines(cases, spec) if lines is None else lines
+    models = Lookup(lines.where("ssr IS NOT NULL"))
     predicted = predict(cases, models, spec)
     return models.rows, predicted.selectExpr("*", f"{spec.y} - predicted_rate AS residual")
 
@@ -38,13 +41,16 @@ def influential_cases(cases: DataFrame, spec: LineSpec = STUDY) -> DataFrame:
     return influential.select(*cases.columns, "leverage", "cooks_distance")
 
 
-def diagnostics(cases: DataFrame, order: Sequence[str], spec: LineSpec = STUDY) -> DataFrame:
+def diagnostics(
+    cases: DataFrame, order: Sequence[str], spec: LineSpec = STUDY, lines: DataFrame | None = None
+) -> DataFrame:
     """Normality and serial correlation of the weighted residuals, and each line's conditioning.
 
-    ``order`` is the sequence of cases for the Durbin-Watson statistic.
+    ``order`` is the sequence of cases for the Durbin-Watson statistic. ``lines`` saves a pass if
+    the cases have been fitted already.
     """
     by = list(spec.by)
-    models, residuals = _residuals(cases, spec)
+    models, residuals = _residuals(cases, spec, lines)
     errors = residuals.selectExpr(*by, *order, f"sqrt({spec.w}) * residual AS error")
     if models.where(f"n > {rows_per_task(cases.sparkSession)}").isEmpty():
         sliced = errors.withColumn("slice_no", F.lit(0))

@@ -15,21 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellgrid.operators.polygons import (
-    FINEST_TILE,
-    TILE_SLACK,
-    edge_tiles,
-    edges_in_degrees,
-    label_columns,
-)
+from wellgrid.operators.polygons import FINEST_TILE, edge_tiles, edges_in_degrees, label_columns
 from wellgrid.operators.slabs import EDGE_FIELDS, Tiles, trapezoids_of
 from wellgrid.runtime import cores, spread
 from wellgrid.storage import checkpoint_and_measure
 
-_EDGES_PER_TILE_SIDE = 4
-# Limits on the tiles over the zones' extent: enough that few points lie near a border even if the
-# shapes are simple, and no more than there are edges if they are detailed.
-_FEWEST_TILES, _MOST_TILES = 2**16, 2**18
+# The zones' extent gets about two tiles per edge, within these limits: enough that few points lie
+# near a border even if the shapes are simple, and few enough that a map of them can be broadcast.
+_FEWEST_TILES, _MOST_TILES = 2**16, 2**21
 _EDGES_PER_BATCH = 50_000
 _EDGE = "struct<x1: double, y1: double, x2: double, y2: double>"
 _PIECES = (
@@ -89,7 +82,6 @@ def cut_zones(zones: DataFrame, tile_size: float | None = None) -> tuple[Grid, D
         north="max(edge.y2)",
         west="min(least(edge.x1, edge.x2))",
         east="max(greatest(edge.x1, edge.x2))",
-        mean_length="avg(abs(edge.x2 - edge.x1) + edge.y2 - edge.y1)",
         edge_count="count(*)",
     )
     grid = _fitted_grid(figures, tile_size)
@@ -116,10 +108,8 @@ def _fitted_grid(figures: dict, tile_size: float | None) -> Grid:
     if not figures["edge_count"]:
         return Grid(1.0, 0, 0, 0, 0)
     south, north, west, east = extent = [figures[k] for k in ("south", "north", "west", "east")]
-    area = max(north - south, east - west) ** 2
-    finest = math.sqrt(area / max(_MOST_TILES, figures["edge_count"]))
-    coarsest = math.sqrt(area / _FEWEST_TILES)
-    wanted = tile_size or min(coarsest, max(finest, _EDGES_PER_TILE_SIDE * figures["mean_length"]))
+    tiles = min(_MOST_TILES, max(_FEWEST_TILES, 2 * figures["edge_count"]))
+    wanted = tile_size or max(north - south, east - west) / math.sqrt(tiles)
     size = 2.0 ** round(math.log2(max(wanted, max(1.0, *map(abs, extent)) * FINEST_TILE)))
     first_row, last_row, first_col, last_col = (math.floor(limit / size) for limit in extent)
     # A spare column on each side takes the edges that rounding enters one tile too far.

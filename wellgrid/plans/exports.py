@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellgrid.jobs import ingest
-from wellgrid.jobs.county_profile import write_profile
-from wellgrid.operators.profile import county_profile
+from wellgrid.jobs import ingest, study
 from wellgrid.sources import exports
 from wellgrid.sources.catalog import Catalog
-from wellgrid.sources.exports import PROFILE_FILE, Exports
+from wellgrid.sources.exports import Exports
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load
-from wellgrid.storage import checkpoint
 
 _RECORD_COUNTS = ("rows_read", "rows_kept", "rows_read - rows_kept AS rows_removed")
 
@@ -27,11 +24,15 @@ def ingest_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_study_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the study's catalog from the exports and the county profile, and summarise it."""
     output = OutputFolder.scratch(spark, "study-catalog")
-    write_profile(output, checkpoint(county_profile(load(spark, data_dir, "county_cells"))))
-    folder = Exports.from_tables(spark, data_dir).with_file(output.path, PROFILE_FILE)
-    catalog = Catalog(output, "wellgrid_catalog")
-    ingest.rebuild_catalog(catalog, folder)
-    return catalog.summary()
+    assigned = load(spark, data_dir, "county_cells")
+    return ingest.rebuild_with_profile(output, data_dir, assigned, "wellgrid_catalog")
+
+
+def stacked_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three diseases' exports into the catalog, and read their tables back as one."""
+    catalog = Catalog(OutputFolder.scratch(spark, "death-tables"), "wellgrid_deaths")
+    loaded = ingest.rebuild_catalog(catalog, Exports.from_tables(spark, data_dir).of_kind(".xls"))
+    return study.stacked_rates(catalog, loaded)
 
 
 def mortality_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.poisson import poisson_models
 from wellgrid.operators.robust import huber_lines
 from wellgrid.plans.inputs import classed_counties, numeric_rates, study_cases
-from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.outputs import OutputFolder
@@ -42,13 +41,9 @@ def _cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def mortality_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the county profile and the death rates into a catalog, and run every analysis on them."""
     catalog = Catalog(OutputFolder.scratch(spark, "mortality-study"), "wellgrid_mortality")
-    counties = profile.county_profile(load(spark, data_dir, "county_cells"))
-    mortality = load(spark, data_dir, "mortality")
-    run_together(
-        spark,
-        lambda: catalog.replace("county_profile", counties),
-        lambda: catalog.replace("mortality", mortality),
-    )
+    catalog.replace("county_profile", profile.county_profile(load(spark, data_dir, "county_cells")))
+    schema = load(spark, data_dir, "mortality").schema
+    catalog.register("mortality", table_path(data_dir, "mortality"), schema)
     return study.analyse(catalog, "county_profile", "mortality")
 
 

@@ -53,12 +53,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def fill_cluster(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
+    """Spread a scan whose splits would leave half the cores idle, ahead of costly work per row.
 
     A large table has splits enough, and is left as it is.
     """
     wanted = cores(scanned.sparkSession)
-    return scanned if scanned.rdd.getNumPartitions() >= wanted else scanned.repartition(wanted)
+    return scanned if 2 * scanned.rdd.getNumPartitions() > wanted else scanned.repartition(wanted)
 
 
 def computed_once(value: Column) -> Column:

@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wellgrid import storage
 from wellgrid.sources.outputs import OutputFolder
 
 _OWNER_COMMENT = "Tables loaded by wellgrid"
@@ -28,7 +30,7 @@ class Catalog:
         self.output = output
         self.spark = output.spark
         self.name = name
-        self._folder = output.path_of("catalog")
+        self._folder = storage.qualified(self.spark, output.path_of("catalog"))
         location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} "
@@ -46,6 +48,12 @@ class Catalog:
         writer = rows.write.option("path", f"{self._folder}/table_{table}")
         writer.saveAsTable(self._qualified(table), format="parquet", mode="overwrite")
 
+    def register(self, table: str, path: str, schema: StructType) -> None:
+        """Give Parquet files that lie elsewhere the name ``table``, without copying them."""
+        self.drop(table)
+        located = storage.qualified(self.spark, path)
+        self.spark.catalog.createTable(self._qualified(table), located, "parquet", schema)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 

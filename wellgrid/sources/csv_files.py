@@ -43,7 +43,7 @@ def read_rows(spark: SparkSession, source: DataFrame | str, schema: str) -> Data
     storage.require(spark, rows=source)
     if is_parquet(source):
         return spark.read.schema(schema).parquet(str(source))
-    header = spark.read.options(**CSV_DIALECT).csv(source).schema
+    header = spark.read.options(**CSV_DIALECT).csv(str(source)).schema
     if missing := [name for name in wanted.names if name not in header.names]:
         raise ValueError(f"{source} has no column {', '.join(missing)}")
     typed = StructType([wanted[f.name] if f.name in wanted.names else f for f in header])

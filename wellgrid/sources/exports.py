@@ -63,6 +63,9 @@ class Exports:
         """The files that meet a condition on ``file_name``."""
         return Exports(self.files.where(is_wanted), self.lines.where(is_wanted), self.excluded)
 
+    def of_kind(self, suffix: str) -> Exports:
+        return self.only(F.col("file_name").endswith(suffix))
+
     def with_file(self, folder: str, name: str) -> Exports:
         """These exports and one file of another folder, in place of any file of its name."""
         own = self.only(F.col("file_name") != name)
@@ -109,7 +112,7 @@ def kept_records(records: DataFrame) -> DataFrame:
 
 def death_files(exports: Exports) -> Lookup:
     """The readable tab-separated files that have a county code, and where their columns are."""
-    described = exports.only(F.col("file_name").endswith(".xls")).describe()
+    described = exports.of_kind(".xls").describe()
     positions = (
         f"int(array_position(headers, '{header}')) - 1 AS {name}_position"
         for name, header in _DEATH_HEADERS.items()
@@ -142,7 +145,7 @@ def death_rows(exports: Exports, files: Lookup) -> DataFrame:
 
 def csv_records(exports: Exports) -> DataFrame:
     """The records of the readable comma-separated files, with one value per header column."""
-    exports = exports.only(F.col("file_name").endswith(".csv"))
+    exports = exports.of_kind(".csv")
     files = readable(exports.describe()).selectExpr("file_name", "encoding", "size(headers) width")
     padded = "fields || array_repeat('', width - size(fields))"
     values = f"{delimited.field_values(padded)} AS field_values"

@@ -18,6 +18,12 @@ def _open(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would look for a relative one in its warehouse."""
+    files, target = _open(spark, path)
+    return files.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, target = _open(spark, path)
     return files.exists(target)
