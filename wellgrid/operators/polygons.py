@@ -13,7 +13,7 @@ from wellgrid.functions import segments
 from wellgrid.functions.numbers import is_finite
 from wellgrid.functions.projections import EQUAL_AREA
 from wellgrid.operators.reproject import from_degrees, to_degrees
-from wellgrid.runtime import settled, spread
+from wellgrid.runtime import computed_once, settled, spread
 from wellgrid.storage import checkpoint
 
 ENDS = (("x1", "y1"), ("x2", "y2"))
@@ -47,8 +47,8 @@ def stored_edges(zones: DataFrame) -> DataFrame:
     A zone with a vertex that is not finite has no shape, and so no edges.
     """
     kept = [*label_columns(zones), "crs"]
-    numbers = "flatten(rings).x || flatten(rings).y"
-    shaped = zones.where(is_finite(f"array_max({numbers})", f"array_min({numbers})"))
+    limits = (f"array_{end}(_all.{axis})" for end in ("min", "max") for axis in "xy")
+    shaped = zones.withColumn("_all", computed_once(F.flatten("rings"))).where(is_finite(*limits))
     rings = shaped.selectExpr(*kept, "posexplode(rings) AS (ring_no, ring)")
     pairs = rings.selectExpr("*", f"inline(arrays_zip(ring, {_NEXT_VERTICES})) AS (tail, head)")
     return pairs.selectExpr(

@@ -1,7 +1,7 @@
 """Read polygon shapefiles as a table of zones.
 
 One stage reads each layer's index and cuts its records into batches. The batches are shuffled and
-decoded by many tasks. Attributes and the coordinate system are then read with Spark expressions.
+decoded by many tasks. Attributes and the coordinate system are read with Spark expressions.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _NULL_SHAPE = 0
 # Plain polygons, and those with heights or measures, which store x and y the same way.
 _POLYGON_SHAPES = (5, 15, 25)
 
-_LAYER = "layer_name string, prj string, cpg string, fields map<string, array<int>>"
+_LAYER = "layer_name string, crs string, cpg string, fields map<string, array<int>>"
 _BATCHES = f"{_LAYER}, first_record int, shapes {RANGES}, attributes {RANGES}"
 _RECORDS = f"{_LAYER}, record_no int, attributes binary, rings {tables.RINGS}"
 
@@ -79,6 +79,7 @@ def scan_shapefiles(
     """
     batch_schema = to_arrow_schema(StructType.fromDDL(_BATCHES))
     needed = (code_field, name_field)
+    layers = layers.withColumn("crs", _crs_of("prj"))
     batches = layers.mapInArrow(lambda rows: _cut_layers(rows, batch_schema, needed), _BATCHES)
     records = spread(batches, "layer_name", "first_record").mapInArrow(_decode_batches, _RECORDS)
     # An asterisk marks a record as deleted.
@@ -87,7 +88,7 @@ def scan_shapefiles(
         "record_no",
         _text_field(code_field).alias("geoid"),
         _text_field(name_field).alias("county_name"),
-        _crs_of("prj").alias("crs"),
+        "crs",
         "rings",
     )
 
@@ -170,7 +171,7 @@ def _rings(shapes: list[bytes]) -> pa.ListArray:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for arrived in batches:
-        layers = arrived.select(["layer_name", "prj", "cpg", "fields"])
+        layers = arrived.select(["layer_name", "crs", "cpg", "fields"])
         for owner, batch in enumerate(arrived.to_pylist()):
             shapes = list(read_ranges(batch["shapes"]))
             numbers = np.arange(len(shapes), dtype=np.int32) + batch["first_record"]

@@ -77,11 +77,12 @@ def profile_arriving_cells(
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
-        fresh = batch.distinct()
+        sightings = batch.withColumn("is_new", F.lit(True))
         if snapshot.has(SEEN):
-            earlier = snapshot.read(SEEN).where(_in_period_of(batch)).hint("merge")
-            same = " AND ".join(f"fresh.{name} <=> earlier.{name}" for name in batch.columns)
-            fresh = fresh.alias("fresh").join(earlier.alias("earlier"), F.expr(same), "left_anti")
+            earlier = snapshot.read(SEEN).where(_in_period_of(batch))
+            sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        judged = sightings.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+        fresh = judged.where("is_new").drop("is_new")
         fresh = snapshot.append(SEEN, fresh.sortWithinPartitions("mapped_at"))
 
         counts = profile.county_counts(fresh)
