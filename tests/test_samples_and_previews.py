@@ -65,6 +65,12 @@ def test_copies_are_sampled_independently_and_repeatably(spark, tmp_path):
         assert_same_rows(sample(), whole)
 
 
+def test_copies_in_different_files_are_sampled_independently(spark, tmp_path):
+    copies = spark.range(0, 120, 1, 4).selectExpr("0 AS value")
+    copies.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "rows"))
+    assert 0 < sample_stored_rows(spark.read.parquet(str(tmp_path / "rows")), 0.5).count() < 120
+
+
 def test_sampled_shares_are_near_the_true_ones(spark, data_dir):
     _, located = run_sql(
         data_dir,

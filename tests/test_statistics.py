@@ -44,6 +44,7 @@ def awkward_cases():
         *outcome("outliers", x, y, w),
         *outcome("copies", x[:40], y[:40], w[:40]),
         *outcome("copies", [2], [35.0], [9000]) * 20,
+        *outcome("few distinct", x[:15], y[:15], w[:15]) * 3,
         *outcome("lone class", [1] * 39 + [4], y[:40], w[:40]),
         *outcome("one x", [2] * 40, y[:40], w[:40]),
         *outcome("one y", x[:40], [12.3] * 40, w[:40]),

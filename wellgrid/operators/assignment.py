@@ -56,10 +56,10 @@ def border_changes(assigned: DataFrame, counties: ZoneIndex) -> DataFrame:
 def sample_stored_rows(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Keep each row of a Parquet table with the chance ``fraction``, without a shuffle.
 
-    The draw hashes the row together with its place in its file. So copies of a row are drawn
+    The draw hashes the row together with its file and its place there. So copies of a row are drawn
     independently, and the sample does not depend on how Spark splits the files or retries tasks.
     """
-    draw = F.xxhash64(F.lit(seed), *rows.columns, "_metadata.row_index")
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *rows.columns)
     return rows.where(F.shiftrightunsigned(draw, 11) < int(fraction * 2**53))
 
 

@@ -18,11 +18,11 @@ from wellgrid.storage import checkpoint
 _POINTS_PER_ROW = 20
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_counts(rows: DataFrame, by: Sequence[str], value: str, copies: str = "1") -> DataFrame:
     """Each distinct non-null ``value`` of each group with its ``frequency``, computed once."""
-    values = rows.selectExpr(*by, f"{value} AS value")
-    counts = values.groupBy(*by, "value").agg(F.expr("count(value) AS frequency"))
-    return checkpoint(counts.where("frequency > 0"))
+    values = rows.selectExpr(*by, f"{value} AS value", f"{copies} AS copies")
+    groups = values.where("value IS NOT NULL").groupBy(*by, "value")
+    return checkpoint(groups.agg(F.expr("sum(copies) AS frequency")))
 
 
 def exact_quantiles(

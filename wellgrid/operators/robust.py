@@ -33,46 +33,64 @@ def huber_lines(
     error of the least-squares line and then stays fixed; errors beyond ``tuning`` scales count
     linearly instead of squared.
 
-    A group that is counted to fit one task is solved there, after one shuffle. Larger groups take
-    the same steps as aggregations over all their cases, one pass per step.
+    A group whose distinct cases are counted to fit one task is solved there. Larger groups take the
+    same steps as aggregations over all their cases, one pass per step.
     """
-    spark, by = cases.sparkSession, list(spec.by)
+    by, case = list(spec.by), [*spec.by, spec.x, spec.y, spec.w]
     plain = Lookup(fit_lines(cases, spec).where(f"n >= {fewest_cases} AND slope IS NOT NULL"))
-    fitted, columns = plain.join(cases, by), [*by, spec.x, spec.y, spec.w]
-    is_large = F.col("n") > rows_per_task(spark)
+    fits = F.col("n") <= rows_per_task(cases.sparkSession)
 
-    small = spread(fitted.where(~is_large).select(*columns), *by).groupBy(*by)
-    schema = f"{cases.select(*by).schema.toDDL()}, {_LINE}"
-    lines = small.applyInArrow(lambda group: _solve_in_task(group, spec, tuning), schema)
-    if plain.rows.where(is_large).isEmpty():
+    def in_tasks(counted: DataFrame) -> DataFrame:
+        groups = spread(counted.where(fits).select(*case, "copies"), *by).groupBy(*by)
+        schema = f"{cases.select(*by).schema.toDDL()}, {_LINE}"
+        return groups.applyInArrow(lambda group: _solve_in_task(group, spec, tuning), schema)
+
+    fitted = plain.join(cases, by)
+    lines = in_tasks(fitted.withColumn("copies", F.lit(1)))
+    if plain.rows.where(~fits).isEmpty():
+        return lines
+
+    distinct = checkpoint(fitted.where(~fits).groupBy(*case).agg(F.expr("count(*) AS copies")))
+    sizes = Lookup(distinct.groupBy(*by).agg(F.expr("count(*) AS n")))
+    recounted = sizes.join(distinct, by)
+    lines = lines.unionByName(in_tasks(recounted))
+    if sizes.rows.where(~fits).isEmpty():
         return lines
-    large = checkpoint(spread(fitted.where(is_large).select(*columns)))
+    large = checkpoint(recounted.where(~fits).drop("n"))
     return lines.unionByName(_solve_in_passes(large, plain, spec, tuning))
 
 
+def _median(values: np.ndarray, copies: np.ndarray) -> float:
+    order, n = np.argsort(values), copies.sum()
+    middle = np.searchsorted(np.cumsum(copies[order]), [(n - 1) // 2, n // 2], side="right")
+    return values[order[middle]].mean()
+
+
 def _solve_in_task(group: pa.Table, spec: LineSpec, tuning: float) -> pa.Table:
-    x, y, w = (group[name].to_numpy().astype(float) for name in (spec.x, spec.y, spec.w))
-    x_mean = np.average(x, weights=w)
+    columns = (spec.x, spec.y, spec.w, "copies")
+    x, y, w, copies = (group[name].to_numpy().astype(float) for name in columns)
+    x_mean = np.average(x, weights=w * copies)
     design, target = np.sqrt(w) * [np.ones_like(x), x - x_mean], np.sqrt(w) * (y - y[0])
-    line = design @ target / (design * design).sum(axis=1)
-    scale = np.median(abs(target - line @ design)) / _NORMAL_MEDIAN
+    line = design * copies @ target / (design * design @ copies)
+    scale = _median(abs(target - line @ design), copies) / _NORMAL_MEDIAN
     limit, trials, loss = tuning * scale, line[None], np.inf
     while limit > 0:
         errors = target - trials @ design
         capped = errors.clip(-limit, limit)
-        losses = (capped * (errors - capped / 2)).sum(axis=1)
+        losses = capped * (errors - capped / 2) @ copies
         best = losses.argmin()
         if not losses[best] < loss:
             break
         line, loss = trials[best], losses[best]
         weights = limit / np.maximum(abs(errors[best]), limit)
-        damped = np.where(weights < 1, np.outer(_DAMPINGS, weights), 1)
-        steps = np.linalg.pinv(damped[:, None] * design @ design.T) @ (design @ capped[best])
+        damped = copies * np.where(weights < 1, np.outer(_DAMPINGS, weights), 1)
+        pull = design * copies @ capped[best]
+        steps = np.linalg.pinv(damped[:, None] * design @ design.T, rtol=0) @ pull
         trials = line + steps
         if abs(steps[-1]).sum() <= _TOLERANCE * abs(line).sum():
             line = trials[-1]
             break
-    solved = [len(x), scale, y[0] + line[0] - line[1] * x_mean, line[1]]
+    solved = [int(copies.sum()), scale, y[0] + line[0] - line[1] * x_mean, line[1]]
     names = [*spec.by, "n", "error_scale", "intercept", "slope"]
     return pa.table([*group.select(spec.by).slice(0, 1).columns, *([v] for v in solved)], names)
 
@@ -80,7 +98,8 @@ def _solve_in_task(group: pa.Table, spec: LineSpec, tuning: float) -> pa.Table:
 def _solve_in_passes(cases: DataFrame, plain: Lookup, spec: LineSpec, tuning: float) -> DataFrame:
     by = list(spec.by)
     error = f"sqrt({spec.w}) * abs({spec.y} - intercept - slope * {spec.x})"
-    medians = exact_quantiles(value_counts(plain.join(cases, by), by, error), by, {"median": 0.5})
+    errors = value_counts(plain.join(cases, by), by, error, "copies")
+    medians = exact_quantiles(errors, by, {"median": 0.5})
     # Lines are kept as their level at the mean x and their slope, which keeps the steps well posed.
     state = Lookup(
         plain.rows.join(medians.drop("n"), by).selectExpr(
@@ -128,7 +147,7 @@ def _best_trials(cases: DataFrame, state: Lookup, spec: LineSpec, tuning: float)
     for kind in ("inlier", "outlier"):
         sums |= {f"{kind}_0": kind, f"{kind}_1": f"{kind} * dx", f"{kind}_2": f"{kind} * dx * dx"}
     trials = scored.groupBy(*group, "level", "slope").agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+        *(F.expr(f"sum(copies * {term}) AS {name}") for name, term in sums.items())
     )
     best = F.expr(f"min(struct({', '.join(sums)}, level, slope)) AS best")
     return trials.groupBy(*group).agg(best).select(*group, "best.*")
