@@ -66,6 +66,16 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a job has just written the suffix of their real format."""
+    files, target = _open(spark, folder)
+    for name in list_folder(spark, folder):
+        if name.startswith("part-") and name.endswith(old):
+            renamed = target.suffix(f"/{name.removesuffix(old)}{new}")
+            if not files.rename(target.suffix(f"/{name}"), renamed):
+                raise OSError(f"Could not rename {child(folder, name)}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -107,3 +117,19 @@ def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
     path = scratch_folder(rows.sparkSession, label)
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_buckets(
+    rows: DataFrame, label: str, key: str, buckets: int, **options: object
+) -> DataFrame:
+    """:func:`materialize` in buckets of ``key``, so that joining on it does not shuffle the rows.
+
+    Each task writes a file for each bucket that it has rows for, so it should hold few keys.
+    """
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=qualified(spark, scratch_folder(spark, label)))
+    writer.options(**options).bucketBy(buckets, key).saveAsTable(name)
+    stored = spark.table(name)
+    # The plan keeps the table's layout, and the files of an external table outlive its name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
