@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,11 @@ def text_digest(column: str = "text") -> Column:
 def with_digest(docs: DataFrame) -> DataFrame:
     """``digest`` and ``row``, a struct of all columns, so that no name can clash with a join's."""
     return docs.select(text_digest(), F.struct("*").alias("row"))
+
+
+def unwrap(rows: DataFrame, struct: str, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of a struct of the caller's columns, and ``added``, which replace their namesakes."""
+    fields = F.col(struct)
+    for name, value in added.items():
+        fields = fields.withField(name, value)
+    return rows.select(fields.alias(struct)).select(f"{struct}.*")

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellgrid import storage
-from wellgrid.llm import byte_bpe, sharding, warc
+from wellgrid.llm import (
+    byte_bpe,
+    decontamination,
+    kneser_ney,
+    near_duplicates,
+    page_differencing,
+    quality,
+    sharding,
+    warc,
+)
 from wellgrid.llm.corpus import load, whole_text
 
 SHARD_COUNT = 8
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in one of several folds that its id decides. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among eight shards, and its shard once a ninth is added."""
     content = whole_text().cast("binary")
@@ -56,3 +70,44 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "if(record_type = 'revisit', original.page_id, NULL) AS refers_to",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies: five-word k-mers and an edit similarity of 0.8 or more."""
+    return near_duplicates.duplicate_classes(load(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the documents."""
+    docs = load(spark, data_dir, "documents").select("doc_id", _in_fold(7, 2), "text")
+    model = kneser_ney.train(docs.where("NOT held_out"), storage.scratch_folder(spark, "trigrams"))
+    return kneser_ney.score(docs, model, keep=["doc_id", "held_out"]).selectExpr(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.train_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited, and where."""
+    docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and how many of its lines its neighbours share."""
+    return page_differencing.extract_main_text(load(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_lines", "n_shared_lines"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality as judged from its text alone, by a model of four fifths of the labels."""
+    docs, labels = (load(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.fit(docs, labels.where(~_in_fold(5, 0)))
+    return quality.classify(docs.select("doc_id", _in_fold(5, 0), "text"), model).drop("text")
