@@ -185,7 +185,7 @@ def _count_figures(
     tallies = spark.range(1 << shard_bits).mapInArrow(tally, "level long, count long, entries long")
     rare = ", ".join(f"sum(if(count = {times}, entries, 0))" for times in (1, 2, 3, 4))
     figures = F.expr(f"array({rare}, sum(entries), sum(count * entries))")
-    found = dict(tallies.groupBy("level").agg(figures).collect())
+    found = dict(tallies.where("count > 0").groupBy("level").agg(figures).collect())
     return [found.get(level, [0] * 6) for level in range(order + 1)]
 
 
