@@ -35,13 +35,13 @@ _COPY_SHARE = 0.8
 _ARTICLE_QUORUM = 4
 
 
-def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), reach: int = 3) -> DataFrame:
+def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), reach: int = 4) -> DataFrame:
     """The columns ``keep``, ``text``, ``n_lines`` and ``n_shared_lines`` for each ``url`` and ``html``.
 
     ``text`` holds the remaining blocks in page order, a line each, with references decoded and white
     space collapsed. A page's partners are the ``reach`` distinct pages before and after it on its
-    host, less copies of its own article. A line is shared if it aligns with two of them, or with the
-    only one. Within a declared article it must align with all, and with at least four.
+    host, less copies of its own article. A line is shared if it aligns with a third of them and at
+    least two, or with the only one. Within a declared article it must align with all, and with at least four.
 
     A page without partners or without a host, such as one with a null URL, is judged by its markup
     alone. Null html gives an empty text. Repeated rows each get their result, other columns are
@@ -116,7 +116,7 @@ def _template_lines(own: dict, partners: list[dict]) -> list[int]:
         if own["headings"] != other["headings"] or common < _COPY_SHARE * larger:
             votes.update(aligned)
             voters += 1
-    in_article, elsewhere = max(voters, _ARTICLE_QUORUM), min(voters, 2)
+    in_article, elsewhere = max(voters, _ARTICLE_QUORUM), max(min(voters, 2), voters / 3)
     return sorted(i for i, n in votes.items() if n >= (in_article if own["kinds"][i] == ARTICLE else elsewhere))
 
 
