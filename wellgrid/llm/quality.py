@@ -114,9 +114,9 @@ def _descend(table: pa.Table, metadata: tuple[str, ...], training: Training) ->
     indices, values = (table[name].combine_chunks() for name in ("indices", "values"))
     sample = Features(indices.values.to_numpy(), values.values.to_numpy(), indices.offsets.to_numpy())
     random, seen = np.random.default_rng(training.seed), np.flatnonzero(np.bincount(sample.indices))
-    model.factors[seen] = random.normal(0, 0.01, (len(seen), training.rank))
+    model.factors[seen] = random.normal(0, 0.05, (len(seen), training.rank))
     # A factor's step moves its product with every other feature, so it is kept shorter.
-    rates = training.learning_rate * np.array([1] + [0.1] * training.rank)
+    rates = training.learning_rate * np.array([1] + [0.3] * training.rank)
     squared_gradients = np.full(parameters.shape, 1e-4)
     for _ in range(training.steps):
         chosen = by_draw[random.integers(len(targets), size=training.batch_rows)]
