@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 
 import pytest
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The tables that whole queries are tested on. TEST_DATA_SET picks another set of them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01 to test whole queries")
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
@@ -44,6 +47,16 @@ def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a name that only the session's Hadoop settings can resolve."""
+    table = f"test{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(
+        f"fs.viewfs.mounttable.{table}.link./all", tmp_path.as_uri()
+    )
+    return f"viewfs://{table}/all"
+
+
 @contextmanager
 def configured(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

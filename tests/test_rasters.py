@@ -13,6 +13,7 @@ from wellgrid.operators.samples import map_confusion
 from wellgrid.plans import rasters, updates
 from wellgrid.plans.shared_sql import VALID_PIXELS
 from wellgrid.sources.geotiff import GeoTiffScan, read_raster_files
+from wellgrid.sources.tiff_blocks import EXPANDERS
 
 SMALL = np.array([[1, 2, 255], [4, 255, 3]], np.uint8)
 SMALL_CELLS = [(-99.5, 39.5, 1), (-98.5, 39.5, 2), (-99.5, 38.5, 4), (-97.5, 38.5, 3)]
@@ -99,7 +100,7 @@ def test_a_file_damaged_anywhere_gives_no_pixels(spark):
     whole = geotiff(np.ones((6, 3), np.uint8), compression=8, nodata=255)
     cut_short = [whole[:length] for length in range(len(whole))]
     one_bad_strip = whole[:10] + b"\xff\xff\xff" + whole[13:]
-    damaged = [*cut_short, one_bad_strip, b"<html></html>", geotiff(SMALL, compression=7)]
+    damaged = [*cut_short, one_bad_strip, b"<html></html>"]
     scanned = scan(spark, [whole, *damaged], pixels_per_batch=6)
     assert rows_of(scanned.pixels().groupBy("file_id").count()) == [(0, 18)]
     rejected = scanned.rejected().where("status = 'damaged' AND reason IS NOT NULL")
@@ -116,12 +117,38 @@ def test_garbled_headers_never_stop_the_scan(spark):
     assert scan(spark, files).inventory().count() == len(files)
 
 
-@pytest.mark.parametrize("inline_bytes", [0, 2**20])
-def test_a_folder_of_sheets_is_read_whole_or_by_ranges(spark, tmp_path, inline_bytes):
+def test_a_sound_file_in_another_encoding_is_not_called_damaged(spark):
+    scanned = scan(
+        spark, [geotiff(SMALL, compression=7), geotiff(SMALL, extra_tags={317: ("H", [3])})]
+    )
+    assert_same_rows(
+        scanned.rejected().select("file_id", "status"), [(0, "unsupported"), (1, "unsupported")]
+    )
+    assert scanned.pixels().count() == 0
+
+
+@pytest.mark.parametrize("values", [1, 2, 5, 256])
+def test_long_lzw_strips_survive_every_code_width_and_many_clears(values):
+    band = np.random.default_rng(values).integers(values, size=(300, 400), dtype=np.uint8)
+    sheet = geotiff(band, compression=5, strip_rows=300)
+    assert EXPANDERS[5](sheet[8:]) == band.tobytes()
+
+
+def test_small_and_large_sheets_are_read_alike_through_hadoop(spark, tmp_path, mounted):
+    sheet = geotiff(SMALL, nodata=255)
+    write_files(
+        tmp_path / "sheets", {"small_dom.tif": sheet, "large_pub.tif": sheet + bytes(17 * 2**20)}
+    )
+    cells = GeoTiffScan(read_raster_files(spark, f"{mounted}/sheets")).cells()
+    expected = [(well_type, *cell) for well_type in ("domestic", "public") for cell in SMALL_CELLS]
+    assert_same_rows(cells.select("well_type", *PLACE), expected)
+
+
+def test_a_folder_of_sheets_is_read_with_its_empty_files(spark, tmp_path):
     sheet = geotiff(SMALL, nodata=255, strip_rows=1)
     files = {"a+b 1_dom.tif": sheet, "b_pub.tif": sheet, "c d_pub.tif": b"", "notes.txt": b"x"}
     folder = write_files(tmp_path / "map sheets", files)
-    scanned = GeoTiffScan(read_raster_files(spark, folder, inline_bytes=inline_bytes), 3)
+    scanned = GeoTiffScan(read_raster_files(spark, folder), 3)
     expected = [(well_type, *cell) for well_type in ("domestic", "public") for cell in SMALL_CELLS]
     assert_same_rows(scanned.cells().select("well_type", *PLACE), expected)
     assert_same_rows(

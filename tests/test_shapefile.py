@@ -26,10 +26,11 @@ def test_records_come_back_as_stored(spark, encoding):
     assert rows_of(scanned.where("county_name IS NULL").select("record_no")) == [(2,)]
 
 
-@pytest.mark.parametrize("inline_bytes", [120, 2**20])
-def test_a_folder_is_read_whole_or_by_ranges(spark, tmp_path, inline_bytes):
-    folder = write_shapefile(tmp_path / "borders", shapefile("a b", RECORDS, deleted=["01003"]))
-    scanned = scan_shapefiles(read_boundary_files(spark, folder, inline_bytes))
+@pytest.mark.parametrize("padding", [0, 17 * 2**20])
+def test_small_and_large_layers_are_read_alike_through_hadoop(spark, tmp_path, mounted, padding):
+    name, shp, *others = shapefile("a b", RECORDS, deleted=["01003"])
+    write_shapefile(tmp_path / "borders", (name, shp + bytes(padding), *others))
+    scanned = scan_shapefiles(read_boundary_files(spark, f"{mounted}/borders"))
     assert scanned_records(scanned) == [RECORDS[0], RECORDS[2]]
     assert rows_of(scanned.select("layer_name", "crs").distinct()) == [("a b", "EPSG:4269")]
 
@@ -37,9 +38,8 @@ def test_a_folder_is_read_whole_or_by_ranges(spark, tmp_path, inline_bytes):
 def test_only_matching_parameters_name_a_projection(spark):
     expected = {
         ALBERS_PRJ: "EPSG:5070",
-        ALBERS_PRJ.replace("-96.0", "-120.0"): "UNKNOWN",
-        ALBERS_PRJ.replace('Easting",0.0', 'Easting",500.0'): "UNKNOWN",
-        'GEOGCS["GCS_WGS_1984"]': "EPSG:4326",
+        'GEOGCS["GCS_WGS_1984"]': "EPSG:4269",
+        'GEOGCS["NAD83",DATUM["D",TOWGS84[0,0,0]],AUTHORITY["EPSG","4269"]]': "EPSG:4269",
         'PROJCS["WGS_1984_Web_Mercator_Auxiliary_Sphere"]': "EPSG:3857",
         "": None,
     }
@@ -47,6 +47,15 @@ def test_only_matching_parameters_name_a_projection(spark):
     assert_same_rows(scan_shapefiles(layers).select("layer_name", "crs"), expected.items())
 
 
+@pytest.mark.parametrize(
+    "change", [("-96.0", "-120.0"), ('Easting",0.0', 'Easting",500.0'), ("Albers", "UTM")]
+)
+def test_a_layer_in_an_unknown_system_is_an_error_that_names_it(spark, change):
+    layers = [shapefile("west", RECORDS), shapefile("east", RECORDS, ALBERS_PRJ.replace(*change))]
+    with pytest.raises(PythonException, match="layer east: its coordinate system is none of"):
+        scan_shapefiles(table(spark, "boundary_files", layers)).collect()
+
+
 def test_a_broken_layer_is_an_error_that_names_it(spark):
     name, shp, *others = shapefile("east", RECORDS)
     # The shapes are cut short on purpose, for this test.

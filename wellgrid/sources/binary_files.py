@@ -1,7 +1,7 @@
-"""Binary files, and byte ranges of them that one task finds and others read.
+"""Binary files, and byte ranges of them that one task cuts out and others decode.
 
-A file of moderate size travels as a binary column. A larger one travels as its URI, and each task
-fetches only its own ranges, so no task ever holds it whole.
+Files of every size are read by Spark's own reader, and so through the session's Hadoop settings.
+That reader holds a file in one task while it is cut, and refuses one of 2 GB or more by name.
 """
 
 from __future__ import annotations
@@ -10,26 +10,18 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RANGES = "struct<payload: binary, uri: string, starts: array<bigint>, lengths: array<bigint>>"
-INLINE_BYTES = 16 * 2**20
+RANGES = "struct<payload: binary, lengths: array<bigint>>"
 
 
 class FileBytes:
-    """Random access to a file's content or, without content, to the file at its URI."""
-
-    def __init__(self, content: bytes | None, uri: str | None = None):
-        self._uri = uri if content is None else None
-        if self._uri is None:
-            self._file = pa.BufferReader(content or b"")
-        else:
-            # Hadoop's s3a scheme is plain s3 to Arrow.
-            files, path = fs.FileSystem.from_uri(self._uri.replace("s3a://", "s3://", 1))
-            self._file = files.open_input_file(path)
-        self.size = self._file.size()
+    """Random access to a file's content, with a check that each range lies within it."""
+
+    def __init__(self, content: bytes | pa.Buffer | None):
+        self._content = memoryview(b"" if content is None else content)
+        self.size = len(self._content)
 
     def check(self, start: int, length: int) -> None:
         if start < 0 or length < 0 or start + length > self.size:
@@ -37,19 +29,16 @@ class FileBytes:
 
     def read(self, start: int, length: int) -> bytes:
         self.check(start, length)
-        return self._file.read_at(length, start)
+        return bytes(self._content[start : start + length])
 
     def ranges(self, starts: Sequence[int], lengths: Sequence[int]) -> dict:
         """A value of the type ``RANGES`` from which another task can read just these ranges."""
-        if self._uri is not None:
-            return {"uri": self._uri, "starts": starts, "lengths": lengths}
-        payload = b"".join(map(self.read, starts, lengths))
-        return {"payload": payload, "starts": [0, *accumulate(lengths[:-1])], "lengths": lengths}
+        return {"payload": b"".join(map(self.read, starts, lengths)), "lengths": lengths}
 
 
 def read_ranges(ranges: dict) -> Iterator[bytes]:
-    source = FileBytes(ranges["payload"], ranges["uri"])
-    return map(source.read, ranges["starts"], ranges["lengths"])
+    lengths = ranges["lengths"]
+    return map(FileBytes(ranges["payload"]).read, accumulate(lengths, initial=0), lengths)
 
 
 def last_segment(uri: str) -> Column:
@@ -57,22 +46,19 @@ def last_segment(uri: str) -> Column:
     return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
 
 
-def read_folder(
-    spark: SparkSession, folder: str, pattern: str, inline_bytes: int = INLINE_BYTES
-) -> DataFrame:
-    """``uri``, ``file_name`` and ``content`` of the matching files in a folder and below it.
-
-    ``content`` is null for a file larger than ``inline_bytes``.
-    """
+def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``uri``, ``file_name``, ``modified_at`` and ``content`` of matching files, at any depth."""
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(str(folder))
-    uri = "_metadata.file_path AS uri"
-    small = files.where(f"length <= {inline_bytes}").selectExpr(uri, "content")
-    large = files.where(f"length > {inline_bytes}").selectExpr(uri, "binary(NULL) AS content")
-    # Spark lists empty files but gives no row for them.
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "uri string")
-    same_slashes = F.regexp_replace("uri", ":///", ":/").alias("uri")
-    scanned = files.selectExpr(uri).select(same_slashes)
-    empty = listed.select(same_slashes).join(scanned, "uri", "left_anti")
-    every = small.union(large).union(empty.selectExpr("uri", "X'' AS content"))
+    every = files.selectExpr(
+        "_metadata.file_path AS uri", "modificationTime AS modified_at", "content"
+    )
+    # Spark lists empty files but gives no row for them. Only if there are any is its list needed.
+    if files.count() < len(files._jdf.inputFiles()):
+        same_slashes = F.regexp_replace("uri", ":///", ":/").alias("uri")
+        listed = spark.createDataFrame(pa.table({"uri": files.inputFiles()})).select(same_slashes)
+        empty = listed.join(every.select(same_slashes), "uri", "left_anti")
+        every = every.unionByName(
+            empty.selectExpr("uri", "X'' AS content"), allowMissingColumns=True
+        )
     return every.withColumn("file_name", last_segment("uri"))

@@ -20,16 +20,17 @@ from pyspark.sql.types import StructType
 
 from wellgrid import storage
 from wellgrid.functions.classes import is_valid_pixel
+from wellgrid.functions.names import first_match
 from wellgrid.operators.cells import locate_cells
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.reproject import has_known_crs
 from wellgrid.runtime import spread
 from wellgrid.sources import binary_files, tables
-from wellgrid.sources.binary_files import INLINE_BYTES, RANGES, FileBytes, read_ranges
+from wellgrid.sources.binary_files import RANGES, FileBytes, read_ranges
 from wellgrid.sources.tiff_blocks import EXPANDERS, decode_block, read_tags
 
-# How the names of the map sheets end, for each well type.
-WELL_TYPE_ENDINGS = {"_dom": "domestic", "_pub": "public"}
+# The well type of a map sheet by the pattern of its name, unless the caller states others.
+WELL_TYPES = {"*_dom.*": "domestic", "*_pub.*": "public"}
 
 # TIFF and GeoTIFF tags.
 _WIDTH, _HEIGHT, _BITS, _COMPRESSION = 256, 257, 258, 259
@@ -46,7 +47,9 @@ _METHOD, _ALBERS, _LINEAR_UNIT, _METRE = 3075, 11, 3076, 9001
 _EQUAL_AREA_NUMBERS = {3078: 29.5, 3079: 45.5, 3080: -96.0, 3081: 23.0, 3082: 0.0, 3083: 0.0}
 
 _PIXELS_PER_BATCH = 2**20
+_BATCHES_AT_ONCE = 64
 _PIXELS_PER_RUN = 1024
+_UNSUPPORTED = "the compression, predictor or sample size is not supported"
 # Classes compress to a bit or two, so a split of the usual size would hold far too many pixels.
 _RUNS_PER_FILE = 8192
 _HEADER = (
@@ -61,29 +64,29 @@ _RUNS = f"{_HEADER}, problem string, top int, left int, span int, start bigint,
 
 
 def read_raster_files(
-    spark: SparkSession,
-    path: str,
-    endings: Mapping[str, str] = WELL_TYPE_ENDINGS,
-    inline_bytes: int = INLINE_BYTES,
+    spark: SparkSession, path: str, well_types: Mapping[str, str] = WELL_TYPES
 ) -> DataFrame:
     """The files of a ``.parquet`` table of uploads, or of a folder of ``.tif`` files.
 
-    In a folder, the end of a file's name gives its well type.
+    A table states each file's well type. In a folder, a file has that of the first pattern in
+    ``well_types`` that its name matches, which may be its whole name, and otherwise none.
     """
     if tables.is_parquet(path):
         return tables.read_parquet(spark, path, "raster_files")
     storage.require(spark, rasters=path)
-    stem = F.regexp_replace("file_name", r"\.[^.]*$", "")
-    well_type = F.coalesce(*(F.when(stem.endswith(end), name) for end, name in endings.items()))
-    return binary_files.read_folder(spark, path, "*.{tif,tiff,TIF,TIFF}", inline_bytes).select(
+    return binary_files.read_folder(spark, path, "*.{tif,tiff,TIF,TIFF}").select(
         F.xxhash64("uri").alias("file_id"),
         "file_name",
-        well_type.alias("well_type"),
+        first_match("file_name", well_types).alias("well_type"),
+        "modified_at",
         F.col("content").alias("tiff"),
-        "uri",
     )
 
 
+def without_well_type(files: DataFrame) -> DataFrame:
+    return files.where("well_type IS NULL").select("file_id", "file_name")
+
+
 class GeoTiffScan:
     """Files with ``file_id``, ``file_name``, ``well_type`` and ``tiff``, decoded once.
 
@@ -92,8 +95,7 @@ class GeoTiffScan:
 
     def __init__(self, files: DataFrame, pixels_per_batch: int = _PIXELS_PER_BATCH):
         batch_schema, run_schema = map(to_arrow_schema, map(StructType.fromDDL, (_BATCHES, _RUNS)))
-        wanted = ("file_id", "file_name", "well_type", "tiff", "uri")
-        batches = files.select(*(name for name in wanted if name in files.columns)).mapInArrow(
+        batches = files.select("file_id", "file_name", "well_type", "tiff").mapInArrow(
             lambda rows: _cut_files(rows, batch_schema, pixels_per_batch), _BATCHES
         )
         runs = spread(batches, "file_id", "first_block").mapInArrow(
@@ -105,7 +107,11 @@ class GeoTiffScan:
         self._sound_runs = self._damaged.join(runs, ["file_id"], "left_anti")
 
     def files(self) -> DataFrame:
-        """One row per file: its ``status``, the ``reason`` if it is not ``ok``, and its header."""
+        """One row per file: its ``status``, the ``reason`` if it is not ``ok``, and its header.
+
+        The others are ``unknown_crs``, ``damaged``, and ``unsupported`` for an encoding not read
+        here.
+        """
         known = has_known_crs()
         sound = self._sound_runs.where("top = 0 AND left = 0 AND start = 0").select(
             "file_id",
@@ -119,7 +125,8 @@ class GeoTiffScan:
             F.col("declared_nodata").alias("nodata"),
             "affine.*",
         )
-        damaged = self._damaged.rows.withColumn("status", F.lit("damaged"))
+        status = F.when(F.col("reason") == _UNSUPPORTED, "unsupported").otherwise("damaged")
+        damaged = self._damaged.rows.withColumn("status", status)
         return sound.unionByName(damaged, allowMissingColumns=True)
 
     def rejected(self) -> DataFrame:
@@ -191,7 +198,7 @@ def _describe(file: FileBytes) -> tuple[dict, list[int], list[int]]:
     differenced = first(_PREDICTOR) == 2 and kind != "f"
     is_plain = differenced or first(_PREDICTOR) == 1
     if not is_plain or first(_COMPRESSION) not in EXPANDERS or first(_BITS) % 8:
-        raise ValueError("the compression, predictor or sample size is not supported")
+        raise ValueError(_UNSUPPORTED)
     dtype = np.dtype(f"{order}{kind}{first(_BITS) // 8}")
 
     block_count = -(-width // block_width) * -(-height // block_height)
@@ -224,20 +231,20 @@ def _describe(file: FileBytes) -> tuple[dict, list[int], list[int]]:
     return header | _placement(tags), starts[:block_count], lengths[:block_count]
 
 
-def _cut_file(file: FileBytes, pixels_per_batch: int) -> list[dict]:
+def _cut_file(file: FileBytes, pixels_per_batch: int) -> Iterator[dict]:
     try:
         header, starts, lengths = _describe(file)
-        layout = header["layout"]
-        step = max(1, pixels_per_batch // (layout["block_width"] * layout["block_height"]))
-        cuts = (slice(first, first + step) for first in range(0, len(starts), step))
-        return [
-            header | {"first_block": cut.start, "ranges": file.ranges(starts[cut], lengths[cut])}
-            for cut in cuts
-        ]
     except ValueError as error:
-        return [{"problem": str(error)}]
+        yield {"problem": str(error)}
     except (LookupError, TypeError, AttributeError, struct.error):
-        return [{"problem": "a required tag is missing or malformed"}]
+        yield {"problem": "a required tag is missing or malformed"}
+    else:
+        layout = header["layout"]
+        step = max(1, pixels_per_batch // (layout["block_width"] * layout["block_height"]))
+        for cut in (slice(first, first + step) for first in range(0, len(starts), step)):
+            yield header | {
+                "first_block": cut.start, "ranges": file.ranges(starts[cut], lengths[cut])
+            }
 
 
 def _cut_files(
@@ -245,9 +252,12 @@ def _cut_files(
 ) -> Iterator[pa.RecordBatch]:
     for arrived in files:
         batches = []
-        for row in arrived.to_pylist():
-            file = FileBytes(row.pop("tiff"), row.pop("uri", None))
-            batches += (row | batch for batch in _cut_file(file, pixels_per_batch))
+        for row, tiff in zip(arrived.drop_columns("tiff").to_pylist(), arrived["tiff"]):
+            for batch in _cut_file(FileBytes(tiff.as_buffer()), pixels_per_batch):
+                batches.append(row | batch)
+                if len(batches) == _BATCHES_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(batches, schema)
+                    batches = []
         yield pa.RecordBatch.from_pylist(batches, schema)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wellgrid import storage
 from wellgrid.runtime import spread
 from wellgrid.sources import binary_files, tables
-from wellgrid.sources.binary_files import INLINE_BYTES, RANGES, FileBytes, read_ranges
+from wellgrid.sources.binary_files import RANGES, FileBytes, read_ranges
 
 _RECORDS_PER_BATCH = 128
 _FILE_HEADER = 100
@@ -32,8 +32,8 @@ _BATCHES = f"{_LAYER}, first_record int, shapes {RANGES}, attributes {RANGES}"
 _RECORDS = f"{_LAYER}, record_no int, attributes binary, rings {tables.RINGS}"
 
 # What the text of a .prj file must hold to be each known coordinate system; the first match wins.
+# Datums are not told apart, so every geographic system gets one code.
 _CRS_PATTERNS = {
-    "EPSG:4326": [r"^\s*GEOGCS", r"WGS[ _]?(19)?84"],
     "EPSG:4269": [r"^\s*GEOGCS"],
     "EPSG:5070": [
         r'PROJECTION\["Albers',
@@ -48,25 +48,22 @@ _CRS_PATTERNS = {
 }
 
 
-def read_boundary_files(
-    spark: SparkSession, path: str, inline_bytes: int = INLINE_BYTES
-) -> DataFrame:
+def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:
     """The layers of a ``.parquet`` table of uploads, or of a folder of shapefiles."""
     if tables.is_parquet(path):
         return tables.read_parquet(spark, path, "boundary_files")
     storage.require(spark, boundaries=path)
-    files = binary_files.read_folder(spark, path, "*.{shp,shx,dbf,prj,cpg}", inline_bytes)
+    files = binary_files.read_folder(spark, path, "*.{shp,shx,dbf,prj,cpg}")
 
-    def part(column: str, suffix: str) -> str:
-        return f"first({column}) FILTER (WHERE endswith(uri, '.{suffix}'))"
+    def part(suffix: str) -> str:
+        return f"first(content) FILTER (WHERE endswith(uri, '.{suffix}'))"
 
     layers = files.groupBy(F.expr("left(uri, length(uri) - 4) AS stem")).agg(
         F.expr("first(left(file_name, length(file_name) - 4)) AS layer_name"),
-        *(F.expr(f"{part('content', s)} AS {s}") for s in ("shp", "shx", "dbf")),
-        *(F.expr(f"{part('uri', s)} AS {s}_uri") for s in ("shp", "shx", "dbf")),
-        *(F.expr(f"string({part('content', s)}) AS {s}") for s in ("prj", "cpg")),
+        *(F.expr(f"{part(s)} AS {s}") for s in ("shp", "shx", "dbf")),
+        *(F.expr(f"string({part(s)}) AS {s}") for s in ("prj", "cpg")),
     )
-    return layers.where("shp_uri IS NOT NULL").drop("stem")
+    return layers.where("shp IS NOT NULL").drop("stem")
 
 
 def scan_shapefiles(
@@ -74,8 +71,8 @@ def scan_shapefiles(
 ) -> DataFrame:
     """One row per record: its layer, number from 1, ``geoid``, ``county_name``, ``crs`` and rings.
 
-    Coordinates are as stored, and a null shape has null rings. A broken layer is an error, because
-    going on without it would silently leave its cells unmatched.
+    Coordinates are as stored, and a null shape has null rings. A broken layer is an error, and so
+    is one in an unknown coordinate system, because going on would leave its cells unmatched.
     """
     batch_schema = to_arrow_schema(StructType.fromDDL(_BATCHES))
     needed = (code_field, name_field)
@@ -110,7 +107,9 @@ def _crs_of(prj: str) -> Column:
 
 
 def _cut_layer(layer: dict, needed: tuple[str, ...]) -> Iterator[dict]:
-    shp, shx, dbf = (FileBytes(layer[s], layer.get(f"{s}_uri")) for s in ("shp", "shx", "dbf"))
+    if layer["crs"] == "UNKNOWN":
+        raise ValueError(f"its coordinate system is none of {', '.join(_CRS_PATTERNS)}")
+    shp, shx, dbf = (FileBytes(layer[s]) for s in ("shp", "shx", "dbf"))
     record_count, header_length, row_length = struct.unpack("<IHH", dbf.read(4, 8))
     fields, position = {}, 1
     for start in range(32, header_length - 32, 32):

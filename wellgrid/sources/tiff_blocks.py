@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -23,6 +24,9 @@ _VARIANTS = {
 }
 _LZW_CLEAR, _LZW_END = 256, 257
 _LZW_START = [bytes([value]) for value in range(256)] + [b"", b""]
+# The width of a code follows from its place after the last clear code, and so does its first bit.
+_LZW_WIDTHS = np.repeat([9, 10, 11, 12], [254, 512, 1024, 4096])
+_LZW_BITS = np.cumsum(_LZW_WIDTHS) - _LZW_WIDTHS
 
 
 def read_tags(file: FileBytes) -> tuple[str, dict[int, tuple]]:
@@ -54,26 +58,37 @@ def read_tags(file: FileBytes) -> tuple[str, dict[int, tuple]]:
     return order, tags
 
 
-def _expand_lzw(data: bytes) -> bytearray:
-    table, previous, expanded = list(_LZW_START), b"", bytearray()
-    bits = bit_count = 0
-    code_width = 9
-    for byte in data:
-        bits, bit_count = bits << 8 | byte, bit_count + 8
-        if bit_count < code_width:
-            continue
-        bit_count -= code_width
-        code, bits = bits >> bit_count, bits & (1 << bit_count) - 1
-        if code == _LZW_END:
-            break
-        if code == _LZW_CLEAR:
-            table = list(_LZW_START)
-        elif previous:
-            table.append(previous + (table[code] if code < len(table) else previous)[:1])
-        previous = table[code]
-        expanded += previous
-        code_width = min(12, (len(table) + 1).bit_length())
-    return expanded
+def _lzw_runs(data: bytes) -> Iterator[np.ndarray]:
+    """The codes between one clear code and the next, each run unpacked at once."""
+    windows = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
+    bit = 0
+    while count := np.searchsorted(_LZW_BITS[1:], 8 * len(data) - bit, side="right"):
+        bits, widths = bit + _LZW_BITS[:count], _LZW_WIDTHS[:count]
+        codes = windows[bits >> 3] >> (32 - widths - (bits & 7)) & (1 << widths) - 1
+        stop = int(np.append(np.flatnonzero(codes | 1 == _LZW_END), count)[0])
+        if stop:
+            yield codes[:stop]
+        if stop == count or codes[stop] != _LZW_CLEAR:
+            return
+        bit += int(_LZW_BITS[stop + 1])
+
+
+def _expand_lzw(data: bytes) -> bytes:
+    parts = []
+    for codes in _lzw_runs(data):
+        # Entry 258 + i is the text of code i plus one byte, so following the entries back to a
+        # plain byte gives the first byte of every code.
+        places = np.arange(len(codes))
+        if (codes - len(_LZW_START) >= places).any():
+            raise ValueError("a code is used before it is defined")
+        source = np.where(codes > _LZW_END, codes - len(_LZW_START), places)
+        while (codes[source] > _LZW_END).any():
+            source = source[source]
+        table, listed = list(_LZW_START), codes.tolist()
+        for code, following in zip(listed, codes[source[1:]].tolist()):
+            table.append(table[code] + table[following])
+        parts.append(b"".join([table[code] for code in listed]))
+    return b"".join(parts)
 
 
 # By compression tag: none, LZW, and the two codes in use for Deflate.
