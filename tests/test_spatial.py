@@ -199,3 +199,29 @@ def test_areas_subtract_lakes_and_add_their_islands(spark):
     areas = dict(rows_of(polygons.areas(zones(spark, shapes, crs="EPSG:5070"))))
     assert areas.keys() == {"nested", "flat"}
     assert math.isclose(areas["nested"], 100 - 36 + 4) and areas["flat"] == 0
+
+
+@pytest.mark.usefixtures("at_both_scales")
+def test_crossings_are_found_between_edges_of_very_different_lengths(spark):
+    coast = [(50 + i * 1e-6, 1 + i % 2 * 1e-6) for i in range(20_000)]
+    comb = [(50 + i * 1e-4, 1.0 + i % 2) for i in range(1000)]
+
+    def county(stretch, changed=None):
+        return [
+            [
+                (0.0, 0.0),
+                *(dict(enumerate(stretch)) | (changed or {})).values(),
+                (100.0, 0.0),
+                (100.0, 90.0),
+            ]
+        ]
+
+    shapes = {
+        "coast": county(coast),
+        "comb": county(comb),
+        "short across short": county(coast, {900: (coast[897][0] - 5e-7, 1 + 2e-7)}),
+        "long across short": county(coast) + [ring(50.0100005, 0.9, 50.0100005, 3, 50.0100006, 3)],
+        "within the comb": county(comb, {501: (50.0508, 1.9)}),
+    }
+    checks = polygons.geometry_checks(zones(spark, shapes)).select("geoid", "edges_cross")
+    assert_same_rows(checks, [(name, name not in ("coast", "comb")) for name in shapes])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +12,34 @@ from wellgrid.operators import profile
 from wellgrid.operators.assignment import assign_counties, match_rate
 from wellgrid.operators.cells import CELL_COLUMNS, export_order
 from wellgrid.operators.containment import ZoneIndex
-from wellgrid.runtime import run_together
+from wellgrid.operators.polygons import shapeless
+from wellgrid.runtime import fill_cluster, run_together
 from wellgrid.sources import tables
 from wellgrid.sources.csv_files import read_csv, read_rows, with_file_order
 from wellgrid.sources.exports import ASSIGNED_FILE, CELLS_FILE, PROFILE_FILE
-from wellgrid.sources.geotiff import GeoTiffScan, read_raster_files
+from wellgrid.sources.geotiff import WELL_TYPES, GeoTiffScan, read_raster_files, without_well_type
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.shapefile import read_boundary_files, scan_shapefiles
-from wellgrid.storage import checkpoint
+from wellgrid.storage import checkpoint, materialize
 
 
-def extract_cells(output: OutputFolder, rasters: str) -> DataFrame:
+def extract_cells(
+    output: OutputFolder, rasters: str, well_types: Mapping[str, str] = WELL_TYPES
+) -> DataFrame:
     """Turn GeoTIFF files into one sorted CSV table of located cells, and return the cells.
 
-    Reports the rejected files, and the cells per well type and per class.
+    The cells are located once. Reports the rejected files, those without a well type, and the cells
+    per well type and per class.
     """
-    scan = GeoTiffScan(read_raster_files(output.spark, rasters))
-    cells = scan.cells()
+    files = read_raster_files(output.spark, rasters, well_types)
+    scan = GeoTiffScan(files)
+    cells = materialize(scan.cells(), "cells")
 
     def report() -> None:
         counts = checkpoint(cells.groupBy("well_type", "lithium_category").count())
         total = F.expr("sum(count) AS cells")
         output.report(
-            rejected_files=scan.rejected(),
+            **file_reports(files, scan),
             cells_per_well_type=counts.groupBy("well_type").agg(total),
             cells_per_class=counts.groupBy("lithium_category").agg(total),
         )
@@ -61,11 +68,12 @@ def export_cells(output: OutputFolder, cells: DataFrame | str) -> DataFrame:
 def assign_cells(output: OutputFolder, cells: DataFrame | str, boundaries: str) -> DataFrame:
     """Give every cell its county from shapefiles, write the result as CSV and return it.
 
-    Reports the match rate and the ten commonest county names.
+    The join runs once. Reports the counties without a usable shape, the match rate and the ten
+    commonest county names.
     """
     cells = read_rows(output.spark, cells, tables.CELLS)
-    counties = _county_index(read_boundary_files(output.spark, boundaries))
-    assigned = assign_counties(cells, counties)
+    counties = _county_index(output, read_boundary_files(output.spark, boundaries))
+    assigned = materialize(assign_counties(fill_cluster(cells), counties), "assigned")
 
     def report() -> None:
         sizes = assigned.groupBy(*profile.COUNTY).agg(F.expr("count(*) AS total_grid_cells"))
@@ -99,21 +107,29 @@ def aggregate_profile(output: OutputFolder, assigned: DataFrame | str) -> DataFr
 
 
 def profile_rasters(
-    output: OutputFolder, rasters: str, boundaries: str, keep_cells: bool = False
+    output: OutputFolder,
+    rasters: str,
+    boundaries: str,
+    keep_cells: bool = False,
+    well_types: Mapping[str, str] = WELL_TYPES,
 ) -> DataFrame:
     """Go from GeoTIFF files and shapefiles to the county profile, write it as CSV and return it.
 
     Cells are located, assigned and counted in one pass, and are neither shuffled nor stored unless
-    ``keep_cells`` asks for their two CSV tables as well. Reports the rejected files, the cells
-    extracted and the match rate.
+    ``keep_cells`` asks for their two CSV tables as well. Reports the rejected files, those without
+    a well type, the counties without a usable shape, the cells extracted and the match rate.
     """
-    files = read_raster_files(output.spark, rasters)
+    files = read_raster_files(output.spark, rasters, well_types)
     layers = read_boundary_files(output.spark, boundaries)
     scan, index = run_together(
-        output.spark, lambda: GeoTiffScan(files), lambda: _county_index(layers)
+        output.spark, lambda: GeoTiffScan(files), lambda: _county_index(output, layers)
     )
     cells = scan.cells().select(*CELL_COLUMNS)
-    assigned = assign_counties(cells, index)
+    if keep_cells:
+        cells = materialize(cells, "cells")
+        assigned = materialize(assign_counties(cells, index), "assigned")
+    else:
+        assigned = assign_counties(cells, index)
 
     def aggregate() -> DataFrame:
         counts = checkpoint(profile.count_cells(assigned))
@@ -126,7 +142,7 @@ def profile_rasters(
         return counties
 
     extracted = cells.selectExpr("count(*) AS cells")
-    writes = [lambda: output.report(rejected_files=scan.rejected(), cells_extracted=extracted)]
+    writes = [lambda: output.report(**file_reports(files, scan), cells_extracted=extracted)]
     if keep_cells:
         writes.append(lambda: output.write_csv(CELLS_FILE, cells, export_order()))
         writes.append(lambda: output.write_csv(ASSIGNED_FILE, assigned))
@@ -137,8 +153,17 @@ def write_profile(output: OutputFolder, counties: DataFrame) -> None:
     output.write_csv(PROFILE_FILE, counties, profile.COUNTY)
 
 
-def _county_index(layers: DataFrame) -> ZoneIndex:
-    return ZoneIndex(scan_shapefiles(layers), labels=["geoid", "county_name"])
+def file_reports(files: DataFrame, scan: GeoTiffScan) -> dict[str, DataFrame]:
+    return {"rejected_files": scan.rejected(), "files_without_well_type": without_well_type(files)}
+
+
+def _county_index(output: OutputFolder, layers: DataFrame) -> ZoneIndex:
+    zones = checkpoint(scan_shapefiles(layers))
+    return run_together(
+        output.spark,
+        lambda: ZoneIndex(zones, labels=["geoid", "county_name"]),
+        lambda: output.report(counties_without_shape=shapeless(zones)),
+    )[0]
 
 
 def _profile_of(counts: DataFrame) -> DataFrame:

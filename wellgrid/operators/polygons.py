@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wellgrid.functions import segments
 from wellgrid.functions.numbers import is_finite
 from wellgrid.functions.projections import EQUAL_AREA
+from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.reproject import from_degrees, to_degrees
 from wellgrid.runtime import computed_once, settled, spread
 from wellgrid.storage import checkpoint
@@ -25,6 +26,7 @@ FINEST_TILE = 2.0**-30
 TILE_SLACK = 1e-5
 _NEXT_VERTICES = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
 _BANDS_PER_DEGREE = 16
+_EDGES_PER_BLOCK = 256
 
 
 def label_columns(zones: DataFrame) -> list[str]:
@@ -41,15 +43,27 @@ def vertices_in_degrees(zones: DataFrame) -> DataFrame:
     return to_degrees(vertices, ("longitude", "latitude")).drop("crs")
 
 
+def _with_all_vertices(zones: DataFrame) -> tuple[DataFrame, Column]:
+    """The zones with their vertices in one array, and whether there are any and all are finite."""
+    limits = (f"array_{end}(_all.{axis})" for end in ("min", "max") for axis in "xy")
+    return zones.withColumn("_all", computed_once(F.flatten("rings"))), is_finite(*limits)
+
+
+def shapeless(zones: DataFrame) -> DataFrame:
+    """The labels of the zones that can contain no point for want of a shape, and the ``reason``."""
+    flattened, has_shape = _with_all_vertices(zones)
+    reason = "if(size(_all) > 0, 'a vertex is not finite', 'it has no vertices') AS reason"
+    return flattened.where(~has_shape.eqNullSafe(True)).selectExpr(*label_columns(zones), reason)
+
+
 def stored_edges(zones: DataFrame) -> DataFrame:
     """One row per edge, in stored direction and coordinates. Open rings are closed.
 
     A zone with a vertex that is not finite has no shape, and so no edges.
     """
     kept = [*label_columns(zones), "crs"]
-    limits = (f"array_{end}(_all.{axis})" for end in ("min", "max") for axis in "xy")
-    shaped = zones.withColumn("_all", computed_once(F.flatten("rings"))).where(is_finite(*limits))
-    rings = shaped.selectExpr(*kept, "posexplode(rings) AS (ring_no, ring)")
+    flattened, has_shape = _with_all_vertices(zones)
+    rings = flattened.where(has_shape).selectExpr(*kept, "posexplode(rings) AS (ring_no, ring)")
     pairs = rings.selectExpr("*", f"inline(arrays_zip(ring, {_NEXT_VERTICES})) AS (tail, head)")
     return pairs.selectExpr(
         *kept, "ring_no", "tail.x AS x1", "tail.y AS y1", "head.x AS x2", "head.y AS y2"
@@ -88,20 +102,57 @@ def edge_tiles(edges: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
 def _self_crossing(zones: DataFrame, key: str) -> DataFrame:
     """The keys of zones with two crossing edges. Only edges that share a small tile are compared.
 
-    Each zone gets a grid of its own, twice as coarse as its mean edge is long, so the test works in
-    any unit of length.
+    Tile sides are powers of four. An edge lives in the finest grid whose tiles are as long as
+    itself, and visits the coarser ones of its zone, so a dense stretch of short edges fills no
+    tile. Where long edges still crowd a tile, they are split into blocks that different tasks work
+    on.
     """
-    steps = f"zip_with(ring, {_NEXT_VERTICES}, (a, b) -> abs(a.x - b.x) + abs(a.y - b.y))"
-    length = f"aggregate(flatten(transform(rings, ring -> {steps})), 0D, (sum, step) -> sum + step)"
+
+    def size_for(dx: str, dy: str) -> str:
+        return f"pow(4, ceil(log2(greatest(abs({dx}) + abs({dy}), finest)) / 2))"
+
     farthest = "array_max(transform(flatten(rings), v -> greatest(abs(v.x), abs(v.y), 1D)))"
-    size = f"greatest(try_divide(2 * {length}, size(flatten(rings))), {farthest} * {FINEST_TILE})"
-    gridded = spread(zones, key).selectExpr(key, "rings", "crs", f"{size} AS tile_size")
-    edges = stored_edges(gridded).selectExpr(key, "tile_size", f"{segments.upward_edge()} AS edge")
-    tile = [key, "tile_row", "tile_col"]
-    tiled = edge_tiles(edges, "tile_size").select(*tile, "edge")
-    same_tile = " AND ".join(f"a.{name} = b.{name}" for name in tile)
-    crossing = F.expr(f"{same_tile} AND {segments.edges_cross('a.edge', 'b.edge')}")
-    crossed = tiled.alias("a").join(tiled.alias("b").hint("merge"), crossing, "left_semi")
+    steps = f"zip_with(ring, {_NEXT_VERTICES}, (a, b) -> {size_for('a.x - b.x', 'a.y - b.y')})"
+    gridded = (
+        spread(zones, key)
+        .select(
+            key,
+            "rings",
+            "crs",
+            computed_once(F.expr(f"{farthest} * {FINEST_TILE}")).alias("finest"),
+        )
+        .selectExpr("*", f"array_distinct(flatten(transform(rings, ring -> {steps}))) AS sizes")
+    )
+    visits = (
+        stored_edges(gridded)
+        .where("x1 != x2 OR y1 != y2")
+        .selectExpr(
+            key,
+            "sizes",
+            f"{segments.upward_edge()} AS edge",
+            f"{size_for('x1 - x2', 'y1 - y2')} AS own",
+        )
+        .selectExpr(key, "edge", "own", "explode(sizes) AS tile_size")
+        .where("tile_size >= own")
+    )
+    tile = [key, "tile_size", "tile_row", "tile_col"]
+    tiled = checkpoint(
+        edge_tiles(visits, "tile_size").selectExpr(*tile, "edge", "tile_size = own AS lives")
+    )
+    counted = (
+        tiled.where("lives")
+        .groupBy(*tile)
+        .agg(F.expr(f"ceil(count(*) / {_EDGES_PER_BLOCK}) AS blocks"))
+    )
+    tiled = Lookup(counted.where("blocks > 1")).join(tiled, tile, "left").fillna({"blocks": 1})
+    residents = tiled.where("lives").selectExpr(
+        *tile, "edge", "pmod(xxhash64(edge), blocks) AS block"
+    )
+    visitors = tiled.selectExpr(*tile, "edge", "explode(sequence(0, blocks - 1)) AS block")
+
+    same_block = " AND ".join(f"a.{name} = b.{name}" for name in (*tile, "block"))
+    crossing = F.expr(f"{same_block} AND {segments.edges_cross('a.edge', 'b.edge')}")
+    crossed = visitors.alias("a").join(residents.alias("b").hint("merge"), crossing, "left_semi")
     return crossed.select(key).distinct()
 
 
@@ -125,8 +176,11 @@ def geometry_checks(zones: DataFrame, key: str = "geoid") -> DataFrame:
     return counts.join(crossing, key, "left").fillna({"edges_cross": False})
 
 
-def _holes(zones: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """The rings whose first vertex lies strictly inside an odd number of their zone's others."""
+def enclosures(zones: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """Each ``ring_no`` of a zone with every ``other_ring`` that strictly contains its first vertex.
+
+    ``edges`` are the zones' :func:`stored_edges`, in degrees.
+    """
     starts = (
         zones.where("size(rings) > 1")
         .selectExpr(key, "crs", "posexplode(rings) AS (ring_no, ring)")
@@ -150,8 +204,8 @@ def _holes(zones: DataFrame, edges: DataFrame, key: str) -> DataFrame:
         .where("ring_no != other_ring")
         .groupBy(key, "ring_no", "other_ring")
         .agg(F.product(F.expr(segments.ray_factor("edge", "x", "y"))).alias("factor"))
-        .groupBy(key, "ring_no")
-        .agg(F.expr("count_if(factor < 0) & 1 = 1 AS is_hole"))
+        .where("factor < 0")
+        .drop("factor")
     )
 
 
@@ -163,7 +217,8 @@ def areas(zones: DataFrame, key: str = "geoid") -> DataFrame:
     # Decimal sums are exact, so a ring that only retraces itself has an area of exactly 0.
     strip = "try_cast((x1 - x2) * (y1 + y2) / 2 AS DECIMAL(28, 6))"
     rings = planar.groupBy(key, "ring_no").agg(F.expr(f"abs(sum({strip})) AS area_m2"))
-    signed = rings.join(_holes(zones, edges, key), [key, "ring_no"], "left")
+    holes = enclosures(zones, edges, key).groupBy(key, "ring_no")
+    signed = rings.join(holes.agg(F.expr("count(*) & 1 = 1 AS is_hole")), [key, "ring_no"], "left")
     return signed.groupBy(key).agg(
         F.expr("double(sum(if(is_hole, -area_m2, area_m2))) / 1e6 AS area_km2")
     )
