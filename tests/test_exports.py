@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.builders import write_files
 from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.conftest import configured
 from wellgrid.jobs.ingest import STATUS_COLUMNS, ingest_exports, rebuild_catalog
 from wellgrid.jobs.study import DISEASE_FILES
 from wellgrid.plans import exports as queries
@@ -97,6 +99,102 @@ def test_a_rebuild_replaces_tables_and_forgets_departed_files(spark, tmp_path, c
     assert catalog.summary().count() == 0
 
 
+def test_no_name_hides_a_file_or_stops_the_others(spark, tmp_path, catalog):
+    names = {
+        "_deaths.csv": "_deaths",
+        ".dot.csv": "_dot",
+        "Deaths 10:30.csv": "deaths_10_30",
+        "ok.csv": "ok",
+    }
+    names["n" * 248 + ".csv"] = "n" * 248
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, b"a\n1\n") | {"_SUCCESS": b""})
+    status = ingest_exports(catalog, Exports.read(spark, folder))
+    assert_same_rows(
+        status.select(*STATUS_COLUMNS), [(n, "loaded", t, 1, 1, 1) for n, t in names.items()]
+    )
+    assert all(rows_of(catalog.read(table)) == [(1,)] for table in names.values())
+
+
+def test_a_file_that_cannot_be_read_or_stored_fails_alone(spark, tmp_path, catalog, monkeypatch):
+    # The checksums are wrong on purpose, so that reading these files raises an error.
+    unreadable = {
+        f".{name}.crc": b"crc\0\0\0\2\0oops" for name in ("bad.csv", "lithium_categories.csv")
+    }
+    files = dict.fromkeys(["bad.csv", "full.csv", "lithium_categories.csv", "ok.csv"], b"a\n1\n")
+
+    def replace(self, table, rows, store=Catalog.replace):
+        store(
+            self, table, rows.where("raise_error('disk full') IS NULL") if table == "full" else rows
+        )
+
+    monkeypatch.setattr(Catalog, "replace", replace)
+    exports = Exports.read(spark, write_files(tmp_path / "in", files | unreadable))
+    status = ingest_exports(catalog, exports).selectExpr(
+        "file_name", "status", "rows_kept", "left(reason, 17)"
+    )
+    expected = [
+        ("bad.csv", "failed", None, "it cannot be read"),
+        ("full.csv", "failed", None, "it cannot be stor"),
+    ]
+    assert_same_rows(
+        status,
+        [
+            *expected,
+            ("lithium_categories.csv", "skipped", None, None),
+            ("ok.csv", "loaded", 1, None),
+        ],
+    )
+    assert catalog.table_names() == ["ok"]
+    assert rows_of(exports.files.where("problem IS NOT NULL").select("file_name")) == [("bad.csv",)]
+
+
+def test_integers_beyond_64_bits_keep_their_digits(spark, tmp_path, catalog):
+    lines = (
+        b"id,top,real\n12345678901234567890123,9223372036854775807,1e30\n"
+        b"1.5,-9223372036854775808,1\n"
+    )
+    ingest_exports(catalog, Exports.read(spark, write_files(tmp_path / "in", {"ids.csv": lines})))
+    assert_same_rows(
+        catalog.read("ids"), [("12345678901234567890123", 2**63 - 1, 1e30), ("1.5", -(2**63), 1.0)]
+    )
+
+
+@pytest.mark.parametrize("split_bytes", ["150", "1m"])
+def test_a_record_ends_only_at_a_line_end_outside_quotes(spark, tmp_path, catalog, split_bytes):
+    draw = random.Random(0)
+    bits = ["\n", "\r\n", "\r", '"', ",", "\t", "é", '","', "\n" + "plain line\n" * 20]
+    remarks = [
+        (i, "x" + "".join(draw.choices(bits, [6] * 8 + [1], k=draw.randrange(8))), 'a 5" pipe')
+        for i in range(60)
+    ]
+
+    def export(separator, end):
+        lines = [
+            separator.join([str(i), '"' + text.replace('"', '""') + '"', size])
+            for i, text, size in remarks
+        ]
+        return end.join([separator.join(["id", '"two\nlines"', "size"]), *lines])
+
+    files = {"a.csv": export(",", "\n").encode(), "b.xls": export("\t", "\r\n").encode("latin-1")}
+    files |= {"c.csv": export(",", "\r").encode(), "open.csv": b'a,b\n1,"never closed\n2,3\n'}
+    with configured(
+        spark,
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"},
+    ):
+        exports = Exports.read(spark, write_files(tmp_path / "in", files))
+    status = ingest_exports(catalog, exports).select("file_name", "rows_read", "reason")
+    assert_same_rows(
+        status,
+        [
+            *((name, 60, None) for name in ("a.csv", "b.xls", "c.csv")),
+            ("open.csv", None, "a quote never closes"),
+        ],
+    )
+    for table in "abc":
+        assert catalog.read(table).columns == ["id", "two_lines", "size"]
+        assert_same_rows(catalog.read(table), remarks)
+
+
 def test_a_foreign_database_is_refused(spark, output):
     spark.sql("CREATE DATABASE IF NOT EXISTS someone_elses")
     with pytest.raises(ValueError, match="not created by this library"):

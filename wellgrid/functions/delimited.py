@@ -21,6 +21,15 @@ def split_line(line: str, file_name: str = "file_name") -> str:
     return f"CASE {' '.join(branches)} END"
 
 
+def ends_in_quotes(line: str, file_name: str = "file_name") -> str:
+    """Whether the line stops within a quoted field. Only a quote at a field's start opens one."""
+    branches, quoted = [], '"(?:[^"]++|"")*+'
+    for suffix, sep in SEPARATORS.items():
+        pattern = rf'^(?:(?:{quoted}"|(?!"))[^{sep}]*+{sep})*+{quoted}\z'
+        branches.append(f"WHEN endswith({file_name}, '{suffix}') THEN {line} RLIKE r'{pattern}'")
+    return f"""contains({line}, '"') AND CASE {" ".join(branches)} END"""
+
+
 def unquote(field: str) -> str:
     is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"'"""
     inner = f"substring({field}, 2, length({field}) - 2)"

@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellgrid import storage
-from wellgrid.functions import delimited
 from wellgrid.jobs.county_profile import write_profile
-from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.profile import county_profile
-from wellgrid.runtime import run_together
+from wellgrid.runtime import SPARK_ERRORS, first_line, run_together
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.csv_files import read_rows
-from wellgrid.sources.exports import PROFILE_FILE, Exports, kept_records
+from wellgrid.sources.exports import PROFILE_FILE, Exports, kept_records, value_of
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import ASSIGNED_CELLS
 
 log = logging.getLogger(__name__)
 
 STATUS_COLUMNS = ["file_name", "status", "table_name", "rows_read", "rows_kept", "column_count"]
+# Folders are named by this, since a file's own name may be too long or not allowed in a path.
+_FILE_KEY = "xxhash64(file_name) AS file_key"
 
 
 def ingest_folder(output: OutputFolder, exports: str, database: str) -> DataFrame:
@@ -37,22 +37,46 @@ def ingest_exports(catalog: Catalog, exports: Exports) -> DataFrame:
     """Store each loadable file as a table, and return and report what became of every file.
 
     Types are inferred from all records, notes columns are dropped, names are cleaned, and records
-    of tab-separated files need a valid county code. A failing file is skipped; the others go on.
+    of tab-separated files need a valid county code. A file that is malformed, or cannot be read or
+    stored, is reported as failed with the reason; the others go on.
     """
-    described = storage.checkpoint(exports.describe())
+    records = _records_by_file(exports)
+    described = storage.checkpoint(exports.describe(records))
     loaded = described.where("status = 'loaded'")
     # One row of names and types per table; the records themselves stay on the executors.
-    layouts = loaded.select("table_name", "columns").collect()
-    records = _records_by_table(exports, loaded)
-
-    def store(layout: Row) -> None:
-        own = records.where(F.col("table_name") == layout.table_name)
-        catalog.replace(layout.table_name, own.selectExpr(*map(_typed, layout.columns)))
+    layouts = loaded.selectExpr(
+        "file_name", _FILE_KEY, "table_name", "encoding", "code_position", "columns"
+    )
+
+    def store(layout: Row) -> tuple[str, str] | None:
+        own = records.where(F.col("file_key") == layout.file_key).withColumns(
+            {
+                "encoding": F.lit(layout.encoding),
+                "code_position": F.lit(layout.code_position).cast("int"),
+            }
+        )
+        try:
+            catalog.replace(
+                layout.table_name, kept_records(own).selectExpr(*map(_typed, layout.columns))
+            )
+        except SPARK_ERRORS as error:
+            log.warning("Could not store %s: %s", layout.file_name, first_line(error))
+            return layout.file_name, f"it cannot be stored: {first_line(error)}"
         log.info("Loaded %s.%s", catalog.name, layout.table_name)
+        return None
 
+    outcomes = run_together(
+        catalog.spark, *(partial(store, layout) for layout in layouts.collect())
+    )
     status = described.select(*STATUS_COLUMNS, "encoding", "reason")
-    stores = (partial(store, layout) for layout in layouts)
-    run_together(catalog.spark, *stores, lambda: catalog.output.report(ingested_files=status))
+    if failures := [(*failure, "failed") for failure in outcomes if failure]:
+        failed = catalog.spark.createDataFrame(
+            failures, "file_name string, reason string, status string"
+        )
+        status = status.join(failed, "file_name", "left_anti").unionByName(
+            failed, allowMissingColumns=True
+        )
+    catalog.output.report(ingested_files=status)
     return status
 
 
@@ -84,16 +108,14 @@ def rebuild_with_profile(
     return catalog.summary()
 
 
-def _records_by_table(exports: Exports, loaded: DataFrame) -> DataFrame:
-    """The split records, stored by table, so that writing one table reads no other's lines."""
-    spark = loaded.sparkSession
-    files = Lookup(loaded.select("file_name", "table_name", "encoding", "code_position"))
-    values = f"{delimited.field_values('fields')} AS fields"
-    records = kept_records(exports.records(files)).selectExpr(values, "table_name")
-    path = storage.scratch_folder(spark, "export-records")
-    records.write.partitionBy("table_name").parquet(path)
-    return spark.read.schema(records.schema).parquet(path)
+def _records_by_file(exports: Exports) -> DataFrame:
+    """The records, split once and stored by file, so that writing one table reads no other's."""
+    records = exports.split().selectExpr("file_name", "is_utf8", "fields", _FILE_KEY)
+    path = storage.scratch_folder(records.sparkSession, "export-records")
+    records.write.partitionBy("file_key").parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
 
 
 def _typed(column: Row) -> str:
-    return f"CAST(get(fields, {column.position}) AS {column.column_type}) AS `{column.stored_name}`"
+    value = value_of(f"get(fields, {column.position})")
+    return f"CAST({value} AS {column.column_type}) AS `{column.stored_name}`"

@@ -6,13 +6,18 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.wellgrid.broadcastBytes"
 ROWS_PER_TASK = "spark.wellgrid.rowsPerTask"
 
+# How a failed read, write or job reaches Python.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 _CONCURRENT_ACTIONS = 8
 _SPREAD_BYTES = 2**20
 
@@ -79,6 +84,11 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def first_line(error: Exception) -> str:
+    """The message of one of ``SPARK_ERRORS``, without its stack trace."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

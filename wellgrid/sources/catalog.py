@@ -1,17 +1,23 @@
-"""A database of named Parquet tables in Spark's catalog."""
+"""A database of named Parquet tables, which a later process can open again from its folder."""
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellgrid import storage
+from wellgrid.operators.ordering import browse_page
 from wellgrid.sources.outputs import OutputFolder
 
 _OWNER_COMMENT = "Tables loaded by wellgrid"
+_FOLDER, _MANIFEST = "catalog", "manifest"
 _SUMMARY = "table_name string, row_count bigint, column_count int, first_columns string"
 _COLUMNS_SHOWN = 5
 
@@ -20,17 +26,23 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _short_id(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()[:16]
+
+
 class Catalog:
     """The database ``name``, whose tables keep their files in a job's output folder.
 
-    A database of that name that this library did not create is refused.
+    A manifest there has numbered entries for each table, of which the last says where its files are
+    or that it was dropped. So no metastore is needed. A database of that name that this library did
+    not create is refused.
     """
 
     def __init__(self, output: OutputFolder, name: str):
         self.output = output
         self.spark = output.spark
         self.name = name
-        self._folder = storage.qualified(self.spark, output.path_of("catalog"))
+        self._folder = storage.qualified(self.spark, output.path_of(_FOLDER))
         location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} "
@@ -38,28 +50,72 @@ class Catalog:
         )
         if self.spark.catalog.getDatabase(name).description != _OWNER_COMMENT:
             raise ValueError(f"The database {name} exists and was not created by this library")
+        manifest = storage.child(self._folder, _MANIFEST)
+        for table_id in storage.list_folder(self.spark, manifest):
+            if latest := storage.last_numbered(self.spark, storage.child(manifest, table_id)):
+                entry = storage.read_marker(
+                    self.spark, storage.child(manifest, table_id, str(latest))
+                )
+                self._attach(**json.loads(entry))
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Catalog:
+        """The catalog that an earlier job stored in its output folder, as a database of its own."""
+        storage.require(spark, catalog=storage.child(location, _FOLDER, _MANIFEST))
+        name = f"wellgrid_{_short_id(storage.qualified(spark, location))}"
+        return cls(OutputFolder(spark, location), name)
 
     def _qualified(self, table: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
+    def _attach(self, table: str, path: str | None = None, schema: dict | None = None) -> None:
+        """Let the session know a table by a URI or a folder of the catalog, or not at all."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        if path:
+            located = path if "/" in path else storage.child(self._folder, path)
+            self.spark.catalog.createTable(
+                self._qualified(table), located, "parquet", StructType.fromJson(schema)
+            )
+
+    def _record(self, table: str, **files: object) -> None:
+        self._attach(table, **files)
+        entries = storage.child(self._folder, _MANIFEST, _short_id(table.lower()))
+        entry = storage.child(entries, str(storage.last_numbered(self.spark, entries) + 1))
+        storage.write_marker(self.spark, entry, json.dumps({"table": table, **files}))
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Store rows as ``table``, in place of any table of that name."""
-        # Spark skips folders whose name starts with an underscore, as a table's name may.
-        writer = rows.write.option("path", f"{self._folder}/table_{table}")
-        writer.saveAsTable(self._qualified(table), format="parquet", mode="overwrite")
+        """Store rows as ``table``, in place of any of that name, which stays if this fails."""
+        folder = f"table-{uuid.uuid4().hex}"
+        rows.write.parquet(storage.child(self._folder, folder))
+        self._record(table, path=folder, schema=rows.schema.jsonValue())
 
     def register(self, table: str, path: str, schema: StructType) -> None:
         """Give Parquet files that lie elsewhere the name ``table``, without copying them."""
-        self.drop(table)
-        located = storage.qualified(self.spark, path)
-        self.spark.catalog.createTable(self._qualified(table), located, "parquet", schema)
+        self._record(table, path=storage.qualified(self.spark, path), schema=schema.jsonValue())
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def require(self, table: str) -> DataFrame:
+        """Like :meth:`read`, with a plain error if there is no such table."""
+        if table.lower() not in self.table_names():
+            raise FileNotFoundError(f"The catalog in {self.output.path} has no table {table}")
+        return self.read(table)
+
+    def page(
+        self, table: str, page: int = 1, contains: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Fifty rows of a table, sorted on all its columns. ``contains`` filters on any of them."""
+        return browse_page(self.require(table), page, contains=contains)
+
     def drop(self, table: str) -> None:
-        """Take a table out of the catalog. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        """Take a table out of the catalog, also for later processes. Its files stay."""
+        self._record(table)
+
+    def detach(self) -> None:
+        """Take all tables out of the session. The stored catalog stays as it is."""
+        for table in self.table_names():
+            self._attach(table)
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").collect()

@@ -6,21 +6,19 @@ an aggregate over its lines. So one very long file is spread over as many tasks
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellgrid import storage
 from wellgrid.functions import delimited
-from wellgrid.functions.numbers import to_integer, to_number
+from wellgrid.functions.numbers import INTEGER_TEXT, to_integer, to_number
 from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import computed_once, fill_cluster
 from wellgrid.sources import tables
-from wellgrid.sources.binary_files import last_segment
+from wellgrid.sources.text_records import read_records
 
 # The study's own files. The two cell tables are too large to be worth a copy in the catalog.
 CELLS_FILE = "lithium_categories.csv"
@@ -40,24 +38,37 @@ _BYTE_ORDER_MARK = "X'EFBBBF'"
 
 @dataclass(frozen=True)
 class Exports:
-    """``files`` holds each file's name and header line, and ``lines`` all their other lines."""
+    """``files`` holds each file's name, header line and any ``problem``; ``lines`` the rest."""
 
     files: DataFrame
     lines: DataFrame
     excluded: Sequence[str] = EXCLUDED_FILES
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Exports:
-        """A folder of text files, or one that holds the tables export_files and export_lines."""
+    def read(
+        cls, spark: SparkSession, folder: str, excluded: Sequence[str] = EXCLUDED_FILES
+    ) -> Exports:
+        """A folder of text files, or one that holds the tables export_files and export_lines.
+
+        Excluded files and those with another suffix are never opened.
+        """
         storage.require(spark, exports=folder)
         if storage.exists(spark, tables.table_path(folder, "export_files")):
-            return cls.from_tables(spark, folder)
-        return _read_text_folder(spark, str(folder))
+            return cls.from_tables(spark, folder, excluded)
+
+        def is_read(name: str) -> bool:
+            return name.endswith(tuple(delimited.SEPARATORS)) and name not in excluded
+
+        return cls(*read_records(spark, str(folder), lambda name: True, is_read), excluded)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> Exports:
-        lines = fill_cluster(tables.load(spark, data_dir, "export_lines"))
-        return cls(tables.load(spark, data_dir, "export_files"), lines)
+    def from_tables(
+        cls, spark: SparkSession, data_dir: str, excluded: Sequence[str] = EXCLUDED_FILES
+    ) -> Exports:
+        files = tables.load(spark, data_dir, "export_files").selectExpr(
+            "*", "string(NULL) AS problem"
+        )
+        return cls(files, fill_cluster(tables.load(spark, data_dir, "export_lines")), excluded)
 
     def only(self, is_wanted: Column) -> Exports:
         """The files that meet a condition on ``file_name``."""
@@ -69,33 +80,48 @@ class Exports:
     def with_file(self, folder: str, name: str) -> Exports:
         """These exports and one file of another folder, in place of any file of its name."""
         own = self.only(F.col("file_name") != name)
-        added = _read_text_folder(self.files.sparkSession, folder, only=name)
-        files, lines = own.files.unionByName(added.files), own.lines.unionByName(added.lines)
-        return Exports(files, lines, self.excluded)
+        files, lines = read_records(self.files.sparkSession, folder, name.__eq__, name.__eq__)
+        return Exports(own.files.unionByName(files), own.lines.unionByName(lines), self.excluded)
 
     def _is_candidate(self) -> Column:
         suffix = F.expr("right(file_name, 4)")
         return suffix.isin(*delimited.SEPARATORS) & ~F.col("file_name").isin(list(self.excluded))
 
-    def describe(self) -> DataFrame:
+    def split(self) -> DataFrame:
+        """The records of the files that are not skipped, with their ``fields`` still quoted.
+
+        Quotes, separators and digits are the same bytes in both encodings. So a record is split
+        before its file's encoding is known, as UTF-8 if ``is_utf8`` and else as Latin-1.
+        """
+        text = "if(is_utf8, string(raw_line), decode(raw_line, 'ISO-8859-1'))"
+        return self.lines.where(self._is_candidate() & (F.octet_length("raw_line") > 0)).selectExpr(
+            "line_id",
+            "file_name",
+            "is_valid_utf8(string(raw_line)) AS is_utf8",
+            f"{delimited.split_line(text)} AS fields",
+        )
+
+    def describe(self, records: DataFrame | None = None) -> DataFrame:
         """One row per file: what becomes of it and why, its counts, and its columns.
 
         ``status`` is ``skipped`` for other suffixes and excluded names, ``failed`` for a broken
         file, ``replaced`` if a later file gets the same table, and otherwise ``loaded``. Facts that
-        the caller does not select, such as the column types, are never computed.
+        the caller does not select, such as the column types, are never computed. ``records`` is the
+        result of :meth:`split`, if the caller has stored it.
         """
-        candidates = self.only(self._is_candidate())
-        scanned = candidates.files.join(_scan_records(candidates.lines), "file_name", "left")
+        facts = _scan_records(self.split() if records is None else records)
+        scanned = self.files.where(self._is_candidate()).join(facts, "file_name", "left")
         described = _with_columns(_with_status(_with_header(scanned)))
         skipped = self.files.where(~self._is_candidate())
         return described.unionByName(
             skipped.selectExpr("file_name", "'skipped' AS status"), allowMissingColumns=True
         )
 
-    def records(self, files: Lookup) -> DataFrame:
-        """The non-empty lines of the given described files, with their ``fields`` still quoted."""
-        lines = files.join(self.lines.where("octet_length(raw_line) > 0"), ["file_name"])
-        return lines.selectExpr("*", f"{delimited.split_line(_decoded('raw_line'))} AS fields")
+
+def value_of(field: str) -> str:
+    """The value of a split field, in a row that also has its file's ``encoding``."""
+    value = delimited.field_value(field)
+    return f"if(is_utf8 AND encoding != 'UTF-8', decode(binary({value}), 'ISO-8859-1'), {value})"
 
 
 def readable(described: DataFrame) -> DataFrame:
@@ -124,12 +150,9 @@ def death_files(exports: Exports) -> Lookup:
 
 def death_rows(exports: Exports, files: Lookup) -> DataFrame:
     """The typed records of :func:`death_files`, without totals, footnotes and bad codes."""
-    values = {
-        name: F.expr(delimited.field_value(f"get(fields, {name}_position)"))
-        for name in _DEATH_HEADERS
-    }
+    values = {name: F.expr(value_of(f"get(fields, {name}_position)")) for name in _DEATH_HEADERS}
     return (
-        kept_records(exports.records(files))
+        kept_records(files.join(exports.split(), ["file_name"]))
         .withColumns(values)
         .select(
             "line_id",
@@ -146,38 +169,35 @@ def death_rows(exports: Exports, files: Lookup) -> DataFrame:
 def csv_records(exports: Exports) -> DataFrame:
     """The records of the readable comma-separated files, with one value per header column."""
     exports = exports.of_kind(".csv")
-    files = readable(exports.describe()).selectExpr("file_name", "encoding", "size(headers) width")
+    files = readable(exports.describe()).selectExpr("file_name", "size(headers) AS width")
     padded = "fields || array_repeat('', width - size(fields))"
     values = f"{delimited.field_values(padded)} AS field_values"
-    return exports.records(Lookup(files)).selectExpr("line_id", "file_name", values)
+    return (
+        Lookup(files)
+        .join(exports.split(), ["file_name"])
+        .selectExpr("line_id", "file_name", values)
+    )
 
 
 def _decoded(line: str) -> str:
     return f"if(encoding = 'UTF-8', string({line}), decode({line}, 'ISO-8859-1'))"
 
 
-def _scan_records(lines: DataFrame) -> DataFrame:
-    """Per file: its records, its widest record, and per position its type and positive numbers.
-
-    Quotes, separators and digits are the same bytes in both encodings, so none of this needs to
-    know the encoding.
-    """
-    fields = lines.where("octet_length(raw_line) > 0").selectExpr(
-        "file_name",
-        "is_valid_utf8(string(raw_line)) AS is_utf8",
-        f"{delimited.split_line('string(raw_line)')} AS fields",
-    )
+def _scan_records(records: DataFrame) -> DataFrame:
+    """Per file: its records, its widest record, and per position its type and positive numbers."""
     values = (
-        fields.selectExpr("file_name", "is_utf8", "posexplode_outer(fields) AS (position, field)")
+        records.selectExpr("file_name", "is_utf8", "posexplode_outer(fields) AS (position, field)")
         .withColumn("value", F.expr(delimited.field_value("field")))
         .withColumn("whole", to_integer("value"))
         .withColumn("number", F.coalesce(F.col("whole").cast("double"), to_number("value")))
     )
+    # An integer beyond 64 bits counts as text, because a double would lose its last digits.
+    too_long = f"whole IS NULL AND abs(number) >= 9e18D AND value RLIKE r'{INTEGER_TEXT}'"
     positions = values.groupBy("file_name", "position").agg(
         F.expr("count(*) AS records"),
         F.expr("bool_and(is_utf8) AS is_utf8"),
         F.expr("count(whole) AS integers"),
-        F.expr("count(value) - count(number) AS texts"),
+        F.expr(f"count_if(value IS NOT NULL AND (number IS NULL OR {too_long})) AS texts"),
         F.expr("count_if(number > 0) AS positives"),
     )
     return positions.groupBy("file_name").agg(
@@ -209,7 +229,8 @@ def _with_header(scanned: DataFrame) -> DataFrame:
 def _with_status(headed: DataFrame) -> DataFrame:
     judged = headed.selectExpr(
         "*",
-        """CASE WHEN octet_length(header) = 0 THEN 'the header is empty'
+        """CASE WHEN problem IS NOT NULL THEN problem
+                WHEN octet_length(header) = 0 THEN 'the header is empty'
                 WHEN widest > size(headers) THEN 'a record has more fields than the header'
                 WHEN endswith(file_name, '.csv') AND encoding != 'UTF-8' THEN 'it is not UTF-8'
                 WHEN forall(headers, name -> lower(name) = 'notes') THEN 'it holds only notes'
@@ -255,39 +276,3 @@ def _with_columns(judged: DataFrame) -> DataFrame:
         "code_position",
         *(f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in facts.items()),
     )
-
-
-def _read_text_folder(spark: SparkSession, folder: str, only: str | None = None) -> Exports:
-    """A folder named like a file, as Spark writes CSV, counts as one file made of its parts."""
-    entries = {
-        name: is_folder
-        for name, is_folder in storage.list_folder(spark, folder).items()
-        if only in (None, name) and not name.startswith(("_", "."))
-    }
-    names = spark.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(entries)).cast("array<string>")).alias("file_name")
-    )
-
-    def read(sources: list[str], file_name: Column) -> DataFrame:
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", storage.child(folder, s)) for s in sources]
-        return spark.read.text(paths).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            file_name.alias("file_name"),
-            F.expr("binary(value) AS raw_line"),
-            F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS opens"),
-        )
-
-    texts = [name for name in entries if name.endswith(tuple(delimited.SEPARATORS))]
-    parts = [read([name], F.lit(name)) for name in texts if entries[name]]
-    parts.append(read([n for n in texts if not entries[n]], last_segment("_metadata.file_path")))
-    lines = storage.materialize(reduce(DataFrame.union, parts), "export-lines")
-
-    first_lines = lines.where("opens IS NOT NULL").groupBy("opens")
-    headers = Lookup(first_lines.agg(F.expr("min(line_id) AS line_id")))
-    lines = lines.drop("opens")
-    header_lines = headers.join(lines, ["line_id"], "left_semi").groupBy("file_name")
-    files = names.join(header_lines.agg(F.expr("max(raw_line) AS line")), "file_name", "left")
-    return Exports(
-        files.selectExpr("file_name", "coalesce(line, X'') AS header_line"),
-        headers.join(lines, ["line_id"], "left_anti"),
-    )

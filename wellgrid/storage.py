@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, bool]:
     return {entry.getPath().getName(): entry.isDirectory() for entry in files.listStatus(target)}
 
 
+def last_numbered(spark: SparkSession, folder: str) -> int:
+    """The highest number among the names in a folder, or 0."""
+    return max((int(name) for name in list_folder(spark, folder) if name.isdigit()), default=0)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that appears with its whole text or not at all."""
     files, target = _open(spark, path)
@@ -98,6 +104,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def copy_to_scratch(spark: SparkSession, path: str) -> str:
+    """A copy under a plain name, for a file or folder whose own name Spark cannot read."""
+    files, source = _open(spark, path)
+    copy, hadoop = scratch_folder(spark, "copy"), spark._jvm.org.apache.hadoop.fs
+    # The layer that verifies checksums cannot name the checksum of a file with a colon.
+    if is_instance_of(spark.sparkContext._gateway, files, hadoop.ChecksumFileSystem):
+        files = files.getRawFileSystem()
+    hadoop.FileUtil.copy(
+        files, source, *_open(spark, copy), False, spark._jsc.hadoopConfiguration()
+    )
+    return copy
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Best for rows that are read back whole."""
     shared_folder(rows.sparkSession)
@@ -127,7 +146,9 @@ def materialize_buckets(
     Each task writes a file for each bucket that it has rows for, so it should hold few keys.
     """
     spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").options(path=qualified(spark, scratch_folder(spark, label)))
+    writer = rows.write.format("parquet").options(
+        path=qualified(spark, scratch_folder(spark, label))
+    )
     writer.options(**options).bucketBy(buckets, key).saveAsTable(name)
     stored = spark.table(name)
     # The plan keeps the table's layout, and the files of an external table outlive its name.
