@@ -1,12 +1,13 @@
 """Stored tables under late, repeated and interrupted deliveries."""
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NAN, box, frame, table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.conftest import configured
 from wellgrid.jobs import maintenance
 from wellgrid.operators.containment import ZoneIndex
@@ -48,7 +49,7 @@ def test_a_delivery_counts_once_and_a_stop_loses_nothing(spark, output, monkeypa
 
 
 @pytest.mark.usefixtures("at_both_scales")
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1, 0)])
 def test_a_late_row_never_overwrites_a_newer_one(spark, output, order):
     newest, other_place = cell(category=2, mapped=march(9), delivered=11), cell(x=0.0, mapped=None)
     deliveries = [
@@ -151,3 +152,35 @@ def test_a_revision_can_withdraw_a_case_from_its_line(spark, output, deliver):
     assert_same_rows(slopes([*first, ("rare",)]), [("ad", 3, 4.0), ("rare", 0, None)])
     revisions = [("ad", "A", 3.0, None, 10, "Suppressed", march(3)), ("ad", "A", 1.0, 9, 9, "9")]
     assert_same_rows(slopes(revisions), [("ad", 2, 1.0), ("rare", 0, None)])
+
+
+def test_a_county_with_the_code_zero_counts_in_the_streamed_line(spark, output, deliver):
+    classes = [(0.0, 1), (1.0, 2), (2.0, 3)]
+    counties = Lookup(frame(spark, "county_code double, dominant_category int", classes))
+    rows = [("ad", "A", code, 1, 10, rate) for (code, _), rate in zip(classes, "812")]
+    mortality.refresh_slopes(deliver("mortality", rows), counties, output).awaitTermination()
+    assert_same_rows(
+        Snapshot.latest(output).read(mortality.MODELS).select("n", "slope"), [(3, -3.0)]
+    )
+
+
+def test_one_old_row_does_not_pull_the_history_into_a_batch(spark, output, deliver):
+    history = [cell(x=float(x), mapped=march(1 + x % 20)) for x in range(400)]
+    cells.profile_arriving_cells(deliver("county_cells", history), output).awaitTermination()
+    seen = Snapshot.latest(output).read(cells.SEEN)
+    repeats = cells.possible_repeats(seen, seen.where("longitude IN (0, 19)"))
+    assert sorted(rows_of(repeats.select("longitude"))) == [(0.0,), (19.0,)]
+    assert "hashpartitioning" not in physical_plan(repeats)
+    assert "PartitionFilters: [day" in physical_plan(repeats)
+
+
+def test_commit_markers_do_not_grow_with_the_history(spark, output):
+    for number in range(6):
+        snapshot = Snapshot.latest(output)
+        snapshot.append("numbers", spark.range(number, number + 1))
+        snapshot.commit([f"batch {number}"])
+    assert len({Path(output.path_of("commits", str(n))).stat().st_size for n in (1, 6)}) == 1
+    assert snapshot.includes("batch 0") and not snapshot.includes("batch 6")
+    assert (
+        snapshot.read("numbers").count(), Snapshot.as_of(output, 2).read("numbers").count()
+    ) == (6, 2)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +29,10 @@ def merge_deliveries(output: OutputFolder, cells: DataFrame) -> DataFrame:
     """
     snapshot = Snapshot.latest(output)
     headline = profile.headline_columns()
-    is_merged = F.col("delivered_on").isin([date.fromisoformat(day) for day in snapshot.applied])
-    fresh = cells.where(~is_merged)
-    counts = checkpoint(profile.count_cells(fresh, ["delivered_on", *profile.COUNTY]))
-    days = sorted(row.delivered_on for row in counts.select("delivered_on").distinct().collect())
+    offered = (row.delivered_on for row in cells.select("delivered_on").distinct().collect())
+    days = sorted(day for day in offered if not snapshot.includes(day.isoformat()))
+    fresh = cells.where(F.col("delivered_on").isin(days))
+    counts = profile.count_cells(fresh, ["delivered_on", *profile.COUNTY])
     deliveries = profile.merge_spellings(counts, ["delivered_on"]).selectExpr(
         *profile.COUNTY, *headline, "delivered_on AS last_delivery"
     )
@@ -62,22 +61,35 @@ def _running_profile(counts: DataFrame) -> DataFrame:
     )
 
 
-def upsert(output: OutputFolder, incoming: DataFrame, rule: RevisionRule) -> CurrentRows:
+def upsert(
+    output: OutputFolder, incoming: DataFrame, rule: RevisionRule, delivery: str | None = None
+) -> CurrentRows:
     """Insert new keys and update known ones in the stored table, and return that table.
 
-    Rows that the rule rejects are added to the quarantine table in the same commit.
+    Rows that the rule rejects are added to the quarantine table in the same commit. A delivery that
+    was applied before changes nothing. It is known by its name, or else by a digest of its rows.
     """
     snapshot = Snapshot.latest(output)
     current = CurrentRows(snapshot, rule)
+    delivery = delivery or _digest(incoming)
+    if snapshot.includes(delivery):
+        return current
     run_together(
         output.spark,
         lambda: current.apply(incoming),
         lambda: snapshot.append(QUARANTINE, rule.rejected(incoming)),
     )
-    snapshot.commit()
+    snapshot.commit([delivery])
     return current
 
 
+def _digest(rows: DataFrame) -> str:
+    """A name that depends on the rows but not on their order."""
+    values = (part for name in rows.columns for part in (F.isnull(name), F.col(name)))
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))).first()
+    return f"{count} rows that hash to {total}"
+
+
 def backfill(
     output: OutputFolder, history: DataFrame, rule: RevisionRule, arrival: str
 ) -> DataFrame:

@@ -28,14 +28,16 @@ UPSERT_CELL_CORRECTIONS = """
                  lithium_category DESC NULLS LAST, county_code DESC NULLS LAST,
                  county_name DESC NULLS LAST) = 1"""
 
-UPSERT_MORTALITY_REVISIONS = """
+_CURRENT_DEATHS = """
     SELECT outcome, county_code, county, deaths, population, crude_rate, released_at FROM mortality
-    WHERE county_code > 0 AND NOT isnan(county_code)
     QUALIFY row_number() OVER (
         PARTITION BY outcome, county_code
         ORDER BY released_at DESC NULLS LAST, deaths DESC NULLS LAST, population DESC NULLS LAST,
                  crude_rate DESC NULLS LAST, county DESC NULLS LAST) = 1"""
 
+UPSERT_MORTALITY_REVISIONS = f"""
+    SELECT * FROM ({_CURRENT_DEATHS}) WHERE county_code > 0 AND NOT isnan(county_code)"""
+
 STREAM_COUNTY_ASSIGNMENT = f"""
     SELECT if(isnan(longitude), NULL, longitude) AS longitude,
            if(isnan(latitude), NULL, latitude) AS latitude, well_type,
@@ -53,7 +55,7 @@ STREAM_DAILY_MATCH_RATE = f"""
     FROM (SELECT *, make_timestamp(epoch_us(mapped_at))::DATE AS mapped_on FROM county_cells)
     WHERE mapped_on IS NOT NULL GROUP BY mapped_on"""
 
-_CURRENT_LINES = lines_of(cases_of(f"({UPSERT_MORTALITY_REVISIONS})"))
+_CURRENT_LINES = lines_of(cases_of(f"({_CURRENT_DEATHS})"))
 STREAM_SLOPE_REFRESH = f"""
     SELECT outcome, coalesce(n, 0) AS n, intercept, slope
     FROM {OUTCOMES} LEFT JOIN {_CURRENT_LINES} USING (outcome)"""

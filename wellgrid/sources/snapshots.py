@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from wellgrid import storage
 from wellgrid.operators.revisions import RevisionRule
 from wellgrid.sources.outputs import OutputFolder
 
-_COMMITS = "commits"
+_COMMITS, _INPUTS = "commits", "inputs"
 _SETTLED, _CHANGES = "current", "changes"
 # Changes are folded into the settled rows once they exceed this share of them.
 _MOST_CHANGES = 0.2
@@ -22,10 +23,11 @@ _MOST_CHANGES = 0.2
 
 @dataclass
 class Snapshot:
-    """Named Parquet tables as of one commit, and the inputs that have gone into them.
+    """Named Parquet tables as of one commit, and the inputs that this commit ``applied``.
 
     New rows go to new folders. They become visible to other readers, all at once, when
-    :meth:`commit` writes the next numbered marker. There must be only one writer at a time.
+    :meth:`commit` writes the next numbered marker. A marker only counts each table's parts, so it
+    does not grow with the history. There must be only one writer at a time.
     """
 
     output: OutputFolder
@@ -35,45 +37,68 @@ class Snapshot:
 
     @classmethod
     def latest(cls, output: OutputFolder) -> Snapshot:
-        names = storage.list_folder(output.spark, output.path_of(_COMMITS))
-        number = max((int(name) for name in names if name.isdigit()), default=0)
-        if not number:
-            return cls(output)
+        number = storage.last_numbered(output.spark, output.path_of(_COMMITS))
+        return cls.as_of(output, number) if number else cls(output)
+
+    @classmethod
+    def as_of(cls, output: OutputFolder, number: int) -> Snapshot:
         marker = storage.read_marker(output.spark, output.path_of(_COMMITS, str(number)))
         return cls(output, number, **json.loads(marker))
 
+    def includes(self, name: str) -> bool:
+        """Whether this or an earlier commit applied the input of that name."""
+        number = storage.last_numbered(self.output.spark, self._claims(name))
+        return 0 < number <= self.number and name in self.as_of(self.output, number).applied
+
+    def _claims(self, name: str) -> str:
+        """Where a commit leaves its number before it applies an input. A stop may follow."""
+        return self.output.path_of(_INPUTS, hashlib.sha256(name.encode()).hexdigest())
+
     def has(self, table: str) -> bool:
         return table in self.tables
 
     def read(self, table: str) -> DataFrame:
+        return self._read_parts(table, 0)
+
+    def _read_parts(self, table: str, first: int) -> DataFrame:
         stored = self.tables[table]
-        reader = self.output.spark.read.schema(StructType.fromJson(stored["schema"]))
-        return reader.parquet(*map(self.output.path_of, stored["folders"]))
+        schema, root = StructType.fromJson(stored["schema"]), self.output.path_of(stored["folder"])
+        parts = (f"{root}/part_no={part}" for part in range(first, stored["parts"]))
+        return (
+            self.output.spark.read.schema(schema)
+            .option("basePath", root)
+            .parquet(*parts)
+            .select(*schema.names)
+        )
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._store(table, rows, [])
+        self.tables.pop(table, None)
+        self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, and return just these rows as stored."""
-        return self._store(table, rows, self.tables[table]["folders"] if self.has(table) else [])
+        stored = self.tables.get(table) or {"folder": f"{table}/{uuid.uuid4().hex}", "parts": 0}
+        # A part that was written but never committed is simply written again.
+        part = self.output.path_of(stored["folder"], f"part_no={stored['parts']}")
+        rows.write.partitionBy(*partition_by).parquet(part, mode="overwrite")
+        self.tables[table] = stored | {
+            "parts": stored["parts"] + 1, "schema": rows.schema.jsonValue()
+        }
+        return self._read_parts(table, stored["parts"])
 
     def forget(self, table: str) -> None:
         """Leave a table out of the next commit. Its files stay for readers of earlier ones."""
         del self.tables[table]
 
-    def _store(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
-        folder = f"{table}/{self.number + 1}-{uuid.uuid4().hex}"
-        stored = self.output.write_parquet(folder, rows)
-        self.tables[table] = {"folders": [*earlier, folder], "schema": rows.schema.jsonValue()}
-        return stored
-
     def commit(self, applied: Sequence[str] = ()) -> None:
         """Publish the changed tables, and record the inputs that are now part of them."""
-        self.number += 1
-        self.applied += applied
+        self.number, self.applied = self.number + 1, list(applied)
+        spark = self.output.spark
+        for claim in (storage.child(self._claims(name), str(self.number)) for name in applied):
+            if not storage.exists(spark, claim):
+                storage.write_marker(spark, claim)
         marker = json.dumps({"applied": self.applied, "tables": self.tables})
-        path = self.output.path_of(_COMMITS, str(self.number))
-        storage.write_marker(self.output.spark, path, marker)
+        storage.write_marker(spark, self.output.path_of(_COMMITS, str(self.number)), marker)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from wellgrid.functions.numbers import to_number
 from wellgrid.operators import profile
 from wellgrid.operators.assignment import assign_counties
 from wellgrid.operators.containment import ZoneIndex
+from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources import tables
@@ -25,7 +26,9 @@ CELLS, FILE_LOG, ASSIGNED = "cells", "file_log", "assigned"
 SEEN, PROFILE, DAYS = "seen", "profile", "days"
 
 _DAY_COUNTS = ("cells", "unmatched", "late_cells")
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_MICROS, _PER_DAY = "unix_micros(mapped_at)", 86_400_000_000
+# Counting days from the epoch makes the result independent of the session's time zone.
+_UTC_DAY = f"int(({_MICROS} - pmod({_MICROS}, {_PER_DAY})) DIV {_PER_DAY})"
 
 
 def extract_arriving_rasters(
@@ -72,32 +75,36 @@ def profile_arriving_cells(
     """Keep the table ``profile`` current, counting a resent cell once however late it comes.
 
     No watermark can bound that, and a state store would hold every cell on the executors for ever.
-    So the cells seen are appended to the stored table ``seen`` instead. A resent cell keeps its
-    ``mapped_at``, and a batch is compared only with the part of that table from the same period.
+    So the cells seen are appended to the stored table ``seen`` instead, partitioned by day of
+    mapping. A resent cell keeps its ``mapped_at``, so a batch reads only its own days of that
+    table.
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
         sightings = batch.withColumn("is_new", F.lit(True))
         if snapshot.has(SEEN):
-            earlier = snapshot.read(SEEN).where(_in_period_of(batch))
+            earlier = possible_repeats(snapshot.read(SEEN), batch)
             sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
         judged = sightings.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
-        fresh = judged.where("is_new").drop("is_new")
-        fresh = snapshot.append(SEEN, fresh.sortWithinPartitions("mapped_at"))
+        fresh = judged.where("is_new").drop("is_new").hint("rebalance", "day")
+        fresh = snapshot.append(SEEN, fresh, partition_by=["day"])
 
         counts = profile.county_counts(fresh)
         counts = _added_up(snapshot, PROFILE, counts, profile.COUNTY, profile.headline_columns())
         snapshot.replace(PROFILE, profile.short_profile(counts))
 
     named = cells.where("county_name != ''").drop("delivered_on")
-    return start_updates(named, output, update, trigger)
+    keyed = named.withColumns(
+        {"day": F.expr(f"nvl({_UTC_DAY}, 0)"), "digest": F.xxhash64(*named.columns)}
+    )
+    return start_updates(keyed, output, update, trigger)
 
 
-def _in_period_of(batch: DataFrame) -> Column:
-    """A filter on ``mapped_at`` that Parquet can use to skip other periods."""
-    limits = batch.selectExpr("min(unix_micros(mapped_at))", "max(unix_micros(mapped_at))").first()
-    first, last = (F.timestamp_micros(F.lit(limit).cast("long")) for limit in limits)
-    return F.col("mapped_at").between(first, last) | F.col("mapped_at").isNull()
+def possible_repeats(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The seen rows with the ``day`` and ``digest`` of one in the batch, without a shuffle."""
+    keys = Lookup(batch.select("day", "digest"))
+    days = [row.day for row in keys.rows.select("day").distinct().collect()]
+    return keys.join(seen.where(F.col("day").isin(days)), ["digest"], "left_semi")
 
 
 def watch_match_rate(
@@ -107,11 +114,8 @@ def watch_match_rate(
 
     Each batch adds its counts to the stored days, so no watermark is needed and no row is too late.
     """
-    # Counting days from the epoch makes the result independent of the session's time zone.
-    micros = "unix_micros(mapped_at)"
-    day = f"({micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})) DIV {_MICROSECONDS_PER_DAY}"
     dated = cells.where("mapped_at IS NOT NULL").selectExpr(
-        "*", f"date_from_unix_date(int({day})) AS mapped_on"
+        "*", f"date_from_unix_date({_UTC_DAY}) AS mapped_on"
     )
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,8 @@ from wellgrid.sources.snapshots import CurrentRows, Snapshot
 from wellgrid.streaming.runner import CATCH_UP, Trigger, start_updates
 
 MODELS = "models"
+# Any code that a profiled county has makes a case here, also one of zero or below.
+_REVISIONS = replace(MORTALITY_REVISIONS, accepts="county_code IS NOT NULL")
 
 
 def refresh_slopes(
@@ -26,7 +30,7 @@ def refresh_slopes(
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
-        current = CurrentRows(snapshot, MORTALITY_REVISIONS)
+        current = CurrentRows(snapshot, _REVISIONS)
         current.apply(batch)
 
         touched = Lookup(batch.select("outcome").distinct())

@@ -43,7 +43,7 @@ def start_updates(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         snapshot, name = Snapshot.latest(output), f"batch {batch_id}"
-        if name in snapshot.applied:
+        if snapshot.includes(name):
             # A stop fell between our commit and Spark's. Stateful steps must still see the rows.
             batch.write.format("noop").mode("append").save()
             return
