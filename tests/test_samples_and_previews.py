@@ -10,7 +10,7 @@ from tests.builders import INF, NAN, table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.conftest import configured
 from wellgrid.jobs import class_model
-from wellgrid.operators.assignment import sample_stored_rows
+from wellgrid.operators.assignment import sample_rows
 from wellgrid.plans import assignment, wells
 from wellgrid.plans.shared_sql import with_geoid
 from wellgrid.plans.wells_sql import CLASSIFY_CONCENTRATIONS
@@ -52,23 +52,25 @@ def test_without_training_samples_the_lowest_class_is_predicted(spark, output):
     assert rows_of(output.read_report("accuracy")) == [(1, 0.0, 0.0)]
 
 
-def test_copies_are_sampled_independently_and_repeatably(spark, tmp_path):
+def test_copies_are_sampled_independently_whatever_their_order_and_files(spark, tmp_path):
     copies = spark.range(0, 50_000, 1, 1).selectExpr("if(id < 25000, 0, id) AS value")
-    copies.write.option("parquet.block.size", 4096).parquet(str(tmp_path / "rows"))
+    copies.write.parquet(str(tmp_path / "one"))
+    copies.orderBy("value", ascending=False).repartition(7).write.parquet(str(tmp_path / "many"))
 
-    def sample():
-        return rows_of(sample_stored_rows(spark.read.parquet(str(tmp_path / "rows")), 0.1))
+    def sample(name):
+        kept = sample_rows(spark.read.parquet(str(tmp_path / name)), 0.1)
+        return dict(rows_of(kept.groupBy("value").sum("copies")))
 
-    whole = sample()
-    assert whole.count((0,)) == pytest.approx(2500, abs=250)
+    whole = sample("one")
+    assert whole[0] == pytest.approx(2500, abs=250) and len(whole) == pytest.approx(2500, abs=250)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
-        assert_same_rows(sample(), whole)
+        assert sample("many") == whole
 
 
 def test_copies_in_different_files_are_sampled_independently(spark, tmp_path):
     copies = spark.range(0, 120, 1, 4).selectExpr("0 AS value")
     copies.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "rows"))
-    assert 0 < sample_stored_rows(spark.read.parquet(str(tmp_path / "rows")), 0.5).count() < 120
+    assert 0 < sample_rows(spark.read.parquet(str(tmp_path / "rows")), 0.5).first().copies < 120
 
 
 def test_sampled_shares_are_near_the_true_ones(spark, data_dir):

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellgrid.functions.classes import count_classes
 from wellgrid.functions.numbers import code_to_text, nan_to_null, percent, to_number
 from wellgrid.operators.containment import ZoneIndex
 from wellgrid.scheme import LITHIUM, Scheme
 
+_COPIES_PER_LOT = 4096
+
 
 def assign_counties(cells: DataFrame, counties: ZoneIndex) -> DataFrame:
     """One row per cell and county that contains it. A cell in no county keeps an empty code.
@@ -53,19 +54,34 @@ def border_changes(assigned: DataFrame, counties: ZoneIndex) -> DataFrame:
     return moves.withColumn("moved", ~stays)
 
 
-def sample_stored_rows(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row of a Parquet table with the chance ``fraction``, without a shuffle.
+def sample_rows(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """Keep each row with the chance ``fraction``. A result row stands for ``copies`` kept rows.
 
-    The draw hashes the row together with its file and its place there. So copies of a row are drawn
-    independently, and the sample does not depend on how Spark splits the files or retries tasks.
+    Equal rows are counted, and each copy draws by a hash of its values and its number among them.
+    So the sample depends on the rows alone, not on their order, their files or Spark's tasks.
     """
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *rows.columns)
-    return rows.where(F.shiftrightunsigned(draw, 11) < int(fraction * 2**53))
+    draw = f"shiftrightunsigned(xxhash64({seed}, row, copy), 11) < {int(fraction * 2**53)}"
+    lot = f"sequence(lot * {_COPIES_PER_LOT}, least((lot + 1) * {_COPIES_PER_LOT}, count) - 1)"
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .select(F.struct(*rows.columns).alias("row"), "count")
+        .selectExpr("*", f"explode(sequence(0, (count - 1) DIV {_COPIES_PER_LOT})) AS lot")
+        .select(
+            "row.*", computed_once(F.expr(f"size(filter({lot}, copy -> {draw}))")).alias("copies")
+        )
+        .where("copies > 0")
+    )
 
 
-def class_shares(cells: DataFrame, counties: ZoneIndex, scheme: Scheme = LITHIUM) -> DataFrame:
-    """Per ``geoid``: the cells that it contains, and the fraction of them in each class."""
-    shares = scheme.class_columns(stem="share")
-    located = counties.locate(cells, "inner")
-    counted = located.groupBy("geoid").agg(F.expr("count(*) AS cells"), *count_classes(shares))
-    return counted.withColumns({name: F.expr(f"{name} / cells") for name in shares.values()})
+def class_shares(sample: DataFrame, counties: ZoneIndex, scheme: Scheme = LITHIUM) -> DataFrame:
+    """Per ``geoid``: the sampled cells that it contains, and the fraction of them in each class."""
+    shares = (
+        F.expr(f"sum(if(lithium_category = {k}, copies, 0)) / sum(copies) AS {name}")
+        for k, name in scheme.class_columns(stem="share").items()
+    )
+    return (
+        counties.locate(sample, "inner")
+        .groupBy("geoid")
+        .agg(F.expr("sum(copies) AS cells"), *shares)
+    )

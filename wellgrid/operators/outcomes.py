@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from wellgrid.functions.numbers import to_number
 from wellgrid.operators.lookup import Lookup
+from wellgrid.operators.revisions import MORTALITY_REVISIONS
 from wellgrid.runtime import computed_once
 from wellgrid.scheme import LITHIUM, Scheme
+from wellgrid.storage import checkpoint
 
 RATE_BASE = 100_000
 
@@ -134,13 +136,41 @@ def exposed_population(
     )
 
 
+def _current_counts(mortality: DataFrame) -> DataFrame:
+    """The current row of each outcome and code, unless it lacks deaths or population."""
+    current = MORTALITY_REVISIONS.winners(mortality).where("deaths >= 0 AND population > 0")
+    return current.select("outcome", "county_code", "deaths", "population")
+
+
+def reallocated_deaths(mortality: DataFrame, moves: DataFrame) -> DataFrame:
+    """Split each code's current deaths and population among the counties that now hold its cells.
+
+    ``moves`` counts the ``cells`` of each ``old_code`` and ``new_geoid``. A code without any cell
+    in a county goes whole to a null ``geoid``, so each outcome's totals stay as they are.
+    """
+    all_cells = F.sum("cells").over(Window.partitionBy("old_code"))
+    shares = moves.where("old_code IS NOT NULL AND new_geoid IS NOT NULL").select(
+        F.col("old_code").alias("county_code"),
+        F.col("new_geoid").alias("geoid"),
+        (F.col("cells") / all_cells).alias("share"),
+    )
+    split = with_counties(_current_counts(mortality), Lookup(shares)).fillna({"share": 1.0})
+    received = split.groupBy("outcome", "geoid").agg(
+        F.expr("count(*) AS source_count"),
+        F.expr("sum(deaths * share) AS deaths"),
+        F.expr("sum(population * share) AS population"),
+    )
+    return received.selectExpr("*", f"deaths / population * {RATE_BASE} AS rate")
+
+
 def smoothed_rates(mortality: DataFrame) -> DataFrame:
-    """Each counted death row's rate, and that rate drawn towards its outcome's overall one.
+    """Each county's current rate in each outcome, and that rate drawn towards the overall one.
 
+    Repeats, superseded revisions and rows without a county count neither here nor in the prior.
     This is Marshall's (1991) empirical Bayes estimator. ``reliability`` is the share of a rate's
     variance that is not Poisson noise, so small counties move most and large ones hardly at all.
     """
-    counted = mortality.where("deaths >= 0 AND population > 0")
+    counted = checkpoint(_current_counts(mortality))
     priors = counted.groupBy("outcome").agg(
         F.expr("sum(deaths) / sum(population) AS overall"),
         F.expr("""greatest(0D, (sum(deaths / population * deaths) - count(*) * overall)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellgrid.functions.classes import dominant_class, mean_class
-from wellgrid.functions.numbers import percent, state_of, to_number
+from wellgrid.functions.numbers import percent, replace_infinite, state_of, to_number
 from wellgrid.operators.ordering import first_rows
 from wellgrid.runtime import computed_once
 from wellgrid.scheme import LITHIUM, Scheme
@@ -91,7 +91,7 @@ def profile_from_counts(
     """Add percentages, the mean class and the dominant class to the counts of each scope.
 
     A scope without any classified cell gets the lowest class as its dominant one, unless
-    ``null_without_class`` is set.
+    ``null_without_class`` is set. Counts may be fractional weights; a figure that overflows is 0.
     """
     columns = [*keys, *(scope.total_column for scope in scheme.scopes)]
     for scope in scheme.scopes:
@@ -106,7 +106,9 @@ def profile_from_counts(
         )
         columns.append(mean_class(cells, total).alias(f"{scope.prefix}avg_category"))
         columns.append(dominant.alias(f"{scope.prefix}dominant_category"))
-    return counts.select(*columns)
+    figures = counts.select(*columns)
+    ratios = (name for name, kind in figures.dtypes if kind == "double" and name not in keys)
+    return figures.withColumns({name: replace_infinite(name) for name in ratios})
 
 
 def county_profile(cells: DataFrame, scheme: Scheme = LITHIUM) -> DataFrame:

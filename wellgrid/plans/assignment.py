@@ -13,7 +13,7 @@ from wellgrid.operators.nearest import nearest_zones
 from wellgrid.operators.overlap import pixel_weights
 from wellgrid.operators.profile import count_cells
 from wellgrid.plans.inputs import county_shapes
-from wellgrid.runtime import run_together, spread
+from wellgrid.runtime import fill_cluster, run_together
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load, table_path
 from wellgrid.storage import checkpoint
@@ -71,14 +71,14 @@ def boundary_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each county's class shares from a repeatable 10% sample of the cells."""
-    sample = assignment.sample_stored_rows(load(spark, data_dir, "grid_cells"), PREVIEW_FRACTION)
+    sample = assignment.sample_rows(load(spark, data_dir, "grid_cells"), PREVIEW_FRACTION)
     shares = assignment.class_shares(sample, ZoneIndex(county_shapes(spark, data_dir)))
     return shares.withColumnRenamed("cells", "sampled_cells")
 
 
 def area_weighted_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each county's classes by the exact fraction of every pixel that lies inside it."""
-    pixels = spread(load(spark, data_dir, "pixels"), "raster_id", "pixel_row")
+    pixels = fill_cluster(load(spark, data_dir, "pixels"))
     pixels = cells.with_headers(pixels, load(spark, data_dir, "rasters"))
     shapes = county_shapes(spark, data_dir)
     return pixel_weights(cells.classified(pixels), shapes, ["well_type", "lithium_category"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellgrid.jobs import county_profile
@@ -71,12 +73,15 @@ def dominant_class_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse_profile_page(
-    spark: SparkSession, data_dir: str, county: str = "", page: int = 1, page_size: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    contains: Mapping[str, str] | None = None,
+    page: int = 1,
+    page_size: int = 50,
 ) -> DataFrame:
-    """Return one page of the counties' six class measures, optionally filtered on the name."""
+    """Return one page of the 35-column county profile, optionally filtered on any columns."""
     counties = profile.county_profile(load(spark, data_dir, "county_cells"))
-    shown = counties.select(*profile.COUNTY, *LITHIUM.measures)
-    return browse_page(shown, page, page_size, contains={"county_name": county} if county else None)
+    return browse_page(counties, page, page_size, contains)
 
 
 def exposure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

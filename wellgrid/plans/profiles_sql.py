@@ -65,8 +65,7 @@ DOMINANT_CLASS_MARGIN = f"""
     WHERE k != dominant_category GROUP BY 1, 2, 3, most, total_grid_cells"""
 
 BROWSE_PROFILE_PAGE = f"""
-    SELECT row_number() OVER (ORDER BY county_code, county_name) AS row_no, county_code,
-           county_name, COLUMNS('_category$')
+    SELECT row_number() OVER (ORDER BY county_code, county_name) AS row_no, *
     FROM {PROFILE} QUALIFY row_no <= 50"""
 
 EXPOSURE_CORRELATION_MATRIX = f"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellgrid.operators import distributions, outcomes, profile
+from wellgrid.operators.assignment import border_changes
+from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.ordering import browse_page
-from wellgrid.plans.inputs import classed_counties, numeric_rates, study_cases
+from wellgrid.plans.inputs import classed_counties, county_shapes, numeric_rates, study_cases
 from wellgrid.sources.tables import load
 
 REPORTED_PERCENTILES = (5, 25, 50, 75, 95)
@@ -72,3 +74,10 @@ def population_exposure_by_class(spark: SparkSession, data_dir: str) -> DataFram
 def smoothed_county_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give small counties a usable rate, by drawing noisy ones towards their outcome's mean."""
     return outcomes.smoothed_rates(load(spark, data_dir, "mortality"))
+
+
+def reallocate_deaths_to_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry deaths and population from older county codes over to the current borders."""
+    counties = ZoneIndex(county_shapes(spark, data_dir))
+    moves = border_changes(load(spark, data_dir, "county_cells"), counties)
+    return outcomes.reallocated_deaths(load(spark, data_dir, "mortality"), moves)

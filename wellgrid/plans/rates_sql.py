@@ -1,6 +1,8 @@
 """The death rate queries in DuckDB SQL."""
 
+from wellgrid.plans.assignment_sql import BOUNDARY_CHANGE_AUDIT
 from wellgrid.plans.shared_sql import CASES, OUTCOMES, PROFILE, RATES, number
+from wellgrid.plans.updates_sql import UPSERT_MORTALITY_REVISIONS
 
 _BINNED = f"""
     rates AS MATERIALIZED (SELECT outcome, crude_rate FROM {RATES} WHERE crude_rate IS NOT NULL),
@@ -84,11 +86,12 @@ POPULATION_EXPOSURE_BY_CLASS = f"""
           WHERE population > 0 GROUP BY ALL)
     JOIN shares USING (county_code) GROUP BY 1, 2, 3"""
 
-SMOOTHED_COUNTY_RATES = """
+SMOOTHED_COUNTY_RATES = f"""
     WITH counted AS (
         SELECT *, deaths / population AS rate,
                sum(deaths) OVER whole / sum(population) OVER whole AS overall
-        FROM mortality WHERE deaths >= 0 AND population > 0 WINDOW whole AS (PARTITION BY outcome)),
+        FROM ({UPSERT_MORTALITY_REVISIONS})
+        WHERE deaths >= 0 AND population > 0 WINDOW whole AS (PARTITION BY outcome)),
     spread AS (
         SELECT *, greatest(0, sum(population * pow(rate - overall, 2)) OVER whole
                               / sum(population) OVER whole
@@ -98,3 +101,14 @@ SMOOTHED_COUNTY_RATES = """
            if(prior > 0, prior / (prior + overall / population), 0) AS reliability,
            (overall + reliability * (rate - overall)) * 100000 AS smoothed_rate
     FROM spread"""
+
+REALLOCATE_DEATHS_TO_COUNTIES = f"""
+    WITH shares AS (
+        SELECT old_code, new_geoid, cells / sum(cells) OVER (PARTITION BY old_code) AS share
+        FROM ({BOUNDARY_CHANGE_AUDIT}) WHERE old_code IS NOT NULL AND new_geoid IS NOT NULL)
+    SELECT *, deaths / population * 100000 AS rate FROM (
+        SELECT outcome, new_geoid AS geoid, count(*) AS source_count,
+               sum(deaths * coalesce(share, 1)) AS deaths,
+               sum(population * coalesce(share, 1)) AS population
+        FROM ({UPSERT_MORTALITY_REVISIONS}) LEFT JOIN shares ON county_code = old_code
+        WHERE deaths >= 0 AND population > 0 GROUP BY ALL)"""
