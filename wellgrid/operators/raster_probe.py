@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from wellgrid.functions.affine import CORNERS, grid_to_map, map_to_grid
 from wellgrid.functions.projections import GEOGRAPHIC, PROJECTIONS
-from wellgrid.operators.cells import classified
+from wellgrid.operators.cells import classified, locate_cells, with_headers
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.reproject import from_degrees, has_known_crs
-from wellgrid.storage import checkpoint
+from wellgrid.runtime import settled
+from wellgrid.storage import checkpoint, materialize
 
 _PLACE = ["well_type", "longitude", "latitude"]
 _TILE = ["well_type", "crs", "tile_size", "tile_row", "tile_col"]
@@ -34,6 +35,31 @@ def with_mapped_class(points: DataFrame, rasters: DataFrame, pixels: DataFrame)
     return Lookup(mapped).join(points, _PLACE, "left")
 
 
+def conflicts(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
+    """Each cell with the valid pixels of other classes under it in other rasters of its well type.
+
+    Only cells that lie on a second raster, and the pixels under them, are shuffled.
+    """
+    cells = locate_cells(with_headers(pixels, rasters), *_PIXEL)
+    places = settled(cells.select(*_PLACE, F.struct(*_PIXEL, "lithium_category").alias("own")))
+    hits = materialize(
+        _pixels_under(places, rasters).where("raster_id != own.raster_id"), "overlaps"
+    )
+    lines = Lookup(hits.select("raster_id", "pixel_row").distinct())
+    found = classified(
+        hits.join(lines.join(pixels, ["raster_id", "pixel_row"], "left_semi"), _PIXEL)
+    )
+    return found.where("lithium_category != own.lithium_category").selectExpr(
+        *(f"own.{name}" for name in _PIXEL),
+        *_PLACE,
+        "own.lithium_category",
+        "raster_id AS other_raster_id",
+        "pixel_row AS other_row",
+        "pixel_col AS other_col",
+        "lithium_category AS other_category",
+    )
+
+
 def _raster_tiles(rasters: DataFrame) -> DataFrame:
     corners = [grid_to_map(f"{down} * height", f"{right} * width") for down, right in CORNERS]
     xs, ys = zip(*corners)
@@ -79,6 +105,6 @@ def _pixels_under(places: DataFrame, rasters: DataFrame) -> DataFrame:
         .withColumns({"down": row, "across": col})
         .where("down >= 0 AND down < height AND across >= 0 AND across < width")
         .selectExpr(
-            *_PLACE, "raster_id", "nodata", "int(down) AS pixel_row", "int(across) AS pixel_col"
+            *places.columns, "raster_id", "nodata", "int(down) pixel_row", "int(across) pixel_col"
         )
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellgrid.functions.numbers import to_number
+from wellgrid.jobs.maps import publish_counties
 from wellgrid.operators import polygons
 from wellgrid.operators.components import regions
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.profile import code_classes
+from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.shapefile import scan_shapefiles
 from wellgrid.sources.tables import load
 
@@ -50,3 +52,9 @@ def high_class_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = Lookup(code_classes(load(spark, data_dir, "county_cells")))
     classed = _with_class(counties.select("geoid"), classes, "geoid", "category")
     return regions(classed.where(f"category >= {LOWEST_HIGH_CLASS}"), polygons.neighbours(counties))
+
+
+def publish_county_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish borders, dominant classes and death rates as a GeoJSON layer, and read it back."""
+    tables = (load(spark, data_dir, name) for name in ("counties", "county_cells", "mortality"))
+    return publish_counties(OutputFolder.scratch(spark, "county-map"), *tables)

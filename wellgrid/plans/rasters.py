@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellgrid.jobs import county_profile
+from wellgrid.jobs import county_profile, maps
 from wellgrid.operators import cells
 from wellgrid.operators.patches import class_patches
+from wellgrid.operators.raster_probe import conflicts
 from wellgrid.sources.geotiff import GeoTiffScan
 from wellgrid.sources.outputs import OutputFolder
 from wellgrid.sources.tables import load, table_path
@@ -24,6 +25,17 @@ def raster_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.inventory().drop("file_name", "reason")
 
 
+def mosaic_raster_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the GeoTIFF sheets into one grid of 20 km squares per well type; newer sheets win."""
+    output = OutputFolder.scratch(spark, "mosaic")
+    return maps.mosaic_sheets(output, table_path(data_dir, "raster_files"))
+
+
+def overlapping_sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where overlapping sheets of one well type disagree, since the profile counts both."""
+    return conflicts(load(spark, data_dir, "rasters"), load(spark, data_dir, "pixels"))
+
+
 def raster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the first band of every undamaged GeoTIFF file to raw pixels, NoData included."""
     pixels = GeoTiffScan(load(spark, data_dir, "raster_files")).pixels()

@@ -1,6 +1,6 @@
 """The raster and cell queries in DuckDB SQL."""
 
-from wellgrid.plans.shared_sql import PIXEL_CELLS, VALID_PIXELS
+from wellgrid.plans.shared_sql import PIXEL_CELLS, VALID_PIXELS, projected
 
 PIXELS_TO_CELLS = f"SELECT * FROM {PIXEL_CELLS}"
 
@@ -33,3 +33,16 @@ SORTED_CELL_EXPORT = """
     FROM (SELECT if(isnan(longitude), NULL, longitude) AS longitude,
                  if(isnan(latitude), NULL, latitude) AS latitude,
                  nullif(well_type, '') AS well_type, lithium_category FROM grid_cells)"""
+
+_ON_OTHER_SHEETS = projected(f"""(
+    SELECT own.*, longitude AS x, latitude AS y, other.raster_id AS other_raster_id, crs,
+           affine AS t
+    FROM {PIXEL_CELLS} own JOIN rasters other USING (well_type)
+    WHERE other.raster_id != own.raster_id)""")
+OVERLAPPING_SHEET_CONFLICTS = f"""
+    SELECT own.* EXCLUDE (x, y, crs, t), other.pixel_row AS other_row, other.pixel_col AS other_col,
+           other.lithium_category AS other_category
+    FROM {_ON_OTHER_SHEETS} own JOIN {VALID_PIXELS} other ON other.raster_id = other_raster_id
+     AND other.pixel_row = floor((t.a * (y - t.f) - t.d * (x - t.c)) / (t.a * t.e - t.b * t.d))
+     AND other.pixel_col = floor((t.e * (x - t.c) - t.b * (y - t.f)) / (t.a * t.e - t.b * t.d))
+    WHERE other.lithium_category != own.lithium_category"""
