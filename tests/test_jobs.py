@@ -1,6 +1,9 @@
 """The batch jobs from files to stored results, on a made-up country of four counties."""
 
 import csv
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,10 +21,10 @@ from tests.builders import (
     write_files,
     write_shapefile,
 )
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.conftest import LARGE_INPUT_PATHS, configured
 from wellgrid import cli
-from wellgrid.jobs import county_profile, study
+from wellgrid.jobs import county_profile, ingest, study
 from wellgrid.jobs.staged_build import StagedProfileBuild
 from wellgrid.operators import profile
 from wellgrid.sources.catalog import Catalog
@@ -129,6 +132,74 @@ def test_the_whole_study_runs_twice_into_one_folder(output, inputs):
         assert sizes == [14, 14, 3]
 
 
+def test_cells_are_located_and_assigned_once(output, inputs):
+    cells = county_profile.extract_cells(output, inputs.rasters)
+    assigned = county_profile.assign_cells(output, cells, inputs.boundaries)
+    for plan in map(physical_plan, (cells, assigned)):
+        assert "FileScan parquet" in plan and "Join" not in plan and "Generate" not in plan
+
+
+def test_stated_well_types_and_shapeless_counties_are_reported(output, inputs, tmp_path):
+    broken = [("09001", "Null", None), ("09003", "NaN", [box(0, 0, NAN, 1)])]
+    write_shapefile(tmp_path / "borders", shapefile("more", broken))
+    counties = county_profile.profile_rasters(
+        output, inputs.rasters, inputs.boundaries, well_types={"a_dom.tif": "public"}
+    )
+    assert rows_of(counties.selectExpr("sum(domestic_cells)", "sum(public_cells)")) == [(0, 5)]
+    assert_same_rows(
+        output.read_report("files_without_well_type").select("file_name"),
+        [("a_pub.tif",), ("b_pub.tif",)],
+    )
+    assert_same_rows(
+        output.read_report("counties_without_shape").select("layer_name", "geoid", "reason"),
+        [("more", 9001, "it has no vertices"), ("more", 9003, "a vertex is not finite")],
+    )
+
+
+def test_another_process_analyses_the_stored_catalog(spark, output, inputs, tmp_path, capsys):
+    cells = [(0.0, 0.0, "public", str(code), name, k) for code, name, _, k in PROFILES]
+    ingest.rebuild_with_profile(
+        output, inputs.exports, table(spark, "county_cells", cells), "stored"
+    )
+    Catalog(output, "stored").drop("deaths_parkinsons")
+    job = ["analyse", f"--catalog={output.path}", f"--output={tmp_path / 'analysis'}"]
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    subprocess.run(
+        [sys.executable, "-m", "wellgrid", *job],
+        cwd=tmp_path,
+        env=environment,
+        check=True,
+        timeout=600,
+    )
+
+    fit = brute_force.weighted_line([(1, 40, 100), (1, 44, 50.5), (2, 35, 300), (4, 31, 200)])
+    analysis = OutputFolder(spark, str(tmp_path / "analysis"))
+    assert_same_rows(
+        analysis.read_parquet("analysed_tables").select(
+            "table_name", "row_count", "column_count", "n", "slope"
+        ),
+        [("deaths_ad", 7, 3, 4, fit.estimates[1]), (study.PROFILE_TABLE, 3, 35, None, None)],
+    )
+    assert analysis.read_report("trend_lines").count() == 100
+
+    page = Catalog.open(spark, output.path).page(
+        study.PROFILE_TABLE, contains={"county_name": "BET", "pub_dominant_category": "4"}
+    )
+    assert (
+        len(page.columns) == 36 and rows_of(page.select("row_no", "county_code")) == [(1, 2001.0)]
+    )
+    cli.main(["browse", "deaths_ad", f"--catalog={output.path}", "--contains=Crude_Rate=unrel"])
+    assert "Unreliable" in capsys.readouterr().out
+
+
+def test_an_analysis_needs_a_catalog_with_a_profile(output, inputs):
+    with pytest.raises(FileNotFoundError, match="Input not found: catalog"):
+        study.analyse_catalog(output, inputs.exports)
+    ingest.ingest_folder(output, inputs.exports, "without_profile")
+    with pytest.raises(FileNotFoundError, match=f"has no table {study.PROFILE_TABLE}"):
+        study.analyse_catalog(output, output.path)
+
+
 def test_missing_inputs_are_named_before_any_work(output, inputs):
     with pytest.raises(FileNotFoundError, match="boundaries .*exports "):
         study.run_study(output, inputs.rasters, inputs.boundaries + "x", inputs.exports + "x")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wellgrid.jobs import county_profile, ingest, study
+from wellgrid.jobs import county_profile, ingest, maps, study
 from wellgrid.plans import (
     assignment,
     boundaries,
@@ -22,6 +22,7 @@ from wellgrid.plans import (
     wells,
 )
 from wellgrid.session import create_session
+from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.outputs import OutputFolder
 
 _QUERY_MODULES = (rasters, boundaries, assignment, profiles, exports, rates, models, wells, updates)
@@ -32,6 +33,7 @@ _OPTIONS = {
     "cells": "located cells: CSV, a .parquet path or table:NAME",
     "assigned": "assigned cells: CSV, a .parquet path or table:NAME",
     "database": "the catalog database to load the tables into",
+    "catalog": "the output folder of an earlier ingest, catalog or study job",
 }
 _JOBS = {
     "extract": (county_profile.extract_cells, ["rasters"]),
@@ -41,6 +43,8 @@ _JOBS = {
     "ingest": (ingest.ingest_folder, ["exports", "database"]),
     "catalog": (ingest.rebuild_with_profile, ["exports", "assigned", "database"]),
     "study": (study.run_and_analyse, ["rasters", "boundaries", "exports", "database"]),
+    "analyse": (study.analyse_catalog, ["catalog"]),
+    "mosaic": (maps.mosaic_sheets, ["rasters"]),
 }
 
 
@@ -57,6 +61,19 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_pairs(command: argparse.ArgumentParser, option: str, shape: str, meaning: str) -> None:
+    """An option that may be repeated, each time with one entry of a mapping."""
+
+    def pair(text: str) -> list[str]:
+        if "=" not in text:
+            raise argparse.ArgumentTypeError(f"expected {shape}")
+        return text.split("=", 1)
+
+    command.add_argument(
+        option, type=pair, action="append", default=[], metavar=shape, help=meaning
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellgrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -65,6 +82,13 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         command.add_argument("--output", required=True, help="the folder for results and reports")
+        if "rasters" in options:
+            _add_pairs(command, "--well-type", "PATTERN=TYPE", "the well type of matching sheets")
+    browse = commands.add_parser("browse", help="Show one page of a stored table.")
+    browse.add_argument("table")
+    browse.add_argument("--catalog", required=True, help=_OPTIONS["catalog"])
+    browse.add_argument("--page", type=int, default=1, help="which 50 rows, counted from 1")
+    _add_pairs(browse, "--contains", "COLUMN=TEXT", "a text that a column must hold")
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -90,6 +114,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spark = create_session()
+    if args.command == "browse":
+        page = Catalog.open(spark, args.catalog).page(args.table, args.page, dict(args.contains))
+        page.show(50, truncate=40)
+        return
     output = OutputFolder(spark, args.output) if args.output else None
     if args.command == "query":
         result = named_queries()[args.name](spark, args.data)
@@ -97,7 +125,10 @@ def _run(args: argparse.Namespace) -> None:
             result = output.write_parquet(args.name, result)
     else:
         job, options = _JOBS[args.command]
-        result = job(output, **{option: getattr(args, option) for option in options})
+        given = {option: getattr(args, option) for option in options}
+        if "rasters" in options and args.well_type:
+            given["well_types"] = dict(args.well_type)
+        result = job(output, **given)
         for name in output.report_names():
             print(name)
             output.read_report(name).show(10, truncate=40)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellgrid import storage
@@ -19,6 +19,7 @@ from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.exports import PROFILE_FILE, Exports
+from wellgrid.sources.geotiff import WELL_TYPES
 from wellgrid.sources.outputs import OutputFolder
 
 # The export file of each disease, as a pattern of its name.
@@ -28,6 +29,8 @@ RATES_TABLE = "stacked_death_rates"
 # The sequence of cases in which serial correlation is measured.
 CASE_ORDER = (*profile.COUNTY, "crude_rate", "population")
 
+_DEATH_COLUMNS = ("County_Code", "Population", "Crude_Rate")
+
 
 def analyse(catalog: Catalog, profile_table: str, mortality_table: str) -> DataFrame:
     """Run every analysis on two catalog tables, and return each outcome's labelled line.
@@ -35,14 +38,56 @@ def analyse(catalog: Catalog, profile_table: str, mortality_table: str) -> DataF
     Reports the tables' sizes, the correlations and distribution of the class measures, and for each
     outcome its histogram, density curve, trend line and regression summary.
     """
-    output = catalog.output
-    measures = catalog.read(profile_table).select(*profile.COUNTY, *LITHIUM.measures)
     rates = outcomes.death_rates(catalog.read(mortality_table))
+    sizes = catalog.summary(profile_table, mortality_table)
+    models = _report_analyses(catalog.output, catalog.read(profile_table), rates, sizes)
+    lines = models.select(
+        "outcome", "n", "intercept", "slope", regression.slope_label().alias("label")
+    )
+    return catalog.output.write_parquet("lines", lines)
+
+
+def analyse_catalog(output: OutputFolder, catalog: str) -> DataFrame:
+    """Run every analysis on all death tables of the catalog that an earlier job stored.
+
+    ``catalog`` is that job's output folder. A death table has the columns County_Code, Population
+    and Crude_Rate. Stores and returns the size of every table and, for a death table, its tested
+    line.
+    """
+    stored = Catalog.open(output.spark, catalog)
+    counties = stored.require(PROFILE_TABLE)
+    # A profile that came through CSV is typed by its values, which makes an empty one all text.
+    counties = counties.withColumns(
+        {n: F.col(n).cast("double") for n in ("county_code", *LITHIUM.measures)}
+    )
+    parts = [_no_rates(output.spark)]
+    for table in stored.table_names():
+        if set(_DEATH_COLUMNS) <= set((records := stored.read(table)).columns):
+            parts.append(_rates_of(records, table, _DEATH_COLUMNS))
+            # One empty row gives the table a model, even if it has no records.
+            parts.append(output.spark.range(0, 1, 1, 1).select(F.lit(table), *[F.lit(None)] * 3))
+    rates, sizes = run_together(
+        output.spark,
+        lambda: storage.materialize(reduce(DataFrame.union, parts), "rates"),
+        lambda: storage.checkpoint(stored.summary()),
+    )
+    lines = _tested(_report_analyses(output, counties, rates, sizes))
+    result = sizes.drop("first_columns").join(
+        lines.withColumnRenamed("outcome", "table_name"), "table_name", "left"
+    )
+    return output.write_parquet("analysed_tables", result)
+
+
+def _report_analyses(
+    output: OutputFolder, counties: DataFrame, rates: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """Write the reports of :func:`analyse`, and return the models."""
+    measures = counties.select(*profile.COUNTY, *LITHIUM.measures)
 
     def describe_counties() -> None:
         numeric = distributions.numeric_columns(measures, without=["county_code"])
         output.report(
-            table_sizes=catalog.summary(profile_table, mortality_table),
+            table_sizes=sizes,
             measure_correlations=distributions.correlation_matrix(measures, numeric),
             dominant_classes=profile.dominant_shares(measures),
         )
@@ -63,9 +108,13 @@ def analyse(catalog: Catalog, profile_table: str, mortality_table: str) -> DataF
         )
         return models
 
-    models, *_ = run_together(output.spark, fit, describe_rates, describe_counties)
-    label = regression.slope_label().alias("label")
-    return output.write_parquet("lines", models.select("outcome", "n", "intercept", "slope", label))
+    return run_together(output.spark, fit, describe_rates, describe_counties)[0]
+
+
+def _tested(models: DataFrame) -> DataFrame:
+    return regression.with_slope_test(models).select(
+        "outcome", "n", "intercept", "slope", "r_squared", "slope_std_error", "slope_p_value"
+    )
 
 
 def run_study(
@@ -75,6 +124,7 @@ def run_study(
     exports: str,
     database: str = "wellgrid_study",
     disease_files: Mapping[str, str] = DISEASE_FILES,
+    well_types: Mapping[str, str] = WELL_TYPES,
 ) -> DataFrame:
     """The whole study, from map sheets, shapefiles and raw death exports to one line per disease.
 
@@ -90,9 +140,10 @@ def run_study(
         loaded = rebuild_catalog(catalog, folder)
         catalog.replace(RATES_TABLE, stacked_rates(catalog, loaded, disease_files))
 
-    profiled, _ = run_together(
-        spark, lambda: profile_rasters(output, rasters, boundaries, keep_cells=True), load_deaths
-    )
+    def profile_counties() -> DataFrame:
+        return profile_rasters(output, rasters, boundaries, keep_cells=True, well_types=well_types)
+
+    profiled, _ = run_together(spark, profile_counties, load_deaths)
     catalog.replace(PROFILE_TABLE, profiled)
 
     counties = catalog.read(PROFILE_TABLE).select("county_code", "dominant_category")
@@ -100,17 +151,19 @@ def run_study(
     diseases = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*disease_files])).alias("outcome"))
     rates = catalog.read(RATES_TABLE).unionByName(diseases, allowMissingColumns=True)
     models = regression.fit_lines(outcomes.with_counties(rates, Lookup(counties)))
-    result = regression.with_slope_test(models).select(
-        "outcome", "n", "intercept", "slope", "r_squared", "slope_std_error", "slope_p_value"
-    )
-    return output.write_parquet("result", result)
+    return output.write_parquet("result", _tested(models))
 
 
 def run_and_analyse(
-    output: OutputFolder, rasters: str, boundaries: str, exports: str, database: str
+    output: OutputFolder,
+    rasters: str,
+    boundaries: str,
+    exports: str,
+    database: str,
+    well_types: Mapping[str, str] = WELL_TYPES,
 ) -> DataFrame:
     """Run the whole study from files, and then write every analysis of its tables as a report."""
-    result = run_study(output, rasters, boundaries, exports, database)
+    result = run_study(output, rasters, boundaries, exports, database, well_types=well_types)
     analyse(Catalog(output, database), PROFILE_TABLE, RATES_TABLE)
     return result
 
@@ -122,19 +175,26 @@ def stacked_rates(
 
     ``loaded`` gives the table of each file. A file without these columns contributes nothing.
     """
-    numbers = (f"0D AS {name}" for name in ("county_code", "population", "crude_rate"))
-    parts = [catalog.spark.range(0).selectExpr("'' AS outcome", *numbers)]
+    parts = [_no_rates(catalog.spark)]
     for disease, pattern in disease_files.items():
         for table in (loaded[name] for name in loaded if fnmatchcase(name, pattern)):
             records = catalog.read(table)
             names = [name.lower() for name in records.columns]
             code = next((name for name in names if "county" in name and "code" in name), None)
             if code and {"population", "crude_rate"} <= set(names):
-                numbers = (to_number(f"string(`{n}`)") for n in (code, "population", "crude_rate"))
-                parts.append(records.select(F.lit(disease), *numbers))
+                parts.append(_rates_of(records, disease, (code, "population", "crude_rate")))
     return reduce(DataFrame.union, parts)
 
 
+def _no_rates(spark: SparkSession) -> DataFrame:
+    numbers = (f"0D AS {name.lower()}" for name in _DEATH_COLUMNS)
+    return spark.range(0).selectExpr("'' AS outcome", *numbers)
+
+
+def _rates_of(records: DataFrame, outcome: str, columns: Sequence[str]) -> DataFrame:
+    return records.select(F.lit(outcome), *(to_number(f"string(`{name}`)") for name in columns))
+
+
 def predict_missing_rates(output: OutputFolder, rates: DataFrame, counties: Lookup) -> DataFrame:
     """Fit and store each outcome's line, then predict from it the counties that have no case."""
     cases = outcomes.complete_cases(rates, counties)

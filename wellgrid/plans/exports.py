@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellgrid.functions.names import first_match
 from wellgrid.jobs import ingest, study
+from wellgrid.session import separate_session
 from wellgrid.sources import exports
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.exports import Exports
@@ -28,11 +30,27 @@ def rebuild_study_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rebuild_with_profile(output, data_dir, assigned, "wellgrid_catalog")
 
 
+def analyse_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the study's catalog, then reopen it by its location alone and analyse each death table.
+
+    The table of state totals is dropped first, because its rows are not counties.
+    """
+    output, database = OutputFolder.scratch(spark, "stored-catalog"), "wellgrid_stored"
+    ingest.rebuild_with_profile(output, data_dir, load(spark, data_dir, "county_cells"), database)
+    catalog = Catalog(output, database)
+    catalog.drop("state_totals")
+    catalog.detach()
+    return study.analyse_catalog(
+        OutputFolder.scratch(separate_session(spark), "analysis"), output.path
+    )
+
+
 def stacked_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three diseases' exports into the catalog, and read their tables back as one."""
     catalog = Catalog(OutputFolder.scratch(spark, "death-tables"), "wellgrid_deaths")
-    loaded = ingest.rebuild_catalog(catalog, Exports.from_tables(spark, data_dir).of_kind(".xls"))
-    return study.stacked_rates(catalog, loaded)
+    disease = first_match("file_name", {files: name for name, files in study.DISEASE_FILES.items()})
+    wanted = Exports.from_tables(spark, data_dir).only(disease.isNotNull())
+    return study.stacked_rates(catalog, ingest.rebuild_catalog(catalog, wanted))
 
 
 def mortality_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,11 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``SETTINGS`` and then ``settings`` applied."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("wellgrid").config(map=chosen).getOrCreate()
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, but none of this one's views or cached tables."""
+    separate = spark.newSession()
+    for key, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        separate.conf.set(key, value)
+    return separate
