@@ -1,8 +1,9 @@
 """Rebuild conversations from their event logs, and render them for training with a loss mask.
 
-Everything here is built-in Spark SQL. A rendered turn is ``<|im_start|>role<|im_sep|>text<|im_end|>``.
-A control string within a role or a text is broken by a backslash after its first character, and
-backslashes are doubled, so no text can forge a turn and every text can be restored.
+Everything here is built-in Spark SQL. A rendered turn is
+``<|im_start|>role<|im_sep|>text<|im_end|>``. A control string within a role or a text is broken by
+a backslash after its first character, and backslashes are doubled, so no text can forge a turn and
+every text can be restored.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def unescape(text: Column) -> Column:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role``, ``text``.
+    """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role``, ``text``.
 
     An event has those columns but ``part``, a sequence number ``seq`` and a ``kind``:
 
@@ -36,12 +37,13 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     - ``edit`` replaces its text, and ``regenerate`` starts it afresh for further deltas;
     - ``delete`` removes it, until one of the three kinds that set a text brings it back.
 
-    The log is partitioned by conversation, and a message's events are folded in ``seq`` order. A long
-    conversation is split into parts of ``turns_per_part`` turns, so that it cannot fill one task.
+    The log is partitioned by conversation, and a message's events are folded in ``seq`` order. A
+    long conversation is split into parts of ``turns_per_part`` turns, so that it cannot fill one
+    task.
 
-    An event that is delivered twice counts once. A null ``seq`` comes first, and ties go by kind, role
-    and text. Events of another or null kind are skipped. The last role that is not null holds. Null
-    texts and roles are empty, null ids are ids like any other, and other columns are ignored.
+    An event that is delivered twice counts once. A null ``seq`` comes first, and ties go by kind,
+    role and text. Events of another or null kind are skipped. The last role that is not null holds.
+    Null texts and roles are empty, null ids are ids like any other, and other columns are ignored.
     """
     known = events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')").selectExpr(
         "conv_id",
@@ -71,7 +73,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
 
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` for the messages of :func:`fold_events`.
+    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` of folded messages.
 
     A conversation is its parts joined in order. Turns go by ``turn`` and then ``message_id``, nulls
     first. A span gives the ``start``, from 0, and the ``length`` in UTF-8 bytes of one text of the
@@ -129,7 +131,9 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     def cut(content: Column) -> Column:
         return F.transform(
             loss_spans,
-            lambda span: unescape(F.substring(content, span["start"] + 1, span["length"]).cast("string")),
+            lambda span: unescape(
+                F.substring(content, span["start"] + 1, span["length"]).cast("string")
+            ),
         )
 
     # Passing the bytes through a lambda makes Spark encode them once, and not once per span.

@@ -39,7 +39,7 @@ def with_digest(docs: DataFrame) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, struct: str, added: Mapping[str, Column]) -> DataFrame:
-    """The fields of a struct of the caller's columns, and ``added``, which replace their namesakes."""
+    """The caller's columns out of their struct, and ``added``, which replace their namesakes."""
     fields = F.col(struct)
     for name, value in added.items():
         fields = fields.withField(name, value)

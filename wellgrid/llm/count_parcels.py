@@ -81,7 +81,9 @@ def _pack(columns: list[np.ndarray]) -> bytes:
     parts = [bytes([len(columns), *(column.itemsize for column in columns)])]
     for column in columns:
         for plane in column.view(np.uint8).reshape(len(column), -1).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts += stream.compress(plane.tobytes()), stream.flush(
+                zstandard.COMPRESSOBJ_FLUSH_BLOCK
+            )
     return b"".join([*parts, stream.flush()])
 
 

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from wellgrid.llm.alignment import MATCH, smith_waterman
 from wellgrid.llm.bloom import BloomFilter
 from wellgrid.llm.corpus import text_digest, whole_text, with_digest
-from wellgrid.llm.words import gram_starts, hash_together, list_array, pieces, plain_words, take_runs
+from wellgrid.llm.words import (
+    gram_starts,
+    hash_together,
+    list_array,
+    pieces,
+    plain_words,
+    take_runs,
+)
 from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import fill_cluster
 from wellgrid.storage import materialize
@@ -46,10 +53,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """``doc_id``, ``contaminated``, ``score`` and ``leaks`` for every row of ``docs``.
 
     ``leaks`` lists, best first, the ``score``, ``item_id``, ``start_word`` and ``end_word`` of each
-    passage that reaches the threshold; ``score`` is the best of them, or 0. Null and empty texts are
-    clean, and so is everything against an empty benchmark. Items that are null or shorter than a seed
-    match nothing. Repeated documents each get their row, repeated items count once, and ids may be
-    null. Other columns are ignored.
+    passage that reaches the threshold; ``score`` is the best of them, or 0. Null and empty texts
+    are clean, and so is everything against an empty benchmark. Items that are null or shorter than
+    a seed match nothing. Repeated documents each get their row, repeated items count once, and ids
+    may be null. Other columns are ignored.
     """
     leaks = Lookup(_leaks_by_text(docs, benchmark, search))
     return leaks.join(docs.select("doc_id", text_digest()), ["digest"], "left").selectExpr(
@@ -60,7 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows that :func:`find_leaks` calls clean, with all their columns."""
     leaked = Lookup(_leaks_by_text(docs, benchmark, search).select("digest"))
     return leaked.join(with_digest(docs), ["digest"], "left_anti").select("row.*")
@@ -80,7 +89,9 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: Search) -> Dat
         .groupBy("passage", "item")
         .agg(F.expr("greatest(min(place - reach), 0) AS low"), F.expr("max(place + reach) AS high"))
         .join(passages, "passage")
-        .selectExpr("digest", "item", "start + low AS start", "slice(words, low + 1, high - low) AS words")
+        .selectExpr(
+            "digest", "item", "start + low AS start", "slice(words, low + 1, high - low) AS words"
+        )
     )
     pairs = Lookup(items.select("item", "item_id", "item_words")).join(candidates, ["item"])
 
@@ -90,6 +101,7 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: Search) -> Dat
         found = [smith_waterman(q.values.to_numpy(), t.values.to_numpy()) for q, t in both]
         return pa.array(found, pa.list_(pa.int32()))
 
+    leak = F.struct("score", "item_id", "start_word", "end_word")
     full_points = f"{MATCH} * least(size(item_words), {search.full_words})"
     return (
         pairs.withColumn("found", align.asNondeterministic()("item_words", "words"))
@@ -102,7 +114,7 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, search: Search) -> Dat
         )
         .where(F.col("score") >= search.threshold)
         .groupBy("digest")
-        .agg(F.expr("sort_array(collect_set(struct(score, item_id, start_word, end_word)), false) AS leaks"))
+        .agg(F.sort_array(F.collect_set(leak), asc=False).alias("leaks"))
     )
 
 
@@ -129,13 +141,17 @@ def _items(benchmark: DataFrame, n: int) -> DataFrame:
 
     distinct = benchmark.select("item_id", whole_text()).distinct()
     id_type = distinct.schema["item_id"].dataType.simpleString()
-    items = distinct.mapInArrow(split, f"item_id {id_type}, item_words array<long>, grams array<long>")
+    items = distinct.mapInArrow(
+        split, f"item_id {id_type}, item_words array<long>, grams array<long>"
+    )
     return materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     item_words = items.selectExpr(
-        "item", "2 * size(item_words) AS reach", "posexplode(arrays_zip(item_words, grams)) AS (place, at)"
+        "item",
+        "2 * size(item_words) AS reach",
+        "posexplode(arrays_zip(item_words, grams)) AS (place, at)",
     ).selectExpr("item", "reach", "place", "at.item_words AS word", "at.grams AS gram")
     counts = _word_counts(texts, BloomFilter(item_words.select("word")))
     total = counts.rows.where("word IS NULL").selectExpr("coalesce(sum(count), 0)").first()[0]
@@ -148,7 +164,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame
         .withColumns({"bits": F.sum(bits).over(gram), "item_bits": F.sum(bits).over(item)})
         .where("gram IS NOT NULL")
         .withColumn("standing", F.percent_rank().over(item.orderBy(F.desc("bits"))))
-        # A small corpus cannot show a high rarity; there an item need only be unlikely to occur in it.
+        # A small corpus cannot show a high rarity; there an item need only be unlikely to occur in
+        # it.
         .where(F.col("item_bits") >= min(search.rare_bits, float(np.log2(total + 2))))
         .where((F.col("bits") >= search.rare_bits) | (F.col("standing") <= 0.25))
         .select("gram", "item", "reach")
@@ -173,7 +190,7 @@ def _word_counts(texts: DataFrame, wanted: BloomFilter) -> Lookup:
 
 
 def _passages(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataFrame:
-    """The stretches of distinct texts within ``reach`` words of a likely seed, with those n-grams."""
+    """The stretches of distinct texts within ``reach`` words of likely seeds, with those seeds."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -185,17 +202,23 @@ def _passages(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataF
                 continue
             grams, places = grams[likely], places[likely]
             text = np.searchsorted(offsets, places, side="right") - 1
-            low, high = np.maximum(places - reach, offsets[text]), np.minimum(places + reach, offsets[text + 1])
+            low, high = np.maximum(places - reach, offsets[text]), np.minimum(
+                places + reach, offsets[text + 1]
+            )
             runs = np.flatnonzero(np.r_[True, low[1:] >= high[:-1], True])
             text, low, high = text[runs[:-1]], low[runs[:-1]], high[runs[1:] - 1]
-            covered, spans = take_runs(np.column_stack([low, high]).ravel(), 2 * np.arange(len(low)))
+            covered, spans = take_runs(
+                np.column_stack([low, high]).ravel(), 2 * np.arange(len(low))
+            )
             yield pa.record_batch(
                 {
                     "digest": piece["digest"].take(text),
                     "start": low - offsets[text],
                     "words": list_array(hashes[covered].view(np.int64), spans),
                     "grams": list_array(grams, runs),
-                    "places": list_array((places - np.repeat(low, np.diff(runs))).astype(np.int32), runs),
+                    "places": list_array(
+                        (places - np.repeat(low, np.diff(runs))).astype(np.int32), runs
+                    ),
                 }
             )
 

@@ -5,8 +5,8 @@ terms' weights, which is the generalised Jaccard similarity.
 
 For each sample a term draws r and c from Gamma(2, 1) and b from Uniform(0, 1), by hashing, so it
 draws the same in every document. Its weight w is rounded to ``t = floor(ln(w) / r + b)``, and the
-pair (term, t) with the least ``ln(c) - r * (t - b + 1)`` is the sample. That value depends on nothing
-but the pair, so the least value itself can stand for it.
+pair (term, t) with the least ``ln(c) - r * (t - b + 1)`` is the sample. That value depends on
+nothing but the pair, so the least value itself can stand for it.
 """
 
 from __future__ import annotations
@@ -28,14 +28,16 @@ _DRAW_LIMIT = 20
 
 
 def weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, and for each distinct word of ``text``: ``term``, its count ``weight``, and ``total``.
+    """``keys``, ``term``, its count ``weight``, and ``total`` for each distinct word of a text.
 
     Words are lower-cased runs of letters and digits, and a term is a word's hash. A text without
     any is its own single term. Words are counted within their row, so nothing is shuffled.
     """
     text = whole_text()
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-    hashes = "sort_array(if(size(words) = 0, array(whole), transform(words, word -> xxhash64(word))))"
+    hashes = (
+        "sort_array(if(size(words) = 0, array(whole), transform(words, word -> xxhash64(word))))"
+    )
     ends = "filter(sequence(1, size(hashes)), i -> NOT (hashes[i - 1] <=> get(hashes, i)))"
     runs = """transform(ends, (last, i) -> named_struct(
         'term', hashes[last - 1], 'weight', double(last - coalesce(get(ends, i - 1), 0))))"""
@@ -69,7 +71,11 @@ def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SA
             f"ln({_DRAW_LIMIT} / total) AS log_limit",
         )
         .selectExpr("*", f"explode(sequence(0, {samples - 1})) AS sample")
-        .selectExpr("*", "xxhash64(term ^ 3 * sample) AS r_bits", "xxhash64(term ^ (3 * sample + 1)) AS c_bits")
+        .selectExpr(
+            "*",
+            "xxhash64(term ^ 3 * sample) AS r_bits",
+            "xxhash64(term ^ (3 * sample + 1)) AS c_bits",
+        )
         .withColumn("exp_r", F.expr(f"{uniform('r_bits', 0)} * {uniform('r_bits', 32)}"))
         .withColumn("exp_c", F.expr(f"{uniform('c_bits', 0)} * {uniform('c_bits', 32)}"))
     )
@@ -78,9 +84,12 @@ def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SA
         "*", "-ln(exp_r) AS r", f"{uniform('xxhash64(term ^ (3 * sample + 2))', 0)} AS b"
     )
     log_draw = "ln(-ln(exp_c)) - r * (floor(log_weight / r + b) - b + 1)"
-    least = hopeful.groupBy(*keys, "sample").agg(F.expr(f"min({log_draw}) AS least"), F.expr("min(log_limit) AS log_limit"))
+    least = hopeful.groupBy(*keys, "sample").agg(
+        F.expr(f"min({log_draw}) AS least"), F.expr("min(log_limit) AS log_limit")
+    )
     value = f"if(least < log_limit, xxhash64(least) & {16**_DIGITS - 1}, 0)"
-    slots = f"transform(sequence(0, {samples - 1}), i -> lpad(hex(coalesce(try_element_at(found, i), 0)), {_DIGITS}, '0'))"
+    digits = f"lpad(hex(coalesce(try_element_at(found, i), 0)), {_DIGITS}, '0')"
+    slots = f"transform(sequence(0, {samples - 1}), i -> {digits})"
     return (
         least.groupBy(*keys)
         .agg(F.expr(f"map_from_entries(collect_list(struct(sample, {value}))) AS found"))
@@ -89,12 +98,14 @@ def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SA
     )
 
 
-def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
+def fingerprint_texts(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES
+) -> DataFrame:
     """``keys`` and the ``fingerprint`` of the word counts of the whole ``text``.
 
     There is one row per distinct keys and text: repeated rows give one, and different texts under
-    equal or null keys give one each. Null is the empty text, and equal texts have equal fingerprints.
-    Other columns are ignored, and an empty table gives no rows.
+    equal or null keys give one each. Null is the empty text, and equal texts have equal
+    fingerprints. Other columns are ignored, and an empty table gives no rows.
     """
     names = [f"key_{i}" for i in range(len(keys))]
     keyed = docs.select(
@@ -102,7 +113,9 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sample
         F.xxhash64(whole_text()).alias("variant"),
         whole_text(),
     )
-    signed = weighted_signatures(weighted_terms(keyed, [*names, "variant"]), [*names, "variant"], samples)
+    signed = weighted_signatures(
+        weighted_terms(keyed, [*names, "variant"]), [*names, "variant"], samples
+    )
     return signed.drop("variant").toDF(*keys, "fingerprint")
 
 

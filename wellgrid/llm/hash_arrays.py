@@ -25,7 +25,9 @@ _RUN_LENGTH = 32
 
 
 def leading(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(
+        len(keys), np.int64
+    )
 
 
 def shard_file(
@@ -48,7 +50,9 @@ def shard_file(
     with pa.ipc.new_stream(sink, batch.schema) as writer:
         writer.write_batch(batch)
     shard = leading(keys[:1], shard_bits).astype(np.int32)
-    return pa.record_batch({"table": [table], "shard": shard, "content": [sink.getvalue().to_pybytes()]})
+    return pa.record_batch(
+        {"table": [table], "shard": shard, "content": [sink.getvalue().to_pybytes()]}
+    )
 
 
 def _run_and_tail(

@@ -12,14 +12,16 @@ UNMARKED, ARTICLE, FURNITURE = 0, 1, 2
 # HTML elements by how they are displayed.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr "
-    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
+    "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p"}
 # Start tags that end an open element whose end tag may be left out.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}
+}
 # Elements, roles, and words in classes and ids, that mark everything around an article.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
 _FURNITURE_NAMES = set(
@@ -73,7 +75,7 @@ class Page:
 
 
 def parse(markup: str) -> Page:
-    """Read any text as HTML. Unclosed elements end with their parent, and stray end tags are skipped."""
+    """Read any text as HTML. Open elements end with their parent; stray end tags are skipped."""
     reader, read = _Reader(), 0
     for token in _MARKUP.finditer(markup):
         reader.text(markup[read : token.start()])
@@ -112,7 +114,9 @@ class _Reader:
         kind, unseen = self._judge(tag, attributes)
         parent = self._stack[-1]
         unseen = unseen or parent.unseen or (inline and kind == FURNITURE)
-        self._stack.append(Element(tag, len(self.page.lines), kind, unseen, parent.block if inline else tag))
+        self._stack.append(
+            Element(tag, len(self.page.lines), kind, unseen, parent.block if inline else tag)
+        )
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -131,7 +135,9 @@ class _Reader:
     def _end_line(self) -> None:
         if self._parts and not self._stack[-1].unseen:
             if text := " ".join("".join(self._parts).split()):
-                self.page.lines.append(Line(text, self._stack[-1].block, 2 * self._link_size > len(text)))
+                self.page.lines.append(
+                    Line(text, self._stack[-1].block, 2 * self._link_size > len(text))
+                )
             self._parts, self._link_size = [], 0
 
     def _judge(self, tag: str, attributes: str) -> tuple[int, bool]:
@@ -142,14 +148,20 @@ class _Reader:
             return UNMARKED, tag in _UNSEEN
         # The id of a heading is made from its own words.
         named_by = ("class", "role") if tag in _HEADINGS else ("class", "role", "id", "itemprop")
-        names = " ".join(n for key in named_by for n in values.get(key, "").split() if not _DESCRIPTIVE.search(n))
+        names = " ".join(
+            n for key in named_by for n in values.get(key, "").split() if not _DESCRIPTIVE.search(n)
+        )
         words = {tag, *map(str.lower, _NAME_PART.findall(names))}
         site_header = "header" in words and not (
-            self._open["article"] or self._open["main"] or words & {"article", "entry", "post", "story"}
+            self._open["article"]
+            or self._open["main"]
+            or words & {"article", "entry", "post", "story"}
         )
         if tag in _FURNITURE_TAGS or site_header or (tag != "main" and words & _FURNITURE_NAMES):
             kind = FURNITURE
-        elif tag in ("article", "main") or values.get("role") == "main" or _ARTICLE_NAMES.search(names):
+        elif tag in (
+            "article", "main"
+        ) or values.get("role") == "main" or _ARTICLE_NAMES.search(names):
             kind = ARTICLE
         else:
             kind = UNMARKED
@@ -157,7 +169,7 @@ class _Reader:
 
 
 def _mark_lines(page: Page) -> None:
-    """Furniture wins over article, except where it merely wraps the headline and most of the page."""
+    """Furniture wins over article, unless it merely wraps the headline and most of the page."""
     size = sum(len(line.text) for line in page.lines)
     for kind in (ARTICLE, FURNITURE):
         marked_from = len(page.lines)
@@ -165,7 +177,9 @@ def _mark_lines(page: Page) -> None:
             if element.kind != kind or element.start >= marked_from:
                 continue
             lines = page.lines[element.start : element.stop]
-            wraps = {"h1", "p"} <= {line.tag for line in lines} and 2 * sum(len(line.text) for line in lines) > size
+            wraps = {"h1", "p"} <= {line.tag for line in lines} and 2 * sum(
+                len(line.text) for line in lines
+            ) > size
             if kind == ARTICLE or not wraps:
                 marked_from = element.start
                 for line in lines:

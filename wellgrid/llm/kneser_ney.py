@@ -103,7 +103,7 @@ def train(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = 2**23
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, the place among them of each token, and each text's run."""
+    """The distinct tokens' hashes, each token's place among them, and each text's run."""
     words = split_on_space(pc.ascii_lower(texts))
     hashes = np.append(words.vocabulary_hashes(), _END_HASH)
     codes = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
@@ -172,7 +172,7 @@ def _gram_files(texts: DataFrame, words: str, order: int, shard_bits: int) -> Da
 def _count_figures(
     spark: SparkSession, words: str, grams: str, order: int, shard_bits: int
 ) -> list[list[int]]:
-    """For the vocabulary and then each order: entries counted 1, 2, 3 and 4 times, all, and their sum."""
+    """For the vocabulary and each order: entries counted 1 to 4 times, all, and their sum."""
     tables = [(words, "words"), *((grams, str(n)) for n in range(1, order + 1))]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

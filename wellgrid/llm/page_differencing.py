@@ -2,10 +2,11 @@
 
 Pages of a host that are next to each other by URL path mostly come from one template. Each page is
 paired with its nearest ones, the text lines of each pair are aligned by longest common subsequence,
-and the shared lines are deleted. Adverts, comments and menus that differ from page to page cannot be
-found that way, so lines whose markup declares them such are deleted as well.
+and the shared lines are deleted. Adverts, comments and menus that differ from page to page cannot
+be found that way, so lines whose markup declares them such are deleted as well.
 
-Only outlines of a few bytes per line are sorted and paired, and a host may span any number of tasks.
+Only outlines of a few bytes per line are sorted and paired, and a host may span any number of
+tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import fill_cluster
 from wellgrid.storage import materialize
 
-_URL = r"(?si)^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?/{0,2}(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
+_URL = (
+    r"(?si)^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?/{0,2}(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
+)
 _OUTLINE = "struct<headings: bigint, lines: array<int>, sizes: array<int>, kinds: array<tinyint>>"
 # Two pages with the same headings and this share of their text in common show the same article.
 _COPY_SHARE = 0.8
@@ -35,13 +38,16 @@ _COPY_SHARE = 0.8
 _ARTICLE_QUORUM = 4
 
 
-def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), reach: int = 4) -> DataFrame:
-    """The columns ``keep``, ``text``, ``n_lines`` and ``n_shared_lines`` for each ``url`` and ``html``.
+def extract_main_text(
+    pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), reach: int = 4
+) -> DataFrame:
+    """``keep``, ``text``, ``n_lines`` and ``n_shared_lines`` for each row of ``url`` and ``html``.
 
-    ``text`` holds the remaining blocks in page order, a line each, with references decoded and white
-    space collapsed. A page's partners are the ``reach`` distinct pages before and after it on its
-    host, less copies of its own article. A line is shared if it aligns with a third of them and at
-    least two, or with the only one. Within a declared article it must align with all, and with at least four.
+    ``text`` holds the remaining blocks in page order, a line each, with references decoded and
+    white space collapsed. A page's partners are the ``reach`` distinct pages before and after it on
+    its host, less copies of its own article. A line is shared if it aligns with a third of them and
+    at least two, or with the only one. Within a declared article it must align with all, and with
+    at least four.
 
     A page without partners or without a host, such as one with a null URL, is judged by its markup
     alone. Null html gives an empty text. Repeated rows each get their result, other columns are
@@ -61,7 +67,10 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
     @F.arrow_udf("struct<text: string, n_lines: bigint>")
     def remainder(markups: pa.Array, deleted: pa.Array) -> pa.Array:
         parsed = (parse(markup.as_py()) for markup in markups)
-        rows = [(_main_text(page, set(gone.as_py())), len(page.lines)) for page, gone in zip(parsed, deleted)]
+        rows = [
+            (_main_text(page, set(gone.as_py())), len(page.lines))
+            for page, gone in zip(parsed, deleted)
+        ]
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64())]))
 
     joined = Lookup(_shared_lines(keyed, reach)).join(keyed, ["host", "digest"], "left")
@@ -77,7 +86,9 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 def _shared_lines(keyed: DataFrame, reach: int) -> DataFrame:
     """``host``, ``digest`` and the numbers of the ``shared`` lines of each page that has any."""
     numbers = pa.list_(pa.int32())
-    layout = pa.struct({"headings": pa.int64(), "lines": numbers, "sizes": numbers, "kinds": pa.list_(pa.int8())})
+    layout = pa.struct(
+        {"headings": pa.int64(), "lines": numbers, "sizes": numbers, "kinds": pa.list_(pa.int8())}
+    )
 
     @F.arrow_udf(_OUTLINE)
     def outline(markups: pa.Array) -> pa.Array:
@@ -85,10 +96,16 @@ def _shared_lines(keyed: DataFrame, reach: int) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def difference(outlines: pa.Array, partners: pa.Array) -> pa.Array:
-        return pa.array([_template_lines(a.as_py(), b.as_py()) for a, b in zip(outlines, partners)], numbers)
+        return pa.array(
+            [_template_lines(a.as_py(), b.as_py()) for a, b in zip(outlines, partners)], numbers
+        )
 
-    outlines = keyed.where("host != ''").select("host", "digest", "path", outline("html").alias("outline"))
-    distinct = outlines.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
+    outlines = keyed.where("host != ''").select(
+        "host", "digest", "path", outline("html").alias("outline")
+    )
+    distinct = outlines.groupBy("host", "digest").agg(
+        F.min("path").alias("path"), F.first("outline").alias("outline")
+    )
     distinct = distinct.selectExpr("digest", "path", "struct(host, outline) AS page")
     distinct = materialize(distinct, "outlines", compression="zstd")
     paired = with_neighbours(distinct, ["page.host", "path", "digest"], "page", reach)
@@ -98,8 +115,12 @@ def _shared_lines(keyed: DataFrame, reach: int) -> DataFrame:
 
 
 def _outline(page: Page) -> dict:
-    """Each line's hash, its kind and, unless it is furniture, its size; and a hash of the headings."""
-    headings = [line.text for line in page.lines if line.tag in ("h1", "h2", "h3") and line.kind != FURNITURE]
+    """Each line's hash, kind and, unless it is furniture, size; and a hash of the headings."""
+    headings = [
+        line.text
+        for line in page.lines
+        if line.tag in ("h1", "h2", "h3") and line.kind != FURNITURE
+    ]
     return {
         "headings": zlib.crc32("\n".join(headings).encode()),
         "lines": [zlib.crc32(f"{line.tag}>{line.text}".encode()) - 2**31 for line in page.lines],
@@ -112,27 +133,37 @@ def _template_lines(own: dict, partners: list[dict]) -> list[int]:
     votes, voters = Counter(), 0
     for other in partners:
         aligned = common_subsequence(own["lines"], other["lines"])
-        common, larger = sum(own["sizes"][i] for i in aligned), max(sum(own["sizes"]), sum(other["sizes"]))
+        common, larger = sum(own["sizes"][i] for i in aligned), max(
+            sum(own["sizes"]), sum(other["sizes"])
+        )
         if own["headings"] != other["headings"] or common < _COPY_SHARE * larger:
             votes.update(aligned)
             voters += 1
     in_article, elsewhere = max(voters, _ARTICLE_QUORUM), max(min(voters, 2), voters / 3)
-    return sorted(i for i, n in votes.items() if n >= (in_article if own["kinds"][i] == ARTICLE else elsewhere))
+    return sorted(
+        i
+        for i, n in votes.items()
+        if n >= (in_article if own["kinds"][i] == ARTICLE else elsewhere)
+    )
 
 
 def _main_text(page: Page, shared: set[int]) -> str:
-    """What is left of the declared article with its headline, or else of the headline's container."""
+    """What is left of the declared article and its headline, or of the headline's container."""
     left = [i for i, line in enumerate(page.lines) if line.kind != FURNITURE and i not in shared]
     headlines = [i for i in left if page.lines[i].tag == "h1"]
     if declared := [i for i in left if page.lines[i].kind == ARTICLE]:
         has_headline = any(page.lines[i].kind == ARTICLE for i in headlines)
-        left = declared if has_headline else [i for i in headlines if i < declared[0]][-1:] + declared
+        left = (
+            declared if has_headline else [i for i in headlines if i < declared[0]][-1:] + declared
+        )
     elif headlines:
         body = set(left).difference(headlines)
         before = [0, *accumulate(len(line.text) * (i in body) for i, line in enumerate(page.lines))]
         for element in page.elements:
             inside = range(element.start, element.stop)
-            if headlines[0] in inside and 2 * (before[inside.stop] - before[inside.start]) > before[-1]:
+            if headlines[0] in inside and 2 * (
+                before[inside.stop] - before[inside.start]
+            ) > before[-1]:
                 left = [i for i in left if i in inside]
                 break
     return "\n".join(page.lines[i].text for i in left)

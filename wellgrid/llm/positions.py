@@ -43,7 +43,9 @@ def with_neighbours(rows: DataFrame, order: Sequence[str], value: str, reach: in
     The order is cut into short stretches, and rows near a cut are copied to the other side of it.
     """
     size = max(_STRETCH_ROWS, reach)
-    stretches = f"sequence(greatest(position - {reach}, 0) div {size}, (position + {reach}) div {size})"
+    stretches = (
+        f"sequence(greatest(position - {reach}, 0) div {size}, (position + {reach}) div {size})"
+    )
     copied = with_position(rows, order).withColumn("stretch", F.explode(F.expr(stretches)))
     stretch = Window.partitionBy("stretch").orderBy("position")
     near = [F.lead(value, step).over(stretch) for step in range(-reach, reach + 1) if step]

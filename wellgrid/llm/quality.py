@@ -20,6 +20,7 @@ from wellgrid.llm.quality_features import FEATURE_COUNT, Features, featurise
 from wellgrid.llm.words import list_array, owners, pieces, sums
 from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import fill_cluster
+from wellgrid.storage import checkpoint
 
 THRESHOLD = 0.3
 
@@ -76,7 +77,9 @@ def fit(
     )
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     inputs = docs.select("doc_id", whole_text(), _metadata_hashes(metadata))
-    sample = Lookup(targets.orderBy(draw).limit(training.max_rows)).join(inputs, ["doc_id"]).distinct()
+    sample = (
+        Lookup(targets.orderBy(draw).limit(training.max_rows)).join(inputs, ["doc_id"]).distinct()
+    )
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -85,10 +88,18 @@ def fit(
             yield pa.record_batch({"draw": piece["draw"], "target": piece["target"], **lists})
 
     schema = "draw long, target double, indices array<int>, values array<float>"
-    featured = sample.withColumn("draw", F.xxhash64(draw, "text", "metadata")).mapInArrow(vectors, schema)
+    featured = sample.withColumn("draw", F.xxhash64(draw, "text", "metadata")).mapInArrow(
+        vectors, schema
+    )
     # One id may stand for many texts, so the bound is applied to the rows as well.
-    featured = Lookup(featured).rows
-    bound = featured.select("draw").orderBy("draw").limit(training.max_rows).agg(F.max("draw")).first()[0]
+    featured = checkpoint(featured)
+    bound = (
+        featured.select("draw")
+        .orderBy("draw")
+        .limit(training.max_rows)
+        .agg(F.max("draw"))
+        .first()[0]
+    )
     table = featured.where(F.col("draw") <= F.lit(bound)).toArrow()
     return _descend(table, tuple(metadata), training)
 
@@ -102,7 +113,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _descend(table: pa.Table, metadata: tuple[str, ...], training: Training) -> FactorisationMachine:
+def _descend(
+    table: pa.Table, metadata: tuple[str, ...], training: Training
+) -> FactorisationMachine:
     """Minimise the penalised log loss by AdaGrad. Column 0 of the parameters holds the weights."""
     parameters = np.zeros((FEATURE_COUNT, 1 + training.rank), np.float32)
     targets, by_draw = table["target"].to_numpy(), np.argsort(table["draw"].to_numpy())
@@ -112,7 +125,9 @@ def _descend(table: pa.Table, metadata: tuple[str, ...], training: Training) ->
         return model
 
     indices, values = (table[name].combine_chunks() for name in ("indices", "values"))
-    sample = Features(indices.values.to_numpy(), values.values.to_numpy(), indices.offsets.to_numpy())
+    sample = Features(
+        indices.values.to_numpy(), values.values.to_numpy(), indices.offsets.to_numpy()
+    )
     random, seen = np.random.default_rng(training.seed), np.flatnonzero(np.bincount(sample.indices))
     model.factors[seen] = random.normal(0, 0.05, (len(seen), training.rank))
     # A factor's step moves its product with every other feature, so it is kept shorter.
@@ -125,7 +140,9 @@ def _descend(table: pa.Table, metadata: tuple[str, ...], training: Training) ->
         row = owners(batch.offsets)
         pull = (_sigmoid(logits) - targets[chosen])[row] * batch.values / len(chosen)
         used, slot = np.unique(batch.indices, return_inverse=True)
-        gradient = np.column_stack([np.bincount(slot, pull * part) for part in (1, *summed.T[:, row])])
+        gradient = np.column_stack(
+            [np.bincount(slot, pull * part) for part in (1, *summed.T[:, row])]
+        )
         gradient[:, 1:] -= np.bincount(slot, pull * batch.values)[:, None] * model.factors[used]
         gradient += training.penalty * parameters[used]
         squared_gradients[used] += np.square(gradient)
@@ -147,16 +164,20 @@ def quality_score(docs: DataFrame, model: FactorisationMachine) -> Column:
     return predict(whole_text(), _metadata_hashes(model.metadata))
 
 
-def classify(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+def classify(
+    docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, and ``predicted``, which is 1 from ``threshold`` on and else 0.
 
-    Every row stays. A null text is scored as the empty one, null metadata is a value of its own, and
-    input columns with these two names are replaced.
+    Every row stays. A null text is scored as the empty one, null metadata is a value of its own,
+    and input columns with these two names are replaced.
     """
     scored = fill_cluster(docs).withColumn("score", quality_score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_rejected(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows for which :func:`classify` predicts 1, with just their own columns."""
     return fill_cluster(docs).where(quality_score(docs, model) >= threshold)

@@ -41,7 +41,7 @@ _KNOT_SPANS = (4, 16)
 
 
 class Features(NamedTuple):
-    """Row ``i`` has the ``values`` from ``offsets[i]`` to ``offsets[i + 1]``, at those ``indices``."""
+    """Row ``i`` has the ``indices`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     indices: np.ndarray
     values: np.ndarray
@@ -73,12 +73,18 @@ def featurise(texts: pa.Array, metadata: pa.ListArray) -> Features:
 
     rows, indices, values = map(np.concatenate, zip(*parts))
     order = np.argsort(rows, kind="stable")
-    return Features(indices[order].astype(np.int32), values[order].astype(np.float32), offsets_of(np.bincount(rows)))
+    return Features(
+        indices[order].astype(np.int32),
+        values[order].astype(np.float32),
+        offsets_of(np.bincount(rows)),
+    )
 
 
 def _tally(rows: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
     """The row, the bucket and the count of each pair of them that occurs, in that order."""
-    pairs, counts = np.unique(rows * buckets + (hashes % buckets).astype(np.int64), return_counts=True)
+    pairs, counts = np.unique(
+        rows * buckets + (hashes % buckets).astype(np.int64), return_counts=True
+    )
     return *np.divmod(pairs, buckets), counts
 
 
@@ -96,7 +102,9 @@ def _structure(texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[np
         yield share(commonest, np.diff(offsets))
 
     lines = from_lists(pc.split_pattern(texts, "\n"))
-    n_bytes, n_words, n_lines = pc.binary_length(texts).to_numpy(), np.diff(words.offsets), np.diff(lines.offsets)
+    n_bytes, n_words, n_lines = pc.binary_length(texts).to_numpy(), np.diff(words.offsets), np.diff(
+        lines.offsets
+    )
     yield np.log2(1 + n_words) / 16
     yield np.log2(1 + n_lines) / 12
     yield np.log2(1 + n_words / np.maximum(n_lines, 1)) / 10
@@ -110,10 +118,14 @@ def _structure(texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[np
         yield share(sums(kinds == kind, offsets_of(n_bytes)), n_bytes)
 
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
-    lettered = pc.utf8_is_alpha(pc.ascii_rtrim(words.vocabulary, ".,")).to_numpy(zero_copy_only=False)
+    lettered = pc.utf8_is_alpha(pc.ascii_rtrim(words.vocabulary, ".,")).to_numpy(
+        zero_copy_only=False
+    )
     for chosen in (lengths <= 3, lengths >= 16, ~lettered):
         yield share(sums(chosen[words.codes], words.offsets), n_words)
-    finished = pc.match_substring_regex(lines.vocabulary, r"""[.!?"'”。]\s*$""").to_numpy(zero_copy_only=False)
+    finished = pc.match_substring_regex(lines.vocabulary, r"""[.!?"'”。]\s*$""").to_numpy(
+        zero_copy_only=False
+    )
     for chosen in (~finished, pc.binary_length(lines.vocabulary).to_numpy() < 30):
         yield share(sums(chosen[lines.codes], lines.offsets), n_lines)
 

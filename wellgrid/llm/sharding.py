@@ -35,7 +35,8 @@ def jump_hash(keys: np.ndarray, shard_count: int) -> np.ndarray:
 def shard_of(key: Column, shard_count: int) -> Column:
     """The shard, from 0, of a key of any type.
 
-    The key is hashed as text, so that widening its type moves no rows. Null is a key like any other.
+    The key is hashed as text, so that widening its type moves no rows. Null is a key like any
+    other.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
@@ -67,7 +68,9 @@ def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id") -> Dat
 
 def moves(rows: DataFrame, shard_count: int, new_count: int, key: str = "doc_id") -> DataFrame:
     """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``."""
-    shards = {"shard": shard_of(F.col(key), shard_count), "new_shard": shard_of(F.col(key), new_count)}
+    shards = {
+        "shard": shard_of(F.col(key), shard_count), "new_shard": shard_of(F.col(key), new_count)
+    }
     return rows.withColumns(shards).where("shard != new_shard")
 
 

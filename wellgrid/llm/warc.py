@@ -65,7 +65,9 @@ def deduplicate(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
         .groupBy(*joined.columns)
         .count()
         .selectExpr("*", "explode(sequence(0, (count - 1) div 4096)) AS lot")
-        .selectExpr("*", "explode(sequence(lot * 4096, least(lot * 4096 + 4095, count - 1))) AS copy")
+        .selectExpr(
+            "*", "explode(sequence(lot * 4096, least(lot * 4096 + 4095, count - 1))) AS copy"
+        )
         .selectExpr(*joined.columns, "copy > 0 AS revisit")
     )
     return others.unionByName(firsts).selectExpr(
@@ -123,7 +125,8 @@ def _record_bytes(date: str) -> Column:
 def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each record, less the final zero byte, which the text writer adds as its line end.
 
-    A gzip member ends with the high byte of its size. Where that is not zero, an empty member follows.
+    A gzip member ends with the high byte of its size. Where that is not zero, an empty member
+    follows.
     """
 
     def member(record: bytes) -> bytes:
@@ -156,7 +159,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    )
     schema = ", ".join(f"{name} string" for name in columns) + ", payload binary"
     records = files.select("path", "content").mapInArrow(parse, schema)
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
@@ -164,7 +169,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _file_records(path: str, content: pa.Buffer) -> Iterator[dict]:
     raw = pa.BufferReader(content)
-    stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw)
+    stream = io.BufferedReader(
+        pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw
+    )
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
@@ -189,7 +196,9 @@ def _next_record(stream: BinaryIO) -> dict:
         raise ValueError("the last record is cut off")
     if fields.get("content-type", "").startswith("application/http"):
         block = block.partition(b"\r\n\r\n")[2]
-    return {column: fields.get(name.lower()) for column, name in _FIELDS.items()} | {"payload": block}
+    return {column: fields.get(name.lower()) for column, name in _FIELDS.items()} | {
+        "payload": block
+    }
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -204,8 +213,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         F.struct("*").alias("row"), "record_type", "payload_digest", F.struct(*columns).alias("own")
     )
     wanted = Lookup(keyed.where(revisit).select("payload_digest").distinct())
-    responses = wanted.join(keyed.where("record_type = 'response'"), ["payload_digest"], "left_semi")
+    responses = wanted.join(
+        keyed.where("record_type = 'response'"), ["payload_digest"], "left_semi"
+    )
     originals = Lookup(responses.groupBy("payload_digest").agg(F.min("own").alias("own")))
     resolved = originals.join(keyed.where(revisit).drop("own"), ["payload_digest"], "left")
     both = keyed.where(~revisit).unionByName(resolved)
-    return both.select(F.col("row").withField("original", F.col("own")).alias("row")).select("row.*")
+    return (
+        both.select(F.col("row").withField("original", F.col("own")).alias("row")).select("row.*")
+    )
