@@ -15,13 +15,13 @@ from wellgrid.storage import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Each row is judged alone."""
+    """Drop each row that a classifier of the folder's labelled documents rejects."""
     model = quality.fit(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return quality.drop_rejected(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep the one row with the least id of each group of repeats, copies and near copies."""
     return near_duplicates.drop_duplicates(docs)
 
 
@@ -45,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read back."""
+    """Apply the stages to the folder's documents, storing each result as Parquet in between."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
