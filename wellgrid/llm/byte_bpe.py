@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellgrid import storage
-from wellgrid.llm.corpus import whole_text
+from wellgrid.llm.corpus import unwrap, whole_text
 from wellgrid.llm.words import list_array, offsets_of, pieces
 from wellgrid.runtime import fill_cluster, task_count
 
@@ -41,6 +41,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _BLOCK_BYTES = 2**24
+_DECODED_ROWS = 512
 _MOST_RANK_BYTES = 2**26
 # Separates packed words. The byte never occurs in UTF-8.
 _SEPARATOR = b"\xff"
@@ -68,6 +69,10 @@ class Vocabulary:
         entries = (line.split() for line in storage.read_marker(spark, path).splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def token_table(self) -> pa.RecordBatch:
+        ids = pa.array(self.ranks.values(), pa.int32())
+        return pa.record_batch({"id": ids, "bytes": pa.array(list(self.ranks))})
+
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one word: adjacent parts merge, lowest rank first and leftmost on a tie."""
@@ -93,15 +98,24 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(ends) if stop]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+) -> DataFrame:
     """The columns ``keep`` and ``token_ids``, the ids of the whole ``text``, for every row.
 
     There are no special tokens. A null or empty text has no ids. Rows need no key, so repeated rows
     and null ids stay as they are. Other columns are ignored, and an empty table gives no rows.
+
+    ``round_trip`` adds ``decoded``, the value of :func:`decoded` for the ids, without the second
+    Python worker per task that the separate call takes. Kept columns with these names are replaced.
     """
     spark = docs.sparkSession
     buckets, pattern = task_count(spark), vocabulary.pattern
     ranks = spark.sparkContext.broadcast(vocabulary.ranks)
+    tokens = spark.sparkContext.broadcast(vocabulary.token_table())
     word_end = max(vocabulary.ranks.values()) + 1
     id_type = np.min_scalar_type(word_end)
 
@@ -129,7 +143,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
         layouts = (np.frombuffer(layout.as_py(), np.int32) for layout in texts["layout"])
         by_text = [by_word.take(layout).flatten() for layout in layouts]
         token_ids = list_array(pa.concat_arrays(by_text), offsets_of([len(ids) for ids in by_text]))
-        return pa.table({"kept": texts["kept"], "token_ids": token_ids})
+        columns = {"kept": texts["kept"], "token_ids": token_ids}
+        if round_trip:
+            columns["decoded"] = pa.chunked_array(_join_tokens(token_ids, tokens.value))
+        return pa.table(columns)
 
     texts = fill_cluster(docs.select(F.struct(*keep).alias("kept"), whole_text()))
 
@@ -144,9 +161,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     )
     layouts = parts.where("bucket IS NULL").select("block", "kept", "layout")
     joined = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
-    assembled = joined.applyInArrow(reassemble, with_kept("token_ids array<int>"))
-    kept = (F.col("kept")[name].alias(name) for name in keep if name.lower() != "token_ids")
-    return assembled.select(*kept, "token_ids")
+    schema = with_kept("token_ids array<int>" + ", decoded binary" * round_trip)
+    added = {name: F.col(name) for name in schema.names[1:]}
+    return unwrap(joined.applyInArrow(reassemble, schema), "kept", added)
 
 
 def _split_block(block: int, texts: pa.RecordBatch, pattern: str, buckets: int) -> pa.Table:
@@ -175,19 +192,20 @@ def decoded(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary
 
     Null if the array is null, or holds a null or an id outside the vocabulary.
     """
-    ranks = vocabulary.ranks
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks))})
-    shared = spark.sparkContext.broadcast(tokens)
+    tokens = spark.sparkContext.broadcast(vocabulary.token_table())
 
     @F.arrow_udf("binary")
-    def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids, spellings = (column.combine_chunks() for column in shared.value.columns)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                lists = batch.slice(start, 512)
-                found = spellings.take(pc.index_in(lists.flatten(), ids))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                joined = pc.binary_join(list_array(found, offsets), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
-
-    return join_tokens(token_ids)
+            yield from _join_tokens(batch, tokens.value)
+
+    return decode(token_ids)
+
+
+def _join_tokens(token_ids: pa.ListArray, tokens: pa.RecordBatch) -> Iterator[pa.Array]:
+    """Hash-join the ids to the token-byte table, a few rows at a time, and concatenate each row."""
+    for start in range(0, len(token_ids), _DECODED_ROWS):
+        lists = token_ids.slice(start, _DECODED_ROWS)
+        found = tokens["bytes"].take(pc.index_in(lists.flatten(), tokens["id"]))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        yield pc.if_else(lists.is_valid(), pc.binary_join(list_array(found, offsets), b""), None)

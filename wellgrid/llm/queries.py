@@ -42,12 +42,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(spark)
-    encoded = byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary)
+    encoded = byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary, round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
