@@ -40,8 +40,9 @@ _ON_OTHER_SHEETS = projected(f"""(
     FROM {PIXEL_CELLS} own JOIN rasters other USING (well_type)
     WHERE other.raster_id != own.raster_id)""")
 OVERLAPPING_SHEET_CONFLICTS = f"""
-    SELECT own.* EXCLUDE (x, y, crs, t), other.pixel_row AS other_row, other.pixel_col AS other_col,
-           other.lithium_category AS other_category
+    SELECT own.raster_id, own.pixel_row, own.pixel_col, own.well_type, longitude, latitude,
+           own.lithium_category, other_raster_id, other.pixel_row AS other_row,
+           other.pixel_col AS other_col, other.lithium_category AS other_category
     FROM {_ON_OTHER_SHEETS} own JOIN {VALID_PIXELS} other ON other.raster_id = other_raster_id
      AND other.pixel_row = floor((t.a * (y - t.f) - t.d * (x - t.c)) / (t.a * t.e - t.b * t.d))
      AND other.pixel_col = floor((t.e * (x - t.c) - t.b * (y - t.f)) / (t.a * t.e - t.b * t.d))
