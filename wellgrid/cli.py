@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,9 +50,14 @@ _JOBS = {
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    return queries_of(*_QUERY_MODULES)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: query
-        for module in _QUERY_MODULES
+        for module in modules
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
