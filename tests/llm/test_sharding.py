@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of, stored_rows
 from tests.llm.texts import DOCS, odd_rows, with_clashing_columns
 from wellgrid.llm import queries, sharding
+from wellgrid.llm.__main__ import main
 
 
 def published_jump(key, shard_count):
@@ -82,3 +83,10 @@ def test_the_query_places_every_document(spark, data_dir):
     assert {row.shard for row in placed} == set(range(8))
     assert all(row.grown_shard in (row.shard, 8) for row in placed)
     assert_gapless(placed)
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    spark.createDataFrame([(1, "é")], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["document_shards", f"--data={tmp_path}", f"--output={tmp_path / 'out'}"])
+    stored = spark.read.parquet(str(tmp_path / "out" / "document_shards"))
+    assert rows_of(stored.select("doc_id", "size", "slot")) == [(1, 3, 0)]

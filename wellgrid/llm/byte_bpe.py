@@ -61,7 +61,9 @@ class Vocabulary:
             raise ValueError("The vocabulary is too large to send to every task")
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str | None = None, pattern: str = PATTERN) -> Vocabulary:
+    def read(
+        cls, spark: SparkSession, path: str | None = None, pattern: str = PATTERN
+    ) -> Vocabulary:
         """Read a ``.tiktoken`` rank file, by default from the local folder ``$TOKENIZER_DIR``."""
         if path is None:
             folder = os.path.abspath(os.environ["TOKENIZER_DIR"])
@@ -132,7 +134,9 @@ def encode(
             return np.array([*merge_word(word, table), word_end], id_type).tobytes()
 
         for batch in batches:
-            ids = [b"".join(map(ids_of, words.as_py().split(_SEPARATOR))) for words in batch["words"]]
+            ids = [
+                b"".join(map(ids_of, words.as_py().split(_SEPARATOR))) for words in batch["words"]
+            ]
             yield batch.drop_columns("words").append_column("ids", pa.array(ids, pa.binary()))
 
     def reassemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
@@ -153,7 +157,9 @@ def encode(
     def with_kept(columns: str) -> StructType:
         return StructType([texts.schema["kept"], *StructType.fromDDL(columns)]).toNullable()
 
-    parts = texts.mapInArrow(split, with_kept("layout binary, bucket int, words binary, block long"))
+    parts = texts.mapInArrow(
+        split, with_kept("layout binary, bucket int, words binary, block long")
+    )
     parts = storage.materialize_buckets(parts, "words", "block", buckets, compression="zstd")
     words = parts.where("bucket IS NOT NULL").select("block", "bucket", "words")
     encoded = words.repartitionById(buckets, "bucket").mapInArrow(

@@ -46,7 +46,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias(
+            "ids_sha256"
+        ),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -107,7 +109,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality as judged from its text alone, by a model of four fifths of the labels."""
+    """Each document's quality from its text alone, by a model of four fifths of the labels."""
     docs, labels = (load(spark, data_dir, name) for name in ("documents", "labels"))
     model = quality.fit(docs, labels.where(~_in_fold(5, 0)))
     return quality.classify(docs.select("doc_id", _in_fold(5, 0), "text"), model).drop("text")
