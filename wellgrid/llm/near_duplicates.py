@@ -4,17 +4,16 @@ The classes are exactly those that aligning every two texts with a common sketch
 those pairs are never listed:
 
 1. Equal texts become one node before anything is paired.
-2. The texts with a common sketch are aligned with one of them, its pivot. That joins a group of
-   near copies of any size with a linear number of alignments.
+2. The texts with a common sketch are aligned with the shortest of them, its pivot. That joins a
+   group of near copies of any size with a linear number of alignments.
 3. Where a sketch's texts still lie in several classes, those outside the pivot's class are held
-   against the others in tiles of bounded size. A pair leaves its tile only if no lower bound on its
-   edit distance rules it out, and is then aligned too.
+   against the others in tiles of bounded size. A pair is looked at only under its first common
+   sketch. It leaves the tile, to be aligned too, only if no lower bound on its distance rules it out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 
 from wellgrid.llm.alignment import edit_distance
 from wellgrid.llm.corpus import text_digest, whole_text, with_digest
-from wellgrid.llm.order_minhash import HISTOGRAM_BINS, Likeness, sketch_texts
-from wellgrid.llm.words import pieces, plain_words
+from wellgrid.llm.order_minhash import Likeness, sketch_texts
+from wellgrid.llm.words import owners, pieces, plain_words
 from wellgrid.operators.components import connected_components
 from wellgrid.operators.lookup import Lookup
 from wellgrid.storage import materialize
 
 TILE_ROWS = 1024
+_HISTOGRAM_BINS = 2048
 
 
 def duplicate_classes(
@@ -94,11 +94,12 @@ def _linked_texts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFr
 
     longer, shorter = "greatest(n_words, pivot_words)", "least(n_words, pivot_words)"
     spokes = members.where(f"node != pivot AND {longer} - {shorter} <= {likeness.edits_per_word}D * {longer}")
-    spokes = _align(spokes.selectExpr("node AS a", "pivot AS b").distinct(), texts, likeness)
+    spokes = _align(spokes.selectExpr("node AS a", "pivot AS b").distinct(), texts, likeness, far=True)
     components = Lookup(connected_components(spokes.where("alike")))
 
-    tiles = _open_tiles(members, spokes, components, nodes, tile_rows)
-    links = _align(_unrefuted_pairs(tiles, likeness).distinct(), texts, likeness).where("alike")
+    facts = _histograms(texts).join(nodes.select("node", "sketches"), "node")
+    tiles = _open_tiles(members, spokes, components, facts, tile_rows)
+    links = _align(_unrefuted_pairs(tiles, likeness), texts, likeness).where("alike")
     final = components.rows if links.isEmpty() else connected_components(links.union(spokes.where("alike")))
     return nodes.join(final, "node").select("digest", "component")
 
@@ -106,10 +107,12 @@ def _linked_texts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFr
 def _sketch_members(nodes: DataFrame) -> DataFrame:
     """A row for each text of each sketch that several have, with the sketch's pivot."""
     entries = nodes.selectExpr("node", "n_words", "explode(sketches) AS sketch")
+    # The shortest text adds least to what they all share. Ties go the same way under every sketch.
+    pivot = F.expr("min_by(node, n_words + xxhash64(node) / 2e19D) AS pivot")
     pivots = (
         entries.groupBy("sketch")
-        .agg(F.expr("min(node) AS pivot"), F.expr("min_by(n_words, node) AS pivot_words"), F.count("*"))
-        .where("`count(1)` > 1")
+        .agg(pivot, F.expr("min(n_words) AS pivot_words"), F.expr("count(*) AS size"))
+        .where("size > 1")
         .select("sketch", "pivot", "pivot_words")
     )
     return materialize(Lookup(pivots).join(entries, ["sketch"]), "members")
@@ -121,11 +124,26 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts", compression="zstd")
 
 
-def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``a``, ``b``, whether they are ``alike``, and their ``distance`` up to a limit set by ``b``.
+def _histograms(texts: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``histogram`` of its words by hash, a saturating byte per bin."""
 
-    The limit is twice what any near copy of ``b`` may have, so the distances to a pivot also tell
-    which of its texts are far from each other.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 2**20):
+            words = plain_words(piece["text"])
+            bins = (words.hashes() % _HISTOGRAM_BINS).astype(np.int64)
+            cells, counts = np.unique(owners(words.offsets) * _HISTOGRAM_BINS + bins, return_counts=True)
+            table = np.zeros((len(piece), _HISTOGRAM_BINS), np.uint8)
+            table.flat[cells] = np.minimum(counts, 255)
+            yield pa.record_batch({"node": piece["node"], "histogram": list(map(bytes, table))})
+
+    return texts.mapInArrow(count, "node long, histogram binary")
+
+
+def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness, far: bool = False) -> DataFrame:
+    """``a``, ``b``, whether they are ``alike``, and their ``distance`` up to a limit.
+
+    With ``far`` the limit is twice what any near copy of ``b`` may have, so that the distances to a
+    pivot also tell which of its texts are far from each other.
     """
     allowance, threshold = likeness.edits_per_word, likeness.threshold
 
@@ -137,9 +155,10 @@ def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
             distances, alike = [], []
             for i, j in distinct.indices.to_numpy().reshape(2, -1).T:
                 a, b = sequences[i], sequences[j]
-                limit = int(2 * allowance * len(b) / threshold)
+                allowed = int(allowance * max(len(a), len(b)))
+                limit = int(2 * allowance * len(b) / threshold) if far else allowed
                 distances.append(edit_distance(a, b, limit))
-                alike.append(distances[-1] <= min(limit, allowance * max(len(a), len(b))))
+                alike.append(distances[-1] <= min(limit, allowed))
             yield pa.record_batch({"a": piece["a"], "b": piece["b"], "distance": distances, "alike": alike})
 
     # The first text is attached first, so that adaptive execution sees a busy pivot by its bytes.
@@ -149,7 +168,7 @@ def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _open_tiles(
-    members: DataFrame, spokes: DataFrame, components: Lookup, nodes: DataFrame, tile_rows: int
+    members: DataFrame, spokes: DataFrame, components: Lookup, facts: DataFrame, tile_rows: int
 ) -> DataFrame:
     """``texts``: for each sketch with undecided pairs, two blocks of its texts, or one block alone.
 
@@ -180,36 +199,44 @@ def _open_tiles(
         Lookup(sizes)
         .join(rows, ["sketch"])
         .join(spokes.selectExpr("a AS node", "b AS pivot", "distance"), ["node", "pivot"], "left")
-        .join(nodes.select("node", "histogram"), "node")
+        .join(facts, "node")
+        .withColumn("earlier", F.expr("slice(sketches, 1, int(array_position(sketches, sketch)) - 1)"))
         .withColumn("block", F.expr(block))
         .withColumn("met", F.expr(met))
         .groupBy("sketch", F.least("block", "met"), F.greatest("block", "met"), F.expr("block = met AS alone"))
-        .agg(F.expr("collect_list(struct(node, class, block, n_words, distance, histogram)) AS texts"))
+        .agg(F.expr("collect_list(struct(node, class, block, n_words, distance, earlier, histogram)) AS texts"))
         .select("alone", "texts")
     )
 
 
 def _unrefuted_pairs(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of different classes whose lengths, pivot distances and histograms allow a near copy."""
-    allowance = likeness.edits_per_word
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *numbers, histograms = batch["texts"].flatten().flatten()
-            node, group, block, size, distance = (n.to_numpy(zero_copy_only=False) for n in numbers)
-            bins = np.frombuffer(b"".join(histograms.to_pylist()), np.uint8).reshape(-1, HISTOGRAM_BINS)
-            binned = bins.sum(axis=1, dtype=np.int32)
-            spans = pairwise(batch["texts"].offsets.to_pylist())
-            for alone, (start, stop) in zip(batch["alone"].to_pylist(), spans):
-                for i in range(start, stop - 1):
-                    j = np.arange(i + 1, stop)
-                    j = j[(group[j] != group[i]) & (alone | (block[j] != block[i]))]
-                    most = allowance * np.maximum(size[j], size[i])
-                    near = np.fmax(abs(size[j] - size[i]), abs(distance[j] - distance[i])) <= most
-                    j, most = j[near], most[near]
-                    common = np.minimum(bins[j], bins[i]).sum(axis=1, dtype=np.int32)
-                    if len(others := node[j[np.maximum(binned[j], binned[i]) - common <= most]]):
-                        ends = {"a": np.maximum(others, node[i]), "b": np.minimum(others, node[i])}
-                        yield pa.record_batch(ends)
+            for alone, texts in zip(batch["alone"].to_pylist(), batch["texts"]):
+                if found := list(_screen_tile(texts.values, alone, likeness.edits_per_word)):
+                    yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b"])
 
     return tiles.mapInArrow(screen, "a long, b long")
+
+
+def _screen_tile(texts: pa.StructArray, alone: bool, allowance: float) -> Iterator[np.ndarray]:
+    *numbers, earlier, histograms = texts.flatten()
+    node, group, block, size, distance = (n.to_numpy(zero_copy_only=False) for n in numbers)
+    # A row per sketch or bin, so that one text is held against all others in contiguous passes.
+    earlier = earlier.flatten().to_numpy().reshape(len(node), -1).T.copy()
+    bins = np.frombuffer(b"".join(histograms.to_pylist()), np.uint8).reshape(len(node), -1).T.copy()
+    binned = bins.sum(axis=0, dtype=np.int32)
+    for i in range(len(node) - 1):
+        later = slice(i + 1, None)
+        most = allowance * np.maximum(size[later], size[i])
+        hopeful = (group[later] != group[i]) & (alone | (block[later] != block[i]))
+        hopeful &= np.fmax(abs(size[later] - size[i]), abs(distance[later] - distance[i])) <= most
+        hopeful &= (earlier[:, later] != earlier[:, i, None]).all(axis=0)
+        if hopeful.any():
+            used = np.flatnonzero(bins[:, i])
+            common = np.minimum(bins[used, later], bins[used, i, None]).sum(axis=0, dtype=np.int32)
+            hopeful &= np.maximum(binned[later], binned[i]) - common <= most
+            if len(others := node[later][hopeful]):
+                yield np.stack([others, np.full_like(others, node[i])])

@@ -18,7 +18,6 @@ from wellgrid.llm.corpus import text_digest, whole_text
 from wellgrid.llm.words import hash_together, list_array, mix, offsets_of, owners, pieces, plain_words
 from wellgrid.runtime import fill_cluster
 
-HISTOGRAM_BINS = 256
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -51,30 +50,21 @@ class Likeness:
 
 
 def sketch_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``digest``, ``n_words``, ``sketches`` and ``histogram`` of each row's whole text.
+    """``digest``, ``n_words`` and ``sketches`` of each row's whole text.
 
-    A text shorter than a k-mer is one k-mer, and a text without words has no sketches. The histogram
-    counts words by hash, a byte per bin, and bounds edit distances from below.
+    A text shorter than a k-mer is one k-mer, and a text without words has no sketches.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = plain_words(piece["text"])
-            hashes, sizes = words.hashes(), np.diff(words.offsets)
-            sketches = order_sketches(hashes, np.unique(words.offsets), likeness)
-            bins = owners(words.offsets) * HISTOGRAM_BINS + (hashes % HISTOGRAM_BINS).astype(np.int64)
-            counts = np.bincount(bins, minlength=len(piece) * HISTOGRAM_BINS).reshape(len(piece), -1)
-            yield pa.record_batch(
-                {
-                    "digest": piece["digest"],
-                    "n_words": sizes,
-                    "sketches": list_array(sketches.ravel(), offsets_of((sizes > 0) * likeness.sketches)),
-                    "histogram": [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)],
-                }
-            )
+            sizes = np.diff(words.offsets)
+            sketches = order_sketches(words.hashes(), np.unique(words.offsets), likeness)
+            lists = list_array(sketches.ravel(), offsets_of((sizes > 0) * likeness.sketches))
+            yield pa.record_batch({"digest": piece["digest"], "n_words": sizes, "sketches": lists})
 
     texts = fill_cluster(docs.select(whole_text())).select(text_digest(), "text")
-    return texts.mapInArrow(sketch, "digest binary, n_words long, sketches array<long>, histogram binary")
+    return texts.mapInArrow(sketch, "digest binary, n_words long, sketches array<long>")
 
 
 def order_sketches(hashes: np.ndarray, offsets: np.ndarray, likeness: Likeness) -> np.ndarray:
