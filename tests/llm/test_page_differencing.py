@@ -32,6 +32,10 @@ LONE_PAGES = {
     "<div class=sidebar>x</div></div></form>": "Head\nbody",
     "<div><a href=a>Home</a> | <a href=b>News</a></div>"
     "<div><h1>Head</h1><p>a long body</p></div><div>Buy</div>": "Head\na long body",
+    "<main><article><h1>Head</h1>body</article><article>teaser</article>more</main>": "Head\nbody",
+    "<div><h2>Head</h2><p>one<p>two<p>three</div>"
+    "<div>a much longer reply</div>": "Head\none\ntwo\nthree",
+    "<div><h2>One</h2>a long section</div><div><h2>Two</h2>end": "One\na long section\nTwo\nend",
     "<nav>menu</nav><article></article>": "",
     "</div></b>text<script>never closed": "text",
     "<div>" * 20_000 + "deep" + "<b>" * 20_000 + "</i>" * 20_000: "deep",

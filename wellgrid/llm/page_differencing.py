@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -148,22 +148,44 @@ def _template_lines(own: dict, partners: list[dict]) -> list[int]:
 
 
 def _main_text(page: Page, shared: set[int]) -> str:
-    """What is left of the declared article and its headline, or of the headline's container."""
     left = [i for i, line in enumerate(page.lines) if line.kind != FURNITURE and i not in shared]
-    headlines = [i for i in left if page.lines[i].tag == "h1"]
-    if declared := [i for i in left if page.lines[i].kind == ARTICLE]:
-        has_headline = any(page.lines[i].kind == ARTICLE for i in headlines)
-        left = (
-            declared if has_headline else [i for i in headlines if i < declared[0]][-1:] + declared
-        )
-    elif headlines:
-        body = set(left).difference(headlines)
-        before = [0, *accumulate(len(line.text) * (i in body) for i, line in enumerate(page.lines))]
-        for element in page.elements:
-            inside = range(element.start, element.stop)
-            if headlines[0] in inside and 2 * (
-                before[inside.stop] - before[inside.start]
-            ) > before[-1]:
-                left = [i for i in left if i in inside]
-                break
+    if any(page.lines[i].kind == ARTICLE for i in left):
+        left = _declared_article(page, left)
+    elif left:
+        left = _box_of_headline(page, left)
     return "\n".join(page.lines[i].text for i in left)
+
+
+def _declared_article(page: Page, left: list[int]) -> list[int]:
+    """The declared lines with their headline. Of several articles, only the headed one."""
+    declared = [i for i in left if page.lines[i].kind == ARTICLE]
+    headlines = [i for i in declared if page.lines[i].tag == "h1"]
+    if not headlines:
+        return [i for i in left if i < declared[0] and page.lines[i].tag == "h1"][-1:] + declared
+    for element in page.elements:
+        inside = range(element.start, element.stop)
+        if element.tag == "article" and headlines[0] in inside and headlines[-1] in inside:
+            return [i for i in declared if i in inside] if len(inside) > 1 else declared
+    return declared
+
+
+def _box_of_headline(page: Page, left: list[int]) -> list[int]:
+    """The lines in the innermost element with the top headings and a body; else all lines.
+
+    A body is most of the remaining text, or at least three lines that make up a quarter of it.
+    """
+    tags = [page.lines[i].tag for i in left]
+    if "h1" not in tags and tags[0] != "h2":
+        return left
+    top = "h1" if "h1" in tags else "h2"
+    headlines = [i for i, tag in zip(left, tags) if tag == top]
+    body = set(left).difference(headlines)
+    sizes = [len(line.text) * (i in body) for i, line in enumerate(page.lines)]
+    size_before, lines_before = ([0, *accumulate(part)] for part in (sizes, map(bool, sizes)))
+    for element in page.elements:
+        start, stop = element.start, element.stop
+        parts = 4 if lines_before[stop] - lines_before[start] >= 3 else 2
+        has_body = parts * (size_before[stop] - size_before[start]) > size_before[-1]
+        if has_body and start <= headlines[0] and headlines[-1] < stop:
+            return [i for i in left if start <= i < stop]
+    return left
