@@ -338,3 +338,23 @@ def test_rebuild_study_catalog(spark, data_dir, parsed):
         for name, (columns, rows) in tables.items()
     ]
     assert_same_rows(queries.rebuild_study_catalog(spark, data_dir), expected)
+
+
+def test_analyse_stored_catalog(spark, data_dir, parsed):
+    columns, counties = run_sql(data_dir, AGGREGATE_COUNTY_PROFILE)
+    classes = brute_force.grouped((c[0], c[columns.index("dominant_category")]) for c in counties)
+    expected = {"lithium_aggregated_by_county": (len(counties), 35, None, None, None)}
+    for name, headers, records in readable(parsed):
+        rows, line = kept(name, headers, records).values(), (None, None, None)
+        if {"County_Code", "Crude_Rate", "Population"} <= set(clean_names(headers)):
+            at = [headers.index(header) for header in ("County Code", "Crude Rate", "Population")]
+            numbers = ([brute_force.number(row[i]) for i in at] for row in rows)
+            cases = [(x, y, w) for code, y, w in numbers for (x,) in classes[code]]
+            cases = [case for case in cases if None not in case and case[2] > 0]
+            has_line = len({x for x, _, _ in cases}) > 1
+            estimates = brute_force.weighted_line(cases).estimates if has_line else (None, None)
+            line = len(cases), *estimates
+        expected[table_of(name)] = (len(rows), len(clean_names(headers)), *line)
+    expected.pop("state_totals", None)
+    analysed = queries.analyse_stored_catalog(spark, data_dir)
+    assert_same_rows(analysed.select(analysed.columns[:6]), [(k, *v) for k, v in expected.items()])

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import (
@@ -27,8 +28,10 @@ from wellgrid import cli
 from wellgrid.jobs import county_profile, ingest, study
 from wellgrid.jobs.staged_build import StagedProfileBuild
 from wellgrid.operators import profile
+from wellgrid.plans import assignment
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.exports import ASSIGNED_FILE, CELLS_FILE, PROFILE_FILE
+from wellgrid.sources.geotiff import GeoTiffScan
 from wellgrid.sources.outputs import OutputFolder
 
 BAND = np.array([[1, 2, 4, 3, 1], [1, 255, 4, 3, 1]], np.uint8)
@@ -132,11 +135,26 @@ def test_the_whole_study_runs_twice_into_one_folder(output, inputs):
         assert sizes == [14, 14, 3]
 
 
-def test_cells_are_located_and_assigned_once(output, inputs):
+def test_each_job_locates_and_assigns_a_cell_once(spark, output, inputs, monkeypatch):
+    def counted(module, name):
+        """Count the rows that a step produces, however often Spark runs it."""
+        step, produced = getattr(module, name), spark.sparkContext.accumulator(0)
+        passes = F.udf(lambda: produced.add(1) is None, "boolean").asNondeterministic()
+        monkeypatch.setattr(module, name, lambda *given: step(*given).where(passes()))
+        return produced
+
+    located, assigned = counted(GeoTiffScan, "cells"), counted(county_profile, "assign_counties")
     cells = county_profile.extract_cells(output, inputs.rasters)
-    assigned = county_profile.assign_cells(output, cells, inputs.boundaries)
-    for plan in map(physical_plan, (cells, assigned)):
-        assert "FileScan parquet" in plan and "Join" not in plan and "Generate" not in plan
+    county_profile.assign_cells(output, cells, inputs.boundaries).collect()
+    assert (located.value, assigned.value) == (14, 14)
+    county_profile.profile_rasters(output, inputs.rasters, inputs.boundaries, keep_cells=True)
+    assert (located.value, assigned.value) == (28, 28)
+
+
+def test_a_pixel_table_of_many_splits_is_weighted_without_a_shuffle(spark, data_dir):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        plan = physical_plan(assignment.area_weighted_class_profile(spark, data_dir))
+    assert "pixel_value" in plan and "REPARTITION" not in plan
 
 
 def test_stated_well_types_and_shapeless_counties_are_reported(output, inputs, tmp_path):

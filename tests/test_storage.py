@@ -33,7 +33,8 @@ def test_a_snapshot_shows_all_its_changes_or_none(spark, output):
 
     second.commit(["tuesday"])
     latest = Snapshot.latest(output)
-    assert latest.applied == ["monday", "tuesday"]
+    assert latest.applied == ["tuesday"]
+    assert [latest.includes(day) for day in ("monday", "tuesday", "friday")] == [True, True, False]
     assert rows_of(latest.read("a")) == [(5,)] and sorted(rows_of(latest.read("b"))) == [(0,), (5,)]
     assert rows_of(first.read("a")) == [(0,)]
 

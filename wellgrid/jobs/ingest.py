@@ -111,9 +111,7 @@ def rebuild_with_profile(
 def _records_by_file(exports: Exports) -> DataFrame:
     """The records, split once and stored by file, so that writing one table reads no other's."""
     records = exports.split().selectExpr("file_name", "is_utf8", "fields", _FILE_KEY)
-    path = storage.scratch_folder(records.sparkSession, "export-records")
-    records.write.partitionBy("file_key").parquet(path)
-    return records.sparkSession.read.schema(records.schema).parquet(path)
+    return storage.materialize(records, "export-records", partition_by=["file_key"])
 
 
 def _typed(column: Row) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def _clear_at_exit(spark: SparkSession, made: str) -> None:
+    """Have Hadoop remove an intermediate result that this run wrote, once the application ends."""
+    files, target = _open(spark, made)
+    files.deleteOnExit(target)
+
+
 def copy_to_scratch(spark: SparkSession, path: str) -> str:
     """A copy under a plain name, for a file or folder whose own name Spark cannot read."""
     files, source = _open(spark, path)
@@ -114,6 +121,7 @@ def copy_to_scratch(spark: SparkSession, path: str) -> str:
     hadoop.FileUtil.copy(
         files, source, *_open(spark, copy), False, spark._jsc.hadoopConfiguration()
     )
+    _clear_at_exit(spark, copy)
     return copy
 
 
@@ -131,10 +139,13 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFram
     return checkpoint(rows.observe(observed, *columns)), observed.get
 
 
-def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrame:
     """Compute rows once into Parquet. Best for bulky rows whose readers need only some columns."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.options(**options).parquet(path)
+    rows.write.partitionBy(*partition_by).options(**options).parquet(path)
+    _clear_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -146,10 +157,9 @@ def materialize_buckets(
     Each task writes a file for each bucket that it has rows for, so it should hold few keys.
     """
     spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").options(
-        path=qualified(spark, scratch_folder(spark, label))
-    )
-    writer.options(**options).bucketBy(buckets, key).saveAsTable(name)
+    path = qualified(spark, scratch_folder(spark, label))
+    rows.write.options(path=path, **options).bucketBy(buckets, key).saveAsTable(name, "parquet")
+    _clear_at_exit(spark, path)
     stored = spark.table(name)
     # The plan keeps the table's layout, and the files of an external table outlive its name.
     spark.sql(f"DROP TABLE {name}")
