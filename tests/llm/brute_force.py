@@ -102,6 +102,5 @@ class KneserNey:
         score = sum(
             n * math.log10(self.probability(gram)) for gram, n in Counter(self.grams(text)).items()
         )
-        return len(counts), sum(c > 0 for c in counts), sum(
-            math.log10((c + 1) / size) for c in counts
-        ), score
+        base = sum(math.log10((c + 1) / size) for c in counts)
+        return len(counts), sum(c > 0 for c in counts), base, score

@@ -9,9 +9,8 @@ from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
 from wellgrid.llm import hash_arrays, kneser_ney, queries
 
 SCORES = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-TRAINING = [(i, prose(i, 150, vocabulary=300)) for i in range(40)] + [
-    (40, None), (41, "W1 w1 É é")
-] * 2
+TRAINING = [(i, prose(i, 150, vocabulary=300)) for i in range(40)]
+TRAINING += [(40, None), (41, "W1 w1 É é")] * 2
 
 
 @pytest.mark.parametrize(
@@ -33,9 +32,8 @@ def test_the_textbook_model_is_a_distribution_with_estimated_discounts():
     model = KneserNey([text for _, text in TRAINING], 3)
     assert model.discounts[3][1] != 0.5
     for context in [("w1", "w1"), ("unseen", "w2"), (model.START, model.START)]:
-        assert sum(
-            model.probability((*context, word)) for word in [*model.words, "?"]
-        ) == pytest.approx(1)
+        total = sum(model.probability((*context, word)) for word in [*model.words, "?"])
+        assert total == pytest.approx(1)
 
 
 def test_odd_rows_train_a_model_that_can_be_opened_again(spark, tmp_path):

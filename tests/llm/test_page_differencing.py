@@ -66,9 +66,8 @@ def test_lone_pages_are_judged_by_their_markup(spark):
 
 @pytest.mark.usefixtures("at_both_scales")
 def test_lines_shared_with_the_nearest_urls_are_deleted(spark):
-    places = [("https://www.hot.example/news", "the news")] * 150 + [
-        ("http://HOT.example/shop", "the shop")
-    ] * 5
+    places = [("https://www.hot.example/news", "the news")] * 150
+    places += [("http://HOT.example/shop", "the shop")] * 5
     places += [("http://pair.example:8080", "a pair")] * 2
     articles = [[prose(i, 8), prose(-i - 500, 20)] for i in range(len(places))]
     rows = [
@@ -118,12 +117,9 @@ def test_odd_rows_and_no_rows(spark):
         (3, None, "same<p>3"),
         (None, "", "same<p>4"),
     ]
-    rows += [
-        (5, "http://b/5", unmarked("b", long)), (5, "http://b/5", unmarked("b", ["short"]))
-    ] * 2
-    expected = [(1, ""), (2, ""), (3, "same\n3"), (None, "same\n4")] + [
-        (5, "\n".join(long)), (5, "short")
-    ] * 2
+    rows += [(5, "http://b/5", unmarked("b", lines)) for lines in (long, ["short"])] * 2
+    expected = [(1, ""), (2, ""), (3, "same\n3"), (None, "same\n4")]
+    expected += [(5, "\n".join(long)), (5, "short")] * 2
     assert_same_rows(extracted(spark, rows).select("page_id", "text"), expected)
     assert extracted(spark, []).collect() == []
 

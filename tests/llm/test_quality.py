@@ -87,19 +87,11 @@ def test_the_sample_is_bounded_and_may_be_empty(spark, labelled):
     docs, labels = labelled
     crowded = docs.union(spark.createDataFrame([(1, f"text {i}") for i in range(50)], DOCS))
     good = labels.where("quality = 1")
-    assert (
-        quality.fit(
-            crowded, good, training=Training(max_rows=40, steps=0)
-        ).bias == pytest.approx(np.log(41))
-    )
-    assert (
-        quality.fit(
-            docs, good, training=Training(max_rows=9, steps=0)
-        ).bias == pytest.approx(np.log(10))
-    )
-    assert {
-        row.score for row in quality.classify(docs, quality.fit(docs, labels.limit(0))).collect()
-    } == {0.5}
+    for rows, bound in ((crowded, 40), (docs, 9)):
+        model = quality.fit(rows, good, training=Training(max_rows=bound, steps=0))
+        assert model.bias == pytest.approx(np.log(bound + 1))
+    untrained = quality.fit(docs, labels.limit(0))
+    assert {row.score for row in quality.classify(docs, untrained).collect()} == {0.5}
 
 
 def test_the_query_is_accurate_on_labels_that_it_cannot_have_seen(spark, data_dir, tmp_path):

@@ -164,8 +164,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame
         .withColumns({"bits": F.sum(bits).over(gram), "item_bits": F.sum(bits).over(item)})
         .where("gram IS NOT NULL")
         .withColumn("standing", F.percent_rank().over(item.orderBy(F.desc("bits"))))
-        # A small corpus cannot show a high rarity; there an item need only be unlikely to occur in
-        # it.
+        # A small corpus cannot show a high rarity; there an item need only be unlikely in it.
         .where(F.col("item_bits") >= min(search.rare_bits, float(np.log2(total + 2))))
         .where((F.col("bits") >= search.rare_bits) | (F.col("standing") <= 0.25))
         .select("gram", "item", "reach")
@@ -202,9 +201,9 @@ def _passages(texts: DataFrame, seeds: BloomFilter, n: int, reach: int) -> DataF
                 continue
             grams, places = grams[likely], places[likely]
             text = np.searchsorted(offsets, places, side="right") - 1
-            low, high = np.maximum(places - reach, offsets[text]), np.minimum(
-                places + reach, offsets[text + 1]
-            )
+            low = np.maximum(places - reach, offsets[text])
+            high = np.minimum(places + reach, offsets[text + 1])
+            # Windows that overlap are one passage.
             runs = np.flatnonzero(np.r_[True, low[1:] >= high[:-1], True])
             text, low, high = text[runs[:-1]], low[runs[:-1]], high[runs[1:] - 1]
             covered, spans = take_runs(

@@ -159,9 +159,7 @@ class _Reader:
         )
         if tag in _FURNITURE_TAGS or site_header or (tag != "main" and words & _FURNITURE_NAMES):
             kind = FURNITURE
-        elif tag in (
-            "article", "main"
-        ) or values.get("role") == "main" or _ARTICLE_NAMES.search(names):
+        elif {tag, values.get("role")} & {"article", "main"} or _ARTICLE_NAMES.search(names):
             kind = ARTICLE
         else:
             kind = UNMARKED
@@ -177,9 +175,8 @@ def _mark_lines(page: Page) -> None:
             if element.kind != kind or element.start >= marked_from:
                 continue
             lines = page.lines[element.start : element.stop]
-            wraps = {"h1", "p"} <= {line.tag for line in lines} and 2 * sum(
-                len(line.text) for line in lines
-            ) > size
+            is_most = 2 * sum(len(line.text) for line in lines) > size
+            wraps = is_most and {"h1", "p"} <= {line.tag for line in lines}
             if kind == ARTICLE or not wraps:
                 marked_from = element.start
                 for line in lines:

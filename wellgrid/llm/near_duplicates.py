@@ -8,7 +8,8 @@ those pairs are never listed:
    group of near copies of any size with a linear number of alignments.
 3. Where a sketch's texts still lie in several classes, those outside the pivot's class are held
    against the others in tiles of bounded size. A pair is looked at only under its first common
-   sketch. It leaves the tile, to be aligned too, only if no lower bound on its distance rules it out.
+   sketch. It leaves the tile, to be aligned too, only if no lower bound on its distance rules it
+   out.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ def duplicate_classes(
     """``doc_id``, ``class_id``, ``class_size`` and ``is_duplicate`` for every row.
 
     A class holds the documents that chains of near copies connect, and is named after its least
-    ``doc_id``; rows with another id are duplicates. Case and punctuation do not count. Texts without
-    words match only equal texts, and null is the empty text. Repeated rows each count towards the
-    size, a null id sorts last, and other columns are ignored. ``tile_rows`` affects no result.
+    ``doc_id``; rows with another id are duplicates. Case and punctuation do not count. Texts
+    without words match only equal texts, and null is the empty text. Repeated rows each count
+    towards the size, a null id sorts last, and other columns are ignored. ``tile_rows`` affects no
+    result.
     """
     return _classified(docs, likeness, tile_rows).selectExpr(
         "doc_id",
@@ -68,7 +70,7 @@ def drop_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 
 def _classified(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``digest``, the ``first`` of these in its class, and ``class_size``."""
+    """Each row's ``doc_id`` and ``digest``, its class's ``first`` of these, and ``class_size``."""
     linked = Lookup(_linked_texts(docs, likeness, tile_rows))
     rows = linked.join(docs.select("doc_id", text_digest()), ["digest"], "left").selectExpr(
         "doc_id", "digest", "coalesce(binary('node ' || component), digest) AS class"
@@ -93,14 +95,17 @@ def _linked_texts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFr
     texts = _texts_of(docs, nodes.join(members.select("node").distinct(), "node"))
 
     longer, shorter = "greatest(n_words, pivot_words)", "least(n_words, pivot_words)"
-    spokes = members.where(f"node != pivot AND {longer} - {shorter} <= {likeness.edits_per_word}D * {longer}")
-    spokes = _align(spokes.selectExpr("node AS a", "pivot AS b").distinct(), texts, likeness, far=True)
+    near_in_length = f"{longer} - {shorter} <= {likeness.edits_per_word}D * {longer}"
+    pairs = members.where(near_in_length).selectExpr("node AS a", "pivot AS b").where("a != b")
+    spokes = _align(pairs.distinct(), texts, likeness, far=True)
     components = Lookup(connected_components(spokes.where("alike")))
 
     facts = _histograms(texts).join(nodes.select("node", "sketches"), "node")
     tiles = _open_tiles(members, spokes, components, facts, tile_rows)
     links = _align(_unrefuted_pairs(tiles, likeness), texts, likeness).where("alike")
-    final = components.rows if links.isEmpty() else connected_components(links.union(spokes.where("alike")))
+    final = components.rows
+    if not links.isEmpty():
+        final = connected_components(links.union(spokes.where("alike")))
     return nodes.join(final, "node").select("digest", "component")
 
 
@@ -121,7 +126,9 @@ def _sketch_members(nodes: DataFrame) -> DataFrame:
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = Lookup(nodes.select("digest", "node"))
     texts = wanted.join(docs.select(text_digest(), whole_text()), ["digest"])
-    return materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts", compression="zstd")
+    return materialize(
+        texts.select("node", "text").dropDuplicates(["node"]), "texts", compression="zstd"
+    )
 
 
 def _histograms(texts: DataFrame) -> DataFrame:
@@ -131,7 +138,9 @@ def _histograms(texts: DataFrame) -> DataFrame:
         for piece in pieces(batches, 2**20):
             words = plain_words(piece["text"])
             bins = (words.hashes() % _HISTOGRAM_BINS).astype(np.int64)
-            cells, counts = np.unique(owners(words.offsets) * _HISTOGRAM_BINS + bins, return_counts=True)
+            cells, counts = np.unique(
+                owners(words.offsets) * _HISTOGRAM_BINS + bins, return_counts=True
+            )
             table = np.zeros((len(piece), _HISTOGRAM_BINS), np.uint8)
             table.flat[cells] = np.minimum(counts, 255)
             yield pa.record_batch({"node": piece["node"], "histogram": list(map(bytes, table))})
@@ -159,7 +168,9 @@ def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness, far: bool = F
                 limit = int(2 * allowance * len(b) / threshold) if far else allowed
                 distances.append(edit_distance(a, b, limit))
                 alike.append(distances[-1] <= min(limit, allowed))
-            yield pa.record_batch({"a": piece["a"], "b": piece["b"], "distance": distances, "alike": alike})
+            yield pa.record_batch(
+                {"a": piece["a"], "b": piece["b"], "distance": distances, "alike": alike}
+            )
 
     # The first text is attached first, so that adaptive execution sees a busy pivot by its bytes.
     with_texts = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
@@ -178,13 +189,18 @@ def _open_tiles(
 
     def with_class(rows: DataFrame, node: str, name: str) -> DataFrame:
         keyed = rows.withColumnRenamed("node", "own").withColumn("node", F.col(node))
-        joined = components.join(keyed, ["node"], "left").withColumn(name, F.nvl("component", "node"))
-        return joined.drop("component", "node").withColumnRenamed("own", "node")
+        joined = components.join(keyed, ["node"], "left")
+        named = joined.withColumn(name, F.nvl("component", "node"))
+        return named.drop("component", "node").withColumnRenamed("own", "node")
 
     rows = with_class(with_class(members.where("node != pivot"), "own", "class"), "pivot", "home")
     sizes = (
         rows.groupBy("sketch")
-        .agg(F.expr("count_if(class != home) AS strays"), F.count("*").alias("size"), F.expr("min(class) != max(class) AS mixed"))
+        .agg(
+            F.expr("count_if(class != home) AS strays"),
+            F.count("*").alias("size"),
+            F.expr("min(class) != max(class) AS mixed"),
+        )
         .where("mixed")
         .selectExpr(
             "sketch",
@@ -194,23 +210,31 @@ def _open_tiles(
     )
     block = """if(class = home AND home_blocks > 0,
         stray_blocks + pmod(xxhash64(node), home_blocks), pmod(xxhash64(node), stray_blocks))"""
+    text = F.struct("node", "class", "block", "n_words", "distance", "earlier", "histogram")
     met = "explode(sequence(0, stray_blocks - 1 + if(block < stray_blocks, home_blocks, 0)))"
     return (
         Lookup(sizes)
         .join(rows, ["sketch"])
         .join(spokes.selectExpr("a AS node", "b AS pivot", "distance"), ["node", "pivot"], "left")
         .join(facts, "node")
-        .withColumn("earlier", F.expr("slice(sketches, 1, int(array_position(sketches, sketch)) - 1)"))
+        .withColumn(
+            "earlier", F.expr("slice(sketches, 1, int(array_position(sketches, sketch)) - 1)")
+        )
         .withColumn("block", F.expr(block))
         .withColumn("met", F.expr(met))
-        .groupBy("sketch", F.least("block", "met"), F.greatest("block", "met"), F.expr("block = met AS alone"))
-        .agg(F.expr("collect_list(struct(node, class, block, n_words, distance, earlier, histogram)) AS texts"))
+        .groupBy(
+            "sketch",
+            F.least("block", "met"),
+            F.greatest("block", "met"),
+            F.expr("block = met AS alone"),
+        )
+        .agg(F.collect_list(text).alias("texts"))
         .select("alone", "texts")
     )
 
 
 def _unrefuted_pairs(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of different classes whose lengths, pivot distances and histograms allow a near copy."""
+    """Pairs across classes whose lengths, pivot distances and histograms allow a near copy."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

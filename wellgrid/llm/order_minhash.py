@@ -1,8 +1,9 @@
 """Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, 2019) over the words of texts.
 
 A text's k-mers are labelled with their occurrence number, so that repeats count. A sketch takes the
-few k-mers of the least hash and keeps them in text order. Two texts share it only if they have those
-k-mers in the same order, so the chance follows their edit similarity and not just their overlap.
+few k-mers of the least hash and keeps them in text order. Two texts share it only if they have
+those k-mers in the same order, so the chance follows their edit similarity and not just their
+overlap.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wellgrid.llm.corpus import text_digest, whole_text
-from wellgrid.llm.words import hash_together, list_array, mix, offsets_of, owners, pieces, plain_words
+from wellgrid.llm.words import (
+    hash_together,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    pieces,
+    plain_words,
+)
 from wellgrid.runtime import fill_cluster
 
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
@@ -85,7 +94,9 @@ def order_sketches(hashes: np.ndarray, offsets: np.ndarray, likeness: Likeness)
     return sketches.view(np.int64)
 
 
-def _labelled_kmers(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_kmers(
+    hashes: np.ndarray, offsets: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     runs = offsets_of(np.maximum(np.diff(offsets) - k + 1, 1))
     text, serial = owners(runs), np.arange(runs[-1])
     starts, lasts = serial + (offsets - runs)[text], offsets[text + 1] - 1

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellgrid.llm.corpus import unwrap
 from wellgrid.llm.positions import with_position
 from wellgrid.operators.ordering import sort_globally
 from wellgrid.storage import materialize
@@ -62,8 +63,7 @@ def assign_shards(rows: DataFrame, shard_count: int, key: str = "doc_id") -> Dat
     )
     keyed = materialize(keyed, "sharded", compression="zstd")
     placed = with_position(keyed, ["key", "tie"], by=["shard"])
-    fields = F.col("fields").withField("shard", F.col("shard")).withField("slot", F.col("position"))
-    return placed.select(fields.alias("fields")).select("fields.*")
+    return unwrap(placed, "fields", {"shard": F.col("shard"), "slot": F.col("position")})
 
 
 def moves(rows: DataFrame, shard_count: int, new_count: int, key: str = "doc_id") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellgrid import storage
-from wellgrid.llm.corpus import whole_text
+from wellgrid.llm.corpus import unwrap, whole_text
 from wellgrid.operators.lookup import Lookup
 
 # The revisit profile that the WARC 1.1 standard defines for an unchanged payload.
@@ -219,6 +219,4 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     originals = Lookup(responses.groupBy("payload_digest").agg(F.min("own").alias("own")))
     resolved = originals.join(keyed.where(revisit).drop("own"), ["payload_digest"], "left")
     both = keyed.where(~revisit).unionByName(resolved)
-    return (
-        both.select(F.col("row").withField("original", F.col("own")).alias("row")).select("row.*")
-    )
+    return unwrap(both, "row", {"original": F.col("own")})
