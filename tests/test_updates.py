@@ -181,6 +181,5 @@ def test_commit_markers_do_not_grow_with_the_history(spark, output):
         snapshot.commit([f"batch {number}"])
     assert len({Path(output.path_of("commits", str(n))).stat().st_size for n in (1, 6)}) == 1
     assert snapshot.includes("batch 0") and not snapshot.includes("batch 6")
-    assert (
-        snapshot.read("numbers").count(), Snapshot.as_of(output, 2).read("numbers").count()
-    ) == (6, 2)
+    assert snapshot.read("numbers").count() == 6
+    assert Snapshot.as_of(output, 2).read("numbers").count() == 2

@@ -25,9 +25,10 @@ MOSAIC_FILE, COUNTY_LAYER = "lithium_mosaic.csv", "county_map"
 
 
 def mosaic_sheets(
-    output: OutputFolder, rasters: str, well_types: Mapping[
-        str, str
-    ] = WELL_TYPES, side: float = 20_000.0
+    output: OutputFolder,
+    rasters: str,
+    well_types: Mapping[str, str] = WELL_TYPES,
+    side: float = 20_000.0,
 ) -> DataFrame:
     """Merge overlapping GeoTIFF sheets into one equal-area class grid per well type, as CSV.
 

@@ -72,9 +72,8 @@ def _with_own_square(cells: DataFrame, side: float) -> DataFrame:
 def _with_centre(squares: DataFrame, side: float) -> DataFrame:
     """Add each square's centre in degrees, as ``x`` and ``y``."""
     centre = (f"(grid_{axis} + 0.5D) * {side}D AS {axis}" for axis in "xy")
-    return to_degrees(
-        squares.selectExpr("*", *centre, f"'{EQUAL_AREA}' AS crs"), ("x", "y")
-    ).drop("crs")
+    centres = squares.selectExpr("*", *centre, f"'{EQUAL_AREA}' AS crs")
+    return to_degrees(centres, ("x", "y")).drop("crs")
 
 
 def _pixels_at_centres(sheets: DataFrame, side: float) -> DataFrame:

@@ -30,9 +30,10 @@ _SPLIT = ["part", "offset"]
 
 
 def read_records(
-    spark: SparkSession, folder: str, is_listed: Callable[[str], bool], is_read: Callable[
-        [str], bool
-    ]
+    spark: SparkSession,
+    folder: str,
+    is_listed: Callable[[str], bool],
+    is_read: Callable[[str], bool],
 ) -> tuple[DataFrame, DataFrame]:
     """The listed files of a folder, and the records after the header of those that are read.
 
