@@ -195,6 +195,12 @@ def test_a_record_ends_only_at_a_line_end_outside_quotes(spark, tmp_path, catalo
         assert_same_rows(catalog.read(table), remarks)
 
 
+def test_a_file_of_notes_alone_is_scanned_but_makes_no_table(spark, tmp_path):
+    exports = Exports.read(spark, write_files(tmp_path / "in", {"n.csv": b"Notes\nonly\n"}))
+    assert rows_of(csv_records(exports).select("field_values")) == [(["only"],)]
+    assert rows_of(exports.describe().select("status")) == [("failed",)]
+
+
 def test_a_foreign_database_is_refused(spark, output):
     spark.sql("CREATE DATABASE IF NOT EXISTS someone_elses")
     with pytest.raises(ValueError, match="not created by this library"):

@@ -33,6 +33,7 @@ _DEATH_HEADERS = {
     "population": "Population",
     "crude_rate": "Crude Rate",
 }
+_ONLY_NOTES = "it holds only notes"
 _BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
@@ -169,7 +170,9 @@ def death_rows(exports: Exports, files: Lookup) -> DataFrame:
 def csv_records(exports: Exports) -> DataFrame:
     """The records of the readable comma-separated files, with one value per header column."""
     exports = exports.of_kind(".csv")
-    files = readable(exports.describe()).selectExpr("file_name", "size(headers) AS width")
+    # A file of notes alone makes no table, but its records can be read.
+    files = exports.describe().where(f"table_name IS NOT NULL OR reason = '{_ONLY_NOTES}'")
+    files = files.selectExpr("file_name", "size(headers) AS width")
     padded = "fields || array_repeat('', width - size(fields))"
     values = f"{delimited.field_values(padded)} AS field_values"
     return (
@@ -229,11 +232,11 @@ def _with_header(scanned: DataFrame) -> DataFrame:
 def _with_status(headed: DataFrame) -> DataFrame:
     judged = headed.selectExpr(
         "*",
-        """CASE WHEN problem IS NOT NULL THEN problem
+        f"""CASE WHEN problem IS NOT NULL THEN problem
                 WHEN octet_length(header) = 0 THEN 'the header is empty'
                 WHEN widest > size(headers) THEN 'a record has more fields than the header'
                 WHEN endswith(file_name, '.csv') AND encoding != 'UTF-8' THEN 'it is not UTF-8'
-                WHEN forall(headers, name -> lower(name) = 'notes') THEN 'it holds only notes'
+                WHEN forall(headers, name -> lower(name) = 'notes') THEN '{_ONLY_NOTES}'
            END AS reason""",
         f"if(reason IS NULL, {delimited.table_name('file_name')}, NULL) AS table_name",
     )
