@@ -79,15 +79,24 @@ def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SA
         .withColumn("exp_r", F.expr(f"{uniform('r_bits', 0)} * {uniform('r_bits', 32)}"))
         .withColumn("exp_c", F.expr(f"{uniform('c_bits', 0)} * {uniform('c_bits', 32)}"))
     )
-    # A draw is at least c * exp(-r) / weight, and c at least 1 - exp(-c). This needs no logarithm.
-    hopeful = drawn.where("(1 - exp_c) * exp_r < reach").selectExpr(
-        "*", "-ln(exp_r) AS r", f"{uniform('xxhash64(term ^ (3 * sample + 2))', 0)} AS b"
+    # Lower bounds without logarithms rule out most draws. A draw is at least c * exp(-r) / weight,
+    # and for weight 1 it is c * exp(-r) ** (1 - b), a geometric mean, which a harmonic one bounds.
+    harmonic = "(1 - b * (1 - sqrt(exp_r)))"
+    hopeful = (
+        drawn.where("(1 - exp_c) * exp_r < reach")
+        .withColumn("b", F.expr(uniform("xxhash64(term ^ (3 * sample + 2))", 0)))
+        .where(f"""(8 / (1 + sqrt(exp_c)) - 4) * exp_r
+                   < reach * if(log_weight = 0, {harmonic} * {harmonic}, 1)""")
+        .withColumn("r", F.expr("-ln(exp_r)"))
     )
-    log_draw = "ln(-ln(exp_c)) - r * (floor(log_weight / r + b) - b + 1)"
-    least = hopeful.groupBy(*keys, "sample").agg(
-        F.expr(f"min({log_draw}) AS least"), F.expr("min(log_limit) AS log_limit")
+    log_draw = F.expr("ln(-ln(exp_c)) - r * (floor(log_weight / r + b) - b + 1)")
+    least = (
+        hopeful.withColumn("log_draw", computed_once(log_draw))
+        .where("log_draw < log_limit")
+        .groupBy(*keys, "sample")
+        .agg(F.expr("min(log_draw) AS least"))
     )
-    value = f"if(least < log_limit, xxhash64(least) & {16**_DIGITS - 1}, 0)"
+    value = f"xxhash64(least) & {16**_DIGITS - 1}"
     digits = f"lpad(hex(coalesce(try_element_at(found, i), 0)), {_DIGITS}, '0')"
     slots = f"transform(sequence(0, {samples - 1}), i -> {digits})"
     return (
