@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from wellgrid.llm.hash_arrays import leading
+from wellgrid.llm.hash_arrays import leading, sort_with_order
 from wellgrid.llm.words import hash_together
 
 PARCELS = "shard int, parcel binary"
@@ -30,13 +30,12 @@ class Counts(NamedTuple):
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> Counts:
-    hashes = hash_together(keys)
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    firsts = order[starts]
-    totals = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in counts]
-    return Counts(hashes[starts], [column[firsts] for column in keys], totals)
+    hashes, order = sort_with_order(hash_together(keys))
+    ends = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], True))
+    examples = order.take(ends)
+    running = (np.cumsum(column.take(order), dtype=np.int64).take(ends) for column in counts)
+    totals = [np.diff(column, prepend=0) for column in running]
+    return Counts(hashes.take(ends), [column.take(examples) for column in keys], totals)
 
 
 def to_parcels(rows: Counts, shard_bits: int) -> pa.RecordBatch:
@@ -45,8 +44,8 @@ def to_parcels(rows: Counts, shard_bits: int) -> pa.RecordBatch:
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     parcels = []
     for start, stop in pairwise([*starts, len(shards)]):
-        order = start + np.argsort(rows.keys[0][start:stop])
-        first, *others = (column[order] for column in (*rows.keys, *rows.counts))
+        first, order = sort_with_order(rows.keys[0][start:stop])
+        others = (column[start:stop].take(order) for column in (*rows.keys[1:], *rows.counts))
         parcels.append(_pack([np.append(first[:1], np.diff(first)), *others]))
     return pa.record_batch({"shard": shards[starts].astype(np.int32), "parcel": parcels})
 
@@ -91,5 +90,5 @@ def _unpack(parcel: bytes) -> list[np.ndarray]:
     widths = list(parcel[1 : 1 + parcel[0]])
     planes = np.frombuffer(zstandard.decompress(parcel[1 + len(widths) :]), np.uint8)
     groups = np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1])
-    gaps, *others = (group.T.copy().view(f"u{len(group)}").ravel() for group in groups)
+    gaps, *others = (np.stack(group, axis=1).view(f"u{len(group)}").ravel() for group in groups)
     return [np.cumsum(gaps, dtype=np.uint64), *others]

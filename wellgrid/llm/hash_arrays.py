@@ -30,6 +30,36 @@ def leading(keys: np.ndarray, bits: int) -> np.ndarray:
     )
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned values in order, and where each came from; several times faster than ``argsort``.
+
+    Each value's leading bits are sorted together with its index, which leaves next to nothing to
+    do.
+    """
+    index_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = values.astype(np.uint64)
+    packed <<= np.uint64(64 - max(int(values.max()).bit_length(), 1))
+    packed &= ~index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= index_bits
+    order = packed.view(np.int64)
+    values = values.take(order)
+    if (values[1:] >= values[:-1]).all():
+        return values, order
+    mended = np.argsort(values, kind="stable")
+    return values[mended], order[mended]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned values in order, and the place of each value among them."""
+    values, order = sort_with_order(values)
+    is_new = np.append(True, values[1:] != values[:-1])
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return values[is_new], places
+
+
 def shard_file(
     table: str, keys: np.ndarray, counts: Sequence[np.ndarray], shard_bits: int, kept_bits: int = 32
 ) -> pa.RecordBatch:
@@ -39,8 +69,8 @@ def shard_file(
     """
     index_bits = (len(keys) // _RUN_LENGTH).bit_length()
     runs, tails = _run_and_tail(keys, shard_bits, index_bits, kept_bits)
-    distinct, codes = np.unique(hash_together(counts), return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
+    rows, codes = distinct(hash_together(counts))
+    examples = np.empty(len(rows), np.int64)
     examples[codes] = np.arange(len(codes))
     starts = offsets_of(np.bincount(runs, minlength=1 << index_bits))
     arrays = [tails, *map(_narrow, [starts, codes, *(column[examples] for column in counts)])]
@@ -122,7 +152,7 @@ class MappedTable:
             place += ((probe < end) & (tails.take(probe, mode="clip") <= wanted)) * (1 << power)
         present = (place < end) & (tails.take(place, mode="clip") == wanted)
         rows = codes.take(place, mode="clip").astype(np.int64)
-        return [column[rows] * present for column in counts]
+        return [column.take(rows) * present for column in counts]
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The first count of each distinct row in a shard, and the number of keys with that row."""

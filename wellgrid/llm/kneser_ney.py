@@ -113,7 +113,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _token_ids(texts: pa.Array, vocabulary: MappedTable, order: int) -> tuple[np.ndarray, ...]:
     """The ids of all texts, each led by ``order - 1`` starts; their runs; the tokens' counts."""
     hashes, codes, offsets = _tokens(texts)
-    keys, places = np.unique(hash_together([hashes]), return_inverse=True)
+    keys, places = hash_arrays.distinct(hash_together([hashes]))
     counts, ids = vocabulary.look_up(keys)[:, places]
     ids = np.where(counts > 0, ids, _UNKNOWN)
     ids = ids.astype(np.min_scalar_type(ids.max()))
@@ -243,7 +243,7 @@ def _probabilities(ids: np.ndarray, tables: list[MappedTable], model: LanguageMo
     followers, context = np.array(model.empty_context)[:, None], np.zeros(len(ids), np.int64)
     for n, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
         grams = hash_together(np.roll(ids, back) for back in reversed(range(n)))
-        keys, gram = np.unique(grams, return_inverse=True)
+        keys, gram = hash_arrays.distinct(grams)
         count, *next_followers = table.look_up(keys)
 
         once, twice, more, more_total = followers
