@@ -1,6 +1,8 @@
 import hashlib
 import sys
+import unicodedata
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -11,6 +13,7 @@ from tests.compare import assert_same_rows, physical_plan, stored_rows
 from tests.llm.texts import DOCS, odd_rows, with_clashing_columns
 from wellgrid.llm import byte_bpe, queries
 from wellgrid.llm.byte_bpe import Vocabulary
+from wellgrid.llm.pre_tokens import split_texts
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +30,7 @@ def expected_ids(vocabulary):
 
 
 def encode_locally(text, vocabulary):
-    words = regex.findall(vocabulary.pattern, text)
+    (words,) = split_texts(pa.array([text]), vocabulary.pattern)
     return [
         token for word in words for token in byte_bpe.merge_word(word.encode(), vocabulary.ranks)
     ]
@@ -35,7 +38,7 @@ def encode_locally(text, vocabulary):
 
 def test_any_text_is_merged_as_tiktoken_merges_it(vocabulary, expected_ids):
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.text("aab eé't\n1-=") | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
+    @given(st.text("aab eé't\n1-=") | st.text(st.characters(exclude_categories=["Cs"])))
     def check(text):
         assert encode_locally(text, vocabulary) == expected_ids(text)
 
@@ -48,9 +51,18 @@ def test_every_kind_of_space_splits_as_in_tiktoken(vocabulary, expected_ids):
         assert encode_locally(text, vocabulary) == expected_ids(text)
 
 
+def test_every_recent_letter_and_digit_splits_as_in_tiktoken(vocabulary, expected_ids):
+    characters = map(chr, range(sys.maxunicode))
+    unassigned = "".join(c for c in characters if unicodedata.category(c) == "Cn")
+    for recent in regex.findall(r"[\p{L}\p{N}]", unassigned):
+        text = f"a{recent}'s 1{recent}'t"
+        assert encode_locally(text, vocabulary) == expected_ids(text), f"U+{ord(recent):04X}"
+
+
 @pytest.mark.usefixtures("at_both_scales")
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, expected_ids):
     rows = odd_rows() + [(1, "<|endoftext|> is ordinary text")] + [(2, "the the the")] * 50
+    rows += [(3, "a letter of Unicode 17: \U000323b0's")]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "token_ids", "block", "kept")
     encoded = byte_bpe.encode(docs, vocabulary, keep=["doc_id", "block", "token_ids"])
     both = encoded.select("*", byte_bpe.decoded(spark, "token_ids", vocabulary))

@@ -25,7 +25,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from pyspark.sql.types import StructType
 
 from wellgrid import storage
 from wellgrid.llm.corpus import unwrap, whole_text
+from wellgrid.llm.pre_tokens import split_texts
 from wellgrid.llm.words import list_array, offsets_of, pieces
 from wellgrid.runtime import fill_cluster, task_count
 
@@ -174,10 +174,10 @@ def encode(
 
 def _split_block(block: int, texts: pa.RecordBatch, pattern: str, buckets: int) -> pa.Table:
     """A row with the layout of each text, and a row with the block's words in each hash bucket."""
-    find_words, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
+    numbers = defaultdict(count().__next__)
     layouts = [
-        np.fromiter(map(numbers.__getitem__, find_words(text.as_py())), np.int32)
-        for text in texts["text"]
+        np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
+        for found in split_texts(texts["text"], pattern)
     ]
     words = np.array([word.encode() for word in numbers], object)
     homes = np.fromiter(map(zlib.crc32, words), np.int64) % buckets
