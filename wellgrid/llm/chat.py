@@ -28,6 +28,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a row's ``turn`` lies in. A null turn is in part 0."""
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    return F.expr(f"coalesce(turn div {turns_per_part}, 0)")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role``, ``text``.
 
@@ -45,12 +52,12 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     role and text. Events of another or null kind are skipped. The last role that is not null holds.
     Null texts and roles are empty, null ids are ids like any other, and other columns are ignored.
     """
-    known = events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')").selectExpr(
+    known = events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')").select(
         "conv_id",
-        f"coalesce(turn div {turns_per_part}, 0) AS part",
+        part_of_turn(turns_per_part).alias("part"),
         "turn",
         "message_id",
-        "struct(seq, kind, role, text) AS event",
+        F.struct("seq", "kind", "role", "text").alias("event"),
     )
     logs = (
         known.repartition("conv_id", "part")
