@@ -127,6 +127,18 @@ def test_conflicts_count_in_each_direction_within_one_well_type(spark):
     )
 
 
+def test_conflicts_are_found_at_every_place_of_a_sheet_of_several_blocks(spark):
+    bands = np.random.default_rng(0).choice([0, 1, 2, -7, 300], (2, 19, 21))
+    headers = [(i, "public", 21, 19, NORTH_UP, None, 0.0) for i in range(2)]
+    pixels = [(*place, float(value)) for place, value in np.ndenumerate(bands)]
+    differing = np.argwhere((bands[0] != bands[1]) & bands.all(axis=0)).tolist()
+    found = conflicts(table(spark, "rasters", headers), table(spark, "pixels", pixels))
+    assert_same_rows(
+        found.select("raster_id", "other_row", "other_col", "other_category"),
+        [(i, row, col, int(bands[1 - i, row, col])) for row, col in differing for i in range(2)],
+    )
+
+
 def test_the_layer_is_plain_geojson_with_each_hole_in_its_own_polygon(spark, output):
     land, lake, island, pond = (box(n, n, 10 - n, 10 - n) for n in range(4))
     counties = [

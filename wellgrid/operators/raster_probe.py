@@ -15,11 +15,18 @@ from wellgrid.operators.cells import classified, locate_cells, with_headers
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.reproject import from_degrees, has_known_crs
 from wellgrid.runtime import settled
-from wellgrid.storage import checkpoint, materialize
+from wellgrid.storage import checkpoint
 
 _PLACE = ["well_type", "longitude", "latitude"]
 _TILE = ["well_type", "crs", "tile_size", "tile_row", "tile_col"]
 _PIXEL = ["raster_id", "pixel_row", "pixel_col"]
+_BLOCK = ["raster_id", "block_row", "block_col"]
+# A pixel's block of 8 x 8, and its bit among that block's 64.
+_IN_BLOCK = [
+    "shiftright(pixel_row, 3) AS block_row",
+    "shiftright(pixel_col, 3) AS block_col",
+    "(pixel_row & 7) * 8 + (pixel_col & 7) AS bit",
+]
 _TILE_SLACK = 1e-6
 
 
@@ -38,18 +45,17 @@ def with_mapped_class(points: DataFrame, rasters: DataFrame, pixels: DataFrame)
 def conflicts(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
     """Each cell with the valid pixels of other classes under it in other rasters of its well type.
 
-    Only cells that lie on a second raster, and the pixels under them, are shuffled.
+    Cells probe bitmaps of the other rasters' classes, so the pairs that agree are never stored. If
+    the bitmaps are too many to broadcast, only cells that lie on a second raster are shuffled.
     """
     cells = locate_cells(with_headers(pixels, rasters), *_PIXEL)
     places = settled(cells.select(*_PLACE, F.struct(*_PIXEL, "lithium_category").alias("own")))
-    hits = materialize(
-        _pixels_under(places, rasters).where("raster_id != own.raster_id"), "overlaps"
+    hits = _pixels_under(places, rasters).where("raster_id != own.raster_id").drop("nodata")
+    differs = F.expr("lithium_category != own.lithium_category AND getbit(bitmap, bit) = 1")
+    found = Lookup(_class_bitmaps(rasters, pixels)).join(
+        settled(hits).selectExpr("*", *_IN_BLOCK), _BLOCK, where=differs
     )
-    lines = Lookup(hits.select("raster_id", "pixel_row").distinct())
-    found = classified(
-        hits.join(lines.join(pixels, ["raster_id", "pixel_row"], "left_semi"), _PIXEL)
-    )
-    return found.where("lithium_category != own.lithium_category").selectExpr(
+    return found.selectExpr(
         *(f"own.{name}" for name in _PIXEL),
         *_PLACE,
         "own.lithium_category",
@@ -60,6 +66,16 @@ def conflicts(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
     )
 
 
+def _class_bitmaps(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
+    """For each block and each class in it, the ``bitmap`` of its valid pixels of that class."""
+    valid = classified(with_headers(pixels, rasters.select("raster_id", "nodata")))
+    return (
+        valid.selectExpr("raster_id", "lithium_category", *_IN_BLOCK)
+        .groupBy(*_BLOCK, "lithium_category")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS bitmap"))
+    )
+
+
 def _raster_tiles(rasters: DataFrame) -> DataFrame:
     corners = [grid_to_map(f"{down} * height", f"{right} * width") for down, right in CORNERS]
     xs, ys = zip(*corners)
