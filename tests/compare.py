@@ -1,9 +1,11 @@
 """Compare results as unordered rows, with a tolerance for floating-point sums."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from wellgrid.sources.tables import SCHEMAS, table_path
@@ -57,3 +59,18 @@ def assert_matches_sql(result, data_dir, sql):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that afterwards holds Spark's figures for each stage that ran within the block."""
+    context, stages = spark.sparkContext, []
+
+    def next_stage_id():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    before = next_stage_id()
+    yield stages
+    after = next_stage_id()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, range(before + 1, after))

@@ -5,6 +5,8 @@ These take and return SQL expressions, so that they can also be used inside arra
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 # Texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 # The separator of each kind of export. An ".xls" export is really tab-separated text.
@@ -21,13 +23,29 @@ def split_line(line: str, file_name: str = "file_name") -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def ends_in_quotes(line: str, file_name: str = "file_name") -> str:
-    """Whether the line stops within a quoted field. Only a quote at a field's start opens one."""
-    branches, quoted = [], '"(?:[^"]++|"")*+'
+def _by_record_pattern(expression: Callable[[str], str]) -> str:
+    """An expression on the pattern for one record of ``file_name``; group 1 omits the line end.
+
+    A record ends at a line end outside quotes. Only a quote at a field's start opens any.
+    """
+    branches = []
     for suffix, sep in SEPARATORS.items():
-        pattern = rf'^(?:(?:{quoted}"|(?!"))[^{sep}]*+{sep})*+{quoted}\z'
-        branches.append(f"WHEN endswith({file_name}, '{suffix}') THEN {line} RLIKE r'{pattern}'")
-    return f"""contains({line}, '"') AND CASE {" ".join(branches)} END"""
+        field = rf'(?:"(?:[^"]++|"")*+"|(?!"))[^{sep}\r\n]*+'
+        record = rf"({field}(?:{sep}{field})*+)(?:\r\n?+|\n)"
+        branches.append(f"WHEN endswith(file_name, '{suffix}') THEN {expression(record)}")
+    return f"CASE {' '.join(branches)} END"
+
+
+def record_end(text: str, last: bool = False) -> str:
+    """The length of the text up to the end of its first or last whole record; null without one."""
+    times = "*+" if last else ""
+    whole = _by_record_pattern(lambda record: f"regexp_extract({text}, r'^(?:{record}){times}', 0)")
+    return f"nullif(length({whole}), 0)"
+
+
+def split_records(text: str) -> str:
+    """The records of a text that holds only whole ones, without their line ends."""
+    return _by_record_pattern(lambda record: f"regexp_extract_all({text}, r'{record}', 1)")
 
 
 def unquote(field: str) -> str:

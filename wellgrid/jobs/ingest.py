@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wellgrid import storage
 from wellgrid.jobs.county_profile import write_profile
 from wellgrid.operators.profile import county_profile
-from wellgrid.runtime import SPARK_ERRORS, first_line, run_together
+from wellgrid.runtime import SPARK_ERRORS, default_setting, first_line, run_together
 from wellgrid.sources.catalog import Catalog
 from wellgrid.sources.csv_files import read_rows
 from wellgrid.sources.exports import PROFILE_FILE, Exports, kept_records, value_of
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 STATUS_COLUMNS = ["file_name", "status", "table_name", "rows_read", "rows_kept", "column_count"]
 # Folders are named by this, since a file's own name may be too long or not allowed in a path.
 _FILE_KEY = "xxhash64(file_name) AS file_key"
+# A task that may keep several files open need not sort, and so spill, its records by file.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
+_RECORD_FILES = {"parquet.block.size": 2**23}
 
 
 def ingest_folder(output: OutputFolder, exports: str, database: str) -> DataFrame:
@@ -111,7 +114,8 @@ def rebuild_with_profile(
 def _records_by_file(exports: Exports) -> DataFrame:
     """The records, split once and stored by file, so that writing one table reads no other's."""
     records = exports.split().selectExpr("file_name", "is_utf8", "fields", _FILE_KEY)
-    return storage.materialize(records, "export-records", partition_by=["file_key"])
+    with default_setting(records.sparkSession, *_OPEN_FILES):
+        return storage.materialize(records, "export-records", ["file_key"], **_RECORD_FILES)
 
 
 def _typed(column: Row) -> str:

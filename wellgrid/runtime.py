@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -43,6 +44,19 @@ def task_count(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting this value for a while, unless the session has one of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to many tasks ahead of a step that multiplies them.
 

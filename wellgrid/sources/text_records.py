@@ -1,18 +1,21 @@
 """Read delimited text files as records, which end only at a line end outside quotes.
 
-A file is read in splits by many tasks. Whether a line starts inside quotes depends on all before
-it, but each line, and so each split, can only keep, flip or set that state. Splits are therefore
-worked out for both states at once, and only one row per split is brought together to pick the true
-one.
+A file is read in splits by many tasks, which store it in blocks of lines. Whether a block starts
+inside quotes depends on all before it, but each block can only keep, flip or set that state. Blocks
+are therefore worked out for both states at once, and only one small row per block is brought
+together to pick the true one. Of the text, only headers and records that span blocks are shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -27,6 +30,11 @@ _MARKER = re.compile(r"_SUCCESS|_FINISHED|_temporary|_WELLGRID_OUTPUT.*|\..*\.cr
 # Names that Spark's reader passes over, or that Hadoop takes for a URI.
 _UNREADABLE_NAME = re.compile(r"^[_.]|:")
 _SPLIT = ["part", "offset"]
+_BLOCK = ["part", "line_id"]
+_BLOCK_BYTES = 2**18
+_GATHERED = "file_name string, part long, offset long, line_no long, line_count long, text binary"
+# A reader holds up to a whole row group at once, however well its blocks compress.
+_BLOCK_FILES = {"compression": "zstd", "parquet.block.row.count.limit": 32}
 
 
 def read_records(
@@ -51,9 +59,8 @@ def read_records(
     def store(names: list[str]) -> DataFrame:
         """Read all at once; after an error, halve the files until the faulty ones are alone."""
         try:
-            return storage.materialize(
-                _lines(spark, folder, {n: entries[n] for n in names}), "lines"
-            )
+            blocks = _blocks(_lines(spark, folder, {n: entries[n] for n in names}))
+            return storage.materialize(blocks, "text-blocks", **_BLOCK_FILES)
         except SPARK_ERRORS as error:
             if not names:
                 raise
@@ -62,10 +69,12 @@ def read_records(
                 return store([])
             return store(names[::2]).union(store(names[1::2]))
 
-    records, unclosed = _join_lines(store([name for name in entries if is_read(name)]))
-    firsts = records.where("offset = 0").groupBy("part").agg(F.expr("min(line_id) AS line_id"))
-    headers, records = Lookup(firsts), records.drop("offset")
-    header_lines = headers.join(records, ["part", "line_id"], "left_semi").groupBy("file_name")
+    blocks = store([name for name in entries if is_read(name)])
+    cuts = Lookup(_cuts(blocks))
+    unclosed = cuts.rows.where("unclosed").select("file_name").distinct()
+    blocks = cuts.join(blocks, ["file_name", *_BLOCK]).where("NOT unclosed")
+    joined = storage.materialize(_joined_pieces(blocks), "joined-records")
+    header_lines = joined.where("line_id IS NULL").groupBy("file_name")
 
     listed = pa.table({"file_name": list(entries), "problem": list(map(problems.get, entries))})
     files = (
@@ -78,15 +87,12 @@ def read_records(
             "file_name", "coalesce(line, X'') AS header_line", "nvl(problem, open) AS problem"
         )
     )
-    others = headers.join(records, ["part", "line_id"], "left_anti")
-    return storage.checkpoint(files), others.select("line_id", "file_name", "raw_line")
+    records = _whole_records(blocks).unionByName(joined.where("line_id IS NOT NULL"))
+    return storage.checkpoint(files), records
 
 
 def _lines(spark: SparkSession, folder: str, entries: dict[str, bool]) -> DataFrame:
-    """Each line with its line end, and whether it ends in quotes if it starts outside them.
-
-    Lines are held as Latin-1, which gives every byte a character, whatever the real encoding.
-    """
+    """The bytes of each line with its line feed, in the order of its split."""
 
     def read(names: list[str], file_name: Column) -> DataFrame:
         paths = (storage.child(folder, name) for name in names)
@@ -97,7 +103,7 @@ def _lines(spark: SparkSession, folder: str, entries: dict[str, bool]) -> DataFr
             file_name.alias("file_name"),
             F.expr("xxhash64(_metadata.file_path) AS part"),
             F.expr("_metadata.file_block_start AS offset"),
-            F.expr("decode(binary(value), 'ISO-8859-1') AS value"),
+            F.expr("binary(value) || X'0A' AS line"),
         )
 
     apart = [
@@ -105,31 +111,45 @@ def _lines(spark: SparkSession, folder: str, entries: dict[str, bool]) -> DataFr
     ]
     scans = [read([name], F.lit(name)) for name in apart]
     scans.append(read(sorted(entries.keys() - apart), last_segment("_metadata.file_path")))
-    # A carriage return on its own ends a line, too.
-    pieces = r"""if(instr(value, '\r') BETWEEN 1 AND length(value) - 1,
-                    split(value || '\n', '(?<=\r)(?!\n)'), array(value || '\n'))"""
-    lines = reduce(DataFrame.union, scans).selectExpr(
-        "file_name", *_SPLIT, f"explode({pieces}) AS line"
-    )
-    return lines.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS line_id",
-        f"{delimited.ends_in_quotes('line')} AS opens"
-    )
+    return reduce(DataFrame.union, scans)
 
 
-def _join_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the lines, and the names of the files that end inside quotes."""
-    ending = r"if(endswith(line, '\r\n'), 2, 1)"
-    raw_line = f"encode(left(line, length(line) - {ending}), 'ISO-8859-1') AS raw_line"
-    columns = ["file_name", *_SPLIT, "line_id", raw_line]
-    broken = Lookup(lines.where("opens").select("part").distinct())
-    if not broken.row_count:
-        return lines.selectExpr(*columns), lines.select("file_name").limit(0)
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Runs of lines, and where their first and last records end if they start out of or in quotes.
 
-    joined, unclosed = _join_quoted(broken.join(lines, ["part"], "left_semi"))
-    plain = broken.join(lines, ["part"], "left_anti").selectExpr(*columns)
-    return plain.union(storage.materialize(joined.selectExpr(*columns), "records")), unclosed
+    A block's ``line_id`` is that of its first line.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line_no = 0
+        for batch in batches:
+            lot = np.cumsum(pc.binary_length(batch["line"]).to_numpy()) // _BLOCK_BYTES
+            changes = np.diff([lot, *(batch[name].to_numpy() for name in _SPLIT)]).any(axis=0)
+            starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+            runs = pa.ListArray.from_arrays([*starts, len(batch)], batch["line"])
+            texts = pc.binary_join(runs, pa.scalar(b"", batch["line"].type))
+            # A carriage return on its own ends a line, too.
+            counts = [t.count(b"\n") + t.count(b"\r") - t.count(b"\r\n") for t in texts.to_pylist()]
+            *numbers, line_no = accumulate(counts, initial=line_no)
+            places = {name: batch[name].take(starts) for name in ("file_name", *_SPLIT)}
+            yield pa.record_batch(places | dict(line_no=numbers, line_count=counts, text=texts))
+
+    outside = _characters("text")
+    inside = f"""('"' || {outside})"""
+    return lines.mapInArrow(gather, _GATHERED).selectExpr(
+        "* EXCEPT (line_no)",
+        "shiftleft(bigint(spark_partition_id()), 33) + line_no AS line_id",
+        "length(text) AS size",
+        f"{delimited.record_end(outside)} AS first_out",
+        f"{delimited.record_end(outside, last=True)} AS last_out",
+        f"{delimited.record_end(inside)} - 1 AS first_in",
+        f"{delimited.record_end(inside, last=True)} - 1 AS last_in",
+    )
+
+
+def _characters(data: str) -> str:
+    """Bytes as Latin-1, which gives every byte one character, whatever the real encoding."""
+    return f"decode({data}, 'ISO-8859-1')"
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -150,49 +170,51 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return chained.drop("flipped", "anchor")
 
 
-def _join_quoted(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Group lines by the last line before them that ends outside quotes."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    in_part = Window.partitionBy("part").orderBy("offset")
-    earlier = Window.unboundedPreceding, -1
-    closing = {
-        "end_out": F.expr("if(opens, NULL, line_id)"), "end_in": F.expr("if(stays, NULL, line_id)")
-    }
+def _cuts(blocks: DataFrame) -> DataFrame:
+    """Per block: the ``start`` and ``stop`` of its whole records, and if its part is ``unclosed``.
 
-    lines = lines.withColumn("stays", F.expr(delimited.ends_in_quotes("""('"' || line)""")))
-    lines = _chained(lines, in_split).withColumns(
-        {name: F.max(end).over(in_split.rowsBetween(*earlier)) for name, end in closing.items()}
+    The bytes after them begin the record ``begun``. Those before them go on with the record
+    ``carried``, or with the header if that is null.
+    """
+    in_part = Window.partitionBy("part").orderBy("offset", "line_id")
+    earlier = in_part.rowsBetween(Window.unboundedPreceding, -1)
+    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = blocks.selectExpr(
+        "* EXCEPT (text)", "NOT last_out <=> size AS opens", "NOT last_in <=> size AS stays"
     )
-    lines = storage.materialize(lines, "quoted-lines")
-    splits = lines.groupBy("file_name", *_SPLIT).agg(
-        *(F.max_by(name, "line_id").alias(name) for name in ("opens", "stays")),
-        *(F.max(end).alias(name) for name, end in closing.items()),
+    start = "CASE WHEN inside IS NULL THEN first_out WHEN inside THEN first_in ELSE 0 END"
+    return (
+        _chained(steps, in_part)
+        .withColumn("inside", F.lag("opens").over(in_part))
+        .withColumn("start", F.expr(f"nvl({start}, size)"))
+        .withColumn("stop", F.expr("greatest(start, if(inside, last_in, last_out))"))
+        .withColumn("begun", F.expr("if(stop < size, line_id + line_count - 1, NULL)"))
+        .withColumn("carried", F.last("begun", ignorenulls=True).over(earlier))
+        .withColumn("unclosed", F.last("opens").over(whole_part))
+        .select("file_name", *_BLOCK, "start", "stop", "begun", "carried", "unclosed")
     )
-    last_end = F.last(F.expr("if(inside, end_in, end_out)"), ignorenulls=True)
-    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = Lookup(
-        _chained(splits, in_part)
-        .withColumn("inside", F.lag("opens", default=False).over(in_part))
-        .withColumn("carried", last_end.over(in_part.rowsBetween(*earlier)))
-        .select(
-            "file_name",
-            *_SPLIT,
-            "inside",
-            "carried",
-            F.last("opens").over(whole_part).alias("unclosed"),
-        )
+
+
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """The records that lie within one block."""
+    records = delimited.split_records(_characters("substring(text, start + 1, stop - start)"))
+    numbered = blocks.selectExpr("line_id", "file_name", f"posexplode({records}) AS (n, record)")
+    return numbered.selectExpr(
+        "line_id + n AS line_id", "file_name", "encode(record, 'ISO-8859-1') AS raw_line"
     )
-    records = (
-        splits.join(lines, ["file_name", *_SPLIT])
-        .where("NOT unclosed")
-        .groupBy("file_name", "part", F.expr("coalesce(if(inside, end_in, end_out), carried)"))
-        .agg(F.expr("sort_array(collect_list(struct(offset, line_id, line))) AS lines"))
-        .selectExpr(
-            "file_name",
-            "part",
-            "lines[0].offset AS offset",
-            "lines[0].line_id AS line_id",
-            "array_join(lines.line, '') AS line",
-        )
+
+
+def _joined_pieces(blocks: DataFrame) -> DataFrame:
+    """The records that span blocks, and each part's header with a null ``line_id``."""
+    ends = "carried, substring(text, 1, start), begun, substring(text, stop + 1)"
+    in_order = "sort_array(collect_list(struct(offset, line_id, piece))).piece"
+    ending = r"if(endswith(line, '\r\n'), 2, 1)"
+    raw_line = f"encode(left(line, length(line) - {ending}), 'ISO-8859-1') AS raw_line"
+    return (
+        blocks.selectExpr("file_name", "offset", *_BLOCK, f"stack(2, {ends}) AS (record_id, piece)")
+        .where("length(piece) > 0")
+        .withColumn("piece", F.expr(_characters("piece")))
+        .groupBy("file_name", "part", "record_id")
+        .agg(F.expr(f"array_join({in_order}, '') AS line"))
+        .selectExpr("record_id AS line_id", "file_name", raw_line)
     )
-    return records, splits.rows.where("unclosed").select("file_name").distinct()
