@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NAN, box, frame, table
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of, stages_run
 from tests.conftest import configured
 from wellgrid.jobs import maintenance
 from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.lookup import Lookup
 from wellgrid.operators.revisions import CELL_CORRECTIONS, MORTALITY_REVISIONS
+from wellgrid.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from wellgrid.sources.snapshots import Snapshot
 from wellgrid.sources.tables import SCHEMAS
 from wellgrid.streaming import cells, mortality
@@ -174,6 +175,22 @@ def test_one_old_row_does_not_pull_the_history_into_a_batch(spark, output, deliv
     assert "PartitionFilters: [day" in physical_plan(repeats)
 
 
+def test_a_large_batch_is_compared_with_the_history_in_small_tasks(spark, output, deliver):
+    def run(rows):
+        cells.profile_arriving_cells(deliver("county_cells", rows), output).awaitTermination()
+
+    odd = [cell(x=NAN, mapped=None), cell(x=None), cell(x=-0.0)]
+    run([cell(x=float(x)) for x in range(1000)] + odd)
+    large = {BROADCAST_BYTES: "0", ROWS_PER_TASK: "100"}
+    with configured(spark, large), stages_run(spark) as stages:
+        run([cell(x=float(x), delivered=11) for x in range(500, 1500)] + odd * 200)
+        seen = Snapshot.latest(output).read(cells.SEEN)
+        assert "Exchange" not in physical_plan(cells.possible_repeats(seen, seen))
+    assert max(stage.numCompleteTasks() for stage in stages if stage.shuffleReadRecords()) >= 20
+    stored = Snapshot.latest(output).read(cells.PROFILE)
+    assert rows_of(stored) == [(1001.0, "Alpha", 1502, 0, 1502, 1502, 0, 0, 0, 1)]
+
+
 def test_commit_markers_do_not_grow_with_the_history(spark, output):
     for number in range(6):
         snapshot = Snapshot.latest(output)

@@ -13,6 +13,7 @@ from wellgrid.functions.numbers import to_number
 from wellgrid.operators import profile
 from wellgrid.operators.assignment import assign_counties
 from wellgrid.operators.containment import ZoneIndex
+from wellgrid.operators.grouping import reduce_in_lots
 from wellgrid.operators.lookup import Lookup
 from wellgrid.runtime import run_together
 from wellgrid.scheme import LITHIUM
@@ -85,7 +86,10 @@ def profile_arriving_cells(
         if snapshot.has(SEEN):
             earlier = possible_repeats(snapshot.read(SEEN), batch)
             sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        judged = sightings.groupBy(*batch.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+        is_new = F.expr("bool_and(is_new) AS is_new")
+        judged = reduce_in_lots(
+            sightings, ["digest"], lambda rows: rows.groupBy(*batch.columns).agg(is_new)
+        )
         fresh = judged.where("is_new").drop("is_new").hint("rebalance", "day")
         fresh = snapshot.append(SEEN, fresh, partition_by=["day"])
 
@@ -101,10 +105,15 @@ def profile_arriving_cells(
 
 
 def possible_repeats(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The seen rows with the ``day`` and ``digest`` of one in the batch, without a shuffle."""
+    """The seen rows with the ``day`` and ``digest`` of one in the batch, without a shuffle.
+
+    If the digests are too many to broadcast, it is all rows of those days: a join would shuffle and
+    sort them once more than comparing them with the batch does.
+    """
     keys = Lookup(batch.select("day", "digest"))
     days = [row.day for row in keys.rows.select("day").distinct().collect()]
-    return keys.join(seen.where(F.col("day").isin(days)), ["digest"], "left_semi")
+    same_days = seen.where(F.col("day").isin(days))
+    return keys.join(same_days, ["digest"], "left_semi") if keys.is_small else same_days
 
 
 def watch_match_rate(
