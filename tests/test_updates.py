@@ -12,6 +12,7 @@ from tests.conftest import configured
 from wellgrid.jobs import maintenance
 from wellgrid.operators.containment import ZoneIndex
 from wellgrid.operators.lookup import Lookup
+from wellgrid.operators.outcomes import reallocated_deaths
 from wellgrid.operators.revisions import CELL_CORRECTIONS, MORTALITY_REVISIONS
 from wellgrid.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from wellgrid.sources.snapshots import Snapshot
@@ -90,6 +91,24 @@ def test_revisions_are_taken_whole_and_bad_codes_are_quarantined(spark, output):
     assert Snapshot.latest(output).read(maintenance.QUARANTINE).count() == 4
 
 
+def test_many_outcomes_are_reallocated_in_small_tasks_after_one_shuffle(spark):
+    outcomes, codes = [f"cause_{n}" for n in range(200)], [float(code) for code in range(1, 6)]
+    releases = [
+        (outcome, "A", code, 4 * day, 400, "1", march(day))
+        for day in (1, 2)
+        for code in codes
+        for outcome in outcomes
+    ]
+    quarters = [(code, geoid, 1) for code in codes[1:] for geoid in "abcd"]
+    moves = frame(spark, "old_code double, new_geoid string, cells long", quarters)
+    with configured(spark, {ROWS_PER_TASK: "100"}):
+        received = reallocated_deaths(table(spark, "mortality", releases), moves)
+        assert physical_plan(received).count("Exchange hashpartitioning") == 1
+        assert received.rdd.glom().map(len).max() <= 100
+    shares = [(None, 1), *((geoid, 4) for geoid in "abcd")]
+    assert_same_rows(received, [(o, *s, 8.0, 400.0, 2000.0) for o in outcomes for s in shares])
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add one file of rows to a folder of arrivals, and return the folder as a stream."""

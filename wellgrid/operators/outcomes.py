@@ -137,8 +137,12 @@ def exposed_population(
 
 
 def _current_counts(mortality: DataFrame) -> DataFrame:
-    """The current row of each outcome and code, unless it lacks deaths or population."""
-    current = MORTALITY_REVISIONS.winners(mortality).where("deaths >= 0 AND population > 0")
+    """The current row of each outcome and code, unless it lacks deaths or population.
+
+    An outcome's rows, one per code at most, lie in one task. So sums over them need no shuffle.
+    """
+    winners = MORTALITY_REVISIONS.winners(mortality, together=["outcome"])
+    current = winners.where("deaths >= 0 AND population > 0")
     return current.select("outcome", "county_code", "deaths", "population")
 
 

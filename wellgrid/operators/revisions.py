@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellgrid.operators.grouping import reduce_in_lots
 from wellgrid.operators.lookup import Lookup
 
 
@@ -25,11 +27,18 @@ class RevisionRule:
     def rejected(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"({self.accepts}) IS NOT TRUE")
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key. Each task passes on only its own best row per key."""
+    def winners(self, rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+        """The winning row of each key, found in tasks whose size does not grow with the input.
+
+        ``together`` may name some of the keys; winners that agree on them come out of one task.
+        """
         best = F.max(F.struct(*self.precedence)).alias("_best")
-        grouped = rows.where(self.accepts).groupBy(*self.keys).agg(best)
-        return grouped.select(*self.keys, "_best.*").select(*rows.columns)
+
+        def pick(rivals: DataFrame) -> DataFrame:
+            return rivals.groupBy(*self.keys).agg(best).select(*self.keys, "_best.*")
+
+        picked = reduce_in_lots(rows.where(self.accepts), together or self.keys, pick)
+        return picked.select(*rows.columns)
 
     def upsert(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
         """The winners of current and incoming rows together.
